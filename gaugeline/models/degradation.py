@@ -160,5 +160,5 @@ def _with_features(events: DataFrame) -> DataFrame:
             total, count = (F.sum(f"{name}_{part}").over(around) for part in ("total", "count"))
             context += evidence(total, count)
     surroundings = hourly.select("device_id", "hour_bucket", F.array(*context).alias("context"))
-    features = array_to_vector(F.concat(F.array(*own), "context"))
+    features = F.concat(F.array(*own), "context")
     return events.join(surroundings, ["device_id", "hour_bucket"]).withColumn("features", features)
