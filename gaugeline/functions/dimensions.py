@@ -11,8 +11,10 @@ def dimension_pairs(dimensions: Column | str = "dimensions") -> Column:
 
 def dimension_label(dimensions: Column | str = "dimensions") -> Column:
     """The pairs as ``key=value`` text, sorted by key and joined by commas."""
-    pairs = F.transform(
-        dimension_pairs(dimensions),
-        lambda pair: F.concat_ws("", pair["key"], F.lit("="), pair["value"]),
-    )
-    return F.array_join(pairs, ",")
+
+    def text(pair: Column) -> Column:
+        return F.concat_ws("", pair["key"], F.lit("="), pair["value"])
+
+    # Most series have a single dimension, which needs neither the sort nor the interpreted loop.
+    single = F.when(F.size(dimensions) == 1, text(F.map_entries(dimensions)[0]))
+    return single.otherwise(F.array_join(F.transform(dimension_pairs(dimensions), text), ","))

@@ -1,4 +1,4 @@
-"""Rounding and finiteness."""
+"""Rounding, finiteness and counting."""
 
 import math
 
@@ -28,3 +28,8 @@ def is_finite(value: Column | str) -> Column:
 def quotient(dividend: Column, divisor: Column | int) -> Column:
     """Exact integer division, cut toward zero."""
     return F.call_function("div", dividend, F.lit(divisor))
+
+
+def distinct_at_least(value: Column | str) -> Column:
+    """An aggregate of eight bytes that never exceeds the number of distinct values, nor 64."""
+    return F.bit_count(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), F.hash(value))))

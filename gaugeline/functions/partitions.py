@@ -21,6 +21,11 @@ def partition_date() -> Column:
     return F.make_date(*(F.col(part).cast("int") for part in DATE_PARTS))
 
 
+def day_folder(day: date) -> str:
+    """A date's folder within a table. These names sort in the order of their dates."""
+    return f"year={day.year:04}/month={day.month:02}/day={day.day:02}"
+
+
 def in_year(year: int) -> Column:
     """Rows in the partitions of one year."""
     return F.col("year") == f"{year:04}"

@@ -4,11 +4,12 @@ Payloads are inspected as variants, which tell ``0`` from ``"0"`` and a null fro
 They are edited as text, so every key, value and digit that a device sent is kept.
 """
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
-from gaugeline.schemas import LONG, struct
+from gaugeline.functions.evaluation import evaluated_once
+from gaugeline.schemas import STRING, struct
 
 # The JSON type behind each type that Spark gives a parsed value.
 _JSON_TYPES = {
@@ -21,38 +22,45 @@ _JSON_TYPES = {
     "BOOLEAN": "boolean",
     "VOID": "null",
 }
-_WHITESPACE = " \t\r\n"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-
-
-def evaluated_once(value: Column) -> Column:
-    """``value``, shielded from being copied into every later filter that mentions it.
-
-    Spark pushes a filter below a projection by repeating the projected expression, which would
-    parse a payload once per condition. It does not push filters through a generator.
-    """
-    return F.explode(F.array(value))
+_OPENING_BRACE = r"^\s*\{\s*"
 
 
 def parse_document(text: Column) -> Column:
     """A variant for text that is exactly one strict JSON object, else null."""
-    # The variant parser stops after the first value, so trailing text is looked for separately.
-    is_one_value = F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))) == 2
-    is_object = F.ltrim(text, F.lit(_WHITESPACE)).startswith("{")
-    return F.when(is_object & is_one_value, F.try_parse_json(text))
+    checksum = F.xxhash64(text).cast("string")
+    is_one_value = F.get_json_object(_enveloped(text, checksum), "$.items[1].checksum") == checksum
+    return F.when(text.rlike(_OPENING_BRACE) & is_one_value, F.try_parse_json(text))
 
 
-def parse_struct(text: Column, schema: StructType) -> Column:
-    """Read text that is exactly one strict JSON object with a declared schema, else null.
+def unpack(df: DataFrame, text: str, schema: StructType) -> DataFrame:
+    """Replace a column of JSON text by the fields of a declared schema.
 
     Unknown keys are ignored, non-strings in text fields become their JSON text, and any other
-    field of the wrong type becomes null on its own.
+    field of the wrong type becomes null on its own. Text that is not exactly one strict JSON
+    object is null in every field.
+    """
+    envelope = struct(items=ArrayType(struct(schema, checksum=STRING)))
+    parsed = F.from_json(_enveloped(F.col(text), F.col("_checksum")), envelope, _STRICT_JSON)
+    first, second = (F.get("_parsed.items", index) for index in (0, 1))
+    is_one_value = second["checksum"] == F.col("_checksum")
+    return (
+        df.withColumn("_checksum", F.xxhash64(text).cast("string"))
+        .withColumn("_parsed", evaluated_once(parsed))
+        .select(
+            *(F.when(is_one_value, first[field]).alias(field) for field in schema.names),
+            *(column for column in df.columns if column != text),
+        )
+    )
+
+
+def _enveloped(text: Column, checksum: Column) -> Column:
+    """A document whose ``items`` are ``text`` and then its checksum.
+
+    Spark's parsers stop after the first value and overlook whatever follows it. They find the
+    checksum in second place only if ``text`` is exactly one well-formed value.
     """
-    # The parser reaches the marker only if the text before it was one well-formed value.
-    marker = F.xxhash64(text)
-    marked = F.concat(F.lit('{"body":'), text, F.lit(',"end":'), marker.cast("string"), F.lit("}"))
-    parsed = F.from_json(marked, struct(body=schema, end=LONG), _STRICT_JSON)
-    return F.get(F.filter(F.array(parsed), lambda whole: whole["end"] == marker), 0)["body"]
+    return F.concat(F.lit('{"items":['), text, F.lit(',{"checksum":"'), checksum, F.lit('"}]}'))
 
 
 def member(document: Column | str, key: str) -> Column:
@@ -65,9 +73,9 @@ def members(document: Column | str) -> Column:
     return F.try_variant_get(document, "$", "map<string,variant>")
 
 
-def json_type(value: Column | str) -> Column:
-    """``string``, ``number``, ``boolean``, ``null``, ``array`` or ``object`` for a variant."""
-    name = F.substring_index(F.substring_index(F.schema_of_variant(value), "<", 1), "(", 1)
+def json_type_of(schema: Column) -> Column:
+    """The JSON type, such as ``number`` or ``object``, behind a ``schema_of_variant``."""
+    name = F.substring_index(F.substring_index(schema, "<", 1), "(", 1)
     return F.create_map(*(F.lit(text) for pair in _JSON_TYPES.items() for text in pair))[name]
 
 
@@ -84,11 +92,10 @@ def is_blank(value: Column) -> Column:
 
 
 def with_member(text: Column, key: str, value: Column) -> Column:
-    """The text of a JSON object with one more key, whose value needs no escaping."""
-    spaces = F.lit(_WHITESPACE)
-    opened = F.rtrim(F.substring(text, 1, F.length(F.rtrim(text, spaces)) - 1), spaces)
-    separator = F.when(opened.endswith("{"), "").otherwise(", ")
-    return F.concat(opened, separator, F.lit(f'"{key}": "'), value, F.lit('"}'))
+    """The text of a JSON object with one more key in front, whose value needs no escaping."""
+    separator = F.when(text.rlike(_OPENING_BRACE + r"\}"), "").otherwise(", ")
+    opening = F.concat(F.lit(f'{{"{key}": "'), value, F.lit('"'), separator)
+    return F.regexp_replace(text, _OPENING_BRACE, opening)
 
 
 def without_line_breaks(text: Column) -> Column:

@@ -15,14 +15,12 @@ from gaugeline.sources.tables import rebalanced, write_partitions
 def ingest_requests(requests: DataFrame, records_path: str) -> DataFrame:
     """Publish the accepted requests as stream records, and return the answer to every request.
 
-    An answer has the status and message and, if accepted, the record's key, event time and payload.
+    An answer has a status and message and, if accepted, the record's key, event time and payload.
     """
-    validated = ingest.validate_requests(requests)
-    timed = ingest.default_event_time(
-        validated.withColumn("sent_time", string_member("document", "timestamp"))
-    )
+    timed = ingest.default_event_time(ingest.validate_requests(requests))
     is_accepted = F.col("status_code") == ingest.ACCEPTED
-    event_time = F.when(F.col("stamped"), iso_text("received_at")).otherwise(F.col("sent_time"))
+    sent_time = string_member("document", "timestamp")
+    event_time = F.when(F.col("stamped"), iso_text("received_at")).otherwise(sent_time)
     answers = materialize(
         timed.select(
             "request_id",
@@ -40,7 +38,7 @@ def ingest_requests(requests: DataFrame, records_path: str) -> DataFrame:
 def land_batches(batches: DataFrame, raw_path: str, rejects_path: str) -> DataFrame:
     """Append good records to the raw zone, set bad ones aside, and return each batch's counts."""
     is_bad = F.col("error").isNotNull()
-    stamped = ingest.stamp_processed_at(ingest.decode_records(batches))
+    stamped = ingest.stamp_processed_at(ingest.decode_records(batches)).drop("document")
     records = materialize(stamped.withColumn("data", F.when(is_bad, F.col("data"))))
 
     write_raw(landing_lines(records, "delivered_at"), raw_path)

@@ -4,11 +4,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugeline.functions.numbers import NOISE
-from gaugeline.operators.baselines import KIND, measurable
+from gaugeline.operators.baselines import KIND, SENSOR, measurable
 from gaugeline.operators.reports import hour_bucket
 from gaugeline.plans.materialize import lookup_table, materialize
 
-_SENSOR = ["device_id", *KIND]
 # How many sensors' worth of trust the usual daily course gets, against the peers of the hour.
 _PRIOR_SENSORS = 3
 
@@ -24,7 +23,7 @@ def level_shifts(readings: DataFrame, window: int = 24, min_effect: float = 3.0)
     passing episodes, and a median filter rules out spikes. A steady drift never reaches the
     limit, because it adds as much to the noise as to the shift.
     """
-    ordered = Window.partitionBy(*_SENSOR).orderBy("shifted_at")
+    ordered = Window.partitionBy(*SENSOR).orderBy("shifted_at")
     offset, position = F.col("offset"), F.col("position")
     previous, following = (F.coalesce(F.lag(offset, n).over(ordered), offset) for n in (1, -1))
     despiked = F.greatest(
@@ -43,7 +42,7 @@ def level_shifts(readings: DataFrame, window: int = 24, min_effect: float = 3.0)
     def holds(outer: str, inner: Column) -> Column:
         return F.coalesce(F.abs(F.col(outer) - inner) < F.abs(shift) / 3, F.lit(True))
 
-    nearby = Window.partitionBy(*_SENSOR).orderBy("position").rangeBetween(-window, window)
+    nearby = Window.partitionBy(*SENSOR).orderBy("position").rangeBetween(-window, window)
     strength = F.struct("effect_size", (-position).alias("earliness"))
     return (
         _hourly_offsets(readings)
@@ -63,7 +62,7 @@ def level_shifts(readings: DataFrame, window: int = 24, min_effect: float = 3.0)
         .where(F.col("effect_size") >= min_effect)
         .withColumn("is_peak", strength == F.max(strength).over(nearby))
         .where(F.col("is_peak") & holds("earlier", before) & holds("later", after))
-        .select(*_SENSOR, "shifted_at", "level_before", "level_after", "shift", "effect_size")
+        .select(*SENSOR, "shifted_at", "level_before", "level_after", "shift", "effect_size")
     )
 
 
@@ -71,7 +70,7 @@ def _hourly_offsets(readings: DataFrame) -> DataFrame:
     """Each sensor's hourly mean less what its kind usually, and its peers actually, read then."""
     hourly = materialize(
         measurable(readings)
-        .groupBy(*_SENSOR, hour_bucket())
+        .groupBy(*SENSOR, hour_bucket())
         .agg(F.avg("metric_value").alias("mean"), F.min("event_timestamp").alias("shifted_at"))
     )
     same_hour_of_day = Window.partitionBy(*KIND, F.hour("hour_bucket"))
@@ -84,5 +83,5 @@ def _hourly_offsets(readings: DataFrame) -> DataFrame:
     peers_total, peers = F.col("total") - F.col("mean"), F.col("sensors") - 1
     expected = (peers_total + _PRIOR_SENSORS * F.col("usual")) / (peers + _PRIOR_SENSORS)
     return hourly.join(lookup_table(fleet), [*KIND, "hour_bucket"]).select(
-        *_SENSOR, "shifted_at", (F.col("mean") - expected).alias("offset")
+        *SENSOR, "shifted_at", (F.col("mean") - expected).alias("offset")
     )

@@ -89,13 +89,15 @@ def spikes(readings: DataFrame, history: int = 10, factor: float = 3.0) -> DataF
     """
     if factor < 1:
         raise ValueError(f"factor must be at least 1, got {factor}")
-    # A copy that follows ``history`` copies of itself is no spike and changes no later mean, so
-    # a flood of identical rows can be shortened to that many without changing the result.
-    copies = F.array_repeat(F.lit(0), F.least("count", F.lit(history)).cast("int"))
-    rows = readings.groupBy(*readings.columns).count().withColumn("copy", F.explode(copies))
-    averaged = preceding_mean(
-        rows.drop("count", "copy"), Slicing.of(readings, SERIES), "metric_value", history
-    )
+    slicing = Slicing.of(readings, SERIES)
+    rows = slicing.label(readings)
+    if slicing.cuts_any:
+        # Time cannot split a flood of identical rows. But a copy that follows ``history`` copies
+        # of itself is no spike and changes no later mean, so that many stand for all of them.
+        copies = F.array_repeat(F.lit(0), F.least("count", F.lit(history)).cast("int"))
+        counted = rows.groupBy(*rows.columns).count()
+        rows = counted.withColumn("count", F.explode(copies)).drop("count")
+    averaged = preceding_mean(rows, slicing, "metric_value", history)
     value, mean = F.col("metric_value"), F.col("rolling_avg")
     return averaged.withColumnRenamed("preceding_mean", "rolling_avg").where(
         is_finite(value) & is_finite(mean) & (mean > NOISE) & (value - factor * mean > NOISE)

@@ -14,6 +14,7 @@ from gaugeline.plans.materialize import lookup_table, materialize, measured_look
 from gaugeline.plans.quantiles import exact_quantile
 
 KIND = ["device_type", "metric_name"]
+SENSOR = ["device_id", *KIND]
 
 
 def measurable(readings: DataFrame) -> DataFrame:
@@ -46,11 +47,11 @@ def z_score() -> Column:
 
 def hourly_robust_baselines(readings: DataFrame) -> DataFrame:
     """The exact ``median_val`` and median absolute deviation, ``mad``, per kind and ``hour``."""
-    keys = [*KIND, "hour"]
+    keys = ["hour", *KIND]
     by_hour = measurable(readings).withColumn("hour", F.hour("event_timestamp"))
     spread = F.abs(F.col("metric_value") - F.col("median_val"))
     deviations = exact_quantile(
-        _centred_histogram(by_hour, keys), [*keys, "median_val"], spread, 0.5, F.col("count")
+        _centred_histogram(by_hour, keys), ["median_val", *keys], spread, F.col("count"), 0.5
     )
     return deviations.select(*keys, "median_val", F.col("quantile").alias("mad"))
 
@@ -65,8 +66,8 @@ def clipped_baselines(readings: DataFrame, sigmas: float = 3.0, max_rounds: int
     reach = sigmas * F.col("stddev_val")
     extremes = F.greatest(F.col("high") - F.col("mean_val"), F.col("mean_val") - F.col("low"))
     has_outliers = ((reach > 0) & (extremes > reach)).eqNullSafe(True)
-    value = F.col("metric_value")
-    survives = value.between(F.col("low"), F.col("high")) & (F.abs(value - F.col("mean_val")) <= reach)
+    was_kept = F.col("metric_value").between(F.col("low"), F.col("high"))
+    survives = was_kept & (F.abs(F.col("metric_value") - F.col("mean_val")) <= reach)
 
     settled = []
     kept, original_count = histogram, F.sum("count")
@@ -86,7 +87,7 @@ def clipped_baselines(readings: DataFrame, sigmas: float = 3.0, max_rounds: int
 def _centred_histogram(readings: DataFrame, keys: list[str]) -> DataFrame:
     """Each group's distinct values with their ``count`` and the group's ``median_val``."""
     histogram = materialize(readings.groupBy(*keys, "metric_value").count())
-    medians = exact_quantile(histogram, keys, F.col("metric_value"), 0.5, F.col("count"))
+    medians = exact_quantile(histogram, keys, F.col("metric_value"), F.col("count"), 0.5)
     medians = lookup_table(medians.select(*keys, F.col("quantile").alias("median_val")))
     return histogram.join(medians, keys)
 

@@ -10,7 +10,7 @@ from gaugeline.functions.partitions import since
 from gaugeline.functions.times import DAY, MINUTE, elapsed, floor_time, utc
 from gaugeline.operators.baselines import KIND, z_score, zscore_baselines
 from gaugeline.operators.reports import latency_seconds
-from gaugeline.plans.timeline import Slicing, equal_runs
+from gaugeline.plans.timeline import equal_runs
 
 # A device that stays silent for longer than this is stale.
 SILENCE = 30 * MINUTE
@@ -117,17 +117,11 @@ def device_state_history(readings: DataFrame) -> DataFrame:
 
     If readings of one time disagree, the greatest pair counts. Silence does not end a state.
     """
-    state = ["district", "status"]
-    points = (
-        readings.groupBy("device_id", "event_timestamp")
-        .agg(F.max(F.struct(*state)).alias("state"))
-        .select("device_id", "event_timestamp", "state.*")
-    )
-    return equal_runs(points, Slicing.of(readings, ["device_id"]), state).select(
+    return equal_runs(readings, ["device_id"], F.struct("district", "status")).select(
         "device_id",
         F.col("first_time").alias("valid_from"),
         F.col("next_time").alias("valid_to"),
-        *state,
+        "state.*",
         F.col("point_count").alias("event_count"),
     )
 

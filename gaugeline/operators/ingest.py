@@ -1,16 +1,18 @@
 """From posted requests to stream records, and from stream records to payloads ready to land.
 
-A payload travels as its JSON text in ``body``. Steps that look inside it share one parse, in
-``document``; a step that edits the text drops that column. A bad payload is marked and never
-raises. Nothing here shuffles, so every step but the final count runs on streams as well.
+A payload travels as its JSON text in ``body``. All steps share one parse of it, ``document``,
+which goes on showing the payload as it arrived. A bad payload is marked and never raises.
+Nothing here shuffles, so every step but the final count runs on streams as well.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugeline.functions import payloads
+from gaugeline.functions.evaluation import evaluated_once
 from gaugeline.functions.partitions import DATE_PARTS, date_parts
 from gaugeline.functions.times import iso_text
+from gaugeline.schemas import PUBLISHED_RECORD
 
 # The answers that devices expect.
 ACCEPTED, ACCEPTED_MESSAGE = 200, "Data ingested"
@@ -22,7 +24,7 @@ def with_document(df: DataFrame, text: str = "body") -> DataFrame:
     """Add ``document``, the parsed text or null if it is no JSON object, unless it is there."""
     if "document" in df.columns:
         return df
-    return df.withColumn("document", payloads.evaluated_once(payloads.parse_document(F.col(text))))
+    return df.withColumn("document", evaluated_once(payloads.parse_document(F.col(text))))
 
 
 def validate_requests(requests: DataFrame) -> DataFrame:
@@ -72,14 +74,13 @@ def _with_default_time(df: DataFrame, key: str, clock: Column | str) -> DataFram
         with_document(df)
         .withColumn("stamped", lacks_key)
         .withColumn("body", F.when(F.col("stamped"), with_key).otherwise(F.col("body")))
-        .drop("document")
     )
 
 
 def encode_records(requests: DataFrame) -> DataFrame:
     """Accepted requests as stream records: the device as ``partition_key``, base64 ``data``."""
     data = payloads.without_line_breaks(F.base64(F.col("body").cast("binary")))
-    return requests.select("request_id", F.col("device_id").alias("partition_key"), data.alias("data"))
+    return requests.select("request_id", "device_id", data).toDF(*PUBLISHED_RECORD.names)
 
 
 def unnest_records(batches: DataFrame) -> DataFrame:
@@ -90,8 +91,8 @@ def unnest_records(batches: DataFrame) -> DataFrame:
 
 
 def decode_records(batches: DataFrame) -> DataFrame:
-    """``unnest_records``, with the ``body`` of each good record and the ``error`` of each bad one."""
-    content = payloads.evaluated_once(F.try_to_binary("data", F.lit("base64")))
+    """``unnest_records``, with a good record's ``body`` or a bad one's ``error``."""
+    content = evaluated_once(F.try_to_binary("data", F.lit("base64")))
     decoded = (
         unnest_records(batches)
         .withColumn("content", content)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugeline.functions.payloads import evaluated_once, parse_struct
+from gaugeline.functions.payloads import unpack
 from gaugeline.functions.times import elapsed
 from gaugeline.schemas import STRING, struct
 
@@ -23,18 +23,19 @@ _ENVELOPE = struct(
 
 def job_states(events: DataFrame) -> DataFrame:
     """The state changes among ``events``, unpacked. Other and malformed payloads are skipped."""
-    envelope = F.col("envelope")
+    names = {"jobName": "job_name", "jobRunId": "run_id", "startedOn": "started_on"}
     return (
-        events.withColumn("envelope", evaluated_once(parse_struct(F.col("payload"), _ENVELOPE)))
-        .where((envelope["source"] == EVENT_SOURCE) & (envelope["detail-type"] == EVENT_TYPE))
-        .select("event_id", "emitted_at", "envelope.detail.*")
-        .withColumnsRenamed({"jobName": "job_name", "jobRunId": "run_id", "startedOn": "started_on"})
+        unpack(events, "payload", _ENVELOPE)
+        .where((F.col("source") == EVENT_SOURCE) & (F.col("detail-type") == EVENT_TYPE))
+        .select("event_id", "emitted_at", "detail.*")
+        .withColumnsRenamed(names)
     )
 
 
 def job_failure_alerts(events: DataFrame, job_name: str) -> DataFrame:
     """An alert for every delivery that says the job failed, timed out or was stopped."""
-    message = F.format_string(ALERT_FORMAT, "job_name", "state", F.coalesce("started_on", F.lit("")))
+    started_on = F.coalesce("started_on", F.lit(""))
+    message = F.format_string(ALERT_FORMAT, "job_name", "state", started_on)
     return (
         job_states(events)
         .where((F.col("job_name") == job_name) & F.col("state").isin(ALERT_STATES))

@@ -42,8 +42,19 @@ def period_percentile(
     samples: DataFrame, period: timedelta = 5 * MINUTE, fraction: float = 0.99
 ) -> DataFrame:
     """An exact, linearly interpolated percentile of every series in each period."""
-    quantiles = exact_quantile(by_period(samples, period), SERIES_PERIOD, F.col("value"), fraction)
-    return quantiles.withColumnRenamed("quantile", "value")
+    statistics = period_statistics(materialize(value_counts(samples, period)), fraction)
+    return statistics.select(*SERIES_PERIOD, "sample_count", F.col("quantile").alias("value"))
+
+
+def value_counts(samples: DataFrame, period: timedelta) -> DataFrame:
+    """The ``count`` of each distinct ``value`` per series and period."""
+    return by_period(samples, period).groupBy(*SERIES_PERIOD, "value").count()
+
+
+def period_statistics(counts: DataFrame, fraction: float) -> DataFrame:
+    """``sample_count``, ``total`` and an exact ``quantile`` from one or more ``value_counts``."""
+    # Sorting is quickest with a number in front, so the period leads the keys.
+    return exact_quantile(counts, SERIES_PERIOD[::-1], F.col("value"), F.col("count"), fraction)
 
 
 def approx_period_percentiles(samples: DataFrame, period: timedelta = HOUR) -> DataFrame:
@@ -95,8 +106,8 @@ def condense(weighted: DataFrame, key: str) -> DataFrame:
 def watched_values(condensed: DataFrame, key: str) -> DataFrame:
     """Per watch and period with samples: ``sample_count`` and the statistic's ``value``."""
     # A sum has been condensed to a single value, which is its own p99.
-    values = exact_quantile(condensed, [key, "period_start"], F.col("value"), 0.99, F.col("weight"))
-    return values.withColumnRenamed("quantile", "value")
+    values = exact_quantile(condensed, ["period_start", key], F.col("value"), F.col("weight"), 0.99)
+    return values.select(key, "period_start", "sample_count", F.col("quantile").alias("value"))
 
 
 def dashboard_lines(samples: DataFrame, chart_series: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugeline.functions.partitions import partition_date
-from gaugeline.functions.payloads import json_type, member, members, string_member
+from gaugeline.functions.payloads import json_type_of, member, members, string_member
 from gaugeline.functions.times import parse_iso
 from gaugeline.operators.ingest import with_document
 from gaugeline.schemas import RAW_EVENT
@@ -15,28 +15,33 @@ def crawl_fields(lines: DataFrame) -> DataFrame:
 
     Unknown keys and changes of type show up here, while the declared schema hides them.
     """
-
-    def field(path: Column, kind: Column) -> Column:
-        return F.struct(path.alias("path"), kind.alias("json_type"))
-
-    inner = F.transform(
-        F.map_entries(members("value")),
-        lambda entry: field(F.concat_ws(".", "key", entry["key"]), json_type(entry["value"])),
-    )
-    own = F.array(field(F.col("key"), F.col("kind")))
-    fields = F.when(F.col("kind") == "object", F.concat(own, inner)).otherwise(own)
-    return (
+    first, last = F.min("first_landed"), F.max("last_landed")
+    seen = [first.alias("first_landed"), last.alias("last_landed")]
+    # Naming an object's type would describe all of its members, so that is not asked for.
+    own_type = F.when(F.col("inner").isNull(), F.schema_of_variant("value")).otherwise("OBJECT")
+    nested = (
         with_document(lines, "line")
-        .select("landed_at", F.explode(members("document")))
-        .withColumn("kind", json_type("value"))
-        .select("landed_at", F.inline(fields))
-        .groupBy("path", "json_type")
+        .select("landed_at", "landed_at", F.explode(members("document")))
+        .toDF("first_landed", "last_landed", "key", "value")
+        .withColumn("inner", members("value"))
+        .withColumn("type", own_type)
+        .select("*", F.posexplode_outer("inner").alias("position", "inner_key", "inner_value"))
+        .groupBy("key", "type", "inner_key", F.schema_of_variant("inner_value").alias("inner_type"))
         .agg(
-            F.count("*").alias("occurrences"),
-            F.min("landed_at").alias("first_landed"),
-            F.max("landed_at").alias("last_landed"),
+            F.count_if(F.coalesce("position", F.lit(0)) == 0).alias("count"),
+            F.count("position").alias("inner_count"),
+            *seen,
         )
     )
+    outer = ["key", "type", "count"]
+    inner = [F.concat("key", F.lit("."), "inner_key"), "inner_type", "inner_count"]
+    levels = F.stack(F.lit(2), *outer, *inner).alias("path", "type", "count")
+    return (
+        nested.select(levels, "first_landed", "last_landed")
+        .where(F.col("path").isNotNull())
+        .groupBy("path", json_type_of(F.col("type")).alias("json_type"))
+        .agg(F.sum("count").alias("occurrences"), *seen)
+    )
 
 
 def recover_flat_payloads(lines: DataFrame) -> DataFrame:
@@ -45,6 +50,7 @@ def recover_flat_payloads(lines: DataFrame) -> DataFrame:
     Such payloads are accepted and landed, but the load finds nothing in them.
     """
     metrics = member("document", "metrics")
+    is_number = json_type_of(F.schema_of_variant("value")) == "number"
     return (
         with_document(lines, "line")
         .where(metrics.isNull() | F.is_variant_null(metrics))
@@ -54,7 +60,7 @@ def recover_flat_payloads(lines: DataFrame) -> DataFrame:
             F.explode(members("document")).alias("metric_name", "value"),
         )
         .dropna(subset=["device_id", "event_timestamp"])
-        .where((json_type("value") == "number") & ~F.col("metric_name").isin(RAW_EVENT.names))
+        .where(is_number & ~F.col("metric_name").isin(RAW_EVENT.names))
         .withColumn("metric_value", F.col("value").try_cast("double"))
         .drop("value")
     )

@@ -6,6 +6,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gaugeline.functions.evaluation import evaluated_once
 from gaugeline.functions.partitions import DATE_PARTS, date_parts
 from gaugeline.functions.times import parse_iso
 from gaugeline.schemas import PROCESSED_TABLE
@@ -20,9 +21,11 @@ def flatten_location(raw: DataFrame) -> DataFrame:
 
 def parse_timestamps(events: DataFrame) -> DataFrame:
     """Parse ``timestamp`` into ``event_timestamp`` and ``processed_at`` in place; junk is null."""
-    sources = {"event_timestamp": "timestamp", "processed_at": "processed_at"}
-    parsed = {column: parse_iso(F.col(text)) for column, text in sources.items()}
-    return events.withColumns(parsed).drop("timestamp")
+    return (
+        events.withColumn("event_timestamp", evaluated_once(parse_iso(F.col("timestamp"))))
+        .withColumn("processed_at", parse_iso(F.col("processed_at")))
+        .drop("timestamp")
+    )
 
 
 def add_date_partitions(events: DataFrame) -> DataFrame:

@@ -7,18 +7,16 @@ from pyspark.sql import functions as F
 
 from gaugeline.functions.numbers import is_finite
 from gaugeline.functions.times import MINUTE, floor_time, time_steps
-from gaugeline.plans.timeline import Slicing, equal_runs, trailing_sums
+from gaugeline.plans.timeline import equal_runs, trailing_sums
 
 SERIES = ["device_id", "metric_name"]
 
 
 def rolling_average(readings: DataFrame, span: timedelta = 15 * MINUTE) -> DataFrame:
     """At every time of a series, the count and mean of its finite values in the trailing span."""
-    finite = readings.where(is_finite("metric_value"))
-    points = finite.groupBy(*SERIES, "event_timestamp").agg(
-        F.count("*").alias("samples"), F.sum("metric_value").alias("total")
-    )
-    summed = trailing_sums(points, Slicing.of(readings, SERIES), ["samples", "total"], span)
+    amounts = {"samples": F.lit(1), "total": F.col("metric_value")}
+    finite = readings.where(is_finite("metric_value")).withColumns(amounts)
+    summed = trailing_sums(finite, SERIES, list(amounts), span)
     return summed.withColumn("rolling_avg", F.col("total") / F.col("samples")).drop("total")
 
 
@@ -27,16 +25,12 @@ def stuck_sensors(readings: DataFrame, min_points: int = 6) -> DataFrame:
 
     Of several values at one time the greatest counts. Pauses do not end a run.
     """
-    points = (
-        readings.where(is_finite("metric_value"))
-        .groupBy(*SERIES, "event_timestamp")
-        .agg(F.max("metric_value").alias("metric_value"))
-    )
-    return equal_runs(points, Slicing.of(readings, SERIES), ["metric_value"], min_points).select(
+    finite = readings.where(is_finite("metric_value"))
+    return equal_runs(finite, SERIES, F.col("metric_value"), min_points).select(
         *SERIES,
         F.col("first_time").alias("stuck_from"),
         F.col("last_time").alias("stuck_until"),
-        "metric_value",
+        F.col("state").alias("metric_value"),
         "point_count",
     )
 

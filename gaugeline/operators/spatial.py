@@ -12,7 +12,7 @@ from gaugeline.functions.numbers import is_finite
 from gaugeline.functions.partitions import since
 from gaugeline.functions.times import DAY, HOUR, utc
 from gaugeline.operators.anomalies import outliers
-from gaugeline.operators.baselines import KIND, measurable, zscore_baselines
+from gaugeline.operators.baselines import KIND, SENSOR, measurable, zscore_baselines
 from gaugeline.plans.components import connected_components, number_nodes
 from gaugeline.plans.materialize import materialize
 from gaugeline.plans.proximity import AXES, blocks_within
@@ -52,7 +52,7 @@ def neighbour_deviation(
     seeing a local event. A sensor stands where it last reported from.
     """
     recent = measurable(readings).where(since(utc(as_of) - lookback))
-    sensors = materialize(_last_positions(recent, ["device_id", *KIND]))
+    sensors = materialize(_last_positions(recent, SENSOR))
     spot = [*KIND, *AXES]
     spots = sensors.groupBy(*spot).agg(
         F.count("*").alias("sensors"), F.sum("avg_value").alias("total")
@@ -66,8 +66,7 @@ def neighbour_deviation(
     others = F.col("sensors") - 1
     their_mean = F.try_divide(F.col("total") - F.col("avg_value"), others)
     return sensors.join(around, spot).select(
-        "device_id",
-        *KIND,
+        *SENSOR,
         "avg_value",
         others.alias("neighbour_count"),
         their_mean.alias("neighbour_avg"),

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gaugeline.functions.numbers import NOISE, is_finite
+from gaugeline.functions.numbers import NOISE, distinct_at_least, is_finite
 from gaugeline.functions.times import DAY, micros
-from gaugeline.operators.baselines import KIND, measurable
+from gaugeline.operators.baselines import KIND, SENSOR, measurable
 from gaugeline.operators.reports import hour_bucket
-from gaugeline.plans.materialize import lookup_table
+from gaugeline.plans.materialize import lookup_table, materialize_measured
 
 
 def metric_correlation(readings: DataFrame, min_hours: int = 24) -> DataFrame:
@@ -51,15 +51,27 @@ def sensor_drift(readings: DataFrame, min_times: int = 10) -> DataFrame:
     fleet = rows.groupBy(*KIND, "hour_bucket").agg(F.avg("metric_value").alias("fleet_mean"))
     residual = F.col("metric_value") - F.col("fleet_mean")
     days = F.unix_micros("event_timestamp") / micros(DAY)
-    return (
+    fits = (
         rows.join(lookup_table(fleet), [*KIND, "hour_bucket"])
-        .groupBy("device_id", *KIND)
+        .groupBy(*SENSOR)
         .agg(
-            F.count_distinct("event_timestamp").alias("times"),
             F.count("*").alias("sample_count"),
             F.avg(residual).alias("mean_offset"),
             F.regr_slope(residual, days).alias("drift_per_day"),
+            distinct_at_least("event_timestamp").alias("times"),
         )
-        .where(F.col("times") >= min_times)
-        .drop("times")
+        .where(F.col("sample_count") >= min_times)
     )
+
+    # Counting distinct times shuffles every reading, so it is done only where the bound is short.
+    is_doubtful = F.col("times") < min_times
+    fits, measured = materialize_measured(fits, doubtful=F.count_if(is_doubtful))
+    if measured["doubtful"]:
+        too_few = (
+            rows.join(lookup_table(fits.where(is_doubtful).select(*SENSOR)), SENSOR)
+            .groupBy(*SENSOR)
+            .agg(F.count_distinct("event_timestamp").alias("exact_times"))
+            .where(F.col("exact_times") < min_times)
+        )
+        fits = fits.join(too_few, SENSOR, "left_anti")
+    return fits.drop("times")

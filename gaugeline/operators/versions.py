@@ -6,7 +6,8 @@ Each is an aggregate with a partial step, so a flood of copies collapses before
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugeline.schemas import PROCESSED_TABLE
+from gaugeline.functions.partitions import date_parts
+from gaugeline.schemas import PROCESSED_TABLE, READING
 
 READING_KEY = ["device_id", "metric_name", "event_timestamp"]
 
@@ -27,13 +28,15 @@ def latest_versions(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     The latest ``processed_at`` wins, then an incoming row, then the greatest value.
     """
     rank = ["processed_at", "is_incoming", "metric_value"]
-    rest = [column for column in PROCESSED_TABLE.names if column not in READING_KEY + rank]
+    rest = [column for column in READING.names if column not in READING_KEY + rank]
     action = F.when(F.col("is_new"), "inserted").when(F.col("is_incoming"), "updated")
     return (
         _both_sides(stored, incoming)
-        .groupBy(*READING_KEY)
+        # This aggregate sorts, which is quickest with the time in front.
+        .groupBy(*reversed(READING_KEY))
         .agg(F.max(F.struct(*rank, *rest)).alias("winner"), F.min("is_incoming").alias("is_new"))
         .select(*READING_KEY, "winner.*", "is_new")
+        .withColumns(date_parts("event_timestamp"))
         .select(*PROCESSED_TABLE.names, action.otherwise("kept").alias("action"))
     )
 

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from gaugeline.plans.materialize import lookup_table, measured_lookup
@@ -13,40 +13,49 @@ _BINS = 4096
 
 
 def exact_quantile(
-    df: DataFrame, keys: Sequence[str], value: Column, fraction: float, weight: Column | None = None
+    histogram: DataFrame, keys: Sequence[str], value: Column, weight: Column, fraction: float
 ) -> DataFrame:
-    """Per group: ``sample_count`` and the ``quantile``, interpolated at ``fraction * (n - 1)``.
+    """Per group: ``sample_count``, ``total`` and the ``quantile`` at rank ``fraction * (n - 1)``.
 
-    Values must be finite; ``weight`` says how many samples a row stands for.
+    Each row of the histogram stands for ``weight`` samples of one finite ``value``.
 
-    A task sorts only a group's distinct values, and only boundedly many. For a larger group,
-    histograms first narrow down a bracket around the quantile. Clamping every value into that
-    bracket leaves the quantile as it is and lets the rest of the group collapse, before the
-    shuffle, into the bracket's two ends.
+    A task sorts only boundedly many rows of a group. For a larger group, coarse histograms first
+    narrow down a bracket around the quantile. Clamping every value into that bracket leaves the
+    quantile as it is and lets the rest of the group collapse, before the shuffle, into the
+    bracket's two ends.
     """
     if not 0 <= fraction <= 1:
         raise ValueError(f"fraction must lie in [0, 1], got {fraction}")
-    weight = F.lit(1) if weight is None else weight
-    rows = df.select(*keys, value.cast("double").alias("_value"), weight.alias("_weight"))
+    rows = histogram.select(
+        *keys, value.alias("_value"), weight.alias("_weight"), (value * weight).alias("total")
+    )
 
     brackets = _brackets(rows, keys, fraction)
     if brackets is not None:
-        clamped = F.least(F.greatest("_value", "_low"), "_high")
-        rows = _join_groups(rows, brackets, keys, "left").withColumn("_value", clamped)
+        rows = (
+            _join_groups(rows, brackets, keys, "left")
+            .groupBy(*keys, F.least(F.greatest("_value", "_low"), "_high").alias("_value"))
+            .agg(F.sum("_weight").alias("_weight"), F.sum("total").alias("total"))
+        )
 
-    histogram = rows.groupBy(*keys, "_value").agg(F.sum("_weight").alias("_weight"))
-    around = _at_quantile(histogram, keys, "_value", fraction).groupBy(*keys, "sample_count")
+    rows = rows.withColumn("total", F.sum("total").over(_whole_group(keys, "_value")))
+    around = _at_quantile(rows, keys, "_value", fraction).groupBy(*keys, "sample_count")
     low, high = F.min("_value"), F.max("_value")
     share = (fraction * (F.col("sample_count") - 1)) % 1
     quantile = F.when(low == high, low).otherwise(low * (1 - share) + high * share)
-    return around.agg(quantile.alias("quantile"))
+    return around.agg(F.max("total").alias("total"), quantile.alias("quantile"))
+
+
+def _whole_group(keys: Sequence[str], order: str) -> WindowSpec:
+    """Ordered like the running sums, so that all of them share one sort."""
+    group = Window.partitionBy(*keys).orderBy(order)
+    return group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
 
 def _at_quantile(bins: DataFrame, keys: Sequence[str], order: str, fraction: float) -> DataFrame:
     """The one or two weighted bins per group that hold the ranks next to the quantile."""
-    group = Window.partitionBy(*keys).orderBy(order)
-    so_far = group.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    whole = _whole_group(keys, order)
+    so_far = whole.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     ranked = bins.withColumns(
         {"_end": F.sum("_weight").over(so_far), "sample_count": F.sum("_weight").over(whole)}
     )

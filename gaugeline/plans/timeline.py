@@ -51,30 +51,44 @@ class Slicing:
         )
         return cls(keys, lookup_table(widths))
 
-    def label(self, rows: DataFrame, position: Column) -> DataFrame:
-        """Add the ``_slice`` of a position in microseconds. It is null in a series left whole."""
-        if self.widths is None:
-            return rows.withColumn("_slice", F.lit(None).cast("long"))
+    @property
+    def cuts_any(self) -> bool:
+        """Whether any series is too large for one task."""
+        return self.widths is not None
+
+    def label(self, rows: DataFrame, position: Column | None = None) -> DataFrame:
+        """Add the ``_slice`` of a row's time, or of another position in microseconds.
+
+        It is null in a series that is left whole. If all are, the rows are shuffled by series
+        here, once for every aggregate and window that follows.
+        """
+        if not self.cuts_any:
+            return rows.repartition(*self.keys).withColumn("_slice", F.lit(None).cast("long"))
+        position = F.unix_micros(TIME) if position is None else position
         labelled = rows.join(self.widths, list(self.keys), "left")
         return labelled.withColumn("_slice", quotient(position, F.col("_width"))).drop("_width")
 
+    def points(self, labelled: DataFrame, *aggregates: Column) -> DataFrame:
+        """Aggregate labelled rows to one per series and time."""
+        return labelled.groupBy(TIME, *self.keys, "_slice").agg(*aggregates)
 
-def preceding_mean(rows: DataFrame, slicing: Slicing, value: str, count: int) -> DataFrame:
+
+def preceding_mean(labelled: DataFrame, slicing: Slicing, value: str, count: int) -> DataFrame:
     """Add ``preceding_mean``: the mean of up to ``count`` earlier rows, by time and then value."""
     keys = slicing.keys
-    sliced = slicing.label(rows, F.unix_micros(TIME)).withColumn("_own", F.lit(True))
-    if slicing.widths is not None:
-        sliced = sliced.unionByName(_lead_ins(sliced, keys, value, count), allowMissingColumns=True)
+    rows = labelled.withColumn("_own", F.lit(True))
+    if slicing.cuts_any:
+        rows = rows.unionByName(_lead_ins(labelled, keys, value, count), allowMissingColumns=True)
     earlier = Window.partitionBy(*keys, "_slice").orderBy(TIME, value).rowsBetween(-count, -1)
-    averaged = sliced.withColumn("preceding_mean", F.avg(value).over(earlier))
+    averaged = rows.withColumn("preceding_mean", F.avg(value).over(earlier))
     return averaged.where("_own").drop("_slice", "_own")
 
 
-def _lead_ins(sliced: DataFrame, keys: Sequence[str], value: str, count: int) -> DataFrame:
+def _lead_ins(labelled: DataFrame, keys: Sequence[str], value: str, count: int) -> DataFrame:
     """For each slice of a cut series, copies of the ``count`` rows that come just before it."""
     newest_first = Window.partitionBy(*keys, "_slice").orderBy(F.desc(TIME), F.desc(value))
     tails = (
-        sliced.where(F.col("_slice").isNotNull())
+        labelled.where(F.col("_slice").isNotNull())
         .withColumn("_age", F.row_number().over(newest_first))
         .where(F.col("_age") <= count)
         .groupBy(*keys, "_slice")
@@ -89,52 +103,68 @@ def _lead_ins(sliced: DataFrame, keys: Sequence[str], value: str, count: int) ->
 
 
 def equal_runs(
-    points: DataFrame, slicing: Slicing, state: Sequence[str], min_points: int = 1
+    rows: DataFrame, keys: Sequence[str], state: Column, min_points: int = 1
 ) -> DataFrame:
     """Collapse each series into its maximal runs of at least ``min_points`` equal states.
 
-    ``points`` has one row per series and time. A run has the keys, the state, ``first_time``,
-    ``last_time``, ``point_count`` and ``next_time``, the time of the point that follows it.
+    A series has one point per time, with the greatest state found there; states are never null.
+    A run has the keys, its ``state``, ``first_time``, ``last_time``, ``point_count`` and
+    ``next_time``, the time of the point that follows it.
     """
-    keys = slicing.keys
-    in_slice = Window.partitionBy(*keys, "_slice").orderBy(TIME)
-    pieces = (
-        slicing.label(points, F.unix_micros(TIME))
-        .withColumns({"_next": F.lead(TIME).over(in_slice), "_new": _changes(state, in_slice)})
-        .withColumn("_run", F.count_if("_new").over(_so_far(in_slice)))
-        .groupBy(*keys, "_slice", "_run", *state)
-        .agg(
-            F.min(TIME).alias("first_time"),
-            F.max(TIME).alias("last_time"),
-            F.count("*").alias("point_count"),
-            F.max_by("_next", TIME).alias("next_time"),
-        )
-    )
+    slicing = Slicing.of(rows, keys)
+    points = slicing.points(slicing.label(rows), F.max(state).alias("state"))
+    pieces = _runs_in_slices(points, keys, keep_single_points=min_points <= 1)
     is_long = F.col("point_count") >= min_points
-    if slicing.widths is not None:
-        is_outermost = (F.col("_run") == 1) | F.col("next_time").isNull()
-        at_edge = F.col("_slice").isNotNull() & is_outermost
-        pieces = _join_pieces(pieces.where(at_edge | is_long), keys, state, at_edge)
+    if slicing.cuts_any:
+        pieces = _join_pieces(pieces.where(F.col("_at_edge") | is_long), keys)
     return pieces.where(is_long).select(
-        *keys, *state, "first_time", "last_time", "point_count", "next_time"
+        *keys, "state", "first_time", "last_time", "point_count", "next_time"
     )
 
 
-def _join_pieces(
-    pieces: DataFrame, keys: Sequence[str], state: Sequence[str], at_edge: Column
-) -> DataFrame:
+def _runs_in_slices(points: DataFrame, keys: Sequence[str], keep_single_points: bool) -> DataFrame:
+    """The runs within each slice, worked out from their first and last points alone."""
+    in_slice = Window.partitionBy(*keys, "_slice").orderBy(TIME)
+    starts, ends, index = F.col("_starts"), F.col("_ends"), F.col("_index")
+    marked = points.withColumns(
+        {
+            "_starts": _differs(F.lag("state").over(in_slice)),
+            "_ends": _differs(F.lead("state").over(in_slice)),
+            "_index": F.row_number().over(in_slice).cast("long"),
+            "next_time": F.lead(TIME).over(in_slice),
+        }
+    )
+
+    def at_edge(first_index: Column) -> Column:
+        return F.col("_slice").isNotNull() & ((first_index == 1) | F.col("next_time").isNull())
+
+    def at_start(column: str) -> Column:
+        return F.when(starts, F.col(column)).otherwise(F.lag(column).over(in_slice))
+
+    is_wanted_single = starts & ends & (at_edge(index) | keep_single_points)
+    first_index = F.col("_first_index")
+    return (
+        marked.where((starts != ends) | is_wanted_single)
+        .withColumns({"first_time": at_start(TIME), "_first_index": at_start("_index")})
+        .where(ends)
+        .withColumns({"point_count": index - first_index + 1, "_at_edge": at_edge(first_index)})
+        .withColumnRenamed(TIME, "last_time")
+    )
+
+
+def _join_pieces(pieces: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Join runs that continue across slices. Only a series' edge pieces meet in one task."""
     lane = Window.partitionBy(*keys, "_lane").orderBy("first_time")
     return (
-        pieces.withColumn("_lane", F.when(~at_edge, F.col("_slice")))
+        pieces.withColumn("_lane", F.when(~F.col("_at_edge"), F.col("_slice")))
         .withColumns(
             {
                 "_next": F.coalesce("next_time", F.lead("first_time").over(lane)),
-                "_new": (F.col("_run") > 1) | _changes(state, lane),
+                "_new": (F.col("_first_index") > 1) | _differs(F.lag("state").over(lane)),
             }
         )
         .withColumn("_run", F.count_if("_new").over(_so_far(lane)))
-        .groupBy(*keys, "_lane", "_run", *state)
+        .groupBy(*keys, "_lane", "_run", "state")
         .agg(
             F.min("first_time").alias("first_time"),
             F.max("last_time").alias("last_time"),
@@ -145,27 +175,23 @@ def _join_pieces(
 
 
 def trailing_sums(
-    points: DataFrame, slicing: Slicing, amounts: Sequence[str], span: timedelta
+    rows: DataFrame, keys: Sequence[str], amounts: Sequence[str], span: timedelta
 ) -> DataFrame:
-    """Replace each amount by its sum over the ``span`` that ends with, and includes, the point.
+    """Per series and time, the sum of each amount over the ``span`` up to and including it.
 
-    ``points`` has one row per series and time. A range frame would add up its whole content
-    again for every row, which is quadratic in a dense series. Instead time is cut into periods
-    of one span: a point's window is its own period up to its offset, plus the previous period
-    after that offset. Both are running sums, and nothing is ever subtracted.
+    A range frame would add up its whole content again for every row, which is quadratic in a
+    dense series. Instead time is cut into periods of one span: a point's window is its own
+    period up to its offset, plus the previous period after that offset. Both are running sums,
+    and nothing is ever subtracted, so one wild value cannot spoil later windows.
     """
-    keys = slicing.keys
-    offset = F.pmod(F.unix_micros(TIME), F.lit(micros(span)))
-    period = floor_time(F.when(F.col("_own"), F.col(TIME)).otherwise(F.col(TIME) + span), span)
-    doubled = (
-        slicing.label(points, offset)
-        .withColumn("_own", F.explode(F.array(F.lit(True), F.lit(False))))
-        .select(*keys, *amounts, "_slice", "_own", period.alias("_period"), offset.alias("_offset"))
-    )
-    if slicing.widths is not None:
-        doubled = doubled.unionByName(_other_slices(doubled, keys, amounts, span))
-
-    in_slice = Window.partitionBy(*keys, "_period", "_slice")
+    slicing = Slicing.of(rows, keys)
+    labelled = slicing.label(rows, _offset(span))
+    points = slicing.points(labelled, *(F.sum(amount).alias(amount) for amount in amounts))
+    doubled = _in_two_periods(points, keys, amounts, span)
+    if slicing.cuts_any:
+        doubled = doubled.unionByName(_other_slices(labelled, keys, amounts, span))
+
+    in_slice = Window.partitionBy("_period", *keys, "_slice")
     rising = _so_far(in_slice.orderBy("_offset", "_own"))
     falling = _so_far(in_slice.orderBy(F.desc("_offset"), F.desc("_own")))
     sums = {
@@ -178,8 +204,23 @@ def trailing_sums(
     return summed.select(*keys, time.alias(TIME), *amounts)
 
 
+def _offset(span: timedelta) -> Column:
+    return F.pmod(F.unix_micros(TIME), F.lit(micros(span)))
+
+
+def _in_two_periods(
+    labelled: DataFrame, keys: Sequence[str], amounts: Sequence[str], span: timedelta
+) -> DataFrame:
+    """Each row in its ``_own`` period, and again at the same ``_offset`` in the next one."""
+    delay = F.when(F.col("_own"), 0).otherwise(micros(span))
+    period = F.timestamp_micros(F.unix_micros(TIME) - _offset(span) + delay)
+    return labelled.withColumn("_own", F.explode(F.lit([True, False]))).select(
+        *keys, *amounts, "_slice", "_own", period.alias("_period"), _offset(span).alias("_offset")
+    )
+
+
 def _other_slices(
-    doubled: DataFrame, keys: Sequence[str], amounts: Sequence[str], span: timedelta
+    labelled: DataFrame, keys: Sequence[str], amounts: Sequence[str], span: timedelta
 ) -> DataFrame:
     """Two rows per slice of a cut series, standing for the offsets before it and after it."""
 
@@ -198,7 +239,7 @@ def _other_slices(
     before = stand_in(True, -1, "_own_", F.asc("_slice"))
     after = stand_in(False, micros(span), "_previous_", F.desc("_slice"))
     return (
-        doubled.where(F.col("_slice").isNotNull())
+        _in_two_periods(labelled.where(F.col("_slice").isNotNull()), keys, amounts, span)
         .groupBy(*keys, "_period", "_slice")
         .agg(*totals(F.col("_own"), "_own_"), *totals(~F.col("_own"), "_previous_"))
         .withColumn("_rows", F.array(before, after))
@@ -206,10 +247,9 @@ def _other_slices(
     )
 
 
-def _changes(state: Sequence[str], ordered: WindowSpec) -> Column:
-    """True for a first row and for one whose state differs from the row before."""
-    current = F.struct(*state)
-    return ~current.eqNullSafe(F.lag(current).over(ordered))
+def _differs(other_state: Column) -> Column:
+    """Whether a row's state differs from a neighbour's, or there is no such neighbour."""
+    return ~F.col("state").eqNullSafe(other_state)
 
 
 def _so_far(ordered: WindowSpec) -> WindowSpec:

@@ -28,7 +28,7 @@ published AS (
     SELECT request_id, doc ->> '$.device_id' AS partition_key,
            {sql.defaulted("timestamp", sql.string_member("timestamp"), "received_at")} AS event_time,
            CASE WHEN json_exists(doc, '$.timestamp') THEN body ELSE
-               regexp_replace(body, '\s*}}\s*$', ', "timestamp": "' || event_time || '"}}')
+               regexp_replace(body, '^\s*{{\s*', '{{"timestamp": "' || event_time || '", ')
            END AS payload
     FROM answered WHERE status_code = 200)
 SELECT request_id, status_code,

@@ -28,6 +28,7 @@ def struct(*bases: StructType, **fields: DataType) -> StructType:
 DATE_PARTITION = struct(year=STRING, month=STRING, day=STRING)
 
 REQUEST = struct(request_id=LONG, received_at=TIMESTAMP, body=STRING)
+PUBLISHED_RECORD = struct(request_id=LONG, partition_key=STRING, data=STRING)
 
 STREAM_RECORD = struct(
     partition_key=STRING, sequence_number=STRING, arrived_at=TIMESTAMP, data=STRING

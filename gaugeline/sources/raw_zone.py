@@ -1,15 +1,19 @@
-"""The raw zone: JSON lines as they arrived, in ``year=/month=/day=`` folders of their arrival."""
+"""The raw zone: JSON lines as they arrived, in ``year=/month=/day=`` folders of their arrival.
+
+Writes do not shuffle. What lands together arrived on the same few dates, so each task already
+fills large files.
+"""
 
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugeline.functions.partitions import DATE_PARTS, between_days, date_parts
-from gaugeline.functions.payloads import evaluated_once, parse_struct
-from gaugeline.schemas import DATE_PARTITION, RAW_EVENT, STRING, struct
-from gaugeline.sources.storage import exists
-from gaugeline.sources.tables import empty_table, rebalanced
+from gaugeline.functions.partitions import DATE_PARTS, date_parts, day_folder
+from gaugeline.functions.payloads import unpack
+from gaugeline.schemas import DATE_PARTITION, RAW_EVENT, STRING, TIMESTAMP, struct
+from gaugeline.sources.storage import matching_paths
+from gaugeline.sources.tables import empty_table, file_stream
 
 _LINE = struct(line=STRING)
 _DATED_LINE = struct(_LINE, DATE_PARTITION)
@@ -22,21 +26,36 @@ def dated_lines(df: DataFrame, text: Column | str, arrived_at: Column | str) ->
 
 def write_raw(lines: DataFrame, path: str) -> None:
     """Append ``dated_lines`` to the zone, many to a file."""
-    rebalanced(lines).write.mode("append").partitionBy(*DATE_PARTS).text(path)
+    lines.write.mode("append").partitionBy(*DATE_PARTS).text(path)
 
 
 def write_raw_events(raw: DataFrame, path: str) -> None:
     """Append rows of the raw table to the zone, as a bulk import does."""
-    rebalanced(raw).write.mode("append").partitionBy(*DATE_PARTS).json(path)
+    raw.write.mode("append").partitionBy(*DATE_PARTS).json(path)
+
 
+def scan_raw_lines(
+    spark: SparkSession, path: str, first: date = date.min, last: date = date.max
+) -> DataFrame:
+    """Every ``line`` that arrived from ``first`` to ``last``, with its arrival date.
 
-def scan_raw_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Every ``line`` with its arrival date, its ``file_id`` and a unique ``line_no``."""
-    if not exists(spark, path):
-        lines = empty_table(spark, struct(_DATED_LINE, file_id=STRING))
+    A line has its ``file_id``, the time when that file was written (``landed_at``) and a unique
+    ``line_no``. Date folders are discovered, so none needs registering, and the files of other
+    dates are not even listed.
+    """
+    folders = [
+        folder
+        for folder in matching_paths(spark, f"{path}/year=*/month=*/day=*")
+        if day_folder(first) <= folder[folder.rindex("year=") :] <= day_folder(last)
+    ]
+    if folders:
+        reader = spark.read.schema(_DATED_LINE).option("basePath", path)
+        file = F.col("_metadata")
+        lines = reader.text(folders, lineSep="\n").withColumns(
+            {"file_id": file["file_path"], "landed_at": file["file_modification_time"]}
+        )
     else:
-        files = spark.read.schema(_DATED_LINE).text(path, lineSep="\n")
-        lines = files.withColumn("file_id", F.col("_metadata.file_path"))
+        lines = empty_table(spark, struct(_DATED_LINE, file_id=STRING, landed_at=TIMESTAMP))
     return lines.withColumn("line_no", F.monotonically_increasing_id())
 
 
@@ -46,10 +65,14 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     Blank lines are skipped, and any other line that is not one JSON object is null in every
     field. Spark's JSON source would instead unnest an array and accept trailing text.
     """
-    others = [column for column in lines.columns if column != "line"]
-    event = evaluated_once(parse_struct(F.col("line"), RAW_EVENT))
-    filled = lines.where(F.trim("line", F.lit(" \t\r")) != "")
-    return filled.select(event.alias("event"), *others).select("event.*", *others)
+    return unpack(lines.where(F.col("line").rlike(r"\S")), "line", RAW_EVENT)
+
+
+def scan_raw_table(
+    spark: SparkSession, path: str, first: date = date.min, last: date = date.max
+) -> DataFrame:
+    """The events that arrived from ``first`` to ``last``, with their arrival date."""
+    return parse_lines(scan_raw_lines(spark, path, first, last).select(*_DATED_LINE.names))
 
 
 def scan_raw_json(spark: SparkSession, path: str) -> DataFrame:
@@ -59,20 +82,7 @@ def scan_raw_json(spark: SparkSession, path: str) -> DataFrame:
 
 def stream_raw_json(spark: SparkSession, path: str, max_bytes: int | None = None) -> DataFrame:
     """``scan_raw_json`` as a stream of new files, at most ``max_bytes`` to a micro-batch."""
-    reader = spark.readStream.schema(_LINE)
-    # By default a file is passed over if it is a week older than the newest, as restored ones are.
-    reader = reader.option("maxFileAge", "36500d")
+    reader = file_stream(spark, _LINE)
     if max_bytes is not None:
         reader = reader.option("maxBytesPerTrigger", max_bytes)
     return parse_lines(reader.text(path, lineSep="\n", recursiveFileLookup=True))
-
-
-def scan_raw_table(
-    spark: SparkSession, path: str, first: date | None = None, last: date | None = None
-) -> DataFrame:
-    """The events that arrived from ``first`` to ``last``, with their arrival date.
-
-    Only the files of those dates are read. Folders are discovered, so none needs registering.
-    """
-    lines = scan_raw_lines(spark, path).select(*_DATED_LINE.names)
-    return parse_lines(lines.where(between_days(first, last)))

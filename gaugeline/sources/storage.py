@@ -58,6 +58,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(file_system.globStatus(location))
 
 
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """The files and folders that match a glob, without looking inside them."""
+    file_system, location = _locate(spark, pattern)
+    return [match.getPath().toString() for match in file_system.globStatus(location) or []]
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """``path`` with its scheme and from the root, as a catalog needs it."""
     file_system, location = _locate(spark, path)

@@ -9,6 +9,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from gaugeline.functions.partitions import DATE_PARTS
@@ -30,6 +31,12 @@ def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return spark.read.schema(schema).parquet(path).select(*schema.names)
 
 
+def file_stream(spark: SparkSession, schema: StructType) -> DataStreamReader:
+    """A reader for the files that appear in a folder, whatever their age."""
+    # By default a file is passed over if it is a week older than the newest, as restored ones are.
+    return spark.readStream.schema(schema).option("maxFileAge", "36500d")
+
+
 def write_partitions(df: DataFrame, path: str, partition_by: Sequence[str], mode: str) -> None:
     """Write Snappy Parquet. ``overwrite`` replaces only the partitions that ``df`` has rows for."""
     writer = df.write.mode(mode).option("partitionOverwriteMode", "dynamic")

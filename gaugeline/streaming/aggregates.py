@@ -14,8 +14,8 @@ from gaugeline.functions.numbers import is_finite
 from gaugeline.functions.times import MINUTE, floor_time
 from gaugeline.operators.devices import SILENCE, activity_spans, join_sessions
 from gaugeline.operators.logs import log_metrics
-from gaugeline.operators.metrics import SERIES_PERIOD, by_period
-from gaugeline.plans.quantiles import exact_quantile
+from gaugeline.operators.metrics import period_statistics, value_counts
+from gaugeline.plans.materialize import measured_lookup
 from gaugeline.schemas import DOUBLE, LONG, STRING, TIMESTAMP, struct
 from gaugeline.sources import tables
 from gaugeline.streaming.sinks import MICRO_BATCH, append_once, to_handler
@@ -105,22 +105,24 @@ def track_period_metrics(
     """
     history = f"{checkpoint}/values"
     keys = ["period_start", "namespace", "metric_name", "dims"]
+    names = {"total": "sum_value", "quantile": "p99_value"}
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        counts = batch.groupBy(*SERIES_PERIOD, "value").count()
-        counts, dates = tables.touched_partitions(
-            counts.withColumn("date", F.to_date("period_start")), ["date"]
-        )
+        counts = value_counts(batch, period).withColumn("date", F.to_date("period_start"))
+        counts, dates = tables.touched_partitions(counts, ["date"])
         append_once(counts, history, batch_id, ["date"])
-        values = tables.read_partitions(batch.sparkSession, history, counts.schema, dates)
-        values = values.join(counts.select(*keys).distinct(), keys, "left_semi")
 
-        sums = values.groupBy(*keys).agg(F.sum(F.col("value") * F.col("count")).alias("sum_value"))
-        p99s = exact_quantile(values, keys, F.col("value"), 0.99, F.col("count"))
-        changed = p99s.withColumnRenamed("quantile", "p99_value").join(sums, keys)
-        _upsert_by_date(changed, keys, target)
+        oldest = F.min(F.unix_micros("period_start"))
+        touched, reach = measured_lookup(counts.select(*keys).distinct(), oldest=oldest)
+        values = (
+            tables.read_partitions(batch.sparkSession, history, counts.schema, dates)
+            # Lets the scan skip the files of the micro-batches that are long past.
+            .where(F.col("period_start") >= F.timestamp_micros(F.lit(reach["oldest"] or 0)))
+            .join(touched, keys, "left_semi")
+        )
+        _upsert_by_date(period_statistics(values, 0.99).withColumnsRenamed(names), keys, target)
 
-    return to_handler(by_period(samples, period), handle, checkpoint, every)
+    return to_handler(samples, handle, checkpoint, every)
 
 
 def track_sessions(

@@ -4,11 +4,13 @@ The rows are delivered unchanged, in a few loads that follow their original orde
 """
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugeline.sources.storage import temporary_folder
+from gaugeline.sources.tables import file_stream
 
 # The cuts need not be precise: they only make the loads roughly equal.
 _CUT_ACCURACY = 100
@@ -16,26 +18,33 @@ _CUT_ACCURACY = 100
 
 def split_loads(table: DataFrame, time: Column | str, count: int) -> list[DataFrame]:
     """Cut a table into ``count`` loads by ``time``, nulls first and equal times together."""
-    if count == 1:
-        return [table]
-    fractions = [index / count for index in range(1, count)]
-    estimates = F.approx_percentile(F.unix_micros(time), fractions, _CUT_ACCURACY)
-    positions = table.agg(estimates).first()[0] or [0] * len(fractions)
-    cuts = [F.timestamp_micros(F.lit(position)) for position in positions]
-
-    moment = F.col(time) if isinstance(time, str) else time
-    middle = [(moment > low) & (moment <= high) for low, high in zip(cuts, cuts[1:])]
-    spans = [moment.isNull() | (moment <= cuts[0]), *middle, moment > cuts[-1]]
-    return [table.where(span) for span in spans]
+    return [table.where(span) for span in _spans(table, time, count)]
 
 
 def replay(table: DataFrame, time: Column | str, loads: int = 2) -> Iterator[DataFrame]:
-    """Deliver a table load by load, and yield the stream of it after each delivery.
+    """Yield a table as a stream several times, each time with one more load in it.
 
     Start the job on each stream with the same checkpoint, and let it catch up before going on.
     """
     spark = table.sparkSession
+    number = F.coalesce(*(F.when(span, n) for n, span in enumerate(_spans(table, time, loads))))
     with temporary_folder(spark, "inbox") as inbox:
-        for load in split_loads(table, time, loads):
-            load.write.mode("append").parquet(inbox)
-            yield spark.readStream.schema(table.schema).parquet(inbox)
+        table.withColumn("load", number).write.mode("append").partitionBy("load").parquet(inbox)
+        for last in range(loads):
+            delivered = ",".join(map(str, range(last + 1)))
+            reader = file_stream(spark, table.schema)
+            yield reader.parquet(f"{inbox}/load={{{delivered}}}", recursiveFileLookup=True)
+
+
+def _spans(table: DataFrame, time: Column | str, count: int) -> list[Column]:
+    """The condition that selects each load."""
+    if count == 1:
+        return [F.lit(True)]
+    fractions = [index / count for index in range(1, count)]
+    estimates = F.approx_percentile(F.unix_micros(time), fractions, _CUT_ACCURACY)
+    positions = table.agg(estimates).first()[0] or [0] * len(fractions)
+    cuts = [F.timestamp_micros(F.lit(position)) for position in positions]
+
+    moment = F.col(time) if isinstance(time, str) else time
+    middle = [(moment > low) & (moment <= high) for low, high in pairwise(cuts)]
+    return [moment.isNull() | (moment <= cuts[0]), *middle, moment > cuts[-1]]
