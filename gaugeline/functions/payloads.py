@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from gaugeline.functions.evaluation import evaluated_once
+from gaugeline.functions.literals import literal
 from gaugeline.schemas import STRING, struct
 
 # The JSON type behind each type that Spark gives a parsed value.
@@ -76,7 +77,7 @@ def members(document: Column | str) -> Column:
 def json_type_of(schema: Column) -> Column:
     """The JSON type, such as ``number`` or ``object``, behind a ``schema_of_variant``."""
     name = F.substring_index(F.substring_index(schema, "<", 1), "(", 1)
-    return F.create_map(*(F.lit(text) for pair in _JSON_TYPES.items() for text in pair))[name]
+    return literal(_JSON_TYPES)[name]
 
 
 def string_member(document: Column | str, key: str) -> Column:

@@ -7,7 +7,7 @@ from gaugeline.functions.partitions import DATE_PARTS
 from gaugeline.operators.versions import deduplicate
 from gaugeline.plans.materialize import measured_lookup
 from gaugeline.sources.raw_zone import scan_raw_lines
-from gaugeline.sources.tables import read_table, write_processed
+from gaugeline.sources.tables import read_table, write_partitions, write_processed
 
 
 def write_deduplicated(readings: DataFrame, target: str) -> DataFrame:
@@ -26,6 +26,9 @@ def compact_raw_zone(lines: DataFrame, target: str, file_bytes: int = 128 << 20)
 
     Dates are replaced, so a rerun doubles nothing, and none gets more files than it had. Returns
     each date's files before and after, with the lines and bytes read back from the new ones.
+
+    An incremental load would take the new files for new data, so ``target`` should be a folder
+    that none follows.
     """
     wanted = F.ceil(F.sum(F.octet_length("line") + 1) / file_bytes)
     plan = lines.groupBy(*DATE_PARTS).agg(
@@ -38,8 +41,7 @@ def compact_raw_zone(lines: DataFrame, target: str, file_bytes: int = 128 << 20)
 
     task = F.col("end") - 1 - F.pmod(F.xxhash64("file_id", "line_no"), F.col("files"))
     dealt = lines.join(plan, DATE_PARTS).repartitionById(measured["tasks"] or 1, task.cast("int"))
-    writer = dealt.select("line", *DATE_PARTS).write.partitionBy(*DATE_PARTS)
-    writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").text(target)
+    write_partitions(dealt.select("line", *DATE_PARTS), target, DATE_PARTS, "overwrite", "text")
 
     written = (
         scan_raw_lines(lines.sparkSession, target)

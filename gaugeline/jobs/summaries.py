@@ -2,13 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, DateType
 
 from gaugeline.functions.numbers import is_finite
 from gaugeline.operators.devices import DEVICE_STATE, merge_registry_entries, registry_entries
 from gaugeline.operators.reports import hour_bucket
 from gaugeline.operators.volumes import daily_device_sketches
-from gaugeline.schemas import DOUBLE, LONG, READING, STRING, TIMESTAMP, struct
+from gaugeline.schemas import DEVICE_SKETCH, DOUBLE, LONG, READING, STRING, TIMESTAMP, struct
 from gaugeline.sources.tables import merge_partitions, read_table, upsert_rows
 
 _REGISTRY = struct(
@@ -19,7 +18,6 @@ _REGISTRY = struct(
 )
 _ROLLUP_KEY = struct(hour_bucket=TIMESTAMP, district=STRING, device_type=STRING, metric_name=STRING)
 _ROLLUP = struct(_ROLLUP_KEY, sample_count=LONG, total=DOUBLE, min_value=DOUBLE, max_value=DOUBLE)
-_SKETCHES = struct(event_date=DateType(), record_count=LONG, devices=BinaryType())
 
 
 def update_registry(readings: DataFrame, path: str, buckets: int = 8) -> None:
@@ -96,4 +94,4 @@ def store_device_sketches(readings: DataFrame, path: str) -> None:
 
 def read_device_sketches(spark: SparkSession, path: str) -> DataFrame:
     """The stored sketches, for ``active_devices`` and ``devices_between``."""
-    return read_table(spark, path, _SKETCHES)
+    return read_table(spark, path, DEVICE_SKETCH)

@@ -91,6 +91,16 @@ class DegradationModel:
         return cls(lookup_table(norms), intercept, tuple(weights))
 
 
+def train_degradation_model(readings: DataFrame, model_path: str) -> None:
+    """Learn what degraded devices look like, and store the model in a new folder."""
+    DegradationModel.fit(readings).save(model_path)
+
+
+def score_degradation(readings: DataFrame, model_path: str) -> DataFrame:
+    """Each event's probability of coming from a degraded device, by a stored model."""
+    return DegradationModel.load(readings.sparkSession, model_path).score(readings)
+
+
 def _labelled(readings: DataFrame) -> DataFrame:
     known = readings.where(F.col("status").isin(HEALTHY, DEGRADED))
     return known.withColumn("hour", F.hour("event_timestamp"))

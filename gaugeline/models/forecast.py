@@ -36,21 +36,21 @@ def district_forecast(
 
     series = Window.partitionBy(*_SERIES)
     age = elapsed("hour_bucket", F.max("hour_bucket").over(series)) / half_life.total_seconds()
-    training = hourly.where(F.col("hour_bucket") < today).withColumns(
-        {
-            "hour": F.hour("hour_bucket"),
-            "swing": F.col("actual") - F.avg("actual").over(series),
-            "weight": F.pow(F.lit(0.5), age),
-        }
+    training = (
+        hourly.where(F.col("hour_bucket") < today)
+        .withColumns(
+            {
+                "hour": F.hour("hour_bucket"),
+                "hours": F.count("*").over(series),
+                "swing": F.col("actual") - F.avg("actual").over(series),
+                "weight": F.pow(F.lit(0.5), age),
+            }
+        )
+        .where(F.col("hours") >= min_hours)
     )
     shapes = training.groupBy(*KIND, "hour").agg(F.avg("swing").alias("shape"))
     level = F.sum(F.col("weight") * (F.col("actual") - F.col("shape"))) / F.sum("weight")
-    levels = (
-        training.join(shapes, [*KIND, "hour"])
-        .groupBy(*_SERIES)
-        .agg(level.alias("level"), F.count("*").alias("hours"))
-        .where(F.col("hours") >= min_hours)
-    )
+    levels = training.join(shapes, [*KIND, "hour"]).groupBy(*_SERIES).agg(level.alias("level"))
 
     forecast = F.col("level") + F.coalesce("shape", F.lit(0.0))
     return (

@@ -121,7 +121,8 @@ def _score(events: DataFrame, slots: range) -> DataFrame:
     shares = [
         offset[i] * sum(F.col("precision")[i * width + j] * offset[j] for j in slots) for i in slots
     ]
-    singles = [F.abs(offset[i]) / F.sqrt(F.col("covariance")[i * width + i] + _RIDGE) for i in slots]
+    variances = [F.col("covariance")[i * width + i] + _RIDGE for i in slots]
+    singles = [F.abs(offset[i]) / F.sqrt(variances[i]) for i in slots]
     squared = F.greatest(sum(F.col("shares")[i] for i in slots), F.lit(0.0))
     main = F.array_position("shares", F.array_max("shares")).cast("int")
     return (

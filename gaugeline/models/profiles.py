@@ -54,7 +54,8 @@ def profile_clusters(readings: DataFrame, clusters: int = 4, attempts: int = 3)
     partitions = math.ceil(measured["series"] * BLOCKS / max_group_rows(readings.sparkSession))
     ordered = profiles.repartition(partitions, *SERIES).sortWithinPartitions(*SERIES)
     ordered = materialize(ordered.withColumn("features", array_to_vector("profile")))
-    estimator = KMeans(k=clusters, maxIter=200, tol=1e-3, predictionCol="cluster_id")
+    # The default solver fails if there are fewer distinct profiles than clusters.
+    estimator = KMeans(k=clusters, maxIter=200, tol=1e-3, solver="row", predictionCol="cluster_id")
     fits = [estimator.setSeed(seed).fit(ordered) for seed in range(attempts)]
     best = min(fits, key=lambda fit: round(fit.summary.trainingCost / measured["series"], 6))
 

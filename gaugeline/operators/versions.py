@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugeline.functions.partitions import date_parts
+from gaugeline.operators.refine import refine
 from gaugeline.schemas import PROCESSED_TABLE, READING
 
 READING_KEY = ["device_id", "metric_name", "event_timestamp"]
@@ -41,25 +42,28 @@ def latest_versions(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     )
 
 
-def reconcile(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Per event date, the keys on one side only, and those whose sets of values agree or not."""
-    raw, processed = F.col("in_raw"), F.col("in_processed")
+def reconcile(raw: DataFrame, readings: DataFrame) -> DataFrame:
+    """Per event date, the valid raw readings that the table lacks, matches or contradicts.
+
+    A key counts once however often it repeats, and matches if its sets of values are equal.
+    """
+    in_raw, in_processed = F.col("in_raw"), F.col("in_processed")
     return (
-        _both_sides(stored, incoming)
+        _both_sides(readings, refine(raw))
         .groupBy(*READING_KEY, "metric_value")
         .agg(F.max("is_incoming").alias("in_raw"), (~F.min("is_incoming")).alias("in_processed"))
         .groupBy(*READING_KEY)
         .agg(
-            F.max(raw).alias("in_raw"),
-            F.max(processed).alias("in_processed"),
-            F.min(raw & processed).alias("agrees"),
+            F.max(in_raw).alias("in_raw"),
+            F.max(in_processed).alias("in_processed"),
+            F.min(in_raw & in_processed).alias("agrees"),
         )
         .groupBy(F.to_date("event_timestamp").alias("event_date"))
         .agg(
-            F.count_if(~processed).alias("only_raw"),
-            F.count_if(~raw).alias("only_processed"),
+            F.count_if(~in_processed).alias("only_raw"),
+            F.count_if(~in_raw).alias("only_processed"),
             F.count_if("agrees").alias("matching"),
-            F.count_if(raw & processed & ~F.col("agrees")).alias("differing"),
+            F.count_if(in_raw & in_processed & ~F.col("agrees")).alias("differing"),
         )
     )
 

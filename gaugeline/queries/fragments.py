@@ -19,7 +19,7 @@ def rounded(value: str, places: int) -> str:
 def instant(text: str) -> str:
     """ISO 8601 text as a timestamp, else null."""
     shape = r"\d{4}-\d\d-\d\d([T ]\d\d:\d\d(:\d\d(\.\d+)?)?(Z|[+-]\d\d(:?\d\d)?)?)?"
-    return f"CASE WHEN regexp_full_match({text}, '{shape}') THEN try_cast({text} AS TIMESTAMPTZ) END"
+    return f"if(regexp_full_match({text}, '{shape}'), try_cast({text} AS TIMESTAMPTZ), NULL)"
 
 
 def iso_text(time: str) -> str:
@@ -152,7 +152,7 @@ def alarm_states(samples: str = "metric_samples") -> str:
     return f"""(
     WITH periods AS (
         SELECT *, unnest(generate_series(TIMESTAMPTZ '2026-01-01 00:00:00+00',
-                      {NOW} - to_seconds(period_seconds), to_seconds(period_seconds))) AS period_start
+                   {NOW} - to_seconds(period_seconds), to_seconds(period_seconds))) AS period_start
         FROM alarm_rules),
     judged AS (
         SELECT *, coalesce(CASE comparison WHEN 'GreaterThanThreshold' THEN value > threshold

@@ -26,7 +26,8 @@ WITH answered AS (
     FROM (SELECT *, {sql.document("body")} AS doc FROM api_requests)),
 published AS (
     SELECT request_id, doc ->> '$.device_id' AS partition_key,
-           {sql.defaulted("timestamp", sql.string_member("timestamp"), "received_at")} AS event_time,
+           {sql.defaulted("timestamp", sql.string_member("timestamp"), "received_at")}
+               AS event_time,
            CASE WHEN json_exists(doc, '$.timestamp') THEN body ELSE
                regexp_replace(body, '^\s*{{\s*', '{{"timestamp": "' || event_time || '", ')
            END AS payload

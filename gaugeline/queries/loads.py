@@ -138,8 +138,8 @@ SELECT * REPLACE (min(processed_at) AS processed_at), count(*) AS copies FROM re
 
 def raw_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per event date, the raw readings that the processed table lacks, matches or contradicts."""
-    incoming = refine.refine(load(spark, data_dir, "raw_events"))
-    return versions.reconcile(load(spark, data_dir, "readings"), incoming)
+    raw, readings = load(spark, data_dir, "raw_events"), load(spark, data_dir, "readings")
+    return versions.reconcile(raw, readings)
 
 
 RAW_RECONCILIATION_SQL = f"""

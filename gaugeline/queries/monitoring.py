@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gaugeline.operators import alarms, job_events, logs, metrics
+from gaugeline.operators import alarms, job_events, logs, metrics, service_metrics
 from gaugeline.queries import fragments as sql
-from gaugeline.queries.settings import ALARMS_FROM, AS_OF, LOAD_JOB, PROCESSOR_LOG_GROUP
+from gaugeline.queries.intake import REQUEST_INGESTION_SQL
+from gaugeline.queries.settings import ALARMS_FROM, AS_OF, LOAD_JOB, PROCESSOR_LOG_GROUP, PRODUCTION
 from gaugeline.sources.snapshot import load
 
 _STATES = sql.alarm_states()
@@ -57,6 +58,39 @@ FROM chart_series JOIN {sql.watched_values("chart_series", "series_id")} USING (
 """
 
 
+def intake_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The production dashboard's intake lines, from the requests and batches themselves."""
+    traffic = load(spark, data_dir, "api_requests"), load(spark, data_dir, "stream_batches")
+    samples = service_metrics.intake_samples(*traffic, PRODUCTION)
+    lines = metrics.dashboard_lines(samples, load(spark, data_dir, "chart_series"))
+    return lines.drop("sample_count")
+
+
+INTAKE_DASHBOARD_SQL = f"""
+WITH answers AS (
+    SELECT received_at AS ts, 1.0 AS Count, (status_code = 400)::DOUBLE AS "4XXError",
+           (status_code = 500)::DOUBLE AS "5XXError", Count AS Invocations, "5XXError" AS Errors
+    FROM api_requests JOIN ({REQUEST_INGESTION_SQL}) USING (request_id)),
+deliveries AS (
+    SELECT b.delivered_at AS ts, 1.0 AS Invocations,
+           (count(position) > count(doc))::DOUBLE AS Errors,
+           date_sub('millisecond', max(arrived_at), b.delivered_at) AS age
+    FROM stream_batches b LEFT JOIN {sql.RECORD_DOCUMENTS} USING (batch_id) GROUP BY batch_id, ts),
+samples(namespace, dimensions, metric_name, ts, value) AS (
+    SELECT 'AWS/ApiGateway', MAP {{'ApiName': 'api-prod'}}, name, ts, value
+    FROM (UNPIVOT answers ON Count, "4XXError", "5XXError")
+    UNION ALL SELECT 'AWS/Lambda', MAP {{'FunctionName': 'ingestion-prod'}}, name, ts, value
+    FROM (UNPIVOT answers ON Invocations, Errors)
+    UNION ALL SELECT 'AWS/Lambda', MAP {{'FunctionName': 'processor-prod'}}, name, ts, value
+    FROM (UNPIVOT deliveries ON Invocations, Errors)
+    UNION ALL SELECT 'AWS/Kinesis', MAP {{'StreamName': 'stream-prod'}},
+                     'GetRecords.IteratorAgeMilliseconds', ts, age FROM deliveries)
+SELECT series_id, dashboard, chart, period_start, value
+FROM chart_series
+     JOIN {sql.watched_values("chart_series", "series_id", "samples")} USING (series_id)
+"""
+
+
 def log_error_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Error entries per log group and minute."""
     return logs.log_error_counts(load(spark, data_dir, "function_logs"))
@@ -142,9 +176,9 @@ _RUNS = f"""(
     SELECT alarm, state, min(period_start) AS first_start, max(period_start) AS last_start,
            max(period_start + to_seconds(period_seconds)) AS last_end, min(age) = 1 AS is_current
     FROM (SELECT *, row_number() OVER (PARTITION BY alarm ORDER BY period_start DESC) AS age,
-                 row_number() OVER (PARTITION BY alarm, state ORDER BY period_start DESC) AS in_state
+                 row_number() OVER (PARTITION BY alarm, state ORDER BY period_start DESC) AS nth
           FROM {_STATES})
-    GROUP BY alarm, state, age - in_state)"""
+    GROUP BY alarm, state, age - nth)"""
 
 ALARM_STATUS_SQL = f"""
 SELECT alarm, state, last_start AS period_start, first_start AS since FROM {_RUNS} WHERE is_current

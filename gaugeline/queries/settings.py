@@ -2,9 +2,12 @@
 
 from datetime import UTC, datetime
 
+from gaugeline.presets import Deployment
+
 # The moment at which the snapshot was taken, and that from which its alarms are evaluated.
 AS_OF = datetime(2026, 1, 3, 14, 37, tzinfo=UTC)
 ALARMS_FROM = datetime(2026, 1, 1, tzinfo=UTC)
 
-LOAD_JOB = "readings-etl-prod"
-PROCESSOR_LOG_GROUP = "/aws/lambda/processor-prod"
+PRODUCTION = Deployment.named("prod")
+LOAD_JOB = PRODUCTION.load_job
+PROCESSOR_LOG_GROUP = f"/aws/lambda/{PRODUCTION.processor}"

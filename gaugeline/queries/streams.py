@@ -13,7 +13,8 @@ from gaugeline.operators.anomalies import SERIES_VALUE
 from gaugeline.operators.baselines import measurable, zscore_baselines
 from gaugeline.operators.ingest import with_document
 from gaugeline.queries import fragments as sql
-from gaugeline.queries.settings import ALARMS_FROM, AS_OF
+from gaugeline.queries.monitoring import JOB_FAILURE_ALERTS_SQL
+from gaugeline.queries.settings import ALARMS_FROM, AS_OF, LOAD_JOB
 from gaugeline.sources.raw_zone import scan_raw_lines, stream_raw_json
 from gaugeline.sources.snapshot import load
 from gaugeline.sources.storage import new_folder
@@ -166,8 +167,9 @@ def stream_device_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 DEVICE_SESSIONS_SQL = """
 WITH marked AS (
-    SELECT device_id, event_timestamp, event_timestamp - INTERVAL 30 MINUTE
-               > lag(event_timestamp) OVER (PARTITION BY device_id ORDER BY event_timestamp) AS resumes
+    SELECT device_id, event_timestamp,
+           event_timestamp - INTERVAL 30 MINUTE > lag(event_timestamp) OVER (
+               PARTITION BY device_id ORDER BY event_timestamp) AS resumes
     FROM readings),
 numbered AS (
     SELECT *, count(*) FILTER (resumes) OVER (PARTITION BY device_id ORDER BY event_timestamp) AS n
@@ -211,3 +213,14 @@ FROM {sql.RAW_READINGS}
      USING (device_type, metric_name)
 WHERE isfinite(metric_value) AND z_score > 2
 """
+
+
+def stream_job_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One alert for each failure of the load job as it is reported, however often that is."""
+    target, checkpoint = _job_folders(spark, "job-alerts")
+    for events in replay(load(spark, data_dir, "job_events"), "emitted_at"):
+        alerts.alert_on_job_failures(events, LOAD_JOB, target, checkpoint).awaitTermination()
+    return read_table(spark, target, alerts.JOB_ALERT)
+
+
+DISTINCT_JOB_ALERTS_SQL = f"SELECT DISTINCT * FROM ({JOB_FAILURE_ALERTS_SQL})"

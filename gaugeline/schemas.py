@@ -2,8 +2,10 @@
 
 from pyspark.sql.types import (
     ArrayType,
+    BinaryType,
     BooleanType,
     DataType,
+    DateType,
     DoubleType,
     IntegerType,
     LongType,
@@ -69,6 +71,9 @@ READING = struct(
 )
 PROCESSED_TABLE = struct(READING, DATE_PARTITION)
 
+BASELINE = struct(device_type=STRING, metric_name=STRING, mean_val=DOUBLE, stddev_val=DOUBLE)
+DEVICE_SKETCH = struct(event_date=DateType(), record_count=LONG, devices=BinaryType())
+
 METRIC_SERIES = struct(namespace=STRING, metric_name=STRING, dimensions=MapType(STRING, STRING))
 METRIC_SAMPLE = struct(METRIC_SERIES, ts=TIMESTAMP, value=DOUBLE, received_at=TIMESTAMP)
 ALARM_RULE = struct(
@@ -89,5 +94,17 @@ CHART_SERIES = struct(
     period_seconds=INT,
 )
 
+# One period of one alarm, with the breaches in a row up to it.
+ALARM_STATE = struct(
+    alarm=STRING,
+    period_start=TIMESTAMP,
+    period_end=TIMESTAMP,
+    value=DOUBLE,
+    breaches=LONG,
+    old_state=STRING,
+    state=STRING,
+    notify_ok=BOOLEAN,
+)
+
 LOG_ENTRY = struct(log_group=STRING, ts=TIMESTAMP, message=STRING)
 JOB_EVENT = struct(event_id=LONG, emitted_at=TIMESTAMP, payload=STRING)

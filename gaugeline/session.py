@@ -12,6 +12,13 @@ REQUIRED_SETTINGS = {
     "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
+# Settings that take effect only when a session starts.
+STARTUP_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # Otherwise a job that runs for months would keep every intermediate result that it stored.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+}
+
 MAX_GROUP_ROWS = "spark.gaugeline.maxGroupRows"
 MAX_BROADCAST_BYTES = "spark.gaugeline.maxBroadcastBytes"
 
@@ -25,8 +32,8 @@ def configure(spark: SparkSession) -> SparkSession:
 
 def build_session(settings: dict[str, str] | None = None) -> SparkSession:
     """Get or start a configured session. Master and resources come from ``spark-submit``."""
-    builder = SparkSession.builder.appName("gaugeline").config("spark.ui.enabled", "false")
-    return configure(builder.config(map=settings or {}).getOrCreate())
+    builder = SparkSession.builder.appName("gaugeline")
+    return configure(builder.config(map=STARTUP_SETTINGS | (settings or {})).getOrCreate())
 
 
 def max_group_rows(spark: SparkSession) -> int:

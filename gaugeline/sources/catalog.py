@@ -7,8 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gaugeline.functions.partitions import DATE_PARTS
-from gaugeline.schemas import PROCESSED_TABLE, RAW_TABLE
+from gaugeline.schemas import BOOLEAN, INT, PROCESSED_TABLE, RAW_TABLE, STRING, struct
 from gaugeline.sources.storage import exists, qualified
+from gaugeline.sources.tables import literal_table
+
+_DESCRIPTION = struct(col_name=STRING, position=INT, data_type=STRING, is_partition=BOOLEAN)
 
 
 @dataclass(frozen=True)
@@ -78,16 +81,28 @@ def partition_counts(spark: SparkSession, database: str, table: str) -> DataFram
 
 def describe_table(spark: SparkSession, database: str, table: str) -> DataFrame:
     """A table's columns in order, with their types and whether they partition it."""
-    columns = [
-        F.struct(
-            F.lit(column.name).alias("col_name"),
-            F.lit(position).alias("position"),
-            F.lit(column.dataType).alias("data_type"),
-            F.lit(column.isPartition).alias("is_partition"),
-        )
-        for position, column in enumerate(spark.catalog.listColumns(identifier(database, table)), 1)
+    columns = spark.catalog.listColumns(identifier(database, table))
+    rows = [
+        (column.name, position, column.dataType, column.isPartition)
+        for position, column in enumerate(columns, 1)
     ]
-    return spark.tvf.inline(F.array(*columns))
+    return literal_table(spark, rows, _DESCRIPTION)
+
+
+def run_sql(
+    spark: SparkSession, root: str, statement: str, database: str = "telemetry"
+) -> DataFrame:
+    """Run Spark SQL over a lake's ``telemetry_raw`` and ``telemetry_processed``.
+
+    The tables are registered first, so this also works in a session without a metastore.
+    """
+    register_tables(spark, database, root)
+    previous = spark.catalog.currentDatabase()
+    spark.catalog.setCurrentDatabase(database)
+    try:
+        return spark.sql(statement)
+    finally:
+        spark.catalog.setCurrentDatabase(previous)
 
 
 def _location(spark: SparkSession, path: str) -> str:

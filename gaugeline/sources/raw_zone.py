@@ -9,11 +9,11 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugeline.functions.partitions import DATE_PARTS, date_parts, day_folder
+from gaugeline.functions.partitions import DATE_PARTS, between_days, date_parts, day_folder
 from gaugeline.functions.payloads import unpack
 from gaugeline.schemas import DATE_PARTITION, RAW_EVENT, STRING, TIMESTAMP, struct
 from gaugeline.sources.storage import matching_paths
-from gaugeline.sources.tables import empty_table, file_stream
+from gaugeline.sources.tables import empty_table, file_stream, has_commit_log, write_partitions
 
 _LINE = struct(line=STRING)
 _DATED_LINE = struct(_LINE, DATE_PARTITION)
@@ -26,12 +26,12 @@ def dated_lines(df: DataFrame, text: Column | str, arrived_at: Column | str) ->
 
 def write_raw(lines: DataFrame, path: str) -> None:
     """Append ``dated_lines`` to the zone, many to a file."""
-    lines.write.mode("append").partitionBy(*DATE_PARTS).text(path)
+    write_partitions(lines, path, DATE_PARTS, "append", "text")
 
 
 def write_raw_events(raw: DataFrame, path: str) -> None:
     """Append rows of the raw table to the zone, as a bulk import does."""
-    raw.write.mode("append").partitionBy(*DATE_PARTS).json(path)
+    write_partitions(raw, path, DATE_PARTS, "append", "json")
 
 
 def scan_raw_lines(
@@ -43,11 +43,8 @@ def scan_raw_lines(
     ``line_no``. Date folders are discovered, so none needs registering, and the files of other
     dates are not even listed.
     """
-    folders = [
-        folder
-        for folder in matching_paths(spark, f"{path}/year=*/month=*/day=*")
-        if day_folder(first) <= folder[folder.rindex("year=") :] <= day_folder(last)
-    ]
+    # Only a stream's commit log can tell its files from those that failed tasks left behind.
+    folders = [path] if has_commit_log(spark, path) else _date_folders(spark, path, first, last)
     if folders:
         reader = spark.read.schema(_DATED_LINE).option("basePath", path)
         file = F.col("_metadata")
@@ -56,7 +53,16 @@ def scan_raw_lines(
         )
     else:
         lines = empty_table(spark, struct(_DATED_LINE, file_id=STRING, landed_at=TIMESTAMP))
-    return lines.withColumn("line_no", F.monotonically_increasing_id())
+    wanted = lines.where(between_days(first, last))
+    return wanted.withColumn("line_no", F.monotonically_increasing_id())
+
+
+def _date_folders(spark: SparkSession, path: str, first: date, last: date) -> list[str]:
+    return [
+        folder
+        for folder in matching_paths(spark, f"{path}/year=*/month=*/day=*")
+        if day_folder(first) <= folder[folder.rindex("year=") :] <= day_folder(last)
+    ]
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:

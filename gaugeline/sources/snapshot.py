@@ -1,4 +1,4 @@
-"""A snapshot: a folder with one Parquet table, ``<name>.parquet``, for each feed of the platform."""
+"""A snapshot: a folder with one Parquet table, ``<name>.parquet``, for each of the feeds."""
 
 from pyspark.sql import DataFrame, SparkSession
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
+from gaugeline.functions.literals import literal
 from gaugeline.functions.partitions import DATE_PARTS
 from gaugeline.plans.materialize import materialize_measured
 from gaugeline.schemas import PROCESSED_TABLE
@@ -24,6 +25,12 @@ def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).select(*columns).limit(0)
 
 
+def literal_table(spark: SparkSession, rows: Sequence[Sequence], schema: StructType) -> DataFrame:
+    """A few rows of settings or metadata, in a form that the optimizer knows to be small."""
+    structs = [F.struct(*map(literal, row)).cast(schema) for row in rows]
+    return spark.tvf.inline(F.array(*structs))
+
+
 def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a table with its declared schema. One that was never written is empty."""
     if not exists(spark, path):
@@ -37,10 +44,20 @@ def file_stream(spark: SparkSession, schema: StructType) -> DataStreamReader:
     return spark.readStream.schema(schema).option("maxFileAge", "36500d")
 
 
-def write_partitions(df: DataFrame, path: str, partition_by: Sequence[str], mode: str) -> None:
-    """Write Snappy Parquet. ``overwrite`` replaces only the partitions that ``df`` has rows for."""
-    writer = df.write.mode(mode).option("partitionOverwriteMode", "dynamic")
-    writer.parquet(path, partitionBy=list(partition_by), compression="snappy")
+def has_commit_log(spark: SparkSession, path: str) -> bool:
+    """Whether a streaming job appends to this folder, whose readers then follow that job's log."""
+    return exists(spark, f"{path}/_spark_metadata")
+
+
+def write_partitions(
+    df: DataFrame, path: str, partition_by: Sequence[str], mode: str, file_format: str = "parquet"
+) -> None:
+    """Write Snappy Parquet or plain lines. ``overwrite`` replaces only the partitions in ``df``."""
+    if has_commit_log(df.sparkSession, path):
+        raise ValueError(f"{path} belongs to a streaming job; readers would not see this write")
+    compression = "snappy" if file_format == "parquet" else "none"
+    writer = df.write.options(partitionOverwriteMode="dynamic", compression=compression)
+    writer.save(path, file_format, mode, list(partition_by))
 
 
 def rebalanced(df: DataFrame, partition_by: Sequence[str] = tuple(DATE_PARTS)) -> DataFrame:

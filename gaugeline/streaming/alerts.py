@@ -1,4 +1,4 @@
-"""Alerts on readings as they arrive."""
+"""Alerts on readings and job events as they arrive."""
 
 from datetime import timedelta
 
@@ -8,13 +8,17 @@ from pyspark.sql.streaming import StreamingQuery
 
 from gaugeline.functions.numbers import is_finite
 from gaugeline.operators.anomalies import SERIES_VALUE, outliers, spikes
+from gaugeline.operators.job_events import job_failure_alerts
 from gaugeline.operators.refine import refine
 from gaugeline.operators.series import SERIES
-from gaugeline.schemas import DOUBLE, STRING, TIMESTAMP, struct
+from gaugeline.schemas import DOUBLE, LONG, STRING, TIMESTAMP, struct
 from gaugeline.streaming.sinks import append_once, to_files, to_handler
 from gaugeline.streaming.state import StateTable
 
-_POINT = struct(device_id=STRING, metric_name=STRING, event_timestamp=TIMESTAMP, metric_value=DOUBLE)
+JOB_ALERT = struct(event_id=LONG, job_name=STRING, state=STRING, started_on=STRING, message=STRING)
+_POINT = struct(
+    device_id=STRING, metric_name=STRING, event_timestamp=TIMESTAMP, metric_value=DOUBLE
+)
 SPIKE_ALERT = struct(_POINT, rolling_avg=DOUBLE)
 SCORED_READING = struct(
     device_id=STRING,
@@ -60,7 +64,7 @@ def alert_on_spikes(
 
 
 def score_events(
-    events: DataFrame,
+    raw: DataFrame,
     baselines: DataFrame,
     target: str,
     checkpoint: str,
@@ -68,5 +72,16 @@ def score_events(
     threshold: float = 2.0,
 ) -> StreamingQuery:
     """Append a ``SCORED_READING`` for each valid reading that lies far from a fixed baseline."""
-    anomalies = outliers(refine(events), baselines, threshold).select(*SCORED_READING.names)
+    anomalies = outliers(refine(raw), baselines, threshold).select(*SCORED_READING.names)
     return to_files(anomalies, target, "parquet", [], checkpoint, every)
+
+
+def alert_on_job_failures(
+    events: DataFrame, job_name: str, target: str, checkpoint: str, every: timedelta | None = None
+) -> StreamingQuery:
+    """Append a ``JOB_ALERT`` for each failed, timed-out or stopped run of a job.
+
+    An event that is delivered again does not alert again. Only the ids of alerts are remembered.
+    """
+    alerts = job_failure_alerts(events, job_name).dropDuplicates(["event_id"])
+    return to_files(alerts, target, "parquet", [], checkpoint, every)

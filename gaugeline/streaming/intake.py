@@ -50,10 +50,10 @@ def land_requests(
 
 
 def load_readings(
-    events: DataFrame, target: str, checkpoint: str, every: timedelta | None = None
+    raw: DataFrame, target: str, checkpoint: str, every: timedelta | None = None
 ) -> StreamingQuery:
     """Refine a stream of raw events and append the readings to their event dates."""
-    return to_files(rebalanced(refine(events)), target, "parquet", DATE_PARTS, checkpoint, every)
+    return to_files(rebalanced(refine(raw)), target, "parquet", DATE_PARTS, checkpoint, every)
 
 
 def run_incremental_etl(
@@ -69,8 +69,8 @@ def run_incremental_etl(
 
     A backlog is worked off in steps of ``max_batch_bytes``, each of which moves the bookmark.
     """
-    events = stream_raw_json(spark, source, max_batch_bytes)
-    load_readings(events, target, checkpoint).awaitTermination()
+    raw = stream_raw_json(spark, source, max_batch_bytes)
+    load_readings(raw, target, checkpoint).awaitTermination()
     catalog.create_database(spark, database)
     catalog.register_table(spark, catalog.PROCESSED, database, table, target)
 

@@ -42,7 +42,8 @@ def to_handler(
     output_mode: str = "append",
 ) -> StreamingQuery:
     """Pass each micro-batch to ``handle``, which must be safe to repeat after a failure."""
-    return _start(stream.writeStream.outputMode(output_mode).foreachBatch(handle), checkpoint, every)
+    writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle)
+    return _start(writer, checkpoint, every)
 
 
 def append_once(df: DataFrame, path: str, batch_id: int, partition_by: Sequence[str] = ()) -> None:
