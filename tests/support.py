@@ -1,12 +1,16 @@
-"""Helpers for building rows and comparing results."""
+"""Helpers for building rows and comparing results. All devices and places here are made up."""
 
+import base64
+import json
 import math
 import os
+import uuid
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -17,6 +21,7 @@ from gaugeline.sources.snapshot import TABLES, table_path
 NOW = datetime(2026, 1, 3, 14, 37, tzinfo=UTC)
 MIDNIGHT = datetime(2026, 1, 3, tzinfo=UTC)
 NAN, INF = math.nan, math.inf
+SERIES = {"namespace": "app", "metric_name": "Errors", "dimensions": {"fn": "a", "zone": "x"}}
 
 
 def data_dir(scale: str) -> str:
@@ -28,6 +33,11 @@ def minutes(count: float) -> timedelta:
     return timedelta(minutes=count)
 
 
+def minute(count: float) -> datetime:
+    """So many minutes into the day."""
+    return MIDNIGHT + minutes(count)
+
+
 def reading(device="d1", at=NOW, value=1.0, metric="temperature", **fields) -> dict:
     """A row of the processed table, filed under the date of its event."""
     return {
@@ -61,6 +71,58 @@ def raw_event(device="d1", at=NOW, arrived=NOW, lat=46.3, lon=-33.4, **fields) -
     }
 
 
+def event_line(**fields) -> str:
+    """A ``raw_event`` as the JSON line that a device sends."""
+    event = raw_event(**fields)
+    return json.dumps({key: event[key] for key in event if key not in ("year", "month", "day")})
+
+
+def request(number: int, body: str | None, at=NOW) -> dict:
+    return {"request_id": number, "received_at": at, "body": body}
+
+
+def record(payload: str | bytes = "{}", number="1", key="d1", arrived=NOW, **fields) -> dict:
+    """One stream record that carries a payload."""
+    content = payload.encode() if isinstance(payload, str) else payload
+    header = {"partition_key": key, "sequence_number": number, "arrived_at": arrived}
+    return {"kinesis": {**header, "data": base64.b64encode(content).decode(), **fields}}
+
+
+def batch(number: int, records: list | None, at=NOW, shard="s1") -> dict:
+    return {"batch_id": number, "shard_id": shard, "delivered_at": at, "records": records}
+
+
+def sample(at: datetime, value: float | None, delay=timedelta(0), **fields) -> dict:
+    """A sample of the series that ``rule`` watches."""
+    return {**SERIES, "ts": at, "value": value, "received_at": at + delay, **fields}
+
+
+def rule(alarm="errors", **fields) -> dict:
+    """By default: a sum above 5 in two minutes running."""
+    return {
+        "alarm": alarm,
+        **SERIES,
+        "statistic": "Sum",
+        "period_seconds": 60,
+        "evaluation_periods": 2,
+        "comparison": "GreaterThanThreshold",
+        "threshold": 5.0,
+        "missing_breaches": False,
+        "notify_ok": True,
+        **fields,
+    }
+
+
+def log_entry(at: datetime, message: str | None, group="processor") -> dict:
+    return {"log_group": group, "ts": at, "message": message}
+
+
+def job_event(number: int, state: str, at=NOW, source="aws.glue", **detail) -> dict:
+    detail = {"jobName": "load", "jobRunId": "r1", "state": state, "startedOn": "noon", **detail}
+    payload = {"source": source, "detail-type": "Glue Job State Change", "detail": detail}
+    return {"event_id": number, "emitted_at": at, "payload": json.dumps(payload)}
+
+
 def date_fields(moment: datetime) -> dict:
     return {"year": f"{moment:%Y}", "month": f"{moment:%m}", "day": f"{moment:%d}"}
 
@@ -74,6 +136,21 @@ def table(spark: SparkSession, rows: list[dict], schema=schemas.PROCESSED_TABLE)
     return spark.createDataFrame(arrow_table(rows, schema), schema)
 
 
+def deliver(folder: Path, rows: list[dict], schema=schemas.PROCESSED_TABLE) -> str:
+    """Add one Parquet file to a folder, and return the folder's path."""
+    folder.mkdir(parents=True, exist_ok=True)
+    pq.write_table(arrow_table(rows, schema), folder / f"{uuid.uuid4().hex}.parquet")
+    return str(folder)
+
+
+def land(zone: Path, lines: list[str], arrived=NOW) -> str:
+    """Add one file of lines to a raw zone, and return the zone's path."""
+    folder = zone / f"{arrived:year=%Y/month=%m/day=%d}"
+    folder.mkdir(parents=True, exist_ok=True)
+    (folder / f"{uuid.uuid4().hex}.json").write_text("\n".join(lines) + "\n", encoding="utf-8")
+    return str(zone)
+
+
 def dicts(df: DataFrame) -> list[dict]:
     """The rows in order, with times in UTC."""
     return df.toArrow().to_pylist()
@@ -116,12 +193,13 @@ def run_sql(snapshot: str, statement: str) -> pa.Table:
         return connection.sql(statement).to_arrow_table()
 
 
-def assert_matches_sql(df: DataFrame, snapshot: str, statement: str) -> None:
-    """Same column names, types and rows."""
+def assert_matches_sql(df: DataFrame, snapshot: str, statement: str) -> int:
+    """Same column names, types and rows. Returns the number of rows."""
     actual, expected = df.toArrow(), run_sql(snapshot, statement)
     assert actual.column_names == expected.column_names
     assert actual.schema.types == expected.schema.types
     assert_same_rows(*(list(zip(*side.to_pydict().values())) for side in (actual, expected)))
+    return actual.num_rows
 
 
 def data_files(folder) -> list[Path]:
