@@ -33,17 +33,13 @@ def in_year(year: int) -> Column:
 
 def on_day(day: date) -> Column:
     """Rows in the partition of one day."""
-    return _in_month(day) & (F.col("day") == f"{day.day:02}")
+    return F.expr(f"year = '{day.year:04}' AND month = '{day.month:02}' AND day = '{day.day:02}'")
 
 
 def between_days(first: date | None = None, last: date | None = None) -> Column:
     """Rows in the partitions from ``first`` to ``last`` inclusive. Either end may be open."""
-    condition = F.lit(True)
-    if first is not None:
-        condition &= on_day(first) | _after(first)
-    if last is not None:
-        condition &= ~_after(last)
-    return condition
+    bounds = [_at_or_beyond(day, sign) for day, sign in ((first, ">"), (last, "<")) if day]
+    return F.expr(" AND ".join(bounds) or "true")
 
 
 def since(cutoff: datetime) -> Column:
@@ -56,14 +52,8 @@ def since(cutoff: datetime) -> Column:
     return between_days(cutoff.date()) & (F.col("event_timestamp") >= cutoff)
 
 
-def _in_month(day: date) -> Column:
-    return in_year(day.year) & (F.col("month") == f"{day.month:02}")
-
-
-def _after(day: date) -> Column:
+def _at_or_beyond(day: date, sign: str) -> str:
     """Plain comparisons only, which a metastore and Parquet statistics can both evaluate."""
-    return (
-        (F.col("year") > f"{day.year:04}")
-        | in_year(day.year) & (F.col("month") > f"{day.month:02}")
-        | _in_month(day) & (F.col("day") > f"{day.day:02}")
-    )
+    year, month = f"'{day.year:04}'", f"'{day.month:02}'"
+    within_year = f"month {sign} {month} OR month = {month} AND day {sign}= '{day.day:02}'"
+    return f"(year {sign} {year} OR year = {year} AND ({within_year}))"

@@ -1,87 +1,104 @@
 """Moments at which a sensor's level changes for good, as after damage, a move or recalibration."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from gaugeline.functions.numbers import NOISE
+from gaugeline.functions.numbers import NOISE, SKETCH_ACCURACY
 from gaugeline.operators.baselines import KIND, SENSOR, measurable
 from gaugeline.operators.reports import hour_bucket
 from gaugeline.plans.materialize import lookup_table, materialize
 
-# How many sensors' worth of trust the usual daily course gets, against the peers of the hour.
-_PRIOR_SENSORS = 3
+# How many peers' worth of trust the day's usual course gets, against the peers of the hour.
+_PRIOR_PEERS = 3
 
 
-def level_shifts(readings: DataFrame, window: int = 24, min_effect: float = 3.0) -> DataFrame:
+def level_shifts(
+    readings: DataFrame, window: int = 24, min_points: int = 8, min_effect: float = 4.0
+) -> DataFrame:
     """Lasting steps in each sensor's offset from its fleet.
 
     A sensor is reduced to one point per hour with readings, so its length follows the calendar.
-    At each point the ``window`` points from there on are compared with those before. The
-    ``effect_size`` is the ``shift`` between the two means in units of the noise around them. A
-    step is reported if that reaches ``min_effect`` and is the largest nearby, and if the windows
-    further out on both sides, as far as there are any, keep their own level. That rules out
-    passing episodes, and a median filter rules out spikes. A steady drift never reaches the
-    limit, because it adds as much to the noise as to the shift.
+    At each point, up to ``window`` points from there on are compared with those before; either
+    side needs ``min_points``. The ``effect_size`` is the ``shift`` between the two means in units
+    of the noise around them, discounted where the sides are short.
+
+    A step is reported if it reaches ``min_effect`` and is the largest nearby, and if the windows
+    further out, as far as there are any, keep their side's level. That rules out passing
+    episodes, and a median filter rules out spikes. A steady drift stays below 3.5, because it
+    adds to the noise as well as to the shift.
     """
     ordered = Window.partitionBy(*SENSOR).orderBy("shifted_at")
-    offset, position = F.col("offset"), F.col("position")
-    previous, following = (F.coalesce(F.lag(offset, n).over(ordered), offset) for n in (1, -1))
-    despiked = F.greatest(
-        F.least(previous, offset), F.least(F.greatest(previous, offset), following)
-    )
-
-    def mean(value: Column, index: int) -> Column:
-        """Over the ``index``-th window from the point; -1 is the one just before it."""
-        return F.avg(value).over(ordered.rowsBetween(index * window, (index + 1) * window - 1))
-
     before, after = F.col("level_before"), F.col("level_after")
-    shift = after - before
-    variance = (F.col("squares") - before * before - after * after) / 2
-    noise = F.greatest(F.sqrt(F.abs(variance)), F.abs(shift) / 1000, F.lit(NOISE**0.5))
+    step = F.abs(after - before)
+    variance = (F.col("variance_before") + F.col("variance_after")) / 2
+    noise = F.greatest(F.sqrt(variance + NOISE), step / 1000)
+    fullness = 2 / (window / F.col("points_before") + window / F.col("points_after"))
+
+    def side(name: str, first: int, last: int) -> dict[str, Column]:
+        frame = ordered.rowsBetween(first, last)
+        points = F.count("offset").over(frame)
+        return {
+            f"points_{name}": points,
+            f"level_{name}": F.when(points >= min_points, F.avg("offset").over(frame)),
+            f"variance_{name}": F.var_pop("offset").over(frame),
+        }
 
-    def holds(outer: str, inner: Column) -> Column:
-        return F.coalesce(F.abs(F.col(outer) - inner) < F.abs(shift) / 3, F.lit(True))
+    def holds(level: Column, distance: int) -> Column:
+        further_out = F.lead(level, distance).over(ordered)
+        return further_out.isNull() | (F.abs(further_out - level) < step / 3)
 
     nearby = Window.partitionBy(*SENSOR).orderBy("position").rangeBetween(-window, window)
-    strength = F.struct("effect_size", (-position).alias("earliness"))
+    strength = F.struct("effect_size", (-F.col("position")).alias("earliness"))
     return (
         _hourly_offsets(readings)
-        .withColumns({"offset": despiked, "position": F.row_number().over(ordered)})
-        .withColumns(
-            {
-                "earlier": mean(offset, -2),
-                "level_before": mean(offset, -1),
-                "level_after": mean(offset, 0),
-                "later": mean(offset, 1),
-                "squares": mean(offset * offset, -1) + mean(offset * offset, 0),
-                "window_end": F.lead(position, window - 1).over(ordered),
-            }
-        )
-        .where((position > window) & F.col("window_end").isNotNull())
-        .withColumns({"shift": shift, "effect_size": F.abs(shift) / noise})
+        .withColumns({"offset": _despiked(ordered), "position": F.row_number().over(ordered)})
+        .withColumns(side("before", -window, -1) | side("after", 0, window - 1))
+        .withColumn("lasts", holds(before, -window) & holds(after, window))
+        .where(before.isNotNull() & after.isNotNull())
+        .withColumns({"shift": after - before, "effect_size": step / noise * F.sqrt(fullness)})
         .where(F.col("effect_size") >= min_effect)
         .withColumn("is_peak", strength == F.max(strength).over(nearby))
-        .where(F.col("is_peak") & holds("earlier", before) & holds("later", after))
+        .where(F.col("is_peak") & F.col("lasts"))
         .select(*SENSOR, "shifted_at", "level_before", "level_after", "shift", "effect_size")
     )
 
 
+def _despiked(ordered: WindowSpec) -> Column:
+    """The median of a point's ``offset`` and those of the two points nearest to it."""
+    offset = F.col("offset")
+    left, right = (
+        F.coalesce(F.lead(offset, way).over(ordered), F.lead(offset, -2 * way).over(ordered))
+        for way in (-1, 1)
+    )
+    return F.greatest(F.least(left, offset), F.least(F.greatest(left, offset), right))
+
+
 def _hourly_offsets(readings: DataFrame) -> DataFrame:
-    """Each sensor's hourly mean less what its kind usually, and its peers actually, read then."""
+    """Each sensor's hourly mean less the median of its kind in that hour.
+
+    The median of a few peers is unsteady, so it is drawn toward the usual course of a day at
+    that date's own level. Taking the level from the date keeps the seasons out of the offsets.
+    """
     hourly = materialize(
         measurable(readings)
         .groupBy(*SENSOR, hour_bucket())
         .agg(F.avg("metric_value").alias("mean"), F.min("event_timestamp").alias("shifted_at"))
     )
-    same_hour_of_day = Window.partitionBy(*KIND, F.hour("hour_bucket"))
-    usual = F.sum("total").over(same_hour_of_day) / F.sum("sensors").over(same_hour_of_day)
+    sensors, median, shape = F.col("sensors"), F.col("median"), F.col("shape")
+
+    def mean_by(period: Column, value: Column) -> Column:
+        same = Window.partitionBy(*KIND, period)
+        return F.sum(value * sensors).over(same) / F.sum(sensors).over(same)
+
+    middle = F.approx_percentile("mean", [0.499, 0.501], SKETCH_ACCURACY)
+    usual = shape + mean_by(F.to_date("hour_bucket"), median - shape)
+    expected = ((sensors - 1) * median + _PRIOR_PEERS * usual) / (sensors - 1 + _PRIOR_PEERS)
     fleet = (
-        hourly.groupBy(*KIND, "hour_bucket")
-        .agg(F.sum("mean").alias("total"), F.count("*").alias("sensors"))
-        .withColumn("usual", usual)
+        hourly.groupBy("hour_bucket", *KIND)
+        .agg(((middle[0] + middle[1]) / 2).alias("median"), F.count("*").alias("sensors"))
+        .withColumn("shape", mean_by(F.hour("hour_bucket"), median))
+        .select("hour_bucket", *KIND, expected.alias("expected"))
     )
-    peers_total, peers = F.col("total") - F.col("mean"), F.col("sensors") - 1
-    expected = (peers_total + _PRIOR_SENSORS * F.col("usual")) / (peers + _PRIOR_SENSORS)
-    return hourly.join(lookup_table(fleet), [*KIND, "hour_bucket"]).select(
-        *SENSOR, "shifted_at", (F.col("mean") - expected).alias("offset")
+    return hourly.join(lookup_table(fleet), ["hour_bucket", *KIND]).select(
+        *SENSOR, "shifted_at", (F.col("mean") - F.col("expected")).alias("offset")
     )

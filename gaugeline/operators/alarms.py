@@ -13,8 +13,7 @@ from pyspark.sql import functions as F
 
 from gaugeline.functions.times import MINUTE, SECOND, floor_time, time_steps, utc
 from gaugeline.operators.logs import is_error
-from gaugeline.operators.metrics import P99, SUM, watched_samples, watched_values
-from gaugeline.plans.materialize import materialize
+from gaugeline.operators.metrics import P99, SUM, condense, watched_samples, watched_values
 
 # The comparisons that a rule may name, and the states of an alarm.
 ABOVE, BELOW = "GreaterThanThreshold", "LessThanThreshold"
@@ -25,7 +24,7 @@ def alarm_states(samples: DataFrame, rules: DataFrame, start: datetime, end: dat
     """Judge every whole period between ``start`` and ``end`` for every rule, starting ``OK``."""
     start, end = utc(start), utc(end)
     in_span = samples.where((F.col("ts") >= start) & (F.col("ts") < end))
-    values = watched_values(materialize(watched_samples(in_span, rules, "alarm")), "alarm")
+    values = watched_values(condense(watched_samples(in_span, rules, "alarm"), "alarm"), "alarm")
     return judge_periods(untouched(rules, start), values, end)
 
 

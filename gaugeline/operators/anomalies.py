@@ -89,9 +89,9 @@ def spikes(readings: DataFrame, history: int = 10, factor: float = 3.0) -> DataF
     """
     if factor < 1:
         raise ValueError(f"factor must be at least 1, got {factor}")
-    slicing = Slicing.of(readings, SERIES)
+    slicing = Slicing.of(readings, SERIES, point=["event_timestamp", "metric_value"])
     rows = slicing.label(readings)
-    if slicing.cuts_any:
+    if slicing.has_flood:
         # Time cannot split a flood of identical rows. But a copy that follows ``history`` copies
         # of itself is no spike and changes no later mean, so that many stand for all of them.
         copies = F.array_repeat(F.lit(0), F.least("count", F.lit(history)).cast("int"))

@@ -30,7 +30,7 @@ def is_error(term: str = ERROR_TERM) -> Column:
 
 
 def log_metrics(logs: DataFrame, period: timedelta = MINUTE, term: str = ERROR_TERM) -> DataFrame:
-    """Entries, error entries and write reports per log group and period. Also runs on a stream.
+    """Entries, error entries and write reports per log group and period.
 
     An entry counts once however often it matches, and whatever number it reports.
     """

@@ -72,30 +72,31 @@ def approx_period_percentiles(samples: DataFrame, period: timedelta = HOUR) -> D
 
 
 def watched_samples(samples: DataFrame, watches: DataFrame, key: str) -> DataFrame:
-    """The samples of each watch, condensed to what its statistic needs.
+    """Each usable ``value`` of each watch, with its period and a ``weight`` of one.
 
     A watch is a chart line or an alarm rule: a ``key``, a series, a ``statistic`` and
-    ``period_seconds``. Per period, a p99 keeps its distinct values with their ``weight``; a sum
-    keeps one row with the total. Such rows can be condensed again together with later ones.
+    ``period_seconds``.
     """
     series = ["namespace", "metric_name", "pairs"]
     wanted = watches.withColumn("pairs", dimension_pairs())
-    matched = (
+    return (
         samples.where(is_finite("value"))
         .withColumn("pairs", dimension_pairs())
         .join(wanted.select(key, *series, "statistic", "period_seconds"), series)
         .withColumn("period_start", floor_time("ts", F.col("period_seconds")))
-        .withColumn("weight", F.lit(1))
+        .select(key, "statistic", "period_start", "value", F.lit(1).alias("weight"))
     )
-    return condense(matched, key)
 
 
 def condense(weighted: DataFrame, key: str) -> DataFrame:
-    """Merge rows in the form that ``watched_samples`` returns."""
+    """Store what the statistics need of ``watched_samples``, in a form that can be condensed again.
+
+    Per period, a p99 keeps its distinct values with their ``weight``, and a sum only the total.
+    """
     is_sum = F.col("statistic") == SUM
     unknown = F.raise_error(F.concat(F.lit("unknown statistic: "), "statistic"))
     level = F.when(is_sum, None).when(F.col("statistic") == P99, F.col("value")).otherwise(unknown)
-    return (
+    return materialize(
         weighted.withColumn("level", level)
         .groupBy(key, "statistic", "period_start", "level")
         .agg(F.coalesce("level", F.sum("value")).alias("value"), F.sum("weight").alias("weight"))
@@ -112,6 +113,6 @@ def watched_values(condensed: DataFrame, key: str) -> DataFrame:
 
 def dashboard_lines(samples: DataFrame, chart_series: DataFrame) -> DataFrame:
     """The points of every line on the dashboards, from one scan of the samples."""
-    condensed = materialize(watched_samples(samples, chart_series, "series_id"))
+    condensed = condense(watched_samples(samples, chart_series, "series_id"), "series_id")
     labels = chart_series.select("series_id", "dashboard", "chart")
     return labels.join(watched_values(condensed, "series_id"), "series_id")

@@ -14,8 +14,8 @@ from gaugeline.functions.times import DAY, HOUR, utc
 from gaugeline.operators.anomalies import outliers
 from gaugeline.operators.baselines import KIND, SENSOR, measurable, zscore_baselines
 from gaugeline.plans.components import connected_components, number_nodes
-from gaugeline.plans.materialize import materialize
-from gaugeline.plans.proximity import AXES, blocks_within
+from gaugeline.plans.materialize import lookup_table, materialize
+from gaugeline.plans.proximity import AXES, blocks_within, clique_cell, links_within
 
 CELLS_PER_DEGREE = 200
 
@@ -65,7 +65,7 @@ def neighbour_deviation(
     # The totals around a spot include the sensor itself.
     others = F.col("sensors") - 1
     their_mean = F.try_divide(F.col("total") - F.col("avg_value"), others)
-    return sensors.join(around, spot).select(
+    return sensors.join(lookup_table(around), spot).select(
         *SENSOR,
         "avg_value",
         others.alias("neighbour_count"),
@@ -79,21 +79,21 @@ def sensor_sites(readings: DataFrame, radius_m: float = 200.0) -> DataFrame:
 
     A device stands where it last reported from, and a site is named by its smallest device id.
     """
-    devices = materialize(_last_positions(readings, ["device_id"]).drop("avg_value"))
-    spots = devices.groupBy(*AXES).agg(
+    radius = chord_length(radius_m)
+    positions = _last_positions(readings, ["device_id"])
+    devices = materialize(positions.select("device_id", *AXES, clique_cell(radius).alias("cell")))
+    cells = devices.groupBy("cell").agg(
         F.min("device_id").alias("site_id"), F.count("*").alias("site_size")
     )
-    spots = number_nodes(spots, AXES)
-    # A block no wider than the radius hangs together, so one link stands for all of it.
-    radius = chord_length(radius_m)
-    blocks = blocks_within(spots.select("node", *AXES), [], radius, {"node": F.min}, radius)
-    links = blocks.select(F.col("node").alias("a"), F.col("near_node").alias("b"))
-    spots = materialize(_with_component(spots, links.where(F.col("a") != F.col("b"))))
-    sites = spots.groupBy("component").agg(
+    cells = number_nodes(cells, ["cell"])
+    spots = devices.join(cells, "cell").select("node", *AXES).distinct()
+
+    cells = materialize(_with_component(cells, links_within(spots, radius)))
+    sites = cells.groupBy("component").agg(
         F.min("site_id").alias("site_id"), F.sum("site_size").alias("site_size")
     )
-    located = spots.select(*AXES, "component").join(sites, "component")
-    return devices.join(located, list(AXES)).select("device_id", "site_id", "site_size")
+    located = cells.select("cell", "component").join(lookup_table(sites), "component")
+    return devices.join(located, "cell").select("device_id", "site_id", "site_size")
 
 
 def anomaly_incidents(

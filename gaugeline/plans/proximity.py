@@ -1,5 +1,6 @@
 """Exact fixed-radius neighbourhoods that do not pair up the points of a crowded place."""
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 from itertools import product
@@ -7,48 +8,88 @@ from itertools import product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gaugeline.plans.materialize import materialize, materialize_measured, measured_lookup
+from gaugeline.plans.materialize import (
+    lookup_table,
+    materialize,
+    materialize_measured,
+    measured_lookup,
+)
+
+Summaries = Mapping[str, Callable[[str], Column]]
 
 AXES = ("x", "y", "z")
 _CELL = [f"_cell_{axis}" for axis in AXES]
 _INNER = [f"_inner_{axis}" for axis in AXES]
-# A cell with more points than this is looked at as boxes instead of point by point.
-_CROWD = 32
+# Up to this many points in a cell, checking each is cheaper than another pass over boxes.
+CROWD = 128
 _SPLITS_PER_AXIS = 3
 
 
 def blocks_within(
-    points: DataFrame,
-    keys: Sequence[str],
-    radius: float,
-    summaries: Mapping[str, Callable[[str], Column]],
-    max_diameter: float | None = None,
+    points: DataFrame, keys: Sequence[str], radius: float, summaries: Summaries
 ) -> DataFrame:
     """Cover each point's neighbourhood, itself included, with disjoint blocks of points.
 
-    ``points`` should be materialized and has one row per ``keys`` and position ``x, y, z``;
-    only points with equal keys are neighbours. The result has a row per point and block: the
-    point's columns, and for each of ``summaries`` a column ``near_<name>`` with that aggregate
-    of the column over the block. No block is wider than ``max_diameter``, if given.
+    ``points`` should be cheap to read again and has one row per ``keys`` and position
+    ``x, y, z``; only points with equal keys are neighbours. The result has a row per point and
+    block: the point's columns, and for each of ``summaries`` a column ``near_<name>`` with that
+    aggregate of the column over the block.
 
     Points meet in a grid. In a quiet cell every point is its own block. A crowded cell is split
     into boxes: a box wholly inside the radius is one block, a box wholly outside is skipped, and
     only one that the edge passes through is split again. Work per point therefore follows the
     edge of its neighbourhood and not the number of its neighbours.
     """
+    is_inside = _farthest_squared() <= radius**2
+    return _cover(points, keys, radius, summaries, is_inside, lambda undecided, _: undecided)
+
+
+def clique_cell(radius: float) -> Column:
+    """A point's cell in a grid so fine that any two points in a cell are within ``radius``."""
+    return F.struct(*_cells(radius / math.sqrt(len(AXES)), AXES))
+
+
+def links_within(points: DataFrame, radius: float) -> DataFrame:
+    """Links ``a``-``b`` that connect the same nodes as all pairs of points in reach would.
+
+    Each point names the ``node`` of its ``clique_cell``. A block no wider than the radius hangs
+    together, so one link stands for all of it. A box is not looked into if its only node is
+    linked already, which settles a crowded place in a few passes.
+    """
+    node, near = F.col("node"), F.col("near_node")
+
+    def links(blocks: DataFrame) -> DataFrame:
+        return blocks.select(node.alias("a"), near.alias("b")).distinct()
+
+    def unlinked(undecided: DataFrame, blocks: DataFrame) -> DataFrame:
+        is_linked = [node == F.col("a"), near == F.col("b"), near == F.col("near_last_node")]
+        return undecided.join(lookup_table(links(blocks)), is_linked, "left_anti")
+
+    is_block = F.greatest(_farthest_squared(), _diameter_squared()) <= radius**2
+    extremes = {"node": F.min, "last_node": F.max}
+    blocks = _cover(points.withColumn("last_node", node), [], radius, extremes, is_block, unlinked)
+    return links(blocks.where(node != near))
+
+
+def _cover(
+    points: DataFrame,
+    keys: Sequence[str],
+    radius: float,
+    summaries: Summaries,
+    is_block: Column,
+    worth_splitting: Callable[[DataFrame, DataFrame], DataFrame],
+) -> DataFrame:
+    """Descend through ever finer boxes. ``worth_splitting`` is shown the blocks of each pass."""
     side = 2 * radius
     residents = points.select(*keys, *AXES, *summaries, *_cells(side, _CELL))
     visitors = points.select("*", F.inline(_cells_in_reach(side)))
     near = [f"near_{name}" for name in summaries]
-    is_block = _farthest_squared() <= radius**2
-    if max_diameter is not None:
-        is_block &= _diameter_squared() <= max_diameter**2
 
     found = []
     while True:
         sizes = residents.groupBy(*keys, *_CELL).count()
         crowded, measured = measured_lookup(
-            sizes.where(F.col("count") > _CROWD).drop("count"), cells=F.count("*")
+            sizes.where(F.col("count") > CROWD).drop("count"), cells=F.count("*")
         )
         if not measured["cells"]:
             met = visitors.join(_single_boxes(residents, keys, summaries), [*keys, *_CELL])
@@ -62,11 +103,12 @@ def blocks_within(
         boxes = _inner_boxes(residents, keys, summaries).unionByName(
             _single_boxes(quiet, keys, summaries), allowMissingColumns=True
         )
-        met = visitors.join(measured_lookup(boxes)[0], [*keys, *_CELL])
+        met = visitors.join(lookup_table(boxes), [*keys, *_CELL])
         found.append(met.where(is_block).select(*points.columns, *near))
 
         descend = [F.col(inner).alias(cell) for inner, cell in zip(_INNER, _CELL)]
-        undecided = met.where(~is_block & (_nearest_squared() <= radius**2))
+        on_the_edge = met.where(~is_block & (_nearest_squared() <= radius**2))
+        undecided = worth_splitting(on_the_edge, found[-1])
         visitors, measured = materialize_measured(
             undecided.select(*points.columns, *descend).hint("rebalance"), visits=F.count("*")
         )
@@ -101,7 +143,7 @@ def _cells_in_reach(side: float) -> Column:
     )
 
 
-def _single_boxes(residents: DataFrame, keys: Sequence[str], summaries: Mapping) -> DataFrame:
+def _single_boxes(residents: DataFrame, keys: Sequence[str], summaries: Summaries) -> DataFrame:
     return residents.select(
         *keys,
         *_CELL,
@@ -110,7 +152,7 @@ def _single_boxes(residents: DataFrame, keys: Sequence[str], summaries: Mapping)
     )
 
 
-def _inner_boxes(residents: DataFrame, keys: Sequence[str], summaries: Mapping) -> DataFrame:
+def _inner_boxes(residents: DataFrame, keys: Sequence[str], summaries: Summaries) -> DataFrame:
     return residents.groupBy(*keys, *_CELL, *_INNER).agg(
         *(F.min(axis).alias(f"_low_{axis}") for axis in AXES),
         *(F.max(axis).alias(f"_high_{axis}") for axis in AXES),

@@ -7,70 +7,81 @@ when no series is too large the plan is the plain window.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from gaugeline.functions.numbers import quotient
 from gaugeline.functions.times import HOUR, floor_time, micros
 from gaugeline.plans.materialize import lookup_table, measured_lookup
 from gaugeline.session import max_group_rows
 
 TIME = "event_timestamp"
+# A crowded slice is cut into at least this many parts, so that a few passes find any burst.
+_MIN_PARTS = 32
 
 
 @dataclass(frozen=True)
 class Slicing:
-    """The series' key columns and, for each oversized series, its ``_width`` in microseconds."""
+    """Where series are cut: ``oversized`` ones into hours, and crowded hours further by ``cuts``.
+
+    ``has_flood`` says that some slice is crowded with copies of a few points. Cutting cannot
+    spread those, so they have to be collapsed before the shuffle.
+    """
 
     keys: Sequence[str]
-    widths: DataFrame | None
+    oversized: DataFrame | None = None
+    cuts: tuple[DataFrame, ...] = ()
+    has_flood: bool = False
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str]) -> "Slicing":
-        """Find the oversized series in ``rows``, and size slices by each one's busiest hour."""
+    def of(cls, rows: DataFrame, keys: Sequence[str], point: Sequence[str] = (TIME,)) -> "Slicing":
+        """Measure ``rows`` and cut until every slice is small. Copies are equal in ``point``."""
         limit = max_group_rows(rows.sparkSession)
-        sizes = rows.groupBy(*keys).agg(F.count("*").alias("_size"))
-        oversized, found = measured_lookup(sizes.where(F.col("_size") > limit), series=F.count("*"))
-        if not found["series"]:
-            return cls(keys, None)
-
-        # Slices grow with the root of a vast series, so that stitching them stays small as well.
-        slice_rows = F.greatest(F.lit(limit), F.sqrt(F.max("_size")))
-        in_hour = F.count("*")
-        occupied = F.unix_micros(F.max(TIME)) - F.unix_micros(F.min(TIME)) + 1
-        busy_for = F.when(in_hour > slice_rows, occupied).otherwise(micros(HOUR))
-        widths = (
-            rows.join(oversized, list(keys))
-            .groupBy(*keys, floor_time(TIME, HOUR))
-            .agg(F.ceil(busy_for * slice_rows / in_hour).alias("_width"))
-            .groupBy(*keys)
-            .agg(F.min("_width").alias("_width"))
+        too_many = F.col("count") > limit
+        oversized, found = measured_lookup(
+            rows.groupBy(*keys).count().where(too_many), series=F.count("*")
         )
-        return cls(keys, lookup_table(widths))
+        if not found["series"]:
+            return cls(keys)
+
+        slicing = cls(keys, oversized.select(*keys, F.lit(True).alias("_is_cut")))
+        extent = F.unix_micros(F.max(TIME)) - F.unix_micros(F.min(TIME))
+        points = F.approx_count_distinct(F.xxhash64(*point), rsd=0.2)
+        parts = F.greatest(2 * points / limit, F.lit(_MIN_PARTS))
+        width = F.when(2 * points > limit, F.ceil(extent / parts)).otherwise(0)
+        can_cut = F.col("_width") > 0
+        while True:
+            crowded, found = measured_lookup(
+                _in_cut_series(slicing.label(rows))
+                .groupBy(*keys, "_slice")
+                .agg(F.count("*").alias("count"), width.alias("_width"))
+                .where(too_many),
+                stretches=F.count_if(can_cut),
+                floods=F.count_if(~can_cut),
+            )
+            if not found["stretches"]:
+                return replace(slicing, has_flood=found["floods"] > 0)
+            slicing = replace(slicing, cuts=(*slicing.cuts, crowded.where(can_cut).drop("count")))
 
     @property
     def cuts_any(self) -> bool:
         """Whether any series is too large for one task."""
-        return self.widths is not None
+        return self.oversized is not None
 
-    def label(self, rows: DataFrame, position: Column | None = None) -> DataFrame:
-        """Add the ``_slice`` of a row's time, or of another position in microseconds.
-
-        It is null in a series that is left whole. If all are, the rows are shuffled by series
-        here, once for every aggregate and window that follows.
-        """
+    def label(self, rows: DataFrame) -> DataFrame:
+        """Add ``_slice``, the microsecond at which a row's slice starts; null in a whole series."""
         if not self.cuts_any:
-            return rows.repartition(*self.keys).withColumn("_slice", F.lit(None).cast("long"))
-        position = F.unix_micros(TIME) if position is None else position
-        labelled = rows.join(self.widths, list(self.keys), "left")
-        return labelled.withColumn("_slice", quotient(position, F.col("_width"))).drop("_width")
-
-    def points(self, labelled: DataFrame, *aggregates: Column) -> DataFrame:
-        """Aggregate labelled rows to one per series and time."""
-        return labelled.groupBy(TIME, *self.keys, "_slice").agg(*aggregates)
+            return rows.withColumn("_slice", F.lit(None).cast("long"))
+        hour = F.when(F.col("_is_cut"), F.unix_micros(floor_time(TIME, HOUR)))
+        labelled = rows.join(self.oversized, list(self.keys), "left").withColumn("_slice", hour)
+        time = F.unix_micros(TIME)
+        finer = F.coalesce(time - (time - F.col("_slice")) % F.col("_width"), "_slice")
+        for widths in self.cuts:
+            labelled = labelled.join(widths, [*self.keys, "_slice"], "left")
+            labelled = labelled.withColumn("_slice", finer).drop("_width")
+        return labelled.select(*rows.columns, "_slice")
 
 
 def preceding_mean(labelled: DataFrame, slicing: Slicing, value: str, count: int) -> DataFrame:
@@ -88,7 +99,7 @@ def _lead_ins(labelled: DataFrame, keys: Sequence[str], value: str, count: int)
     """For each slice of a cut series, copies of the ``count`` rows that come just before it."""
     newest_first = Window.partitionBy(*keys, "_slice").orderBy(F.desc(TIME), F.desc(value))
     tails = (
-        labelled.where(F.col("_slice").isNotNull())
+        _in_cut_series(labelled)
         .withColumn("_age", F.row_number().over(newest_first))
         .where(F.col("_age") <= count)
         .groupBy(*keys, "_slice")
@@ -112,7 +123,11 @@ def equal_runs(
     ``next_time``, the time of the point that follows it.
     """
     slicing = Slicing.of(rows, keys)
-    points = slicing.points(slicing.label(rows), F.max(state).alias("state"))
+    labelled = slicing.label(rows)
+    if not slicing.has_flood:
+        # Nothing has to collapse before the shuffle, so one shuffle serves the windows as well.
+        labelled = labelled.repartition(*keys, *(["_slice"] if slicing.cuts_any else []))
+    points = labelled.groupBy(*keys, "_slice", TIME).agg(F.max(state).alias("state"))
     pieces = _runs_in_slices(points, keys, keep_single_points=min_points <= 1)
     is_long = F.col("point_count") >= min_points
     if slicing.cuts_any:
@@ -180,71 +195,74 @@ def trailing_sums(
     """Per series and time, the sum of each amount over the ``span`` up to and including it.
 
     A range frame would add up its whole content again for every row, which is quadratic in a
-    dense series. Instead time is cut into periods of one span: a point's window is its own
-    period up to its offset, plus the previous period after that offset. Both are running sums,
-    and nothing is ever subtracted, so one wild value cannot spoil later windows.
+    dense series. Instead time is cut into periods of one span, and every row has an echo one span
+    later. A window then consists of its period's rows so far and the echoes still to come. Both
+    are running sums, and nothing is subtracted, so one wild value cannot spoil later windows.
     """
-    slicing = Slicing.of(rows, keys)
-    labelled = slicing.label(rows, _offset(span))
-    points = slicing.points(labelled, *(F.sum(amount).alias(amount) for amount in amounts))
-    doubled = _in_two_periods(points, keys, amounts, span)
-    if slicing.cuts_any:
-        doubled = doubled.unionByName(_other_slices(labelled, keys, amounts, span))
+    rows = rows.select(*keys, TIME, *amounts)
+    slicing = Slicing.of(_with_echoes(rows, span), keys)
+    points = rows
+    if slicing.has_flood:
+        points = rows.groupBy(*keys, TIME).agg(*(F.sum(name).alias(name) for name in amounts))
+    elif not slicing.cuts_any:
+        # Whole series meet in one task anyway, so the echoes need not pass through the shuffle.
+        points = rows.repartition(*keys)
 
     in_slice = Window.partitionBy("_period", *keys, "_slice")
-    rising = _so_far(in_slice.orderBy("_offset", "_own"))
-    falling = _so_far(in_slice.orderBy(F.desc("_offset"), F.desc("_own")))
+    rising = in_slice.orderBy(TIME, "_own")
+    falling = in_slice.orderBy(F.desc(TIME), F.desc("_own"))
     sums = {
-        amount: F.sum(F.when(F.col("_own"), F.col(amount))).over(rising)
-        + F.sum(F.when(F.col("_own"), 0).otherwise(F.col(amount))).over(falling)
-        for amount in amounts
+        name: F.sum(_own(name)).over(_so_far(rising)) + F.sum(_echo(name)).over(_so_far(falling))
+        for name in amounts
     }
-    time = F.timestamp_micros(F.unix_micros("_period") + F.col("_offset"))
-    summed = doubled.withColumns(sums).where(F.col("_own") & (F.col("_offset") >= 0))
-    return summed.select(*keys, time.alias(TIME), *amounts)
-
-
-def _offset(span: timedelta) -> Column:
-    return F.pmod(F.unix_micros(TIME), F.lit(micros(span)))
+    summed = (
+        slicing.label(_with_echoes(points, span))
+        .withColumns({**sums, "_is_last": ~F.lead(TIME).over(rising).eqNullSafe(F.col(TIME))})
+        .where(F.col("_own") & F.col("_is_last"))
+    )
+    if slicing.cuts_any:
+        outside = _in_other_slices(slicing.label(_with_echoes(rows, span)), keys, amounts)
+        summed = summed.join(lookup_table(outside), [*keys, "_period", "_slice"], "left")
+        summed = summed.withColumns(
+            {name: F.col(name) + F.coalesce(f"_outside_{name}", F.lit(0)) for name in amounts}
+        )
+    return summed.select(*keys, TIME, *amounts)
 
 
-def _in_two_periods(
-    labelled: DataFrame, keys: Sequence[str], amounts: Sequence[str], span: timedelta
-) -> DataFrame:
-    """Each row in its ``_own`` period, and again at the same ``_offset`` in the next one."""
+def _with_echoes(rows: DataFrame, span: timedelta) -> DataFrame:
+    """Each row at its ``_own`` time and again one span later, with the ``_period`` of each."""
     delay = F.when(F.col("_own"), 0).otherwise(micros(span))
-    period = F.timestamp_micros(F.unix_micros(TIME) - _offset(span) + delay)
-    return labelled.withColumn("_own", F.explode(F.lit([True, False]))).select(
-        *keys, *amounts, "_slice", "_own", period.alias("_period"), _offset(span).alias("_offset")
+    return (
+        rows.withColumn("_own", F.explode(F.lit([True, False])))
+        .withColumn(TIME, F.timestamp_micros(F.unix_micros(TIME) + delay))
+        .withColumn("_period", floor_time(TIME, span))
     )
 
 
-def _other_slices(
-    labelled: DataFrame, keys: Sequence[str], amounts: Sequence[str], span: timedelta
-) -> DataFrame:
-    """Two rows per slice of a cut series, standing for the offsets before it and after it."""
-
-    def totals(rows: Column, prefix: str) -> list[Column]:
-        return [F.sum(F.when(rows, F.col(amount))).alias(prefix + amount) for amount in amounts]
-
-    def stand_in(own: bool, offset: int, prefix: str, order: Column) -> Column:
-        passed = Window.partitionBy(*keys, "_period").orderBy(order)
-        passed = passed.rowsBetween(Window.unboundedPreceding, -1)
-        return F.struct(
-            F.lit(own).alias("_own"),
-            F.lit(offset).cast("long").alias("_offset"),
-            *(F.sum(prefix + amount).over(passed).alias(amount) for amount in amounts),
-        )
+def _own(amount: str) -> Column:
+    return F.when(F.col("_own"), F.col(amount)).otherwise(0)
 
-    before = stand_in(True, -1, "_own_", F.asc("_slice"))
-    after = stand_in(False, micros(span), "_previous_", F.desc("_slice"))
-    return (
-        _in_two_periods(labelled.where(F.col("_slice").isNotNull()), keys, amounts, span)
-        .groupBy(*keys, "_period", "_slice")
-        .agg(*totals(F.col("_own"), "_own_"), *totals(~F.col("_own"), "_previous_"))
-        .withColumn("_rows", F.array(before, after))
-        .select(*keys, "_period", "_slice", F.inline("_rows"))
-    )
+
+def _echo(amount: str) -> Column:
+    return F.when(F.col("_own"), 0).otherwise(F.col(amount))
+
+
+def _in_other_slices(labelled: DataFrame, keys: Sequence[str], amounts: Sequence[str]) -> DataFrame:
+    """What a slice's windows hold besides: rows in earlier slices, and echoes in later ones."""
+    period = Window.partitionBy(*keys, "_period").rowsBetween(Window.unboundedPreceding, -1)
+
+    def passed(amount: Column, order: Column) -> Column:
+        return F.coalesce(F.sum(F.sum(amount)).over(period.orderBy(order)), F.lit(0))
+
+    def outside(name: str) -> Column:
+        both = passed(_own(name), F.asc("_slice")) + passed(_echo(name), F.desc("_slice"))
+        return both.alias(f"_outside_{name}")
+
+    return _in_cut_series(labelled).groupBy(*keys, "_period", "_slice").agg(*map(outside, amounts))
+
+
+def _in_cut_series(labelled: DataFrame) -> DataFrame:
+    return labelled.where(F.col("_slice").isNotNull())
 
 
 def _differs(other_state: Column) -> Column:

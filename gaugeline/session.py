@@ -17,6 +17,8 @@ STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     # Otherwise a job that runs for months would keep every intermediate result that it stored.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording the Python line behind every expression slows down each micro-batch's planning.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 MAX_GROUP_ROWS = "spark.gaugeline.maxGroupRows"

@@ -1,9 +1,11 @@
 """Tables of aggregates that follow a stream. Late rows revise their period; none is lost.
 
-Each micro-batch rewrites only the dates that it touches.
+A watermark would let one clock that runs ahead make every other row late, and without one the
+state store would hold every period for ever. So the table is the state: each micro-batch is
+aggregated on its own and merged into the dates that it touches.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +16,7 @@ from gaugeline.functions.numbers import is_finite
 from gaugeline.functions.times import MINUTE, floor_time
 from gaugeline.operators.devices import SILENCE, activity_spans, join_sessions
 from gaugeline.operators.logs import log_metrics
-from gaugeline.operators.metrics import period_statistics, value_counts
+from gaugeline.operators.metrics import SERIES_PERIOD, period_statistics, value_counts
 from gaugeline.plans.materialize import measured_lookup
 from gaugeline.schemas import DOUBLE, LONG, STRING, TIMESTAMP, struct
 from gaugeline.sources import tables
@@ -49,8 +51,14 @@ def track_log_metrics(
     logs: DataFrame, target: str, checkpoint: str, every: timedelta | None = None
 ) -> StreamingQuery:
     """Keep a ``LOG_METRICS`` table of entries, errors and write reports per group and minute."""
-    keys = ["period_start", "log_group"]
-    return _track(log_metrics(logs), keys, target, checkpoint, every)
+    counts = ["entry_count", "error_count", "write_count"]
+
+    def combine(rows: DataFrame) -> DataFrame:
+        periods = rows.groupBy("date", "period_start", "log_group")
+        return periods.agg(*(F.sum(count).alias(count) for count in counts))
+
+    handle = _merging(log_metrics, combine, "period_start", target)
+    return to_handler(logs, handle, checkpoint, every)
 
 
 def track_district_averages(
@@ -58,37 +66,27 @@ def track_district_averages(
 ) -> StreamingQuery:
     """Keep a ``DISTRICT_AVERAGES`` table of finite values per quarter hour, district and metric."""
     keys = ["bucket_15m", "district", "metric_name"]
-    averages = (
-        readings.where(is_finite("metric_value"))
-        .withColumn("bucket_15m", floor_time("event_timestamp", 15 * MINUTE))
-        .groupBy(*keys)
-        .agg(
-            F.count("*").alias("samples"),
-            F.avg("metric_value").alias("avg_value"),
-            F.max("metric_value").alias("max_value"),
-        )
+    measures = [
+        F.sum("samples").alias("samples"),
+        F.sum("total").alias("total"),
+        (F.sum("total") / F.sum("samples")).alias("avg_value"),
+        F.max("max_value").alias("max_value"),
+    ]
+    singles = readings.where(is_finite("metric_value")).select(
+        floor_time("event_timestamp", 15 * MINUTE).alias("bucket_15m"),
+        "district",
+        "metric_name",
+        F.lit(1).alias("samples"),
+        F.col("metric_value").alias("total"),
+        F.col("metric_value").alias("max_value"),
     )
-    return _track(averages, keys, target, checkpoint, every)
-
-
-def _track(
-    totals: DataFrame, keys: Sequence[str], target: str, checkpoint: str, every: timedelta | None
-) -> StreamingQuery:
-    """Upsert the changed rows of a streaming aggregate.
-
-    No watermark is set, because one clock that runs ahead would make every other row late. The
-    state store holds a few numbers per row of the result, whatever the input's volume.
-    """
-
-    def handle(changed: DataFrame, _: int) -> None:
-        _upsert_by_date(changed, keys, target)
-
-    return to_handler(totals, handle, checkpoint, every, "update")
-
-
-def _upsert_by_date(changed: DataFrame, keys: Sequence[str], target: str) -> None:
-    """The first key is the time by whose date the table is partitioned."""
-    tables.upsert_rows(changed.withColumn("date", F.to_date(keys[0])), target, keys, ["date"])
+    handle = _merging(
+        lambda batch: batch.groupBy(*keys).agg(*measures),
+        lambda rows: rows.groupBy("date", *keys).agg(*measures),
+        "bucket_15m",
+        target,
+    )
+    return to_handler(singles, handle, checkpoint, every)
 
 
 def track_period_metrics(
@@ -104,23 +102,24 @@ def track_period_metrics(
     are kept as a table of value counts, from which the periods touched are worked out again.
     """
     history = f"{checkpoint}/values"
-    keys = ["period_start", "namespace", "metric_name", "dims"]
+    date = F.to_date("period_start")
     names = {"total": "sum_value", "quantile": "p99_value"}
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        counts = value_counts(batch, period).withColumn("date", F.to_date("period_start"))
+        counts = value_counts(batch, period).withColumn("date", date)
         counts, dates = tables.touched_partitions(counts, ["date"])
         append_once(counts, history, batch_id, ["date"])
 
         oldest = F.min(F.unix_micros("period_start"))
-        touched, reach = measured_lookup(counts.select(*keys).distinct(), oldest=oldest)
+        touched, reach = measured_lookup(counts.select(*SERIES_PERIOD).distinct(), oldest=oldest)
         values = (
             tables.read_partitions(batch.sparkSession, history, counts.schema, dates)
             # Lets the scan skip the files of the micro-batches that are long past.
             .where(F.col("period_start") >= F.timestamp_micros(F.lit(reach["oldest"] or 0)))
-            .join(touched, keys, "left_semi")
+            .join(touched, SERIES_PERIOD, "left_semi")
         )
-        _upsert_by_date(period_statistics(values, 0.99).withColumnsRenamed(names), keys, target)
+        changed = period_statistics(values, 0.99).withColumnsRenamed(names)
+        tables.upsert_rows(changed.withColumn("date", date), target, SERIES_PERIOD, ["date"])
 
     return to_handler(samples, handle, checkpoint, every)
 
@@ -134,8 +133,32 @@ def track_sessions(
 ) -> StreamingQuery:
     """Keep each device's spells of activity, which late readings extend and join.
 
-    Sessions are stored cut at midnight, so a device that never pauses does not keep old dates
-    open. Each date notes the last micro-batch that it took in, so none is counted twice.
+    Sessions are stored cut at midnight, so a device that never pauses keeps no old date open.
+    """
+    handle = _merging(
+        lambda batch: activity_spans(batch, silence),
+        lambda spans: join_sessions(spans, silence, ["device_id", "date"]),
+        "session_start",
+        target,
+    )
+    return to_handler(readings.select("device_id", "event_timestamp"), handle, checkpoint, every)
+
+
+def read_sessions(spark: SparkSession, target: str, silence: timedelta = SILENCE) -> DataFrame:
+    """The sessions that ``track_sessions`` keeps, joined across midnight, open ones included."""
+    return join_sessions(tables.read_table(spark, target, _SESSIONS), silence)
+
+
+def _merging(
+    summarise: Callable[[DataFrame], DataFrame],
+    combine: Callable[[DataFrame], DataFrame],
+    time: str,
+    target: str,
+) -> Callable[[DataFrame, int], None]:
+    """A handler that combines a micro-batch's summary with the stored rows of the same dates.
+
+    The table is partitioned by the ``date`` of ``time``. Each date notes the last micro-batch
+    that it took in, so one that is repeated after a failure is not counted twice.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -143,17 +166,10 @@ def track_sessions(
 
         def merge(stored: DataFrame, new: DataFrame) -> DataFrame:
             done = stored.where(F.col(MICRO_BATCH) == batch_id).select("date").distinct()
-            spans = stored.unionByName(new.join(done, "date", "left_anti"))
-            joined = join_sessions(spans, silence, ["device_id", "date"])
-            return joined.withColumn(MICRO_BATCH, number)
-
-        labels = {MICRO_BATCH: number, "date": F.to_date("session_start")}
-        new_spans = activity_spans(batch, silence).withColumns(labels)
-        tables.merge_partitions(new_spans, target, ["date"], merge)
-
-    return to_handler(readings.select("device_id", "event_timestamp"), handle, checkpoint, every)
+            rows = stored.unionByName(new.join(done, "date", "left_anti"))
+            return combine(rows).withColumn(MICRO_BATCH, number)
 
+        summary = summarise(batch).withColumns({MICRO_BATCH: number, "date": F.to_date(time)})
+        tables.merge_partitions(summary, target, ["date"], merge)
 
-def read_sessions(spark: SparkSession, target: str, silence: timedelta = SILENCE) -> DataFrame:
-    """The sessions that ``track_sessions`` keeps, joined across midnight, open ones included."""
-    return join_sessions(tables.read_table(spark, target, _SESSIONS), silence)
+    return handle

@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from gaugeline.functions.times import MINUTE, from_micros, utc
 from gaugeline.operators.alarms import judge_periods, state_changes, untouched
 from gaugeline.operators.metrics import condense, watched_samples, watched_values
-from gaugeline.plans.materialize import materialize
+from gaugeline.plans.materialize import lookup_table, materialize
 from gaugeline.schemas import BOOLEAN, DOUBLE, LONG, STRING, TIMESTAMP, struct
 from gaugeline.sources.storage import make_folder
 from gaugeline.streaming.sinks import append_once, to_handler
@@ -63,8 +63,7 @@ def watch_alarms(
 
         timely = batch.where(F.col("received_at") - F.col("ts") <= lateness)
         waiting = open_samples.before(spark, batch_id)
-        known = waiting.unionByName(watched_samples(timely, rules, "alarm"))
-        known = materialize(condense(known, "alarm"))
+        known = condense(waiting.unionByName(watched_samples(timely, rules, "alarm")), "alarm")
 
         reached = _furthest(initial, progress.before(spark, batch_id))
         states = materialize(
@@ -73,7 +72,7 @@ def watch_alarms(
         append_once(state_changes(states).select(*STATE_CHANGE.names), target, batch_id)
 
         judged = states.select("alarm", "period_end", "breaches").toDF(*_PROGRESS.names)
-        reached = _furthest(reached, judged)
+        reached = lookup_table(_furthest(reached, judged))
         progress.save(reached, batch_id)
         is_open = F.col("period_start") >= F.col("next_period")
         open_samples.save(known.join(reached, "alarm").where(is_open), batch_id)

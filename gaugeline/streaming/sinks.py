@@ -39,11 +39,9 @@ def to_handler(
     handle: Callable[[DataFrame, int], None],
     checkpoint: str,
     every: timedelta | None,
-    output_mode: str = "append",
 ) -> StreamingQuery:
     """Pass each micro-batch to ``handle``, which must be safe to repeat after a failure."""
-    writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle)
-    return _start(writer, checkpoint, every)
+    return _start(stream.writeStream.foreachBatch(handle), checkpoint, every)
 
 
 def append_once(df: DataFrame, path: str, batch_id: int, partition_by: Sequence[str] = ()) -> None:

@@ -171,23 +171,38 @@ def test_an_odd_combination_of_ordinary_values_is_flagged(spark):
     assert all(row["max_single_z"] < 2 and row["main_metric"] != "wind" for row in found)
 
 
+def sensor_hours(faults: dict, hours, weather=lambda hour: 0) -> list[dict]:
+    """Noisy hourly readings of sensors that each add a fault to the day's course."""
+    chance = random.Random(6)
+    return [
+        reading(device, MIDNIGHT + hour * HOUR, chance.gauss(level + fault(hour), 0.3))
+        for hour in hours
+        for level in [10 + 5 * daily_wave(hour) + weather(hour)]
+        for device, fault in faults.items()
+    ]
+
+
 def test_only_a_lasting_step_of_one_sensor_is_a_level_shift(spark):
     faults = {
         "stepped": lambda hour: 4 * (hour >= 100),
+        "just stepped": lambda hour: -4 * (hour >= 190),
+        "too soon to tell": lambda hour: 4 * (hour >= 197),
         "spiked": lambda hour: 50 * (hour == 100),
-        "passing": lambda hour: 4 * (60 <= hour < 80),
-        "drifting": lambda hour: hour / 20,
+        "passing": lambda hour: 4 * (60 <= hour < 85),
+        "drifting": lambda hour: hour / 2,
         **{f"sound {number}": lambda hour: 0 for number in range(20)},
     }
-    chance = random.Random(6)
-    rows = [reading("stepped", value=NAN), reading("untyped", device_type=None)]
-    for hour in range(200):
-        weather = 10 + 5 * daily_wave(hour) + 3 * (hour >= 150)
-        rows += [
-            reading(device, MIDNIGHT + hour * HOUR, chance.gauss(weather + fault(hour), 0.3))
-            for device, fault in faults.items()
-        ]
-    found = level_shifts.level_shifts(table(spark, rows))
+    rows = sensor_hours(faults, range(200), weather=lambda hour: 3 * (hour >= 150))
+    rows += [reading("stepped", value=NAN), reading("untyped", device_type=None)]
+    found = level_shifts.level_shifts(table(spark, rows)).orderBy("shifted_at")
     assert tuples(found, "device_id", "shifted_at", "shift") == [
-        ("stepped", MIDNIGHT + 100 * HOUR, pytest.approx(4, abs=0.5))
+        ("stepped", MIDNIGHT + 100 * HOUR, pytest.approx(4, abs=0.5)),
+        ("just stepped", MIDNIGHT + 190 * HOUR, pytest.approx(-4, abs=0.5)),
     ]
+
+
+def test_a_change_of_season_is_no_level_shift_even_with_few_peers(spark):
+    fleet = {f"d{number}": lambda hour: 0 for number in range(10)}
+    summer_trial = sensor_hours({"d0": fleet["d0"]}, range(-4800, -4728), weather=lambda hour: 15)
+    readings = table(spark, summer_trial + sensor_hours(fleet, range(72)))
+    assert level_shifts.level_shifts(readings).isEmpty()

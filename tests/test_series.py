@@ -2,13 +2,12 @@
 
 import math
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 from datetime import timedelta
 from itertools import groupby, pairwise
 from statistics import fmean
 
 import pytest
-from pyspark.sql import functions as F
 
 from gaugeline.operators import anomalies, devices, series
 from gaugeline.plans.timeline import Slicing
@@ -27,6 +26,12 @@ from tests.support import (
 )
 
 
+@pytest.fixture(params=[10_000, 100, 5], ids=["whole series", "hours", "finer slices and a flood"])
+def any_slicing(request, settings):
+    """Limits under which ``rows`` needs no cut, cuts in time, and its copies collapsed too."""
+    settings(MAX_GROUP_ROWS, request.param)
+
+
 @pytest.fixture(scope="module")
 def rows() -> list[dict]:
     """A busy and two quiet devices, with bursts, pauses, ties, frozen spells and copies."""
@@ -63,7 +68,7 @@ def runs_of(points: dict) -> list[tuple]:
     return [(state, list(times)) for state, times in groupby(sorted(points), points.get)]
 
 
-@pytest.mark.usefixtures("either_size")
+@pytest.mark.usefixtures("any_slicing")
 def test_rolling_average(spark, rows):
     expected = []
     for device, points in by_device(rows, finite=True).items():
@@ -73,7 +78,7 @@ def test_rolling_average(spark, rows):
     assert_same_rows(tuples(series.rolling_average(table(spark, rows))), expected)
 
 
-@pytest.mark.usefixtures("either_size")
+@pytest.mark.usefixtures("any_slicing")
 def test_spikes(spark, rows):
     expected = []
     for device, points in by_device(rows).items():
@@ -86,7 +91,7 @@ def test_spikes(spark, rows):
     assert_same_rows(tuples(found), expected)
 
 
-@pytest.mark.usefixtures("either_size")
+@pytest.mark.usefixtures("any_slicing")
 def test_stuck_sensors(spark, rows):
     expected = [
         (device, "temperature", times[0], times[-1], value, len(times))
@@ -98,7 +103,7 @@ def test_stuck_sensors(spark, rows):
     assert_same_rows(tuples(series.stuck_sensors(table(spark, rows))), expected)
 
 
-@pytest.mark.usefixtures("either_size")
+@pytest.mark.usefixtures("any_slicing")
 def test_state_history(spark, rows):
     def nulls_first(row: dict) -> list:
         return [(row[name] is not None, row[name]) for name in ("district", "status")]
@@ -153,12 +158,15 @@ def test_a_wild_value_does_not_spoil_later_averages(spark):
     assert column(averages, "rolling_avg") == [3e38, 1.0, 1.5]
 
 
-def test_only_oversized_series_are_cut_and_no_slice_exceeds_the_limit(spark, settings):
-    settings(MAX_GROUP_ROWS, 50)
-    rows = [reading("hub", minute(n / 100)) for n in range(1000)]
-    rows += [reading("quiet", minute(n)) for n in range(50)]
+def test_slices_stay_small_in_a_burst_and_few_elsewhere(spark, settings):
+    settings(MAX_GROUP_ROWS, 100)
+    rows = [reading("hub", minute(n)) for n in range(600)]
+    rows += [reading("hub", minute(90) + timedelta(milliseconds=n)) for n in range(1000)]
+    rows += [reading("quiet", minute(n)) for n in range(100)]
     readings = table(spark, rows)
-    labelled = Slicing.of(readings, ["device_id"]).label(readings)
-    sizes = labelled.groupBy("device_id", "_slice").count()
-    summary = sizes.groupBy("device_id").agg(F.count("_slice") > 0, F.max("count"))
-    assert sorted(tuples(summary)) == [("hub", True, 50), ("quiet", False, 50)]
+
+    slicing = Slicing.of(readings, ["device_id"])
+    sizes = Counter(tuples(slicing.label(readings), "device_id", "_slice"))
+    assert sizes.pop(("quiet", None)) == 100
+    assert max(sizes.values()) <= 100 and len(sizes) < 100
+    assert not slicing.has_flood

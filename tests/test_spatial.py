@@ -7,10 +7,27 @@ from statistics import fmean
 import pytest
 
 from gaugeline.operators import spatial
+from gaugeline.plans import proximity
 from gaugeline.plans.components import connected_components
 from gaugeline.schemas import LONG, struct
 from gaugeline.session import MAX_GROUP_ROWS
-from tests.support import NAN, NOW, assert_same_rows, minute, minutes, reading, table, tuples
+from tests.support import (
+    NAN,
+    NOW,
+    assert_same_rows,
+    column,
+    minute,
+    minutes,
+    reading,
+    table,
+    tuples,
+)
+
+
+@pytest.fixture(params=[1000, 8], ids=["point by point", "boxes"])
+def either_crowd(request, monkeypatch):
+    """Run a test once without crowded cells, and once with cells that are split several times."""
+    monkeypatch.setattr(proximity, "CROWD", request.param)
 
 
 @pytest.fixture(scope="module")
@@ -52,6 +69,7 @@ def groups_of(neighbours: dict) -> set[frozenset]:
     return groups
 
 
+@pytest.mark.usefixtures("either_crowd")
 def test_neighbour_deviation(spark, places):
     values = {device: float(len(device) + number % 7) for number, device in enumerate(places)}
     rows = [reading(d, NOW, values[d], latitude=a, longitude=b) for d, (a, b) in places.items()]
@@ -67,6 +85,7 @@ def test_neighbour_deviation(spark, places):
     assert_same_rows(tuples(found.drop("device_type", "metric_name")), expected)
 
 
+@pytest.mark.usefixtures("either_crowd")
 def test_sites(spark, places):
     rows = [reading(device, latitude=a, longitude=b) for device, (a, b) in places.items()]
     rows += [reading("d0", NOW - minutes(5), latitude=80.0)]
@@ -75,6 +94,15 @@ def test_sites(spark, places):
     assert_same_rows(tuples(spatial.sensor_sites(table(spark, rows * 2))), expected)
 
 
+@pytest.mark.usefixtures("either_crowd")
+@pytest.mark.parametrize(("gap_m", "site_sizes"), [(199.9, {200}), (200.1, {100})])
+def test_two_crowds_join_only_if_their_nearest_devices_do(spark, gap_m, site_sizes):
+    per_metre = 180 / (math.pi * 6_371_000)
+    metres = [*range(0, -100, -1), *(gap_m + step for step in range(100))]
+    rows = [reading(f"d{north}", latitude=46 + north * per_metre) for north in metres]
+    assert set(column(spatial.sensor_sites(table(spark, rows)), "site_size")) == site_sizes
+
+
 def test_components_of_a_graph_that_is_too_large_for_one_task(spark, settings):
     settings(MAX_GROUP_ROWS, 150)
     chance = random.Random(2)
