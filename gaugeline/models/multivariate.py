@@ -28,7 +28,8 @@ def multivariate_anomalies(
     normal event passes with probability ``significance``. ``main_metric`` adds most to the
     distance. A small ``max_single_z`` means that no check of one metric would have found it.
     """
-    metrics, measured = measured_lookup(_usual_metrics(readings), width=F.max(F.size("names")))
+    metrics = _usual_metrics(readings, min_events)
+    metrics, measured = measured_lookup(metrics, width=F.max(F.size("names")))
     slots = range(max(measured["width"] or 0, 2))
 
     standard = (F.col("metric_value") - F.col("centre")) / F.col("scale")
@@ -59,7 +60,7 @@ def multivariate_anomalies(
     )
 
 
-def _usual_metrics(readings: DataFrame) -> DataFrame:
+def _usual_metrics(readings: DataFrame, min_readings: int) -> DataFrame:
     """The varying metrics that a type reports at least half as often as its most frequent one."""
     same_type = Window.partitionBy("device_type")
     return (
@@ -71,6 +72,7 @@ def _usual_metrics(readings: DataFrame) -> DataFrame:
             (F.min("metric_value") < F.max("metric_value")).alias("varies"),
             F.count("*").alias("readings"),
         )
+        .where(F.col("readings") >= min_readings)
         .withColumn("is_usual", 2 * F.col("readings") >= F.max("readings").over(same_type))
         .where(F.col("is_usual") & F.col("varies") & (F.col("scale") > 0))
         .withColumn("names", F.sort_array(F.collect_list("metric_name").over(same_type)))

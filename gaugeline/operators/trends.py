@@ -7,7 +7,7 @@ from gaugeline.functions.numbers import NOISE, distinct_at_least, is_finite
 from gaugeline.functions.times import DAY, micros
 from gaugeline.operators.baselines import KIND, SENSOR, measurable
 from gaugeline.operators.reports import hour_bucket
-from gaugeline.plans.materialize import lookup_table, materialize_measured
+from gaugeline.plans.materialize import lookup_table, materialize_measured, measured_lookup
 
 
 def metric_correlation(readings: DataFrame, min_hours: int = 24) -> DataFrame:
@@ -49,10 +49,12 @@ def sensor_drift(readings: DataFrame, min_times: int = 10) -> DataFrame:
     """
     rows = measurable(readings).select("*", hour_bucket())
     fleet = rows.groupBy(*KIND, "hour_bucket").agg(F.avg("metric_value").alias("fleet_mean"))
+    # Time is counted from the middle of the data, where doubles resolve it finely.
+    fleet, measured = measured_lookup(fleet, middle=F.avg(F.unix_micros("hour_bucket")))
     residual = F.col("metric_value") - F.col("fleet_mean")
-    days = F.unix_micros("event_timestamp") / micros(DAY)
+    days = (F.unix_micros("event_timestamp") - int(measured["middle"] or 0)) / micros(DAY)
     fits = (
-        rows.join(lookup_table(fleet), [*KIND, "hour_bucket"])
+        rows.join(fleet, [*KIND, "hour_bucket"])
         .groupBy(*SENSOR)
         .agg(
             F.count("*").alias("sample_count"),

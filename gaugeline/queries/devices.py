@@ -143,7 +143,7 @@ def sensor_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 SENSOR_DRIFT_SQL = f"""
 SELECT device_id, device_type, metric_name, count(*) AS sample_count, avg(residual) AS mean_offset,
-       regr_slope(residual, epoch(event_timestamp) / 86400) AS drift_per_day
+       regr_slope(residual, epoch(event_timestamp - {sql.NOW}) / 86400) AS drift_per_day
 FROM (SELECT *, metric_value - avg(metric_value) OVER (
                  PARTITION BY device_type, metric_name, date_trunc('hour', event_timestamp))
                 AS residual

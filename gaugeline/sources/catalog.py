@@ -8,8 +8,8 @@ from pyspark.sql.types import StructType
 
 from gaugeline.functions.partitions import DATE_PARTS
 from gaugeline.schemas import BOOLEAN, INT, PROCESSED_TABLE, RAW_TABLE, STRING, struct
-from gaugeline.sources.storage import exists, qualified
-from gaugeline.sources.tables import literal_table
+from gaugeline.sources.storage import make_folder, qualified
+from gaugeline.sources.tables import has_commit_log, literal_table
 
 _DESCRIPTION = struct(col_name=STRING, position=INT, data_type=STRING, is_partition=BOOLEAN)
 
@@ -49,14 +49,15 @@ def register_table(spark: SparkSession, zone: Zone, database: str, table: str, p
     name = identifier(database, table)
     if not spark.catalog.tableExists(name):
         # Spark drops the partitioning of a table that is created over a streaming job's output.
-        # Creating it over an unused path and then pointing it at the files keeps it.
+        # Creating it over an empty folder and then pointing it at the files keeps it.
+        start = make_folder(spark, f"{path}/_declared" if has_commit_log(spark, path) else path)
         spark.sql(
             f"CREATE TABLE {name} ({zone.schema.toDDL()}) USING {zone.file_format} "
-            f"PARTITIONED BY ({', '.join(DATE_PARTS)}) {_location(spark, f'{path}/_declared')}"
+            f"PARTITIONED BY ({', '.join(DATE_PARTS)}) {_location(spark, start)}"
         )
-        spark.sql(f"ALTER TABLE {name} SET {_location(spark, path)}")
-    if exists(spark, path):
-        spark.catalog.recoverPartitions(name)
+        if start != path:
+            spark.sql(f"ALTER TABLE {name} SET {_location(spark, path)}")
+    spark.catalog.recoverPartitions(name)
 
 
 def register_tables(spark: SparkSession, database: str, root: str) -> None:

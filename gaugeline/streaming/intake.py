@@ -18,8 +18,8 @@ from gaugeline.plans.materialize import materialize_measured
 from gaugeline.schemas import LONG, STRING, TIMESTAMP, struct
 from gaugeline.sources import catalog
 from gaugeline.sources.raw_zone import stream_raw_json
-from gaugeline.sources.tables import read_table, rebalanced
-from gaugeline.streaming.sinks import MICRO_BATCH, append_once, to_files, to_handler
+from gaugeline.sources.tables import read_table
+from gaugeline.streaming.sinks import MICRO_BATCH, append_once, to_files, to_handler, to_table
 
 FIRST_DELIVERY = struct(
     shard_id=STRING,
@@ -53,7 +53,7 @@ def load_readings(
     raw: DataFrame, target: str, checkpoint: str, every: timedelta | None = None
 ) -> StreamingQuery:
     """Refine a stream of raw events and append the readings to their event dates."""
-    return to_files(rebalanced(refine(raw)), target, "parquet", DATE_PARTS, checkpoint, every)
+    return to_table(refine(raw), target, DATE_PARTS, checkpoint, every)
 
 
 def run_incremental_etl(

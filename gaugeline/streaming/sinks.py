@@ -5,6 +5,7 @@ pause between micro-batches. Without ``every`` a job works off what has arrived
 suits a scheduler.
 """
 
+import uuid
 from collections.abc import Callable, Sequence
 from datetime import timedelta
 
@@ -13,7 +14,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from gaugeline.functions.times import MILLISECOND
-from gaugeline.sources.tables import write_partitions
+from gaugeline.schemas import STRING, struct
+from gaugeline.sources.storage import matching_paths, qualified
+from gaugeline.sources.tables import read_table, rebalanced, write_partitions
 
 MICRO_BATCH = "micro_batch"
 
@@ -34,6 +37,36 @@ def to_files(
     return _start(writer.partitionBy(list(partition_by)), checkpoint, every)
 
 
+def to_table(
+    stream: DataFrame,
+    path: str,
+    partition_by: Sequence[str],
+    checkpoint: str,
+    every: timedelta | None,
+) -> StreamingQuery:
+    """Append a stream to a plain Parquet table, exactly once.
+
+    There is no commit log, so other engines can read the table and batch jobs can maintain it
+    between runs. Instead the files note each row's ``load_id``, and a micro-batch that is
+    repeated after a failure adds only the rows that its first attempt did not get in.
+    """
+    spark = stream.sparkSession
+    job = uuid.uuid5(uuid.NAMESPACE_URL, qualified(spark, checkpoint)).hex[:12]
+    # Spark writes a micro-batch's offsets before it runs, so only these can be repeats.
+    offsets = matching_paths(spark, f"{checkpoint}/progress/offsets/[0-9]*")
+    begun_earlier = {int(file.rsplit("/", 1)[1]) for file in offsets}
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        load_id = f"{job}-{batch_id}"
+        if batch_id in begun_earlier:
+            stored = read_table(batch.sparkSession, path, struct(batch.schema, load_id=STRING))
+            batch = batch.exceptAll(stored.where(F.col("load_id") == load_id).drop("load_id"))
+        rows = rebalanced(batch, partition_by).withColumn("load_id", F.lit(load_id))
+        write_partitions(rows, path, partition_by, "append")
+
+    return to_handler(stream, handle, checkpoint, every)
+
+
 def to_handler(
     stream: DataFrame,
     handle: Callable[[DataFrame, int], None],

@@ -1,5 +1,7 @@
 """The shared session, and settings that make a few rows take the paths meant for very many."""
 
+import uuid
+
 import pytest
 
 from gaugeline.session import MAX_BROADCAST_BYTES, MAX_GROUP_ROWS, build_session
@@ -24,6 +26,12 @@ def spark(tmp_path_factory):
     return session
 
 
+@pytest.fixture
+def database() -> str:
+    """The name of a database that no other test uses."""
+    return f"test_{uuid.uuid4().hex}"
+
+
 @pytest.fixture
 def settings(spark):
     """A function that changes a session setting for the length of one test."""

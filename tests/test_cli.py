@@ -2,7 +2,6 @@
 
 import csv
 import inspect
-import uuid
 from datetime import timedelta
 
 import pytest
@@ -33,7 +32,7 @@ def test_every_command_has_its_own_name_and_explains_its_options(capsys):
         assert all(f"__{name}" in shown for name in parameters)
 
 
-def test_requests_become_an_exported_report(run, tmp_path):
+def test_requests_become_an_exported_report(run, tmp_path, database):
     ages = {1: timedelta(hours=1), 3: timedelta(hours=2), 50: timedelta(hours=4)}
     bodies = [event_line(at=NOW - age, metrics={"noise": value}) for value, age in ages.items()]
     requests = [request(*numbered) for numbered in enumerate([*bodies, "{}"])]
@@ -42,7 +41,7 @@ def test_requests_become_an_exported_report(run, tmp_path):
     run("land-requests --requests ~/inbox --raw-path ~/raw --checkpoint ~/landing")
     run(
         "run-incremental-etl --source ~/raw --target ~/readings --checkpoint ~/bookmark "
-        f"--database test_{uuid.uuid4().hex}"
+        f"--database {database}"
     )
     run("district-heatmap --readings ~/readings --as-of 2026-01-03T14:37 --lookback 3h --csv ~/out")
 

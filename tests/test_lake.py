@@ -1,37 +1,36 @@
 """The catalog, the audit, exports and the shared folder."""
 
-import uuid
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
+from gaugeline import schemas
 from gaugeline.jobs.audit import audit_lake
 from gaugeline.queries import lake
 from gaugeline.sources import catalog, export, storage
 from gaugeline.sources.tables import write_processed
+from gaugeline.streaming.intake import land_records
+from tests.streams import StreamRig
 from tests.support import (
     INF,
     NAN,
     NOW,
     assert_same_rows,
+    batch,
     data_dir,
     data_files,
     event_line,
     land,
     minutes,
     reading,
+    record,
     run_sql,
     table,
     tuples,
 )
 
 
-@pytest.fixture
-def database() -> str:
-    return f"test_{uuid.uuid4().hex}"
-
-
 def test_partitions_show_once_they_are_registered(spark, tmp_path, database):
     def registered() -> list[tuple]:
         counts = catalog.partition_counts(spark, database, "telemetry_processed")
@@ -46,6 +45,16 @@ def test_partitions_show_once_they_are_registered(spark, tmp_path, database):
         assert registered() == [("year=2026/month=01/day=03", 2)]
 
 
+def test_a_zone_that_a_stream_lands_in_is_registered_with_its_partitions(spark, tmp_path, database):
+    rig = StreamRig(spark, tmp_path, schemas.STREAM_BATCH, land_records)
+    catalog.create_database(spark, database)
+    for landed in (1, 2):
+        rig.run([batch(landed, [record(event_line())])])
+        catalog.register_table(spark, catalog.RAW, database, "landed", rig.target)
+        counts = catalog.partition_counts(spark, database, "landed")
+        assert tuples(counts) == [("landed", "year=2026/month=01/day=03", landed)]
+
+
 def test_sql_reaches_both_tables_by_name(spark, tmp_path, database):
     land(Path(catalog.RAW.path(str(tmp_path))), [event_line()])
     write_processed(table(spark, [reading(value=3)]), catalog.PROCESSED.path(str(tmp_path)))

@@ -1,6 +1,5 @@
 """Jobs that write the table of readings and its summaries: reruns, late data and failed tasks."""
 
-import uuid
 from datetime import date, timedelta
 
 import pyarrow.parquet as pq
@@ -31,11 +30,6 @@ from tests.support import (
 DAY = timedelta(days=1)
 
 
-@pytest.fixture
-def database() -> str:
-    return f"test_{uuid.uuid4().hex}"
-
-
 @pytest.fixture
 def target(tmp_path) -> str:
     return str(tmp_path / "table")

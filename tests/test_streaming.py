@@ -6,9 +6,10 @@ from datetime import timedelta
 import pytest
 
 from gaugeline import schemas
+from gaugeline.jobs.maintenance import write_deduplicated
 from gaugeline.operators.baselines import zscore_baselines
-from gaugeline.sources.raw_zone import scan_raw_lines
-from gaugeline.sources.tables import file_stream, read_table, write_processed
+from gaugeline.sources.raw_zone import scan_raw_lines, write_raw_events
+from gaugeline.sources.tables import file_stream, read_table, scan_processed
 from gaugeline.streaming import aggregates, alerts, intake
 from gaugeline.streaming.replay import replay, split_loads
 from gaugeline.streaming.sinks import to_handler
@@ -19,6 +20,7 @@ from tests.support import (
     assert_same_rows,
     batch,
     column,
+    data_files,
     deliver,
     job_event,
     land,
@@ -58,10 +60,33 @@ def test_a_file_that_a_lost_executor_left_behind_is_not_read(spark, tmp_path):
 
 
 def test_a_batch_job_may_not_write_where_a_stream_keeps_its_commit_log(spark, tmp_path):
-    rig = StreamRig(spark, tmp_path, schemas.RAW_TABLE, intake.load_readings)
-    rig.run([raw_event()])
+    rig = StreamRig(spark, tmp_path, schemas.STREAM_BATCH, intake.land_records)
+    rig.run([batch(1, [record()])])
     with pytest.raises(ValueError, match="belongs to a streaming job"):
-        write_processed(table(spark, [reading()]), rig.target)
+        write_raw_events(table(spark, [raw_event()], schemas.RAW_TABLE), rig.target)
+
+
+def test_a_load_that_was_cut_short_adds_only_what_is_missing(spark, tmp_path):
+    rig = StreamRig(spark, tmp_path, schemas.RAW_TABLE, intake.load_readings)
+    odd = raw_event(metrics={"tilt": NAN}, status=None)
+    late = raw_event(at=NOW - DAY)
+    rig.run([odd, late])
+    earlier_files = set(data_files(rig.target))
+    rig.run([odd, odd, late, late])
+
+    (lost,) = set(data_files(f"{rig.target}/year=2026/month=01/day=02")) - earlier_files
+    lost.unlink()
+    for _ in range(2):
+        rig.repeat_last_batch()
+        assert sorted(column(scan_processed(spark, rig.target), "day")) == ["02"] * 3 + ["03"] * 3
+
+
+def test_batch_jobs_can_maintain_the_table_between_loads(spark, tmp_path):
+    rig = StreamRig(spark, tmp_path, schemas.RAW_TABLE, intake.load_readings)
+    rig.run([raw_event("twice")] * 2)
+    write_deduplicated(scan_processed(spark, rig.target), rig.target)
+    rig.run([raw_event("next")])
+    assert sorted(column(scan_processed(spark, rig.target), "device_id")) == ["next", "twice"]
 
 
 def test_requests_land_with_both_times_and_rejected_ones_do_not(spark, tmp_path):
