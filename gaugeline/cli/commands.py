@@ -60,8 +60,10 @@ SECTIONS: dict[str, list[Callable]] = {
     "summary tables": [
         summaries.update_registry,
         summaries.read_registry,
+        summaries.stale_in_registry,
         summaries.refresh_hourly_rollup,
         summaries.read_hourly_rollup,
+        summaries.district_stats_from_rollup,
         summaries.store_device_sketches,
         volumes.active_devices,
         volumes.devices_between,

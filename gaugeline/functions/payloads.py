@@ -23,7 +23,11 @@ _JSON_TYPES = {
     "BOOLEAN": "boolean",
     "VOID": "null",
 }
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_JSON_OPTIONS = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "faulty",
+}
 _OPENING_BRACE = r"^\s*\{\s*"
 
 
@@ -41,15 +45,19 @@ def unpack(df: DataFrame, text: str, schema: StructType) -> DataFrame:
     field of the wrong type becomes null on its own. Text that is not exactly one strict JSON
     object is null in every field.
     """
-    envelope = struct(items=ArrayType(struct(schema, checksum=STRING)))
-    parsed = F.from_json(_enveloped(F.col(text), F.col("_checksum")), envelope, _STRICT_JSON)
+    envelope = struct(items=ArrayType(struct(schema, checksum=STRING)), faulty=STRING)
+    parsed = F.from_json(_enveloped(F.col(text), F.col("_checksum")), envelope, _JSON_OPTIONS)
     first, second = (F.get("_parsed.items", index) for index in (0, 1))
-    is_one_value = second["checksum"] == F.col("_checksum")
+    # The parser gets past some errors of syntax as it does past a wrong type, so the few texts
+    # that it found fault with are put to a strict one.
+    is_json = F.col("_parsed.faulty").isNull() | F.try_parse_json(text).isNotNull()
+    is_intact = (second["checksum"] == F.col("_checksum")) & is_json
     return (
         df.withColumn("_checksum", F.xxhash64(text).cast("string"))
         .withColumn("_parsed", evaluated_once(parsed))
+        .withColumn("_is_intact", is_intact)
         .select(
-            *(F.when(is_one_value, first[field]).alias(field) for field in schema.names),
+            *(F.when(F.col("_is_intact"), first[field]).alias(field) for field in schema.names),
             *(column for column in df.columns if column != text),
         )
     )

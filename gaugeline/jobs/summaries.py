@@ -1,10 +1,18 @@
 """Small tables that are kept current load by load, so that reports need not scan all history."""
 
+from datetime import datetime, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugeline.functions.numbers import is_finite
-from gaugeline.operators.devices import DEVICE_STATE, merge_registry_entries, registry_entries
+from gaugeline.functions.numbers import is_finite, rounded
+from gaugeline.functions.times import DAY, HOUR, start_of, utc
+from gaugeline.operators.devices import (
+    DEVICE_STATE,
+    SILENCE,
+    merge_registry_entries,
+    registry_entries,
+)
 from gaugeline.operators.reports import hour_bucket
 from gaugeline.operators.volumes import daily_device_sketches
 from gaugeline.schemas import DEVICE_SKETCH, DOUBLE, LONG, READING, STRING, TIMESTAMP, struct
@@ -41,6 +49,14 @@ def read_registry(spark: SparkSession, path: str) -> DataFrame:
     return read_table(spark, path, _REGISTRY)
 
 
+def stale_in_registry(
+    spark: SparkSession, path: str, as_of: datetime | None = None, silence: timedelta = SILENCE
+) -> DataFrame:
+    """Silent devices and where they were last seen, the longest first, from the registry alone."""
+    registry = read_registry(spark, path)
+    return registry.where(F.col("last_seen") < utc(as_of) - silence).orderBy("last_seen")
+
+
 def refresh_hourly_rollup(readings: DataFrame, path: str, load_id: str) -> None:
     """Add a load's finite values to the hourly summary per district, device type and metric.
 
@@ -86,6 +102,27 @@ def read_hourly_rollup(spark: SparkSession, path: str) -> DataFrame:
     return rollup.select(*_ROLLUP_KEY.names, "sample_count", mean, "min_value", "max_value")
 
 
+def district_stats_from_rollup(
+    spark: SparkSession, path: str, as_of: datetime | None = None, lookback: timedelta = 7 * DAY
+) -> DataFrame:
+    """The district statistics of finite values, from the hourly summary alone.
+
+    The lookback is widened to the start of its first hour.
+    """
+    return (
+        read_table(spark, path, _ROLLUP)
+        .where(F.col("hour_bucket") >= start_of(utc(as_of) - lookback, HOUR))
+        .groupBy("district", "device_type", "metric_name")
+        .agg(
+            rounded(F.sum("total") / F.sum("sample_count"), 2).alias("avg_val"),
+            rounded(F.min("min_value"), 2).alias("min_val"),
+            rounded(F.max("max_value"), 2).alias("max_val"),
+            F.sum("sample_count").alias("sample_count"),
+        )
+        .orderBy(F.asc_nulls_last("district"), F.desc("avg_val"))
+    )
+
+
 def store_device_sketches(readings: DataFrame, path: str) -> None:
     """Store or replace the device sketch of each event date. ``readings`` holds whole dates."""
     sketches = daily_device_sketches(readings).withColumn("year", F.year("event_date"))

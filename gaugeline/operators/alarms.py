@@ -11,6 +11,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from gaugeline.functions.frames import so_far
 from gaugeline.functions.times import MINUTE, SECOND, floor_time, time_steps, utc
 from gaugeline.operators.logs import is_error
 from gaugeline.operators.metrics import P99, SUM, condense, watched_samples, watched_values
@@ -52,7 +53,7 @@ def judge_periods(rules: DataFrame, values: DataFrame, end: datetime) -> DataFra
         .when(comparison == BELOW, value < threshold)
         .otherwise(F.raise_error(F.concat(F.lit("unknown comparison: "), comparison)))
     )
-    last_calm = F.max(F.when(~is_breach, F.col("index"))).over(_so_far())
+    last_calm = F.max(F.when(~is_breach, F.col("index"))).over(so_far(_in_order()))
     breaches = F.col("index") - F.coalesce(last_calm, -1 - F.col("earlier_breaches"))
     breaches_before = F.coalesce(F.lag("breaches").over(_in_order()), "earlier_breaches")
 
@@ -129,7 +130,7 @@ def alarm_incidents(states: DataFrame, logs: DataFrame) -> DataFrame:
     """
     incident = ["alarm", "started_at", "ended_at", "ongoing"]
     incidents = (
-        states.withColumn("run", F.count_if(_changed()).over(_so_far()))
+        states.withColumn("run", F.count_if(_changed()).over(so_far(_in_order())))
         .withColumn("is_last", F.lead("period_start").over(_in_order()).isNull())
         .where(F.col("state") == ALARM)
         .groupBy("alarm", "run")
@@ -170,7 +171,3 @@ def _changed() -> Column:
 
 def _in_order() -> WindowSpec:
     return Window.partitionBy("alarm").orderBy("period_start")
-
-
-def _so_far() -> WindowSpec:
-    return _in_order().rowsBetween(Window.unboundedPreceding, Window.currentRow)

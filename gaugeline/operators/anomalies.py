@@ -17,7 +17,8 @@ from gaugeline.operators.baselines import (
 )
 from gaugeline.operators.series import SERIES
 from gaugeline.plans.materialize import lookup_table
-from gaugeline.plans.timeline import Slicing, preceding_mean
+from gaugeline.plans.slicing import Slicing
+from gaugeline.plans.timeline import preceding_mean
 
 # A normal distribution's median absolute deviation, in standard deviations.
 MAD_PER_SIGMA = 0.6745

@@ -6,11 +6,12 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from gaugeline.functions.frames import so_far
 from gaugeline.functions.partitions import since
 from gaugeline.functions.times import DAY, MINUTE, elapsed, floor_time, utc
 from gaugeline.operators.baselines import KIND, z_score, zscore_baselines
 from gaugeline.operators.reports import latency_seconds
-from gaugeline.plans.timeline import equal_runs
+from gaugeline.plans.runs import equal_runs
 
 # A device that stays silent for longer than this is stale.
 SILENCE = 30 * MINUTE
@@ -40,22 +41,29 @@ def device_health_report(
     silence: timedelta = SILENCE,
     threshold: float = 2.0,
 ) -> DataFrame:
-    """One row per device for maintenance crews: staleness, status, latency and anomalies."""
+    """One row per device for maintenance crews: staleness, status, latency and anomalies.
+
+    All but ``last_seen`` concerns the lookback, so of older dates only ids and times are read.
+    """
     as_of = utc(as_of)
-    baselines = zscore_baselines(readings.where(since(as_of - lookback)))
-    recent = F.col("event_timestamp") >= as_of - lookback
-    return (
-        readings.join(baselines, KIND, "left")
+    recent = readings.where(since(as_of - lookback))
+    lately = (
+        recent.join(zscore_baselines(recent), KIND, "left")
         .groupBy("device_id")
         .agg(
-            F.max("event_timestamp").alias("last_seen"),
-            (F.max("event_timestamp") < as_of - silence).alias("is_stale"),
-            F.count_if(recent).alias("recent_readings"),
-            F.count_if(recent & (F.col("status") == "degraded")).alias("degraded_readings"),
-            F.max(F.when(recent, latency_seconds())).alias("max_latency_secs"),
-            F.count_if(recent & (z_score() > threshold)).alias("anomalies"),
+            F.count("*").alias("recent_readings"),
+            F.count_if(F.col("status") == "degraded").alias("degraded_readings"),
+            F.max(latency_seconds()).alias("max_latency_secs"),
+            F.count_if(z_score() > threshold).alias("anomalies"),
         )
     )
+    return (
+        readings.groupBy("device_id")
+        .agg(F.max("event_timestamp").alias("last_seen"))
+        .withColumn("is_stale", F.col("last_seen") < as_of - silence)
+        .join(lately, "device_id", "left")
+        .fillna(0, ["recent_readings", "degraded_readings", "anomalies"])
+    )
 
 
 def activity_spans(readings: DataFrame, width: timedelta) -> DataFrame:
@@ -81,10 +89,9 @@ def join_sessions(
     """Join spans of activity that overlap or lie at most ``silence`` apart."""
     ordered = Window.partitionBy(*keys).orderBy("session_start")
     active_until = F.max("session_end").over(ordered.rowsBetween(Window.unboundedPreceding, -1))
-    so_far = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
         spans.withColumn("resumes", F.col("session_start") - active_until > silence)
-        .withColumn("session", F.count_if("resumes").over(so_far))
+        .withColumn("session", F.count_if("resumes").over(so_far(ordered)))
         .groupBy(*keys, "session")
         .agg(
             F.min("session_start").alias("session_start"),

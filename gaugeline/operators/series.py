@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from gaugeline.functions.numbers import is_finite
 from gaugeline.functions.times import MINUTE, floor_time, time_steps
-from gaugeline.plans.timeline import equal_runs, trailing_sums
+from gaugeline.plans.runs import equal_runs
+from gaugeline.plans.timeline import trailing_sums
 
 SERIES = ["device_id", "metric_name"]
 

@@ -6,6 +6,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from gaugeline.functions.frames import so_far
 from gaugeline.plans.materialize import lookup_table, measured_lookup
 from gaugeline.session import max_group_rows
 
@@ -55,10 +56,8 @@ def _whole_group(keys: Sequence[str], order: str) -> WindowSpec:
 def _at_quantile(bins: DataFrame, keys: Sequence[str], order: str, fraction: float) -> DataFrame:
     """The one or two weighted bins per group that hold the ranks next to the quantile."""
     whole = _whole_group(keys, order)
-    so_far = whole.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = bins.withColumns(
-        {"_end": F.sum("_weight").over(so_far), "sample_count": F.sum("_weight").over(whole)}
-    )
+    size = F.sum("_weight")
+    ranked = bins.withColumns({"_end": size.over(so_far(whole)), "sample_count": size.over(whole)})
     position = fraction * (F.col("sample_count") - 1)
     start = F.col("_end") - F.col("_weight")
     return ranked.where((start <= F.ceil(position)) & (F.col("_end") > F.floor(position)))

@@ -1,87 +1,15 @@
-"""Order-dependent calculations over time series, however many rows one series has.
-
-A window over a whole series runs in one task. ``Slicing`` cuts the series that are too large
-for that into stretches of time. Each calculation here works on the stretches in parallel and
-then passes the little that crosses their edges from one to the next. Results are exact, and
-when no series is too large the plan is the plain window.
-"""
+"""Means and sums that trail each row of a time series, however many rows one series has."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gaugeline.functions.times import HOUR, floor_time, micros
-from gaugeline.plans.materialize import lookup_table, measured_lookup
-from gaugeline.session import max_group_rows
-
-TIME = "event_timestamp"
-# A crowded slice is cut into at least this many parts, so that a few passes find any burst.
-_MIN_PARTS = 32
-
-
-@dataclass(frozen=True)
-class Slicing:
-    """Where series are cut: ``oversized`` ones into hours, and crowded hours further by ``cuts``.
-
-    ``has_flood`` says that some slice is crowded with copies of a few points. Cutting cannot
-    spread those, so they have to be collapsed before the shuffle.
-    """
-
-    keys: Sequence[str]
-    oversized: DataFrame | None = None
-    cuts: tuple[DataFrame, ...] = ()
-    has_flood: bool = False
-
-    @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], point: Sequence[str] = (TIME,)) -> "Slicing":
-        """Measure ``rows`` and cut until every slice is small. Copies are equal in ``point``."""
-        limit = max_group_rows(rows.sparkSession)
-        too_many = F.col("count") > limit
-        oversized, found = measured_lookup(
-            rows.groupBy(*keys).count().where(too_many), series=F.count("*")
-        )
-        if not found["series"]:
-            return cls(keys)
-
-        slicing = cls(keys, oversized.select(*keys, F.lit(True).alias("_is_cut")))
-        extent = F.unix_micros(F.max(TIME)) - F.unix_micros(F.min(TIME))
-        points = F.approx_count_distinct(F.xxhash64(*point), rsd=0.2)
-        parts = F.greatest(2 * points / limit, F.lit(_MIN_PARTS))
-        width = F.when(2 * points > limit, F.ceil(extent / parts)).otherwise(0)
-        can_cut = F.col("_width") > 0
-        while True:
-            crowded, found = measured_lookup(
-                _in_cut_series(slicing.label(rows))
-                .groupBy(*keys, "_slice")
-                .agg(F.count("*").alias("count"), width.alias("_width"))
-                .where(too_many),
-                stretches=F.count_if(can_cut),
-                floods=F.count_if(~can_cut),
-            )
-            if not found["stretches"]:
-                return replace(slicing, has_flood=found["floods"] > 0)
-            slicing = replace(slicing, cuts=(*slicing.cuts, crowded.where(can_cut).drop("count")))
-
-    @property
-    def cuts_any(self) -> bool:
-        """Whether any series is too large for one task."""
-        return self.oversized is not None
-
-    def label(self, rows: DataFrame) -> DataFrame:
-        """Add ``_slice``, the microsecond at which a row's slice starts; null in a whole series."""
-        if not self.cuts_any:
-            return rows.withColumn("_slice", F.lit(None).cast("long"))
-        hour = F.when(F.col("_is_cut"), F.unix_micros(floor_time(TIME, HOUR)))
-        labelled = rows.join(self.oversized, list(self.keys), "left").withColumn("_slice", hour)
-        time = F.unix_micros(TIME)
-        finer = F.coalesce(time - (time - F.col("_slice")) % F.col("_width"), "_slice")
-        for widths in self.cuts:
-            labelled = labelled.join(widths, [*self.keys, "_slice"], "left")
-            labelled = labelled.withColumn("_slice", finer).drop("_width")
-        return labelled.select(*rows.columns, "_slice")
+from gaugeline.functions.frames import so_far
+from gaugeline.functions.times import floor_time, micros
+from gaugeline.plans.materialize import lookup_table
+from gaugeline.plans.slicing import TIME, Slicing, in_cut_series
 
 
 def preceding_mean(labelled: DataFrame, slicing: Slicing, value: str, count: int) -> DataFrame:
@@ -99,7 +27,7 @@ def _lead_ins(labelled: DataFrame, keys: Sequence[str], value: str, count: int)
     """For each slice of a cut series, copies of the ``count`` rows that come just before it."""
     newest_first = Window.partitionBy(*keys, "_slice").orderBy(F.desc(TIME), F.desc(value))
     tails = (
-        _in_cut_series(labelled)
+        in_cut_series(labelled)
         .withColumn("_age", F.row_number().over(newest_first))
         .where(F.col("_age") <= count)
         .groupBy(*keys, "_slice")
@@ -113,82 +41,6 @@ def _lead_ins(labelled: DataFrame, keys: Sequence[str], value: str, count: int)
     )
 
 
-def equal_runs(
-    rows: DataFrame, keys: Sequence[str], state: Column, min_points: int = 1
-) -> DataFrame:
-    """Collapse each series into its maximal runs of at least ``min_points`` equal states.
-
-    A series has one point per time, with the greatest state found there; states are never null.
-    A run has the keys, its ``state``, ``first_time``, ``last_time``, ``point_count`` and
-    ``next_time``, the time of the point that follows it.
-    """
-    slicing = Slicing.of(rows, keys)
-    labelled = slicing.label(rows)
-    if not slicing.has_flood:
-        # Nothing has to collapse before the shuffle, so one shuffle serves the windows as well.
-        labelled = labelled.repartition(*keys, *(["_slice"] if slicing.cuts_any else []))
-    points = labelled.groupBy(*keys, "_slice", TIME).agg(F.max(state).alias("state"))
-    pieces = _runs_in_slices(points, keys, keep_single_points=min_points <= 1)
-    is_long = F.col("point_count") >= min_points
-    if slicing.cuts_any:
-        pieces = _join_pieces(pieces.where(F.col("_at_edge") | is_long), keys)
-    return pieces.where(is_long).select(
-        *keys, "state", "first_time", "last_time", "point_count", "next_time"
-    )
-
-
-def _runs_in_slices(points: DataFrame, keys: Sequence[str], keep_single_points: bool) -> DataFrame:
-    """The runs within each slice, worked out from their first and last points alone."""
-    in_slice = Window.partitionBy(*keys, "_slice").orderBy(TIME)
-    starts, ends, index = F.col("_starts"), F.col("_ends"), F.col("_index")
-    marked = points.withColumns(
-        {
-            "_starts": _differs(F.lag("state").over(in_slice)),
-            "_ends": _differs(F.lead("state").over(in_slice)),
-            "_index": F.row_number().over(in_slice).cast("long"),
-            "next_time": F.lead(TIME).over(in_slice),
-        }
-    )
-
-    def at_edge(first_index: Column) -> Column:
-        return F.col("_slice").isNotNull() & ((first_index == 1) | F.col("next_time").isNull())
-
-    def at_start(column: str) -> Column:
-        return F.when(starts, F.col(column)).otherwise(F.lag(column).over(in_slice))
-
-    is_wanted_single = starts & ends & (at_edge(index) | keep_single_points)
-    first_index = F.col("_first_index")
-    return (
-        marked.where((starts != ends) | is_wanted_single)
-        .withColumns({"first_time": at_start(TIME), "_first_index": at_start("_index")})
-        .where(ends)
-        .withColumns({"point_count": index - first_index + 1, "_at_edge": at_edge(first_index)})
-        .withColumnRenamed(TIME, "last_time")
-    )
-
-
-def _join_pieces(pieces: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Join runs that continue across slices. Only a series' edge pieces meet in one task."""
-    lane = Window.partitionBy(*keys, "_lane").orderBy("first_time")
-    return (
-        pieces.withColumn("_lane", F.when(~F.col("_at_edge"), F.col("_slice")))
-        .withColumns(
-            {
-                "_next": F.coalesce("next_time", F.lead("first_time").over(lane)),
-                "_new": (F.col("_first_index") > 1) | _differs(F.lag("state").over(lane)),
-            }
-        )
-        .withColumn("_run", F.count_if("_new").over(_so_far(lane)))
-        .groupBy(*keys, "_lane", "_run", "state")
-        .agg(
-            F.min("first_time").alias("first_time"),
-            F.max("last_time").alias("last_time"),
-            F.sum("point_count").alias("point_count"),
-            F.max_by("_next", "first_time").alias("next_time"),
-        )
-    )
-
-
 def trailing_sums(
     rows: DataFrame, keys: Sequence[str], amounts: Sequence[str], span: timedelta
 ) -> DataFrame:
@@ -212,7 +64,7 @@ def trailing_sums(
     rising = in_slice.orderBy(TIME, "_own")
     falling = in_slice.orderBy(F.desc(TIME), F.desc("_own"))
     sums = {
-        name: F.sum(_own(name)).over(_so_far(rising)) + F.sum(_echo(name)).over(_so_far(falling))
+        name: F.sum(_own(name)).over(so_far(rising)) + F.sum(_echo(name)).over(so_far(falling))
         for name in amounts
     }
     summed = (
@@ -258,17 +110,4 @@ def _in_other_slices(labelled: DataFrame, keys: Sequence[str], amounts: Sequence
         both = passed(_own(name), F.asc("_slice")) + passed(_echo(name), F.desc("_slice"))
         return both.alias(f"_outside_{name}")
 
-    return _in_cut_series(labelled).groupBy(*keys, "_period", "_slice").agg(*map(outside, amounts))
-
-
-def _in_cut_series(labelled: DataFrame) -> DataFrame:
-    return labelled.where(F.col("_slice").isNotNull())
-
-
-def _differs(other_state: Column) -> Column:
-    """Whether a row's state differs from a neighbour's, or there is no such neighbour."""
-    return ~F.col("state").eqNullSafe(other_state)
-
-
-def _so_far(ordered: WindowSpec) -> WindowSpec:
-    return ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return in_cut_series(labelled).groupBy(*keys, "_period", "_slice").agg(*map(outside, amounts))

@@ -160,6 +160,8 @@ def test_registry_keeps_the_newest_state_whatever_the_order_of_loads(spark, targ
         (NOW - DAY, NOW, "Moved", None),
         (NOW, NOW, "Alderwick", "active"),
     ]
+    stale = [summaries.stale_in_registry(spark, target, NOW + minutes(n)) for n in (30, 31)]
+    assert [devices.count() for devices in stale] == [0, 2]
 
 
 def test_rollup_counts_a_load_once_however_often_it_is_applied(spark, target):
@@ -172,6 +174,8 @@ def test_rollup_counts_a_load_once_however_often_it_is_applied(spark, target):
         ("Alderwick", 1, 7.0, 7.0, 7.0),
         (None, 3, 3.0, 1.0, 4.0),
     ]
+    weekly = summaries.district_stats_from_rollup(spark, target, NOW)
+    assert tuples(weekly) == [(None, "air_station", "temperature", 3.0, 1.0, 4.0, 3)]
 
 
 def test_stored_sketches_answer_any_range_of_dates(spark, target):

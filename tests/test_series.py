@@ -10,7 +10,7 @@ from statistics import fmean
 import pytest
 
 from gaugeline.operators import anomalies, devices, series
-from gaugeline.plans.timeline import Slicing
+from gaugeline.plans.slicing import Slicing
 from gaugeline.session import MAX_GROUP_ROWS
 from tests.support import (
     INF,
