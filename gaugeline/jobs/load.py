@@ -34,10 +34,11 @@ def run_etl(
 ) -> LoadCounts:
     """Refine every JSON file under ``source`` into the table at ``target`` and register it.
 
-    The dates that the source has readings for are replaced, so a rerun adds no rows. The source
-    is read once. Events are shuffled before they fan out into readings, and counted in the
-    writing stage, where Spark takes each task's figures once even if it had to be repeated.
+    The dates that the source has readings for are replaced, so a rerun adds no rows. Late events
+    reach back to any date, so the source must be the whole raw zone and not just its new part.
     """
+    # Events are shuffled before they fan out into readings, and counted in the writing stage,
+    # where Spark takes each task's figures once even if it had to be repeated.
     observation = Observation()
     events = tables.rebalanced(refine.prepare_events(scan_raw_json(spark, source)))
     candidates = refine.candidate_readings(events).observe(observation, *refine.quality_measures())

@@ -5,10 +5,11 @@ still calls itself active is scored like one that admits the fault.
 """
 
 from dataclasses import dataclass
+from itertools import product
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -22,6 +23,7 @@ from gaugeline.schemas import BOOLEAN, DOUBLE, INT, LONG, STRING, struct
 HEALTHY, DEGRADED = "active", "degraded"
 
 _EVENT = ["device_id", "event_timestamp"]
+_DEVICE_HOUR = ["device_id", "hour_bucket"]
 _SYMPTOMS = ["delay", "skipped", "deviation"]
 _NORMS = struct(
     device_type=STRING,
@@ -37,7 +39,7 @@ _REGRESSION = struct(intercept=DOUBLE, weights=ArrayType(DOUBLE))
 _MAX_DELAY_MS = 30_000
 _MIN_DELAY_MS = 100
 _MAX_DEVIATION = 4.0
-# Wear lasts, so an event is also judged by its device's events within so many hours.
+# Wear lasts, so an event is judged by its device's events within so many hours.
 _CONTEXT_HOURS = (0, 2, 24)
 
 
@@ -56,24 +58,30 @@ class DegradationModel:
     def fit(cls, readings: DataFrame) -> "DegradationModel":
         """Learn from the readings whose status is active or degraded."""
         norms = lookup_table(_norms(_labelled(readings)))
-        events, measured = materialize_measured(
-            _events(readings, norms), low=F.min("label"), high=F.max("label")
+        # An hour of a device gives at most one example per label, however many events it has.
+        labels = F.stack(F.lit(2), F.lit(0), "healthy", F.lit(1), "degraded")
+        examples, measured = materialize_measured(
+            _device_hours(_events(readings, norms))
+            .select(labels.alias("label", "events"), "features")
+            .where(F.col("events") > 0),
+            low=F.min("label"),
+            high=F.max("label"),
         )
         if measured["low"] == measured["high"]:
             return cls(norms)
-        examples = _with_features(events).select("label", array_to_vector(F.col("features")))
-        examples = materialize(examples.toDF("label", "features"))
-        fitted = LogisticRegression(regParam=1e-3, maxIter=25).fit(examples)
+        regression = LogisticRegression(regParam=1e-3, maxIter=25, weightCol="events")
+        fitted = regression.fit(examples.withColumn("features", array_to_vector("features")))
         # Rounding hides the order in which tasks were summed, so equal input gives equal weights.
         weights = tuple(round(float(weight), 6) for weight in fitted.coefficients.toArray())
         return cls(norms, round(fitted.intercept, 6), weights)
 
     def score(self, readings: DataFrame) -> DataFrame:
         """Each event's claimed ``label`` and its ``score``, the probability of being degraded."""
-        events = _with_features(materialize(_events(readings, self.norms)))
+        events = materialize(_events(readings, self.norms))
         terms = (weight * F.col("features")[index] for index, weight in enumerate(self.weights))
         probability = 1 / (1 + F.exp(-sum(terms, F.lit(self.intercept))))
-        return events.select(*_EVENT, "label", F.round(probability, 6).alias("score"))
+        scores = _device_hours(events).select(*_DEVICE_HOUR, F.round(probability, 6).alias("score"))
+        return events.join(lookup_table(scores), _DEVICE_HOUR).select(*_EVENT, "label", "score")
 
     def save(self, path: str) -> None:
         """Store the model in a new folder."""
@@ -143,32 +151,26 @@ def _events(readings: DataFrame, norms: DataFrame) -> DataFrame:
             F.try_divide(F.greatest(lacking, F.lit(0)), F.max("usual_metrics")).alias("skipped"),
             F.avg(deviation).alias("deviation"),
         )
+        .select("*", hour_bucket())
     )
 
 
-def _with_features(events: DataFrame) -> DataFrame:
-    """Add ``features``: each symptom of the event itself and of its device around that hour.
+def _device_hours(events: DataFrame) -> DataFrame:
+    """Per device and hour: its events by label, and as ``features`` the symptoms around then.
 
     Events are summed per hour before any window, which keeps a busy device out of one task.
     """
-
-    def evidence(total: Column, count: Column) -> list[Column]:
-        # A mean drawn toward a prior, and the prior's share, whose weight the regression learns.
-        return [F.coalesce(total, F.lit(0.0)) / (count + 1), 1 / (count + 1)]
-
-    events = events.select("*", hour_bucket())
-    hourly = events.groupBy("device_id", "hour_bucket").agg(
+    hourly = events.groupBy(*_DEVICE_HOUR).agg(
+        F.count_if(F.col("label") == 0).alias("healthy"),
+        F.count_if(F.col("label") == 1).alias("degraded"),
         *(F.sum(name).alias(f"{name}_total") for name in _SYMPTOMS),
         *(F.count(name).alias(f"{name}_count") for name in _SYMPTOMS),
     )
     in_order = Window.partitionBy("device_id").orderBy(F.unix_seconds("hour_bucket"))
-    own, context = [], []
-    for name in _SYMPTOMS:
-        own += evidence(F.col(name), F.col(name).isNotNull().cast("int"))
-        for hours in _CONTEXT_HOURS:
-            around = in_order.rangeBetween(-hours * HOUR.seconds, hours * HOUR.seconds)
-            total, count = (F.sum(f"{name}_{part}").over(around) for part in ("total", "count"))
-            context += evidence(total, count)
-    surroundings = hourly.select("device_id", "hour_bucket", F.array(*context).alias("context"))
-    features = F.concat(F.array(*own), "context")
-    return events.join(surroundings, ["device_id", "hour_bucket"]).withColumn("features", features)
+    features = []
+    for name, hours in product(_SYMPTOMS, _CONTEXT_HOURS):
+        around = in_order.rangeBetween(-hours * HOUR.seconds, hours * HOUR.seconds)
+        total, count = (F.sum(f"{name}_{part}").over(around) for part in ("total", "count"))
+        # A mean drawn toward a prior, and the prior's share, whose weight the regression learns.
+        features += [F.coalesce(total, F.lit(0.0)) / (count + 1), 1 / (count + 1)]
+    return hourly.select(*_DEVICE_HOUR, "healthy", "degraded", F.array(*features).alias("features"))

@@ -25,6 +25,11 @@ def hour_bucket() -> Column:
     return floor_time("event_timestamp", HOUR).alias("hour_bucket")
 
 
+def event_date() -> Column:
+    """The date of a reading's event."""
+    return F.to_date("event_timestamp").alias("event_date")
+
+
 def processed_row_count(readings: DataFrame) -> DataFrame:
     """The number of rows, as the check after a load asks for it."""
     return readings.agg(F.count("*").alias("cnt"))

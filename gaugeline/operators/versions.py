@@ -3,11 +3,13 @@
 Each is an aggregate with a partial step, so a flood of copies collapses before the shuffle.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugeline.functions.partitions import date_parts
 from gaugeline.operators.refine import refine
+from gaugeline.operators.reports import event_date
+from gaugeline.plans.materialize import lookup_table, materialize_measured
 from gaugeline.schemas import PROCESSED_TABLE, READING
 
 READING_KEY = ["device_id", "metric_name", "event_timestamp"]
@@ -45,26 +47,51 @@ def latest_versions(stored: DataFrame, incoming: DataFrame) -> DataFrame:
 def reconcile(raw: DataFrame, readings: DataFrame) -> DataFrame:
     """Per event date, the valid raw readings that the table lacks, matches or contradicts.
 
-    A key counts once however often it repeats, and matches if its sets of values are equal.
+    A key counts once however often it repeats, and matches if its sets of values are equal. The
+    least and greatest value on each side settle that in one shuffle, unless they agree and have
+    room for others between them. Only such keys are then compared value by value.
     """
-    in_raw, in_processed = F.col("in_raw"), F.col("in_processed")
+    rows = _both_sides(readings, refine(raw))
+
+    def extremes(side: Column) -> Column:
+        value = F.when(side, F.col("metric_value"))
+        return F.struct(F.min(value).alias("low"), F.max(value).alias("high"))
+
+    is_raw, outcome = F.col("is_incoming"), F.col("outcome")
+    by_extremes = (
+        F.when(F.col("kept.low").isNull(), "only_raw")
+        .when(F.col("sent.low").isNull(), "only_processed")
+        .when(F.col("sent") != F.col("kept"), "differing")
+        .when(F.col("sent.low") == F.col("sent.high"), "matching")
+    )
+    open_key = F.when(outcome.isNull(), F.struct(*READING_KEY)).alias("open_key")
+    tally, measured = materialize_measured(
+        rows.groupBy(*READING_KEY)
+        .agg(extremes(is_raw).alias("sent"), extremes(~is_raw).alias("kept"))
+        .withColumn("outcome", by_extremes)
+        .groupBy(event_date(), "outcome", open_key)
+        .count(),
+        open_keys=F.count("open_key"),
+    )
+    if measured["open_keys"]:
+        open_keys = lookup_table(tally.where(outcome.isNull()).select("open_key.*"))
+        settled = _compare_values(rows.join(open_keys, READING_KEY))
+        tally = tally.drop("open_key").unionByName(settled)
+
+    outcomes = ["only_raw", "only_processed", "matching", "differing"]
+    counts = [F.sum(F.when(outcome == name, F.col("count")).otherwise(0)) for name in outcomes]
+    return tally.groupBy("event_date").agg(*counts).toDF("event_date", *outcomes)
+
+
+def _compare_values(rows: DataFrame) -> DataFrame:
+    """The ``count`` of keys per date whose every value is on both sides, and that of the others."""
     return (
-        _both_sides(readings, refine(raw))
-        .groupBy(*READING_KEY, "metric_value")
-        .agg(F.max("is_incoming").alias("in_raw"), (~F.min("is_incoming")).alias("in_processed"))
+        rows.groupBy(*READING_KEY, "metric_value")
+        .agg((F.min("is_incoming") < F.max("is_incoming")).alias("on_both_sides"))
         .groupBy(*READING_KEY)
-        .agg(
-            F.max(in_raw).alias("in_raw"),
-            F.max(in_processed).alias("in_processed"),
-            F.min(in_raw & in_processed).alias("agrees"),
-        )
-        .groupBy(F.to_date("event_timestamp").alias("event_date"))
-        .agg(
-            F.count_if(~in_processed).alias("only_raw"),
-            F.count_if(~in_raw).alias("only_processed"),
-            F.count_if("agrees").alias("matching"),
-            F.count_if(in_raw & in_processed & ~F.col("agrees")).alias("differing"),
-        )
+        .agg(F.when(F.every("on_both_sides"), "matching").otherwise("differing").alias("outcome"))
+        .groupBy(event_date(), "outcome")
+        .count()
     )
 
 

@@ -2,26 +2,22 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugeline.functions.numbers import SKETCH_ACCURACY
-from gaugeline.operators.reports import latency_seconds
+from gaugeline.operators.reports import event_date, latency_seconds
 from gaugeline.plans.materialize import materialize
 
 # 2**14 registers: at most 16 KiB a day, and a standard error below 1%.
 _HLL_BITS = 14
 
 
-def _event_date() -> Column:
-    return F.to_date("event_timestamp").alias("event_date")
-
-
 def daily_device_sketches(readings: DataFrame) -> DataFrame:
     """Per event date: the readings, and a mergeable HyperLogLog sketch of the devices."""
     # Ids are hashed first because the sketch would pass over the empty one.
     devices = F.hll_sketch_agg(F.xxhash64("device_id"), _HLL_BITS)
-    return readings.groupBy(_event_date()).agg(
+    return readings.groupBy(event_date()).agg(
         F.count("*").alias("record_count"), devices.alias("devices")
     )
 
@@ -56,7 +52,7 @@ def latency_quantiles(readings: DataFrame) -> DataFrame:
     )
     return (
         readings.where(F.col("processed_at").isNotNull())
-        .groupBy(_event_date(), "device_type")
+        .groupBy(event_date(), "device_type")
         .agg(F.count("*").alias("sample_count"), estimates.alias("estimates"))
         .withColumns({f"p{p}_secs": F.col("estimates")[index] for index, p in enumerate(percents)})
         .drop("estimates")
@@ -70,7 +66,7 @@ def heavy_hitter_devices(readings: DataFrame, min_percent: float = 1.0) -> DataF
     happens to be exact.
     """
     per_device = materialize(
-        readings.groupBy(_event_date(), "device_id").agg(F.count("*").alias("approx_count"))
+        readings.groupBy(event_date(), "device_id").agg(F.count("*").alias("approx_count"))
     )
     per_day = per_device.groupBy("event_date").agg(F.sum("approx_count").alias("day_count"))
     return per_device.join(per_day, "event_date").where(

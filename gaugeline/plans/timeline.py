@@ -10,11 +10,16 @@ from gaugeline.functions.frames import so_far
 from gaugeline.functions.times import floor_time, micros
 from gaugeline.plans.materialize import lookup_table
 from gaugeline.plans.slicing import TIME, Slicing, in_cut_series
+from gaugeline.session import max_group_rows
+
+_BANDS = 256
 
 
 def preceding_mean(labelled: DataFrame, slicing: Slicing, value: str, count: int) -> DataFrame:
     """Add ``preceding_mean``: the mean of up to ``count`` earlier rows, by time and then value."""
     keys = slicing.keys
+    if slicing.has_flood:
+        labelled = _cut_by_value(labelled, keys, value)
     rows = labelled.withColumn("_own", F.lit(True))
     if slicing.cuts_any:
         rows = rows.unionByName(_lead_ins(labelled, keys, value, count), allowMissingColumns=True)
@@ -23,6 +28,24 @@ def preceding_mean(labelled: DataFrame, slicing: Slicing, value: str, count: int
     return averaged.where("_own").drop("_slice", "_own")
 
 
+def _cut_by_value(labelled: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Cut each crowded slice of a single instant, as a stuck clock makes, into bands of values."""
+    is_crowded_instant = (F.count("*") > max_group_rows(labelled.sparkSession)) & (
+        F.min(TIME) == F.max(TIME)
+    )
+    bounds = F.approx_percentile(value, [band / _BANDS for band in range(1, _BANDS)])
+    instants = (
+        in_cut_series(labelled)
+        .groupBy(*keys, "_slice")
+        .agg(F.when(is_crowded_instant, bounds).alias("_bounds"))
+        .dropna(subset="_bounds")
+    )
+    band = F.array_size(F.filter("_bounds", lambda bound: bound < F.col(value)))
+    banded = F.when(F.col("_slice").isNotNull(), F.struct("_slice", band.alias("band")))
+    joined = labelled.join(lookup_table(instants), [*keys, "_slice"], "left")
+    return joined.withColumn("_slice", banded).select(*labelled.columns)
+
+
 def _lead_ins(labelled: DataFrame, keys: Sequence[str], value: str, count: int) -> DataFrame:
     """For each slice of a cut series, copies of the ``count`` rows that come just before it."""
     newest_first = Window.partitionBy(*keys, "_slice").orderBy(F.desc(TIME), F.desc(value))
@@ -60,7 +83,8 @@ def trailing_sums(
         # Whole series meet in one task anyway, so the echoes need not pass through the shuffle.
         points = rows.repartition(*keys)
 
-    in_slice = Window.partitionBy("_period", *keys, "_slice")
+    # There are very many small groups, which a hash in front tells apart without comparing text.
+    in_slice = Window.partitionBy(F.xxhash64(*keys, "_period"), *keys, "_period", "_slice")
     rising = in_slice.orderBy(TIME, "_own")
     falling = in_slice.orderBy(F.desc(TIME), F.desc("_own"))
     sums = {

@@ -9,7 +9,7 @@ from pyspark import TaskContext
 from gaugeline import schemas
 from gaugeline.jobs import load, summaries
 from gaugeline.jobs.maintenance import write_deduplicated
-from gaugeline.operators import volumes
+from gaugeline.operators import versions, volumes
 from gaugeline.sources.tables import scan_processed, write_processed
 from gaugeline.streaming.intake import run_incremental_etl
 from tests.support import (
@@ -131,6 +131,24 @@ def test_deduplication_in_place_keeps_the_earliest_copy(spark, target):
     assert column(write_deduplicated(scan_processed(spark, target), target), "copies") == [1, 1]
 
 
+def test_reconciliation_compares_sets_of_values(spark):
+    sent_and_kept = {
+        "only raw": ([1, 1], []),
+        "only processed": ([], [1, 2]),
+        "matching": ([1], [1, 1]),
+        "matching, not a number": ([NAN], [NAN]),
+        "matching, several": ([1, 2, NAN], [NAN, 2, 2, 1]),
+        "differing": ([1], [1, 2]),
+        "differing in between": ([1, 2, 4], [1, 3, 4]),
+    }
+    events, readings = [], []
+    for device, (sent, kept) in sent_and_kept.items():
+        events += [raw_event(device, metrics={"temperature": value}) for value in sent]
+        readings += [reading(device, value=value) for value in kept]
+    found = versions.reconcile(table(spark, events, schemas.RAW_TABLE), table(spark, readings))
+    assert tuples(found) == [(NOW.date(), 1, 1, 3, 2)]
+
+
 def test_quarantine_is_filed_by_arrival_and_can_be_rerun(spark, target):
     raw = table(spark, [raw_event(None, NOW - 9 * DAY), raw_event()], schemas.RAW_TABLE)
     load.quarantine(raw, target)

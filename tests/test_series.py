@@ -152,6 +152,16 @@ def test_a_spike_must_exceed_a_positive_mean_from_within_the_lookback(spark):
     assert tuples(found, "device_id", "spike_ratio") == [("steep", 9.0), ("above", 3.1)]
 
 
+def test_a_stuck_clock_is_cut_by_value_without_changing_the_spikes(spark, settings):
+    values = [5.0 ** (n // 12) + n / 100 for n in range(120)] + [NAN, INF, -1]
+    rows = [reading(value=value) for value in values] + [reading(at=NOW + minutes(1), value=1e9)]
+    readings = table(spark, rows).select(*anomalies.SERIES_VALUE)
+    uncut = tuples(anomalies.spikes(readings))
+    settings(MAX_GROUP_ROWS, 20)
+    assert len(uncut) >= 9 and Slicing.of(readings, series.SERIES).has_flood
+    assert_same_rows(tuples(anomalies.spikes(readings)), uncut)
+
+
 def test_a_wild_value_does_not_spoil_later_averages(spark):
     rows = [reading(at=minute(at), value=value) for at, value in ((0, 3e38), (16, 1), (17, 2))]
     averages = series.rolling_average(table(spark, rows)).orderBy("event_timestamp")
