@@ -14,6 +14,7 @@ from gaugeline.session import max_group_rows
 
 # A day is described by the means of this many equal blocks of hours.
 BLOCKS = 6
+_MIN_PARTITIONS = 4
 
 
 def daily_profiles(readings: DataFrame) -> DataFrame:
@@ -51,7 +52,8 @@ def profile_clusters(readings: DataFrame, clusters: int = 4, attempts: int = 3)
         return profiles.select(*SERIES, F.lit(0).alias("cluster_id"), F.lit(0.0).alias("distance"))
 
     # Seeding draws from each partition in turn, so the layout is made to depend on the data alone.
-    partitions = math.ceil(measured["series"] * BLOCKS / max_group_rows(readings.sparkSession))
+    needed = math.ceil(measured["series"] * BLOCKS / max_group_rows(readings.sparkSession))
+    partitions = max(needed, _MIN_PARTITIONS)
     ordered = profiles.repartition(partitions, *SERIES).sortWithinPartitions(*SERIES)
     ordered = materialize(ordered.withColumn("features", array_to_vector("profile")))
     # The default solver fails if there are fewer distinct profiles than clusters.

@@ -9,7 +9,7 @@ from gaugeline import schemas
 from gaugeline.jobs.intake import landing_lines
 from gaugeline.operators import anomalies, deliveries, ingest, refine, reports, series
 from gaugeline.session import MAX_BROADCAST_BYTES
-from gaugeline.sources.tables import scan_processed, write_processed
+from gaugeline.sources.tables import empty_table, scan_processed, write_processed
 from tests.support import NOW, batch, deliver, physical_plan, raw_event, reading, record, table
 
 
@@ -72,6 +72,12 @@ def test_ordinary_series_are_shuffled_once(history, operator):
     assert shuffles(operator(history.where("year = '2026'"))) == 1
 
 
+def test_merging_into_a_new_table_needs_no_join(spark, history):
+    stored = empty_table(spark, schemas.PROCESSED_TABLE)
+    same_device = stored["device_id"].eqNullSafe(history["device_id"])
+    assert "Join" not in physical_plan(stored.join(history, same_device, "left_anti"))
+
+
 def test_landing_parses_once_without_a_shuffle_or_python(batches):
     lines = landing_lines(ingest.stamp_processed_at(ingest.decode_records(batches)), "delivered_at")
     plan = physical_plan(lines)
