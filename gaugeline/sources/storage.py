@@ -64,6 +64,16 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return [match.getPath().toString() for match in file_system.globStatus(location) or []]
 
 
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small new file in any store that Spark can reach."""
+    file_system, location = _locate(spark, path)
+    stream = file_system.create(location, False)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """``path`` with its scheme and from the root, as a catalog needs it."""
     file_system, location = _locate(spark, path)
