@@ -41,7 +41,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Write token files in the shuffled order. Returns their index, which names their ``folder``."""
+    """Write token files in the shuffled order, and return their index with their ``folder``."""
     folder = new_folder(spark, "tokens")
     write_token_files(docs, folder, keep_order=True)
     return token_index(spark, folder).withColumn("folder", F.lit(folder))

@@ -5,16 +5,13 @@ apart are merged. Characters count by their class, except in a prefix that many
 """
 
 import math
-import string
 from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
 
-_CLASSES = [string.digits] + [
-    part for case in (string.ascii_lowercase, string.ascii_uppercase) for part in (case[:6], case[6:])
-]
+_CLASSES = ["0123456789", "abcdef", "ghijklmnopqrstuvwxyz", "ABCDEF", "GHIJKLMNOPQRSTUVWXYZ"]
 # A symbol is the string of the characters that it stands for.
 _SYMBOL = {character: members for members in _CLASSES for character in members}
 _END = ""

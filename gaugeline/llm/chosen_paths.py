@@ -51,7 +51,7 @@ def embed(shingles: np.ndarray, firsts: np.ndarray) -> np.ndarray:
 
 
 def sketch(tokens: np.ndarray) -> np.ndarray:
-    """One bit of every token, in two integers. Sets of similarity J agree in (1 + J) / 2 of them."""
+    """One bit of every token, in two integers. At similarity J, (1 + J) / 2 of them agree."""
     return np.packbits(tokens & 1, axis=1).view("<i8")
 
 

@@ -23,7 +23,7 @@ from gaugeline.llm.workers import map_partitions, sliced, text_of
 from gaugeline.plans.materialize import lookup_table, materialize, materialize_measured
 from gaugeline.session import max_broadcast_bytes
 
-LEAK = "item_id: long, start: long, end: long, n_words: long, consistency: double, reworded: boolean"
+LEAK = "item_id long, start long, end long, n_words long, consistency double, reworded boolean"
 
 _LEAKS = pa.list_(
     pa.struct(
@@ -101,7 +101,8 @@ def _search(docs: DataFrame, items: pa.Table, settings: MatchSettings) -> DataFr
             for table, tokens in zip(tables.value, templates.tokenize(text)):
                 for row, item, leak in table.leaks_in(text, tokens):
                     best = by_row.setdefault(row, {}).setdefault(item, leak)
-                    if leak["end"] - leak["start"] > best["end"] - best["start"] or leak["reworded"]:
+                    is_longer = leak["end"] - leak["start"] > best["end"] - best["start"]
+                    if is_longer or leak["reworded"]:
                         by_row[row][item] = leak
             if by_row:
                 leaks = pa.array([list(leaks.values()) for leaks in by_row.values()], _LEAKS)

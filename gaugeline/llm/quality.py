@@ -11,6 +11,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gaugeline.functions.evaluation import evaluated_once
 from gaugeline.llm.workers import text_of
 from gaugeline.plans.materialize import materialize_measured
 
@@ -68,9 +69,9 @@ def fit_quality(
     known = dict(counts.select("bucket", log_ratio).collect())
     model = QualityModel(buckets, ",".join(str(known.get(bucket, 0)) for bucket in range(buckets)))
 
-    checked = trusted.where(held_out).select(F.explode(F.array(_words(text_of()))).alias("words"))
+    checked = trusted.where(held_out).select(evaluated_once(_words(text_of())).alias("words"))
     score = _score(F.col("words"), model).cast("decimal(12,6)")
-    scores = checked.where(F.size("words") >= min_words).select(F.explode(F.array(score)).alias("x"))
+    scores = checked.where(F.size("words") >= min_words).select(evaluated_once(score).alias("x"))
     mean, square = scores.select(F.avg("x"), F.avg(F.col("x") * F.col("x"))).first()
     if mean is None:
         return model
@@ -95,10 +96,11 @@ def apply_quality_rules(
 
     def measures(text: Column, words: Column) -> Column:
         lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(_WORD))
+        without_symbols = F.regexp_replace(text, _SYMBOLS, "")
         counts = {
             "n_words": F.size(words),
             "word_chars": F.length(F.array_join(words, "")),
-            "n_symbols": F.octet_length(text) - F.octet_length(F.regexp_replace(text, _SYMBOLS, "")),
+            "n_symbols": F.octet_length(text) - F.octet_length(without_symbols),
             "n_dup_lines": _let(lines, lambda own: F.size(own) - F.size(F.array_distinct(own))),
             "n_repeat_words": _repeated_words(words),
         }

@@ -92,8 +92,8 @@ def scan_secrets(docs: DataFrame, model: FormatModel, *, min_log_ratio: float =
 
     Positions are code points, the end exclusive; an assignment starts at its keyword. Every match
     of the ``RULES`` is listed, without a ``log_ratio``. Besides, each run of 12 or more letters,
-    digits and ``+/_-`` is a candidate. One that no match covers is listed as ``like_<kind>`` if that
-    kind's automaton makes it ``min_log_ratio`` nats likelier than the corpus's characters do.
+    digits and ``+/_-`` is a candidate. One that no match covers is listed as ``like_<kind>`` if
+    that kind's automaton makes it ``min_log_ratio`` nats likelier than the corpus's characters do.
 
     Null and empty texts have no secrets, and long ones are scanned whole. Every row is kept,
     repeated or not, and a column named ``secrets`` is replaced.
@@ -156,7 +156,7 @@ def _background(docs: DataFrame) -> np.ndarray:
 
 
 def _likely_secrets(model: FormatModel, texts: pa.Array, least: float) -> Iterator[tuple]:
-    """The row, kind, code points and log-likelihood ratio of the candidates that reach ``least``."""
+    """The row, kind, code points and log-likelihood ratio of candidates that reach ``least``."""
     text = words.Utf8(texts)
     starts, ends = _candidates(text)
     if not (model.automata and len(starts)):

@@ -172,7 +172,7 @@ def maximal_segments(lows: list[float], highs: list[float]) -> list[tuple[int, i
 
 
 def _tokens(text: words.Utf8) -> tuple[words.Spans, list[tuple[np.ndarray, np.ndarray]]]:
-    """The words, and which of them have which token: whole words first, then each length of stem."""
+    """The words, and which of them have which token: whole words, then each length of stem."""
     spans, data = text.runs(text.classes() >= words.DIGIT), text.lowered()
     lengths = spans.ends - spans.starts
     tokens = [(np.arange(len(lengths)), words.hash_spans(data, spans))]
@@ -206,7 +206,7 @@ def _token_counts(examples: DataFrame) -> DataFrame:
 
 
 def _surprise(totals: tuple[int, int]) -> Column:
-    """The log-likelihood ratio of a token's counts against its being as frequent in either class."""
+    """The log-likelihood ratio of a token's counts against equal rates in both classes."""
     both = F.col("clean") + F.col("toxic")
     clean, toxic = (
         F.col(name) * F.log(F.greatest(name, F.lit(1)) / (both * total / sum(totals)))
