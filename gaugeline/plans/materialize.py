@@ -1,5 +1,6 @@
 """Computing an intermediate result once, in a way that survives the loss of executors."""
 
+import math
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation
@@ -8,6 +9,8 @@ from pyspark.sql import functions as F
 from gaugeline.session import max_broadcast_bytes
 from gaugeline.sources.storage import shared_folder
 
+_LOOKUP_BYTES_PER_TASK = 32 << 20
+
 
 def materialize(df: DataFrame) -> DataFrame:
     """Checkpoint ``df`` in the shared folder, which also cuts its lineage."""
@@ -22,11 +25,28 @@ def materialize_measured(df: DataFrame, **measures: Column) -> tuple[DataFrame,
     return materialize(df.observe(observation, *named)), observation.get
 
 
+def materialize_packed(df: DataFrame, rows_per_task: int = 250_000) -> DataFrame:
+    """``materialize``, to be read back by no more tasks than its rows call for.
+
+    What is left of a large table after a filter would otherwise keep all of its partitions, and
+    each later shuffle would write a tiny block for every pair of tasks.
+    """
+    stored, measured = materialize_measured(df, rows=F.count("*"))
+    return _packed(stored, measured["rows"] / rows_per_task)
+
+
+def _packed(stored: DataFrame, tasks: float) -> DataFrame:
+    cores = stored.sparkSession.sparkContext.defaultParallelism
+    return stored.coalesce(max(math.ceil(tasks), cores))
+
+
 def measured_lookup(df: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
     """``lookup_table``, taking whole-table aggregates in the same pass."""
     size = F.sum(F.octet_length(F.to_json(F.struct(*df.columns))))
     stored, measured = materialize_measured(df, text_bytes=size, **measures)
-    fits = (measured.pop("text_bytes") or 0) <= max_broadcast_bytes(df.sparkSession)
+    text_bytes = measured.pop("text_bytes") or 0
+    stored = _packed(stored, text_bytes / _LOOKUP_BYTES_PER_TASK)
+    fits = text_bytes <= max_broadcast_bytes(df.sparkSession)
     return (F.broadcast(stored) if fits else stored), measured
 
 
