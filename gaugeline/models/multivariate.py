@@ -4,13 +4,15 @@ from statistics import NormalDist
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gaugeline.functions.evaluation import evaluated_once
 from gaugeline.operators.baselines import KIND, measurable
-from gaugeline.plans.materialize import lookup_table, materialize, measured_lookup
+from gaugeline.plans.materialize import lookup_table, materialize
 
 _EVENT = ["device_id", "device_type", "event_timestamp"]
+_PAIR = ["device_type", "first", "second"]
 # Events with a value further out than this many deviations are scored but not learned from.
 _TRAINING_LIMIT = 4.0
 # Added to each variance, so that metrics which move in lockstep leave the matrix invertible.
@@ -22,48 +24,27 @@ def multivariate_anomalies(
 ) -> DataFrame:
     """Events that lie far from the joint distribution of their device type's metrics.
 
-    Each type with ``min_events`` complete events gets a mean and covariance over the varying
-    metrics that it usually reports. An event with at least two of them is given its Mahalanobis
+    Every varying metric with ``min_events`` readings takes part, however rare beside the others.
+    The correlation of two metrics is learnt from the events that have both, if there are
+    ``min_events`` of them. An event with at least two metrics is given its Mahalanobis
     ``distance`` over those that it has, and listed if that is above the ``threshold`` which a
     normal event passes with probability ``significance``. ``main_metric`` adds most to the
     distance. A small ``max_single_z`` means that no check of one metric would have found it.
     """
-    metrics = _usual_metrics(readings, min_events)
-    metrics, measured = measured_lookup(metrics, width=F.max(F.size("names")))
-    slots = range(max(measured["width"] or 0, 2))
-
-    standard = (F.col("metric_value") - F.col("centre")) / F.col("scale")
-    vector = F.array(*(F.avg(F.when(F.col("slot") == slot, standard)) for slot in slots))
-    events = materialize(
-        measurable(readings)
-        .join(metrics, KIND)
-        .groupBy(*_EVENT)
-        .agg(vector.alias("values"), F.max(F.size("names")).alias("width"))
-        .withColumn("present", F.array(*(F.col("values")[slot].isNotNull() for slot in slots)))
-        .withColumn("metric_count", sum(F.col("present")[slot].cast("int") for slot in slots))
-        .where(F.col("metric_count") >= 2)
-    )
-
-    names = metrics.where(F.col("slot") == 0).select("device_type", "names")
-    models = (
-        events.select("device_type", "present")
-        .distinct()
-        .join(_fit(events, slots, min_events), "device_type")
-        .join(names, "device_type")
-        .withColumn("precision", _precision("covariance", "present"))
-    )
-    scored = _score(events.join(lookup_table(models), ["device_type", "present"]), slots)
+    events = materialize(_events(readings, min_events))
+    models = _models(events, _pair_moments(events, min_events))
     return (
-        scored.withColumn("threshold", _distance_limit(F.col("metric_count"), significance))
+        _score(events.join(lookup_table(models), ["device_type", "names"]))
+        .withColumn("metric_count", F.size("names"))
+        .withColumn("threshold", _distance_limit(F.col("metric_count"), significance))
         .where(F.col("distance") > F.col("threshold"))
         .select(*_EVENT, "metric_count", "distance", "threshold", "main_metric", "max_single_z")
     )
 
 
-def _usual_metrics(readings: DataFrame, min_readings: int) -> DataFrame:
-    """The varying metrics that a type reports at least half as often as its most frequent one."""
-    same_type = Window.partitionBy("device_type")
-    return (
+def _events(readings: DataFrame, min_readings: int) -> DataFrame:
+    """The sorted metric ``names`` and standardised ``values`` of each event that has several."""
+    scales = (
         measurable(readings)
         .groupBy(*KIND)
         .agg(
@@ -72,69 +53,95 @@ def _usual_metrics(readings: DataFrame, min_readings: int) -> DataFrame:
             (F.min("metric_value") < F.max("metric_value")).alias("varies"),
             F.count("*").alias("readings"),
         )
-        .where(F.col("readings") >= min_readings)
-        .withColumn("is_usual", 2 * F.col("readings") >= F.max("readings").over(same_type))
-        .where(F.col("is_usual") & F.col("varies") & (F.col("scale") > 0))
-        .withColumn("names", F.sort_array(F.collect_list("metric_name").over(same_type)))
-        .withColumn("slot", F.array_position("names", F.col("metric_name")) - 1)
-        .select(*KIND, "centre", "scale", "names", "slot")
+        .where((F.col("readings") >= min_readings) & F.col("varies") & (F.col("scale") > 0))
     )
+    return (
+        measurable(readings)
+        .join(lookup_table(scales), KIND)
+        .groupBy(*_EVENT, "metric_name")
+        .agg(F.avg((F.col("metric_value") - F.col("centre")) / F.col("scale")).alias("value"))
+        .groupBy(*_EVENT)
+        .agg(F.sort_array(F.collect_list(F.struct("metric_name", "value"))).alias("metrics"))
+        .where(F.size("metrics") >= 2)
+        .select(*_EVENT, "metrics.metric_name", "metrics.value")
+        .toDF(*_EVENT, "names", "values")
+    )
+
+
+def _metric_pairs(rows: DataFrame) -> DataFrame:
+    """The cells of each row's matrix: a ``first`` and ``second`` name, at ``i`` and ``j``."""
+    rows = rows.select("*", F.posexplode("names").alias("i", "first"))
+    return rows.select("*", F.posexplode("names").alias("j", "second"))
 
 
-def _fit(events: DataFrame, slots: range, min_events: int) -> DataFrame:
-    """Per type, the ``means`` and the ``covariance`` matrix, row by row, of its ordinary events."""
-    values = [F.col("values")[slot] for slot in slots]
-    is_complete = F.col("metric_count") == F.col("width")
-    covariances = [F.covar_samp(values[min(i, j)], values[max(i, j)]) for i in slots for j in slots]
+def _pair_moments(events: DataFrame, min_events: int) -> DataFrame:
+    """Over the ordinary events with both metrics: their correlation, and the first one's spread."""
+    x, y = F.col("values")[F.col("i")], F.col("values")[F.col("j")]
+    correlation = F.try_divide(F.covar_samp(x, y), F.stddev_samp(x) * F.stddev_samp(y))
     return (
-        events.where(is_complete & (F.greatest(*map(F.abs, values)) <= _TRAINING_LIMIT))
-        .groupBy("device_type")
+        _metric_pairs(events.where(F.forall("values", lambda z: F.abs(z) <= _TRAINING_LIMIT)))
+        .groupBy(*_PAIR)
         .agg(
             F.count("*").alias("events"),
-            F.array(*map(F.avg, values)).alias("means"),
-            F.array(*covariances).alias("covariance"),
+            F.avg(x).alias("mean"),
+            F.var_samp(x).alias("variance"),
+            correlation.alias("correlation"),
         )
         .where(F.col("events") >= max(min_events, 2))
     )
 
 
-def _precision(covariance: str, present: str) -> Column:
-    """The inverse covariance of the metrics present, with zeros for the others."""
+def _models(events: DataFrame, moments: DataFrame) -> DataFrame:
+    """The ``means``, ``deviations`` and ``precision`` matrix for each set of names that occurs."""
 
     # Nested, so that it travels to the executors by value and they need not have this package.
-    @F.pandas_udf("array<double>")
-    def invert(covariances: pd.Series, masks: pd.Series) -> pd.Series:
-        inverses = []
-        for flat, mask in zip(covariances, masks):
-            part = np.ix_(mask, mask)
-            inverse = np.zeros((len(mask), len(mask)))
-            ridge = _RIDGE * np.eye(mask.sum())
-            inverse[part] = np.linalg.inv(flat.reshape(inverse.shape)[part] + ridge)
-            inverses.append(inverse.ravel())
-        return pd.Series(inverses)
-
-    return invert(covariance, present)
-
-
-def _score(events: DataFrame, slots: range) -> DataFrame:
-    width = len(slots)
-    offsets = [F.coalesce(F.col("values")[i] - F.col("means")[i], F.lit(0.0)) for i in slots]
-    offset = F.col("offsets")
-    shares = [
-        offset[i] * sum(F.col("precision")[i * width + j] * offset[j] for j in slots) for i in slots
-    ]
-    variances = [F.col("covariance")[i * width + i] + _RIDGE for i in slots]
-    singles = [F.abs(offset[i]) / F.sqrt(variances[i]) for i in slots]
-    squared = F.greatest(sum(F.col("shares")[i] for i in slots), F.lit(0.0))
+    @F.pandas_udf("means array<double>, deviations array<double>, precision array<double>")
+    def fit(matrices: pd.Series) -> pd.DataFrame:
+        models = []
+        for cells in matrices:
+            width = round((len(cells) / 4) ** 0.5)
+            counts, means, variances, correlations = np.moveaxis(cells.reshape(width, -1, 4), 2, 0)
+            # A metric's level is taken from its rarest pairing, the closest to these very events.
+            rarest = np.arange(width), np.where(counts > 0, counts, np.inf).argmin(axis=1)
+            # Correlations from different events may contradict each other a little. How much they
+            # do shows in a negative eigenvalue, and no direction is trusted beyond that.
+            spreads, directions = np.linalg.eigh(np.where(np.eye(width), 1, correlations))
+            precision = directions / (np.abs(spreads) + _RIDGE) @ directions.T
+            deviations = np.sqrt(variances[rarest] + _RIDGE**2)
+            models.append((means[rarest], deviations, precision.ravel()))
+        return pd.DataFrame(models, columns=["means", "deviations", "precision"])
+
+    unknown = {"events": 0, "mean": 0.0, "variance": 1.0, "correlation": 0.0}
+    cell = F.struct("i", "j", F.array(*unknown).alias("moments"))
+    return (
+        _metric_pairs(events.select("device_type", "names").distinct())
+        .join(moments, _PAIR, "left")
+        .fillna(unknown)
+        .groupBy("device_type", "names")
+        .agg(F.flatten(F.sort_array(F.collect_list(cell))["moments"]).alias("cells"))
+        .select("device_type", "names", fit("cells").alias("model"))
+        .select("device_type", "names", "model.*")
+    )
+
+
+def _score(events: DataFrame) -> DataFrame:
+    def total(values: Column) -> Column:
+        return F.aggregate(values, F.lit(0.0), lambda a, b: a + b)
+
+    def share(offset: Column, i: Column) -> Column:
+        row = F.slice("precision", i * F.size("names") + 1, F.size("names"))
+        return offset * total(F.zip_with(row, "offsets", lambda a, b: a * b))
+
+    offsets = F.transform("values", lambda z, i: (z - F.col("means")[i]) / F.col("deviations")[i])
     main = F.array_position("shares", F.array_max("shares")).cast("int")
     return (
-        events.withColumn("offsets", F.array(*offsets))
-        .withColumn("shares", F.array(*shares))
+        events.withColumn("offsets", evaluated_once(offsets))
+        .withColumn("shares", evaluated_once(F.transform("offsets", share)))
         .withColumns(
             {
-                "distance": F.sqrt(squared),
+                "distance": F.sqrt(F.greatest(total(F.col("shares")), F.lit(0.0))),
                 "main_metric": F.try_element_at("names", main),
-                "max_single_z": F.greatest(*singles),
+                "max_single_z": F.greatest(F.array_max("offsets"), -F.array_min("offsets")),
             }
         )
     )

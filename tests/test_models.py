@@ -149,10 +149,11 @@ def test_degraded_events_are_recognised_on_the_held_out_day(spark):
     assert len(scored) >= 1000 and area_under_curve(scored) >= 0.75
 
 
-def test_an_odd_combination_of_ordinary_values_is_flagged(spark):
-    def event(device: str, number: int, **values: float) -> list[dict]:
-        return [reading(device, NOW + number * HOUR, v, metric) for metric, v in values.items()]
+def event(device: str, number: int, **values: float) -> list[dict]:
+    return [reading(device, NOW + number * HOUR, v, metric) for metric, v in values.items()]
+
 
+def test_an_odd_combination_of_ordinary_values_is_flagged(spark):
     chance = random.Random(4)
     rows = []
     for number in range(300):
@@ -171,6 +172,37 @@ def test_an_odd_combination_of_ordinary_values_is_flagged(spark):
     assert all(row["max_single_z"] < 2 and row["main_metric"] != "wind" for row in found)
 
 
+def test_a_rare_metric_takes_part_and_a_flood_of_one_metric_hides_nothing(spark):
+    chance = random.Random(5)
+    rows = []
+    for number in range(300):
+        traffic = chance.uniform(0, 100)
+        values = {"vehicles": traffic, "speed": 60 - traffic / 2 + chance.uniform(-2, 2)}
+        if number % 5 == 0:
+            values["battery_pct"] = 95 - traffic / 4 + chance.uniform(-1, 1)
+        rows += event("road", number, **values)
+    for number in range(700):
+        rows += event("busy", number, vehicles=chance.uniform(90, 100))
+    rows += event("odd speed", 0, vehicles=80, speed=50)
+    rows += event("odd battery", 0, vehicles=80, speed=20, battery_pct=91)
+
+    found = multivariate.multivariate_anomalies(table(spark, rows))
+    assert dict(tuples(found, "device_id", "metric_count")) == {"odd battery": 3, "odd speed": 2}
+
+
+def test_the_detectors_flag_few_of_a_snapshots_events_and_series(spark):
+    snapshot = data_dir("sf0.01")
+    readings = load(spark, snapshot, "readings")
+    events = readings.select("device_id", "event_timestamp").distinct().count()
+    flagged = dicts(models.multivariate_anomalies(spark, snapshot))
+    assert 0 < len(flagged) < 0.05 * events
+    assert all(row["threshold"] < row["distance"] < math.inf for row in flagged)
+
+    series = set(tuples(readings.select("device_id", "metric_name").distinct()))
+    shifted = set(tuples(models.level_shift_detection(spark, snapshot), "device_id", "metric_name"))
+    assert shifted < series and 0 < len(shifted) < 0.2 * len(series)
+
+
 def sensor_hours(faults: dict, hours, weather=lambda hour: 0) -> list[dict]:
     """Noisy hourly readings of sensors that each add a fault to the day's course."""
     chance = random.Random(6)
