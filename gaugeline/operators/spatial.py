@@ -15,7 +15,8 @@ from gaugeline.operators.anomalies import outliers
 from gaugeline.operators.baselines import KIND, SENSOR, measurable, zscore_baselines
 from gaugeline.plans.components import connected_components, number_nodes
 from gaugeline.plans.materialize import lookup_table, materialize
-from gaugeline.plans.proximity import AXES, blocks_within, clique_cell, links_within
+from gaugeline.plans.neighbourhoods import sums_around
+from gaugeline.plans.proximity import AXES, clique_cell, links_within
 
 CELLS_PER_DEGREE = 200
 
@@ -57,15 +58,12 @@ def neighbour_deviation(
     spots = sensors.groupBy(*spot).agg(
         F.count("*").alias("sensors"), F.sum("avg_value").alias("total")
     )
-    around = (
-        blocks_within(spots, KIND, chord_length(radius_m), {"sensors": F.sum, "total": F.sum})
-        .groupBy(*spot)
-        .agg(F.sum("near_sensors").alias("sensors"), F.sum("near_total").alias("total"))
-    )
-    # The totals around a spot include the sensor itself.
-    others = F.col("sensors") - 1
-    their_mean = F.try_divide(F.col("total") - F.col("avg_value"), others)
-    return sensors.join(lookup_table(around), spot).select(
+    around = sums_around(spots, KIND, chord_length(radius_m), ["sensors", "total"])
+    placed = materialize(sensors.join(lookup_table(around), spot))
+    placed = _with_housemates(placed, [*KIND, "home"])
+    others = F.col("near_sensors") + F.col("housemates")
+    their_mean = F.try_divide(F.col("near_total") + F.col("their_total"), others)
+    return placed.select(
         *SENSOR,
         "avg_value",
         others.alias("neighbour_count"),
@@ -74,6 +72,26 @@ def neighbour_deviation(
     )
 
 
+def _with_housemates(sensors: DataFrame, home: list[str]) -> DataFrame:
+    """Add the number of other sensors in the same home, and ``their_total``.
+
+    Taking a wild value out of a total again would leave nothing of the rest. So the value of the
+    greatest magnitude is never added in. Any other is at most as large as one that stays in its
+    total, and subtracting it costs no more precision than the sum itself does.
+    """
+    value = F.col("avg_value")
+    wildest = F.max(F.struct(F.abs(value), "device_id", "avg_value")).alias("wildest")
+    sensors = sensors.join(lookup_table(sensors.groupBy(*home).agg(wildest)), home)
+    is_wildest = F.col("device_id").eqNullSafe(F.col("wildest.device_id"))
+    rest = sensors.groupBy(*home).agg(
+        (F.count("*") - 1).alias("housemates"),
+        F.sum(F.when(is_wildest, 0.0).otherwise(value)).alias("rest"),
+    )
+    without_own = F.col("rest") - value + F.col("wildest.avg_value")
+    their_total = F.when(is_wildest, F.col("rest")).otherwise(without_own)
+    return sensors.join(lookup_table(rest), home).withColumn("their_total", their_total)
+
+
 def sensor_sites(readings: DataFrame, radius_m: float = 200.0) -> DataFrame:
     """Group devices into sites: chains in which each is within ``radius_m`` of the next.
 

@@ -1,7 +1,7 @@
-"""Exact fixed-radius neighbourhoods that do not pair up the points of a crowded place."""
+"""Linking the points within a radius of each other, without pairing up those of a crowded place."""
 
 import math
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 from itertools import product
 
@@ -15,8 +15,6 @@ from gaugeline.plans.materialize import (
     measured_lookup,
 )
 
-Summaries = Mapping[str, Callable[[str], Column]]
-
 AXES = ("x", "y", "z")
 _CELL = [f"_cell_{axis}" for axis in AXES]
 _INNER = [f"_inner_{axis}" for axis in AXES]
@@ -25,25 +23,6 @@ CROWD = 128
 _SPLITS_PER_AXIS = 3
 
 
-def blocks_within(
-    points: DataFrame, keys: Sequence[str], radius: float, summaries: Summaries
-) -> DataFrame:
-    """Cover each point's neighbourhood, itself included, with disjoint blocks of points.
-
-    ``points`` should be cheap to read again and has one row per ``keys`` and position
-    ``x, y, z``; only points with equal keys are neighbours. The result has a row per point and
-    block: the point's columns, and for each of ``summaries`` a column ``near_<name>`` with that
-    aggregate of the column over the block.
-
-    Points meet in a grid. In a quiet cell every point is its own block. A crowded cell is split
-    into boxes: a box wholly inside the radius is one block, a box wholly outside is skipped, and
-    only one that the edge passes through is split again. Work per point therefore follows the
-    edge of its neighbourhood and not the number of its neighbours.
-    """
-    is_inside = _farthest_squared() <= radius**2
-    return _cover(points, keys, radius, summaries, is_inside, lambda undecided, _: undecided)
-
-
 def clique_cell(radius: float) -> Column:
     """A point's cell in a grid so fine that any two points in a cell are within ``radius``."""
     return F.struct(*_cells(radius / math.sqrt(len(AXES)), AXES))
@@ -52,70 +31,49 @@ def clique_cell(radius: float) -> Column:
 def links_within(points: DataFrame, radius: float) -> DataFrame:
     """Links ``a``-``b`` that connect the same nodes as all pairs of points in reach would.
 
-    Each point names the ``node`` of its ``clique_cell``. A block no wider than the radius hangs
-    together, so one link stands for all of it. A box is not looked into if its only node is
-    linked already, which settles a crowded place in a few passes.
+    Each point names the ``node`` of its ``clique_cell``. Points meet in a grid. In a quiet cell
+    every point is its own block, and a crowded cell is split into ever finer boxes. A box in reach
+    that is no wider than the radius hangs together, so one link stands for all of it. A box is not
+    looked into if its only node is linked already, which settles a crowded place in a few passes.
     """
     node, near = F.col("node"), F.col("near_node")
-
-    def links(blocks: DataFrame) -> DataFrame:
-        return blocks.select(node.alias("a"), near.alias("b")).distinct()
-
-    def unlinked(undecided: DataFrame, blocks: DataFrame) -> DataFrame:
-        is_linked = [node == F.col("a"), near == F.col("b"), near == F.col("near_last_node")]
-        return undecided.join(lookup_table(links(blocks)), is_linked, "left_anti")
-
     is_block = F.greatest(_farthest_squared(), _diameter_squared()) <= radius**2
-    extremes = {"node": F.min, "last_node": F.max}
-    blocks = _cover(points.withColumn("last_node", node), [], radius, extremes, is_block, unlinked)
-    return links(blocks.where(node != near))
-
-
-def _cover(
-    points: DataFrame,
-    keys: Sequence[str],
-    radius: float,
-    summaries: Summaries,
-    is_block: Column,
-    worth_splitting: Callable[[DataFrame, DataFrame], DataFrame],
-) -> DataFrame:
-    """Descend through ever finer boxes. ``worth_splitting`` is shown the blocks of each pass."""
+    is_linked = [node == F.col("a"), near == F.col("b"), near == F.col("near_last_node")]
     side = 2 * radius
-    residents = points.select(*keys, *AXES, *summaries, *_cells(side, _CELL))
-    visitors = points.select("*", F.inline(_cells_in_reach(side)))
-    near = [f"near_{name}" for name in summaries]
+    residents = points.select("node", *AXES, *_cells(side, _CELL))
+    visitors = points.select("node", *AXES, F.inline(_cells_in_reach(side)))
+
+    def links(met: DataFrame) -> DataFrame:
+        return met.where(is_block).select(node.alias("a"), near.alias("b"))
 
     found = []
     while True:
-        sizes = residents.groupBy(*keys, *_CELL).count()
+        sizes = residents.groupBy(*_CELL).count()
         crowded, measured = measured_lookup(
             sizes.where(F.col("count") > CROWD).drop("count"), cells=F.count("*")
         )
         if not measured["cells"]:
-            met = visitors.join(_single_boxes(residents, keys, summaries), [*keys, *_CELL])
-            found.append(met.where(is_block).select(*points.columns, *near))
+            found.append(links(visitors.join(_single_boxes(residents), _CELL)))
             break
 
-        quiet = residents.join(crowded, [*keys, *_CELL], "left_anti")
-        residents = residents.join(crowded, [*keys, *_CELL], "left_semi")
+        quiet = residents.join(crowded, _CELL, "left_anti")
+        residents = residents.join(crowded, _CELL, "left_semi")
         side /= _SPLITS_PER_AXIS
         residents = materialize(residents.select("*", *_inner_cells(side)))
-        boxes = _inner_boxes(residents, keys, summaries).unionByName(
-            _single_boxes(quiet, keys, summaries), allowMissingColumns=True
-        )
-        met = visitors.join(lookup_table(boxes), [*keys, *_CELL])
-        found.append(met.where(is_block).select(*points.columns, *near))
+        boxes = _inner_boxes(residents).unionByName(_single_boxes(quiet), allowMissingColumns=True)
+        met = visitors.join(lookup_table(boxes), _CELL)
+        found.append(links(met))
 
         descend = [F.col(inner).alias(cell) for inner, cell in zip(_INNER, _CELL)]
         on_the_edge = met.where(~is_block & (_nearest_squared() <= radius**2))
-        undecided = worth_splitting(on_the_edge, found[-1])
+        undecided = on_the_edge.join(lookup_table(found[-1].distinct()), is_linked, "left_anti")
         visitors, measured = materialize_measured(
-            undecided.select(*points.columns, *descend).hint("rebalance"), visits=F.count("*")
+            undecided.select("node", *AXES, *descend).hint("rebalance"), visits=F.count("*")
         )
         if not measured["visits"]:
             break
-        residents = residents.select(*keys, *AXES, *summaries, *descend)
-    return reduce(DataFrame.unionByName, found)
+        residents = residents.select("node", *AXES, *descend)
+    return reduce(DataFrame.unionByName, found).where(F.col("a") != F.col("b")).distinct()
 
 
 def _cells(side: float, names: Sequence[str]) -> list[Column]:
@@ -143,20 +101,20 @@ def _cells_in_reach(side: float) -> Column:
     )
 
 
-def _single_boxes(residents: DataFrame, keys: Sequence[str], summaries: Summaries) -> DataFrame:
+def _single_boxes(residents: DataFrame) -> DataFrame:
     return residents.select(
-        *keys,
         *_CELL,
         *(F.col(axis).alias(f"_{end}_{axis}") for axis in AXES for end in ("low", "high")),
-        *(F.col(name).alias(f"near_{name}") for name in summaries),
+        *(F.col("node").alias(name) for name in ("near_node", "near_last_node")),
     )
 
 
-def _inner_boxes(residents: DataFrame, keys: Sequence[str], summaries: Summaries) -> DataFrame:
-    return residents.groupBy(*keys, *_CELL, *_INNER).agg(
+def _inner_boxes(residents: DataFrame) -> DataFrame:
+    return residents.groupBy(*_CELL, *_INNER).agg(
         *(F.min(axis).alias(f"_low_{axis}") for axis in AXES),
         *(F.max(axis).alias(f"_high_{axis}") for axis in AXES),
-        *(aggregate(name).alias(f"near_{name}") for name, aggregate in summaries.items()),
+        F.min("node").alias("near_node"),
+        F.max("node").alias("near_last_node"),
     )
 
 

@@ -85,6 +85,20 @@ def test_neighbour_deviation(spark, places):
     assert_same_rows(tuples(found.drop("device_type", "metric_name")), expected)
 
 
+@pytest.mark.usefixtures("either_crowd")
+def test_a_wild_sensor_does_not_spoil_the_mean_of_its_neighbours(spark):
+    # Per place: the pairs of neighbours, and the degrees between one sensor and the next.
+    places = {"quiet": (1, 1e-4), "crowded": (15, 1e-4), "shared spot": (1, 0.0)}
+    rows = [
+        reading(f"d{n}", value=value, metric=place, latitude=46.3 + n * step)
+        for place, (pairs, step) in places.items()
+        for n, value in enumerate([3.4e38, *[20.1, 22.2] * pairs])
+    ]
+    wild = spatial.neighbour_deviation(table(spark, rows), NOW).where("device_id = 'd0'")
+    found = dict(tuples(wild, "metric_name", "neighbour_avg"))
+    assert found == pytest.approx(dict.fromkeys(places, 21.15), abs=1e-12)
+
+
 @pytest.mark.usefixtures("either_crowd")
 def test_sites(spark, places):
     rows = [reading(device, latitude=a, longitude=b) for device, (a, b) in places.items()]
