@@ -16,7 +16,10 @@ DAY = timedelta(days=1)
 _EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 _ZONE = r"(?:Z|[+-]\d\d(?::?\d\d)?)"
 _ISO_8601 = rf"^\d{{4}}-\d\d-\d\d(?:[T ]\d\d:\d\d:\d\d(?:\.\d+)?{_ZONE}?)?\z"
-_ISO_8601_MINUTES = rf"^(\d{{4}}-\d\d-\d\d[T ]\d\d:\d\d)({_ZONE}?)\z"
+# The rarer forms: without separators, without seconds, or with a decimal comma.
+_OTHER_ISO_8601 = (
+    rf"^(\d{{4}})-?(\d\d)-?(\d\d)[T ](\d\d):?(\d\d)(?::?(\d\d)(?:[.,](\d+))?)?({_ZONE}?)\z"
+)
 
 
 def utc(moment: datetime | None = None) -> datetime:
@@ -42,13 +45,15 @@ def from_micros(position: int) -> datetime:
 
 
 def parse_iso(text: Column) -> Column:
-    """Parse ISO 8601 text with ``T`` or a space and an optional offset; anything else is null.
+    """Parse an ISO 8601 calendar date and time, basic or extended; anything else is null.
 
-    The shape is checked first, because Spark alone would also take a bare year, or a bare time
-    of day and give it today's date.
+    ``T`` or a space comes before the time; seconds and the offset are optional. Week dates and
+    ordinal dates are not read. The shape is checked first, because Spark alone would also take a
+    bare year, or a bare time of day and give it today's date.
     """
+    extended = F.regexp_replace(text, _OTHER_ISO_8601, r"$1-$2-$3T$4:$5:$6.$7\0$8")
     complete = F.when(text.rlike(_ISO_8601), text).when(
-        text.rlike(_ISO_8601_MINUTES), F.regexp_replace(text, _ISO_8601_MINUTES, "$1:00$2")
+        text.rlike(_OTHER_ISO_8601), F.replace(extended, F.lit(":."), F.lit(":00."))
     )
     return complete.try_cast("timestamp")
 

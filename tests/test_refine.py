@@ -45,6 +45,9 @@ def test_only_iso_8601_is_a_time(spark):
     times = {
         "2026-01-01T00:00:00Z": new_year,
         "2026-01-01 00:00:00": new_year,
+        "20260101T000000Z": new_year,
+        "20260101T0100+01": new_year,
+        "2026-01-01T00:00:07,5Z": new_year.replace(second=7, microsecond=500_000),
         "2026-01-01T05:30+05:30": new_year,
         "2025-12-31T19:00:00.000-0500": new_year,
         "2026-01-01T00:00:00.000001+00:00": new_year.replace(microsecond=1),
