@@ -27,9 +27,10 @@ from gaugeline.llm import chosen_paths, words
 from gaugeline.llm.rows import join_findings, keyed_texts
 from gaugeline.llm.workers import map_partitions, sliced
 from gaugeline.plans.components import connected_components
-from gaugeline.plans.materialize import lookup_table, materialize, measured_lookup
+from gaugeline.plans.materialize import lookup_table, materialize_packed, measured_lookup
 
 _CELL_BYTES = 8 << 20
+_NODES_PER_TASK = 20_000
 _WITNESSES = 6
 
 
@@ -49,7 +50,7 @@ class JoinSettings:
     def __post_init__(self):
         sizes = (self.shingle_words, self.bucket_limit, self.cell_nodes)
         if not (0 < self.threshold <= 1 and 0 < self.recall < 1 and min(sizes) > 0):
-            raise ValueError("threshold must lie in (0, 1], recall in (0, 1), and sizes be positive")
+            raise ValueError("threshold must be in (0, 1], recall in (0, 1), and sizes positive")
 
 
 def near_duplicate_classes(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
@@ -85,7 +86,8 @@ def drop_near_duplicates(docs: DataFrame, settings: JoinSettings = JoinSettings(
         return kept
     leaders = contested.where("leads").select("doc_id", "text_key", F.col("text_key").alias("_key"))
     repeats = docs.select("doc_id", "text", F.struct("*").alias("row"))
-    return kept.union(join_findings(repeats, leaders, "inner").dropDuplicates(["_key"]).select("row.*"))
+    repeats = join_findings(repeats, leaders, "inner")
+    return kept.union(repeats.dropDuplicates(["_key"]).select("row.*"))
 
 
 def similar_pairs(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
@@ -110,9 +112,9 @@ def similar_pairs(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> D
 def _classified_rows(docs: DataFrame, settings: JoinSettings) -> DataFrame:
     rows = _embedded(docs, settings)
     nodes = _nodes(rows)
-    tallies = materialize(_tally_links(_tiles(docs, nodes, settings), settings))
+    tallies = materialize_packed(_tally_links(_tiles(docs, nodes, settings), settings))
     spanning = tallies.where(F.col("node") != F.col("root")).select("node", "root").toDF("a", "b")
-    linked = materialize(
+    linked = materialize_packed(
         tallies.groupBy("node")
         .agg(F.sum("partners").alias("partners"))
         .join(connected_components(spanning), "node")
@@ -150,7 +152,7 @@ def _embedded(docs: DataFrame, settings: JoinSettings) -> DataFrame:
 
     texts = keyed_texts(docs).withColumn("size", F.octet_length("text"))
     schema = "doc_id long, text_key binary, size int, tokens binary"
-    return materialize(map_partitions(texts, embed, schema))
+    return materialize_packed(map_partitions(texts, embed, schema), _NODES_PER_TASK)
 
 
 def _nodes(rows: DataFrame) -> DataFrame:
@@ -158,7 +160,8 @@ def _nodes(rows: DataFrame) -> DataFrame:
     distinct = rows.groupBy("text_key", "size", "tokens").agg(
         F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")
     )
-    return materialize(distinct.withColumn("node", F.monotonically_increasing_id()))
+    numbered = distinct.withColumn("node", F.monotonically_increasing_id())
+    return materialize_packed(numbered, _NODES_PER_TASK)
 
 
 def _candidate_groups(nodes: DataFrame, settings: JoinSettings) -> DataFrame:
@@ -175,7 +178,7 @@ def _candidate_groups(nodes: DataFrame, settings: JoinSettings) -> DataFrame:
         small.append(members.join(large, "path", "left_anti"))
         if not measured["buckets"]:
             break
-        crowd = materialize(members.join(large, "path", "left_semi"))
+        crowd = materialize_packed(members.join(large, "path", "left_semi"))
         is_dense = _mean_similarity() >= (1 - settings.slack) * settings.threshold
         verdicts, measured = measured_lookup(
             crowd.groupBy("path").agg(is_dense.alias("dense"), F.min("node").alias("lowest")),
@@ -186,9 +189,10 @@ def _candidate_groups(nodes: DataFrame, settings: JoinSettings) -> DataFrame:
         if not measured["loose"]:
             break
         loose = crowd.where(~F.col("dense")).groupBy("node")
-        frontier = tokens.join(loose.agg(F.collect_list("path").alias("paths")), "node")
+        paths = lookup_table(loose.agg(F.collect_list("path").alias("paths")))
+        frontier = materialize_packed(tokens.join(paths, "node"), _NODES_PER_TASK)
     searched = _search_small_buckets(reduce(DataFrame.union, small), settings)
-    return materialize(reduce(DataFrame.unionByName, dense, searched).distinct())
+    return materialize_packed(reduce(DataFrame.unionByName, dense, searched).distinct())
 
 
 def _follow_paths(frontier: DataFrame, threshold: float, runs: int) -> DataFrame:
@@ -255,7 +259,7 @@ def _tiles(docs: DataFrame, nodes: DataFrame, settings: JoinSettings) -> DataFra
     """Each candidate's text, once for every cell that holds a node that it shares a group with."""
     groups = _candidate_groups(nodes, settings)
     cells = _cells(groups, nodes, settings)
-    placed = materialize(groups.join(cells, "node").select("group", "node", "cell"))
+    placed = materialize_packed(groups.join(cells, "node").select("group", "node", "cell"))
     met = lookup_table(placed.groupBy("group").agg(F.collect_set("cell").alias("cells")))
     visits = (
         placed.join(met, "group")
@@ -265,9 +269,9 @@ def _tiles(docs: DataFrame, nodes: DataFrame, settings: JoinSettings) -> DataFra
     texts = join_findings(keyed_texts(docs).drop("text_key"), cells, "inner")
     visitors = texts.dropDuplicates(["node"]).join(visits, "node")
     return (
-        visitors.select("node", "doc_id", "copies", "text", "cell", F.explode("cells").alias("other"))
+        visitors.withColumn("other", F.explode("cells"))
         .withColumns({"low": F.least("cell", "other"), "high": F.greatest("cell", "other")})
-        .drop("other")
+        .drop("cells", "other")
         .repartition("low", "high")
         .sortWithinPartitions("low", "high", "node")
     )
@@ -275,10 +279,9 @@ def _tiles(docs: DataFrame, nodes: DataFrame, settings: JoinSettings) -> DataFra
 
 def _cells(groups: DataFrame, nodes: DataFrame, settings: JoinSettings) -> DataFrame:
     """A ``cell`` for each candidate. Any choice is right; keeping families together saves tiles."""
-    pointers = materialize(groups.groupBy("node").agg(F.min("lowest").alias("lowest")))
-    families = materialize(
-        pointers.join(pointers.toDF("lowest", "family"), "lowest").join(nodes.drop("tokens"), "node")
-    )
+    pointers = lookup_table(groups.groupBy("node").agg(F.min("lowest").alias("lowest")))
+    candidates = nodes.drop("tokens").join(pointers, "node")
+    families = materialize_packed(candidates.join(pointers.toDF("lowest", "family"), "lowest"))
     load = F.greatest(F.col("size") / _CELL_BYTES, F.lit(1 / settings.cell_nodes))
     parts = families.groupBy("family").agg(F.ceil(F.sum(load)).alias("parts"))
     divided = families.join(lookup_table(parts.where(F.col("parts") > 1)), "family", "left")
@@ -308,13 +311,14 @@ def _links_by_tile(
 
 
 def _tally_links(tiles: DataFrame, settings: JoinSettings) -> DataFrame:
-    """Per tile and linked ``node``: the documents that are its ``partners`` there, and a ``root``."""
+    """Per tile and linked ``node``: how many documents are its ``partners``, and its ``root``."""
 
     def tallies(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
         for members, left, right, _ in _links_by_tile(batches, settings):
             nodes, copies = np.array([(member["node"], member["copies"]) for member in members]).T
             partners = np.zeros(len(nodes), np.int64)
-            np.add.at(partners, np.concatenate([left, right]), copies[np.concatenate([right, left])])
+            np.add.at(partners, left, copies[right])
+            np.add.at(partners, right, copies[left])
             roots = nodes[chosen_paths.lowest_connected(len(nodes), left, right)]
             yield np.array([nodes, partners, roots])[:, partners > 0]
 
