@@ -6,22 +6,24 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugeline.functions.times import MINUTE, floor_time
+from gaugeline.plans.materialize import lookup_table, materialize
 
 # The phrases that the log filters look for.
 ERROR_TERM = "ERROR"
 WRITE_PHRASE = "records written"
 
-# What varies between occurrences of a message: quoted text, any word with a digit in it (numbers,
-# times, ids and paths), and hexadecimal ids that happen to have none.
+# What always varies between occurrences of a message: any word with a digit in it (numbers, times,
+# ids and paths) that is neither a JSON key nor an exception's name, and hexadecimal ids that happen
+# to have no digit.
+_MASK = "<*>"
 _WORD = r"[\w.:/+-]"
-_VARIABLE = "|".join(
-    [
-        r'(?U)"[^"\n]*+"',
-        r"(?<!\w)'[^'\n]*+'(?!\w)",
-        rf"(?<!{_WORD})(?={_WORD}*?\d){_WORD}*\w",
-        r"\b[a-f]{6,}+\b",
-    ]
-)
+_EXCEPTION = r"[A-Za-z_][\w.]*(?:Error|Exception|Failure|Fault|Timeout|Warning)\b"
+_START = rf'(?:(?<!{_WORD})(?!(?<="):)|(?<=":))'
+_KEY = rf'{_WORD}++"\s*:'
+_VARIABLE = rf"(?U){_START}(?={_WORD}*?\d)(?!{_EXCEPTION}|{_KEY}){_WORD}*\w|\b[a-f]{{6,}}+\b"
+# What may vary: quoted text. A JSON key, a sentence or an exception's name says what went wrong.
+_SLOT = r"""(?U)"[^"\n]*+"(?:\s*:)?|(?<!\w)'[^'\n]*+'(?!\w)|<\*>"""
+_TELLING = rf'^".*(?::$| )|^.{_EXCEPTION}'
 
 
 def is_error(term: str = ERROR_TERM) -> Column:
@@ -55,26 +57,62 @@ def log_write_counts(logs: DataFrame, log_group: str, period: timedelta = MINUTE
     return counts.select("period_start", F.col("write_count").alias("value"))
 
 
-def message_template(message: Column) -> Column:
-    """The whole message with times, quoted text, numbers and ids masked.
+def masked_message(message: Column) -> Column:
+    """The whole message with times, numbers and ids masked.
 
-    Lines that then repeat are kept once, so traces of different depth share a template.
+    Lines that then repeat are kept once, so traces of different depth become equal.
     """
-    masked = F.regexp_replace(message, _VARIABLE, "<*>")
+    masked = F.regexp_replace(message, _VARIABLE, _MASK)
     lines = F.array_remove(F.split(masked, r"\r?\n\s*+"), "")
     return F.array_join(F.array_distinct(lines), " | ")
 
 
-def error_templates(logs: DataFrame, term: str = ERROR_TERM) -> DataFrame:
-    """The kinds of failure in each log group: how often, when, and one example of each."""
+def error_templates(logs: DataFrame, term: str = ERROR_TERM, max_values: int = 10) -> DataFrame:
+    """The kinds of failure in each log group: how often, when, and one example of each.
+
+    Numbers and ids are masked. Quoted text is masked where messages of the same shape have an id
+    in its place, or more than ``max_values`` different texts; JSON keys, sentences and names of
+    exceptions always stay.
+    """
+    measures = [
+        F.sum("entry_count").alias("entry_count"),
+        F.min("first_seen").alias("first_seen"),
+        F.max("last_seen").alias("last_seen"),
+        F.min("example").alias("example"),
+    ]
+    entries = logs.where(is_error(term)).select(
+        "log_group",
+        masked_message(F.col("message")).alias("masked"),
+        F.lit(1).alias("entry_count"),
+        F.col("ts").alias("first_seen"),
+        F.col("ts").alias("last_seen"),
+        F.col("message").alias("example"),
+    )
+    messages = materialize(
+        entries.groupBy("log_group", "masked")
+        .agg(*measures)
+        .withColumn("frame", F.split("masked", _SLOT))
+        .withColumn("slots", F.regexp_extract_all("masked", F.lit(_SLOT), 0))
+        .withColumn("shape", F.xxhash64("log_group", "frame"))
+    )
+    is_open = (F.count_distinct("text") > max_values) | F.some(F.col("text") == _MASK)
+    varying = (
+        messages.select("shape", F.posexplode("slots").alias("position", "text"))
+        .groupBy("shape", "position")
+        .agg(is_open.alias("open"))
+        .where("open")
+        .groupBy("shape")
+        .agg(F.collect_set("position").alias("varying"))
+    )
+
+    def filled(text: Column, position: Column) -> Column:
+        slot = F.get("slots", position)
+        is_masked = F.array_contains("varying", position) & ~slot.rlike(_TELLING)
+        return F.concat_ws("", text, F.when(is_masked, _MASK).otherwise(slot))
+
     return (
-        logs.where(is_error(term))
-        .groupBy("log_group", message_template(F.col("message")).alias("template"))
-        .agg(
-            F.count("*").alias("entry_count"),
-            F.min("ts").alias("first_seen"),
-            F.max("ts").alias("last_seen"),
-            F.min("message").alias("example"),
-        )
+        messages.join(lookup_table(varying), "shape", "left")
+        .groupBy("log_group", F.array_join(F.transform("frame", filled), "").alias("template"))
+        .agg(*measures)
         .orderBy(F.desc("entry_count"), "log_group", "template")
     )

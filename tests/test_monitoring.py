@@ -3,6 +3,7 @@
 from gaugeline import schemas
 from gaugeline.operators import job_events, logs, metrics, service_metrics
 from gaugeline.presets import Deployment, standard_alarms, standard_dashboard
+from gaugeline.queries import monitoring
 from gaugeline.sources.snapshot import load
 from tests.support import (
     INF,
@@ -19,6 +20,7 @@ from tests.support import (
     minutes,
     record,
     request,
+    run_sql,
     sample,
     table,
     tuples,
@@ -115,6 +117,16 @@ def test_error_entries_fall_into_one_template_per_kind_of_failure(spark):
             trace(900, "KeyError"),
         ],
         "[ERROR] call <*> crashed | in <*>, line <*> | OSError": [trace(900, "OSError")],
+        "ERROR S3UploadFailedError in <*>": ["ERROR S3UploadFailedError in a1"],
+        "ERROR Base64DecodeError in <*>": ["ERROR Base64DecodeError in b2"],
+        "ERROR no key 'lat'": ["ERROR no key 'lat'"] * 2,
+        "ERROR no key 'metrics'": ["ERROR no key 'metrics'"],
+        '{"level":"ERROR","msg":"disk full","p99":<*>,"user":<*>}': [
+            f'{{"level":"ERROR","msg":"disk full","p99":7,"user":"{x}"}}' for x in "klmnopqrstu"
+        ],
+        '{"level":"ERROR","msg":"access denied","p99":<*>,"user":<*>}': [
+            '{"level":"ERROR","msg":"access denied","p99":8,"user":"z"}'
+        ],
     }
     rows = [log_entry(minute(n), text) for texts in kinds.values() for n, text in enumerate(texts)]
     rows += [log_entry(NOW, None), log_entry(NOW, "no error here")]
@@ -125,6 +137,13 @@ def test_error_entries_fall_into_one_template_per_kind_of_failure(spark):
     )
 
 
+def test_a_snapshots_error_entries_are_all_counted_under_few_templates(spark):
+    snapshot = data_dir("sf0.01")
+    errors = run_sql(snapshot, "FROM function_logs WHERE message LIKE '%ERROR%'").num_rows
+    counts = column(monitoring.log_error_templates(spark, snapshot), "entry_count")
+    assert sum(counts) == errors > 5 * len(counts)
+
+
 def test_only_failures_of_the_named_job_alert(spark):
     rows = [job_event(1, "FAILED")] * 2 + [job_event(2, "TIMEOUT", startedOn=None)]
     rows += [job_event(3, state) for state in ("ERROR", "failed", "SUCCEEDED")]
