@@ -3,7 +3,7 @@
 from collections.abc import Callable
 
 from gaugeline import presets
-from gaugeline.jobs import audit, intake, load, maintenance, summaries
+from gaugeline.jobs import audit, incremental, intake, load, maintenance, summaries
 from gaugeline.models import degradation, forecast, level_shifts, multivariate, profiles
 from gaugeline.operators import (
     alarms,
@@ -38,7 +38,9 @@ SECTIONS: dict[str, list[Callable]] = {
     ],
     "loads": [
         load.run_etl,
-        live_intake.run_incremental_etl,
+        incremental.run_incremental_etl,
+        incremental.read_run_log,
+        load.store_readings,
         load.backfill,
         load.upsert_readings,
         load.quarantine,
@@ -46,6 +48,7 @@ SECTIONS: dict[str, list[Callable]] = {
         versions.reconcile,
         maintenance.write_deduplicated,
         maintenance.compact_raw_zone,
+        maintenance.compact_loaded_dates,
     ],
     "lake": [
         catalog.register_tables,
@@ -97,6 +100,8 @@ SECTIONS: dict[str, list[Callable]] = {
         devices.device_state_history,
         series.rolling_average,
         series.resample,
+        series.time_weighted_totals,
+        versions.event_table,
         series.stuck_sensors,
         trends.sensor_drift,
         spatial.neighbour_deviation,
@@ -138,6 +143,7 @@ SECTIONS: dict[str, list[Callable]] = {
     "streams": [
         live_intake.land_requests,
         live_intake.land_records,
+        live_intake.drain_records,
         live_intake.load_readings,
         live_intake.drop_redeliveries,
         aggregates.track_period_metrics,

@@ -48,8 +48,8 @@ def open_table(
     return table.where(between_days(*dates)) if name in DATED_INPUTS else table
 
 
-def open_stream(spark: SparkSession, name: str, path: str) -> DataFrame:
-    """Follow the files that appear in an input's folder."""
+def open_stream(spark: SparkSession, name: str, path: str, max_bytes: int) -> DataFrame:
+    """Follow the files that appear in an input's folder, ``max_bytes`` to a micro-batch."""
     if name in RAW_ZONE_INPUTS:
-        return raw_zone.stream_raw_json(spark, path)
-    return file_stream(spark, PARQUET_INPUTS[name]).parquet(path)
+        return raw_zone.stream_raw_json(spark, path, max_bytes)
+    return file_stream(spark, PARQUET_INPUTS[name], max_bytes).parquet(path)

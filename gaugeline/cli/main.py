@@ -31,7 +31,7 @@ def _arguments(spark: SparkSession, options: argparse.Namespace) -> dict[str, ob
         value = spark if kind is SparkSession else getattr(options, name)
         if kind is DataFrame and value is not None:
             if returns(options.function, StreamingQuery) and not arguments:
-                value = open_stream(spark, name, value)
+                value = open_stream(spark, name, value, options.max_batch_bytes)
             else:
                 value = open_table(spark, name, value, options.dates)
         arguments[name] = value

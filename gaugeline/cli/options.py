@@ -4,7 +4,7 @@ import argparse
 import inspect
 import re
 import typing
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -88,6 +88,8 @@ def _add_parameters(command: argparse.ArgumentParser, function: Callable) -> Non
         elif types[name] is not SparkSession:
             convert, placeholder = _VALUES[types[name]]
             option = command.add_argument(flag, type=convert, metavar=placeholder)
+            if typing.get_origin(parameter.annotation) is Sequence:
+                option.nargs = "+"
             if types[name] is DataFrame:
                 option.help = describe_input(name)
             if parameter.default is parameter.empty:
@@ -105,6 +107,14 @@ def _add_common_options(command: argparse.ArgumentParser, function: Callable) ->
             metavar=("FIRST", "LAST"),
             help="read only these partitions: arrival dates of raw files, event dates of readings",
         )
+    if returns(function, StreamingQuery):
+        command.add_argument(
+            "--max-batch-bytes",
+            type=int,
+            default=16 << 30,
+            metavar="N",
+            help="input that one micro-batch takes; the rest waits its turn (default: 16 GiB)",
+        )
     if returns(function, DataFrame):
         output = command.add_mutually_exclusive_group()
         output.add_argument("--csv", metavar="PATH", help="save the result in a new folder")

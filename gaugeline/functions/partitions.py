@@ -1,5 +1,7 @@
 """The ``year``, ``month`` and ``day`` partition columns, and filters that prune on them."""
 
+import re
+from collections.abc import Sequence
 from datetime import date, datetime
 
 from pyspark.sql import Column
@@ -8,6 +10,7 @@ from pyspark.sql import functions as F
 from gaugeline.functions.times import utc
 
 DATE_PARTS = ["year", "month", "day"]
+DAY_FOLDER = r"year=(\d{4})/month=(\d\d)/day=(\d\d)"
 _PART_FORMATS = ["yyyy", "MM", "dd"]
 
 
@@ -26,6 +29,19 @@ def day_folder(day: date) -> str:
     return f"year={day.year:04}/month={day.month:02}/day={day.day:02}"
 
 
+def folder_day(path: str) -> date | None:
+    """The date whose ``day_folder`` a path leads through, if any."""
+    match = re.search(DAY_FOLDER, path)
+    return match and date(*map(int, match.groups()))
+
+
+def partition_folder(partition_by: Sequence[str]) -> Column:
+    """The folder of a row's partition, whose values are dates or numbers."""
+    return F.concat_ws(
+        "/", *(F.concat(F.lit(f"{name}="), F.col(name).cast("string")) for name in partition_by)
+    )
+
+
 def in_year(year: int) -> Column:
     """Rows in the partitions of one year."""
     return F.col("year") == f"{year:04}"

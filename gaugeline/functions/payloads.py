@@ -4,11 +4,13 @@ Payloads are inspected as variants, which tell ``0`` from ``"0"`` and a null fro
 They are edited as text, so every key, value and digit that a device sent is kept.
 """
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from gaugeline.functions.evaluation import evaluated_once
 from gaugeline.functions.literals import literal
 from gaugeline.schemas import STRING, struct
 
@@ -29,12 +31,16 @@ _JSON_OPTIONS = {
     "columnNameOfCorruptRecord": "faulty",
 }
 _OPENING_BRACE = r"^\s*\{\s*"
+# Spark's parsers stop after the first value and overlook whatever follows it. So a text is parsed
+# inside this envelope, where its checksum comes second only if it is exactly one well-formed value.
+_BEFORE_TEXT, _BEFORE_CHECKSUM, _CLOSING = '{"items":[', ',{"checksum":"', '"}]}'
 
 
 def parse_document(text: Column) -> Column:
     """A variant for text that is exactly one strict JSON object, else null."""
     checksum = F.xxhash64(text).cast("string")
-    is_one_value = F.get_json_object(_enveloped(text, checksum), "$.items[1].checksum") == checksum
+    parts = [F.lit(_BEFORE_TEXT), text, F.lit(_BEFORE_CHECKSUM), checksum, F.lit(_CLOSING)]
+    is_one_value = F.get_json_object(F.concat(*parts), "$.items[1].checksum") == checksum
     return F.when(text.rlike(_OPENING_BRACE) & is_one_value, F.try_parse_json(text))
 
 
@@ -45,31 +51,34 @@ def unpack(df: DataFrame, text: str, schema: StructType) -> DataFrame:
     field of the wrong type becomes null on its own. Text that is not exactly one strict JSON
     object is null in every field.
     """
+    others = [column for column in df.columns if column != text]
+    return reduce(lambda rows, step: rows.selectExpr(*step), _unpacking(text, schema, others), df)
+
+
+def unpack_sql(source: str, text: str, schema: StructType, others: Sequence[str]) -> str:
+    """``unpack`` as a query over the rows of another, for a view. ``others`` are passed along."""
+    for step in _unpacking(text, schema, others):
+        source = f"SELECT {', '.join(step)} FROM ({source})"
+    return source
+
+
+def _unpacking(text: str, schema: StructType, others: Sequence[str]) -> list[list[str]]:
+    """The projections that unpack a column, one after the other."""
     envelope = struct(items=ArrayType(struct(schema, checksum=STRING)), faulty=STRING)
-    parsed = F.from_json(_enveloped(F.col(text), F.col("_checksum")), envelope, _JSON_OPTIONS)
-    first, second = (F.get("_parsed.items", index) for index in (0, 1))
+    options = ", ".join(f"'{key}', '{value}'" for key, value in _JSON_OPTIONS.items())
+    enveloped = f"concat('{_BEFORE_TEXT}', `{text}`, '{_BEFORE_CHECKSUM}', _checksum, '{_CLOSING}')"
+    parsed = f"from_json({enveloped}, '{envelope.toDDL()}', map({options}))"
     # The parser gets past some errors of syntax as it does past a wrong type, so the few texts
     # that it found fault with are put to a strict one.
-    is_json = F.col("_parsed.faulty").isNull() | F.try_parse_json(text).isNotNull()
-    is_intact = (second["checksum"] == F.col("_checksum")) & is_json
-    return (
-        df.withColumn("_checksum", F.xxhash64(text).cast("string"))
-        .withColumn("_parsed", evaluated_once(parsed))
-        .withColumn("_is_intact", is_intact)
-        .select(
-            *(F.when(F.col("_is_intact"), first[field]).alias(field) for field in schema.names),
-            *(column for column in df.columns if column != text),
-        )
-    )
-
-
-def _enveloped(text: Column, checksum: Column) -> Column:
-    """A document whose ``items`` are ``text`` and then its checksum.
-
-    Spark's parsers stop after the first value and overlook whatever follows it. They find the
-    checksum in second place only if ``text`` is exactly one well-formed value.
-    """
-    return F.concat(F.lit('{"items":['), text, F.lit(',{"checksum":"'), checksum, F.lit('"}]}'))
+    is_json = f"_parsed.faulty IS NULL OR try_parse_json(`{text}`) IS NOT NULL"
+    fields = [f"if(_is_intact, get(_parsed.items, 0).`{x}`, NULL) AS `{x}`" for x in schema.names]
+    return [
+        ["*", f"string(xxhash64(`{text}`)) AS _checksum"],
+        # No filter is pushed through a generator, so none repeats the parse.
+        ["*", f"explode(array({parsed})) AS _parsed"],
+        ["*", f"get(_parsed.items, 1).checksum = _checksum AND ({is_json}) AS _is_intact"],
+        [*fields, *(f"`{column}`" for column in others)],
+    ]
 
 
 def member(document: Column | str, key: str) -> Column:

@@ -16,33 +16,32 @@ def ingest_requests(requests: DataFrame, records_path: str) -> DataFrame:
     """Publish the accepted requests as stream records, and return the answer to every request.
 
     An answer has a status and message and, if accepted, the record's key, event time and payload.
+    Answers follow from the requests alone, so they are worked out when read and are not stored.
     """
     timed = ingest.default_event_time(ingest.validate_requests(requests))
     is_accepted = F.col("status_code") == ingest.ACCEPTED
     sent_time = string_member("document", "timestamp")
     event_time = F.when(F.col("stamped"), iso_text("received_at")).otherwise(sent_time)
-    answers = materialize(
-        timed.select(
-            "request_id",
-            "status_code",
-            "message",
-            "device_id",
-            F.when(is_accepted, event_time).alias("event_time"),
-            F.when(is_accepted, F.col("body")).alias("body"),
-        )
+    ingest.encode_records(ingest.accepted(timed)).write.mode("append").parquet(records_path)
+    return timed.select(
+        "request_id",
+        "status_code",
+        "message",
+        F.col("device_id").alias("partition_key"),
+        F.when(is_accepted, event_time).alias("event_time"),
+        F.when(is_accepted, F.col("body")).alias("payload"),
     )
-    ingest.encode_records(ingest.accepted(answers)).write.mode("append").parquet(records_path)
-    return answers.withColumnsRenamed({"device_id": "partition_key", "body": "payload"})
 
 
 def land_batches(batches: DataFrame, raw_path: str, rejects_path: str) -> DataFrame:
     """Append good records to the raw zone, set bad ones aside, and return each batch's counts."""
     is_bad = F.col("error").isNotNull()
     stamped = ingest.stamp_processed_at(ingest.decode_records(batches)).drop("document")
-    records = materialize(stamped.withColumn("data", F.when(is_bad, F.col("data"))))
+    write_raw(landing_lines(stamped, "delivered_at"), raw_path)
 
-    write_raw(landing_lines(records, "delivered_at"), raw_path)
-    rejects = records.where(is_bad).drop("body", "stamped").withColumns(date_parts("delivered_at"))
+    # Only the outcomes are stored, without the good payloads.
+    records = materialize(stamped.drop("body").withColumn("data", F.when(is_bad, F.col("data"))))
+    rejects = records.where(is_bad).drop("stamped").withColumns(date_parts("delivered_at"))
     write_partitions(rebalanced(rejects), rejects_path, DATE_PARTS, "append")
     return ingest.count_landed(records)
 

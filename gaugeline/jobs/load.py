@@ -1,16 +1,20 @@
-"""Loads of raw events into the processed table: in full, for some dates, or as a merge."""
+"""Loads of raw events into the processed table: in full, for some dates, or as a merge.
+
+Every job that is given a ``database`` leaves its ``table`` there true to the files.
+"""
 
 import logging
+from collections.abc import Sequence
 from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
-from gaugeline.functions.partitions import DATE_PARTS, between_days
+from gaugeline.functions.partitions import DATE_PARTS, between_days, partition_folder
 from gaugeline.operators import refine
 from gaugeline.operators.versions import latest_versions
-from gaugeline.plans.materialize import materialize
-from gaugeline.schemas import PROCESSED_TABLE
+from gaugeline.schemas import DATE_PARTITION, PROCESSED_TABLE
 from gaugeline.sources import catalog, tables
 from gaugeline.sources.raw_zone import scan_raw_json
 
@@ -37,19 +41,61 @@ def run_etl(
     The dates that the source has readings for are replaced, so a rerun adds no rows. Late events
     reach back to any date, so the source must be the whole raw zone and not just its new part.
     """
+    counts, written = load_events(scan_raw_json(spark, source), target, "overwrite")
+    publish(spark, target, database, table, written)
+    log.info("read %d records, dropped %d readings and kept %d", *counts)
+    return counts
+
+
+def load_events(
+    raw: DataFrame, target: str, mode: str, prefix: str = "part", resumed: bool = False
+) -> tuple[LoadCounts, list[str]]:
+    """Refine and write raw events in one pass. Returns the counts and the partitions' folders.
+
+    A ``resumed`` append adds only what an earlier attempt under the same ``prefix`` did not.
+    """
     # Events are shuffled before they fan out into readings, and counted in the writing stage,
     # where Spark takes each task's figures once even if it had to be repeated.
     observation = Observation()
-    events = tables.rebalanced(refine.prepare_events(scan_raw_json(spark, source)))
-    candidates = refine.candidate_readings(events).observe(observation, *refine.quality_measures())
-    readings = refine.filter_valid(candidates).select(*PROCESSED_TABLE.names)
-    tables.write_partitions(readings, target, DATE_PARTS, "overwrite")
-
+    folders = F.collect_set(F.when(refine.is_valid(), F.col("folder"))).alias("folders")
+    events = tables.rebalanced(refine.prepare_events(raw))
+    events = events.withColumn("folder", partition_folder(DATE_PARTS))
+    candidates = refine.candidate_readings(events)
+    observed = candidates.observe(observation, *refine.quality_measures(), folders)
+    readings = refine.filter_valid(observed).select(*PROCESSED_TABLE.names)
+    if resumed:
+        missing = tables.not_yet_written(readings, target, DATE_PARTS, "parquet", prefix)
+        readings = tables.rebalanced(missing)
+    tables.write_partitions(readings, target, DATE_PARTS, mode, prefix=prefix)
+    measured = observation.get
+    written = sorted(measured.pop("folders", []))
+    return LoadCounts(**measured), written
+
+
+def store_readings(
+    readings: DataFrame,
+    target: str,
+    mode: str = "append",
+    database: str | None = None,
+    table: str = catalog.PROCESSED.table,
+) -> list[str]:
+    """Append readings, or ``overwrite`` their dates, and return the folders of those dates."""
+    observation = Observation()
+    folders = F.collect_set(partition_folder(DATE_PARTS)).alias("folders")
+    observed = tables.rebalanced(readings).observe(observation, folders)
+    tables.write_partitions(observed, target, DATE_PARTS, mode)
+    written = sorted(observation.get.get("folders", []))
+    if database is not None:
+        publish(readings.sparkSession, target, database, table, written)
+    return written
+
+
+def publish(
+    spark: SparkSession, target: str, database: str, table: str, written: Sequence[str]
+) -> None:
+    """Let SQL users see the partition folders that were just written at ``target``."""
     catalog.create_database(spark, database)
-    catalog.register_table(spark, catalog.PROCESSED, database, table, target)
-    counts = LoadCounts(**observation.get)
-    log.info("read %d records, dropped %d readings and kept %d", *counts)
-    return counts
+    catalog.register_table(spark, catalog.PROCESSED, database, table, target, written)
 
 
 def quarantine(raw: DataFrame, path: str) -> DataFrame:
@@ -59,26 +105,41 @@ def quarantine(raw: DataFrame, path: str) -> DataFrame:
     return tables.read_table(raw.sparkSession, path, rejects.schema)
 
 
-def backfill(raw: DataFrame, target: str, first: date, last: date) -> DataFrame:
+def backfill(
+    raw: DataFrame,
+    target: str,
+    first: date,
+    last: date,
+    database: str | None = None,
+    table: str = catalog.PROCESSED.table,
+) -> DataFrame:
     """Rebuild the event dates from ``first`` to ``last``, and return the partitions replaced.
 
     Events count whenever they arrived. A date without valid readings keeps what it has.
     """
-    readings = materialize(refine.refine(raw).where(between_days(first, last)))
-    tables.write_processed(readings, target, "overwrite")
-    return readings.select(*DATE_PARTS).distinct()
+    readings = refine.refine(raw).where(between_days(first, last))
+    written = store_readings(readings, target, "overwrite", database, table)
+    dates = [[part.partition("=")[2] for part in folder.split("/")] for folder in written]
+    return tables.literal_table(raw.sparkSession, dates, DATE_PARTITION)
 
 
-def upsert_readings(raw: DataFrame, target: str, seed: DataFrame | None = None) -> DataFrame:
+def upsert_readings(
+    raw: DataFrame,
+    target: str,
+    seed: DataFrame | None = None,
+    database: str | None = None,
+    table: str = catalog.PROCESSED.table,
+) -> DataFrame:
     """Merge raw events into the table at ``target``, keeping each reading's latest version.
 
-    Only the dates that the events touch are read and rewritten. To start a new table from
-    existing readings, pass them as ``seed``. Returns the rows written, each with its ``action``.
+    Only the dates that the events touch are read and rewritten. To start a new table from existing
+    readings, or to settle the versions on all dates of this one, pass them as ``seed``. Returns the
+    rows written, read back with an ``action`` that readers of the declared schema do not see.
     """
-    incoming = refine.refine(raw)
+    spark, incoming = raw.sparkSession, refine.refine(raw)
     if seed is None:
         incoming, folders = tables.touched_partitions(incoming, DATE_PARTS)
-        seed = tables.read_partitions(raw.sparkSession, target, PROCESSED_TABLE, folders)
-    merged = materialize(latest_versions(seed, incoming))
-    tables.write_processed(merged.drop("action"), target, "overwrite")
-    return merged
+        seed = tables.read_partitions(spark, target, PROCESSED_TABLE, folders)
+    merged = latest_versions(seed, incoming)
+    written = store_readings(merged, target, "overwrite", database, table)
+    return tables.read_partitions(spark, target, merged.schema, written)

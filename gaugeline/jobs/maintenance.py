@@ -1,34 +1,88 @@
 """Housekeeping: removing copies from the processed table and compacting the raw zone."""
 
-from pyspark.sql import DataFrame, Window
+import math
+import uuid
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gaugeline.functions.partitions import DATE_PARTS
+from gaugeline.functions.partitions import (
+    DATE_PARTS,
+    DAY_FOLDER,
+    day_folder,
+    folder_day,
+    partition_folder,
+)
+from gaugeline.functions.times import DAY, utc
+from gaugeline.jobs.load import store_readings
 from gaugeline.operators.versions import deduplicate
 from gaugeline.plans.materialize import measured_lookup
-from gaugeline.sources.raw_zone import scan_raw_lines
-from gaugeline.sources.tables import read_table, write_partitions, write_processed
+from gaugeline.schemas import STRING, struct
+from gaugeline.sources import catalog, raw_zone, storage
+from gaugeline.sources.bookmark import COMPACTED, Bookmark
+from gaugeline.sources.tables import literal_table, read_table, write_partitions
+
+_BYTE_ORDER_MARK = "\ufeff"
 
 
-def write_deduplicated(readings: DataFrame, target: str) -> DataFrame:
+def write_deduplicated(
+    readings: DataFrame,
+    target: str,
+    database: str | None = None,
+    table: str = catalog.PROCESSED.table,
+) -> DataFrame:
     """Write whole dates of readings without their copies, and return the table at ``target``.
 
     ``target`` may be the table that the readings come from. The files keep a ``copies`` column,
-    which readers of the declared schema do not see.
+    which readers of the declared schema do not see. With a ``database``, the catalog is updated.
     """
     cleaned = deduplicate(readings)
-    write_processed(cleaned, target, "overwrite")
+    store_readings(cleaned, target, "overwrite", database, table)
     return read_table(readings.sparkSession, target, cleaned.schema)
 
 
-def compact_raw_zone(lines: DataFrame, target: str, file_bytes: int = 128 << 20) -> DataFrame:
+def compact_loaded_dates(
+    spark: SparkSession,
+    zone: str,
+    checkpoint: str,
+    last: date | None = None,
+    file_bytes: int = 128 << 20,
+) -> DataFrame:
+    """Compact a live raw zone in place, without the scheduled load reading anything twice.
+
+    Takes the dates up to ``last`` that have too many files, all of which the load with this
+    ``checkpoint`` has read. Nothing may land on those dates meanwhile, so by default today and
+    yesterday are left alone. Returns the report of ``compact_raw_zone``.
+    """
+
+    def is_scattered(folder: str) -> bool:
+        needed = math.ceil(storage.folder_state(spark, folder)[-1] / file_bytes)
+        return storage.count_matches(spark, f"{folder}/[^_.]*") > needed
+
+    bookmark = Bookmark(spark, zone, checkpoint)
+    dates = raw_zone.date_folders(spark, zone, date.min, last or (utc() - 2 * DAY).date())
+    folders = list(filter(is_scattered, dates))
+    if folders:
+        unseen = bookmark.unseen(folders).select(F.regexp_extract("file", DAY_FOLDER, 0))
+        waiting = {folder_day(name) for (name,) in unseen.distinct().collect()}
+        folders = [folder for folder in folders if folder_day(folder) not in waiting]
+
+    # The new files are noted as loaded before they exist, so a failure at any point is harmless.
+    prefix = f"{COMPACTED}-{uuid.uuid4().hex}"
+    entries = [[f"{day_folder(folder_day(folder))}/{prefix}"] for folder in folders]
+    bookmark.note(literal_table(spark, entries, struct(file=STRING)))
+    return compact_raw_zone(raw_zone.scan_folders(spark, zone, folders), zone, file_bytes, prefix)
+
+
+def compact_raw_zone(
+    lines: DataFrame, target: str, file_bytes: int = 128 << 20, prefix: str = "part"
+) -> DataFrame:
     """Rewrite whole dates of ``scan_raw_lines``, unchanged, as files of about ``file_bytes``.
 
     Dates are replaced, so a rerun doubles nothing, and none gets more files than it had. Returns
-    each date's files before and after, with the lines and bytes read back from the new ones.
-
-    An incremental load would take the new files for new data, so ``target`` should be a folder
-    that none follows.
+    each date's files before and after, with the lines and bytes read back from the new ones. For a
+    zone that a scheduled load follows, use ``compact_loaded_dates``.
     """
     wanted = F.ceil(F.sum(F.octet_length("line") + 1) / file_bytes)
     plan = lines.groupBy(*DATE_PARTS).agg(
@@ -36,15 +90,26 @@ def compact_raw_zone(lines: DataFrame, target: str, file_bytes: int = 128 << 20)
         F.least(wanted, F.count_distinct("file_id")).alias("files"),
     )
     # The plan has one row per date. Numbering all new files gives each a task of its own.
-    files_so_far = F.sum("files").over(Window.partitionBy("year").orderBy("month", "day"))
-    plan, measured = measured_lookup(plan.withColumn("end", files_so_far), tasks=F.max("end"))
-
+    plan, measured = measured_lookup(
+        plan.withColumn("end", F.sum("files").over(Window.orderBy(*DATE_PARTS))),
+        tasks=F.max("end"),
+        folders=F.collect_set(partition_folder(DATE_PARTS)),
+    )
     task = F.col("end") - 1 - F.pmod(F.xxhash64("file_id", "line_no"), F.col("files"))
     dealt = lines.join(plan, DATE_PARTS).repartitionById(measured["tasks"] or 1, task.cast("int"))
-    write_partitions(dealt.select("line", *DATE_PARTS), target, DATE_PARTS, "overwrite", "text")
 
+    # Readers drop a byte order mark at the start of a file. So lines that begin with one go last,
+    # and if a file has no others, it gets a mark of its own in front.
+    is_marked = F.col("line").startswith(_BYTE_ORDER_MARK)
+    is_first = F.monotonically_increasing_id() % (1 << 33) == 0
+    own_mark = F.when(F.col("is_first") & is_marked, _BYTE_ORDER_MARK).otherwise("")
+    ordered = dealt.sortWithinPartitions(*DATE_PARTS, is_marked).withColumn("is_first", is_first)
+    kept = ordered.select(F.concat(own_mark, "line").alias("line"), *DATE_PARTS)
+    write_partitions(kept, target, DATE_PARTS, "overwrite", "text", prefix)
+
+    folders = [f"{target}/{folder}" for folder in measured["folders"]]
     written = (
-        scan_raw_lines(lines.sparkSession, target)
+        raw_zone.scan_folders(lines.sparkSession, target, folders)
         .groupBy(*DATE_PARTS)
         .agg(
             F.count_distinct("file_id").alias("files_after"),

@@ -16,7 +16,7 @@ from gaugeline.operators.devices import (
 from gaugeline.operators.reports import hour_bucket
 from gaugeline.operators.volumes import daily_device_sketches
 from gaugeline.schemas import DEVICE_SKETCH, DOUBLE, LONG, READING, STRING, TIMESTAMP, struct
-from gaugeline.sources.tables import merge_partitions, read_table, upsert_rows
+from gaugeline.sources.tables import bucket_of, merge_partitions, read_table, upsert_rows
 
 _REGISTRY = struct(
     device_id=STRING,
@@ -36,7 +36,7 @@ def update_registry(readings: DataFrame, path: str, buckets: int = 8) -> None:
     """
 
     def bucketed(entries: DataFrame) -> DataFrame:
-        return entries.withColumn("bucket", F.pmod(F.xxhash64("device_id"), F.lit(buckets)))
+        return entries.withColumn("bucket", bucket_of(["device_id"], buckets))
 
     def merge(stored: DataFrame, new: DataFrame) -> DataFrame:
         return bucketed(merge_registry_entries(stored.unionByName(new)))
@@ -109,9 +109,10 @@ def district_stats_from_rollup(
 
     The lookback is widened to the start of its first hour.
     """
+    start = start_of(utc(as_of) - lookback, HOUR)
     return (
-        read_table(spark, path, _ROLLUP)
-        .where(F.col("hour_bucket") >= start_of(utc(as_of) - lookback, HOUR))
+        read_table(spark, path, struct(_ROLLUP, month=STRING))
+        .where((F.col("month") >= f"{start:%Y-%m}") & (F.col("hour_bucket") >= start))
         .groupBy("district", "device_type", "metric_name")
         .agg(
             rounded(F.sum("total") / F.sum("sample_count"), 2).alias("avg_val"),

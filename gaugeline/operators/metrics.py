@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from gaugeline.functions.dimensions import dimension_label, dimension_pairs
 from gaugeline.functions.numbers import SKETCH_ACCURACY, is_finite
 from gaugeline.functions.times import HOUR, MINUTE, floor_time
-from gaugeline.plans.materialize import materialize
+from gaugeline.plans.materialize import lookup_table, materialize
 from gaugeline.plans.quantiles import exact_quantile
 
 # The statistics that charts and alarm rules may ask for.
@@ -79,10 +79,12 @@ def watched_samples(samples: DataFrame, watches: DataFrame, key: str) -> DataFra
     """
     series = ["namespace", "metric_name", "pairs"]
     wanted = watches.withColumn("pairs", dimension_pairs())
+    # A few series hold most samples, so these must not be shuffled by series.
+    wanted = lookup_table(wanted.select(key, *series, "statistic", "period_seconds"))
     return (
         samples.where(is_finite("value"))
         .withColumn("pairs", dimension_pairs())
-        .join(wanted.select(key, *series, "statistic", "period_seconds"), series)
+        .join(wanted, series)
         .withColumn("period_start", floor_time("ts", F.col("period_seconds")))
         .select(key, "statistic", "period_start", "value", F.lit(1).alias("weight"))
     )

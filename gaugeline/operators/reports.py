@@ -11,7 +11,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugeline.functions.numbers import rounded
-from gaugeline.functions.partitions import DATE_PARTS, between_days, in_year, on_day, since
+from gaugeline.functions.partitions import (
+    DATE_PARTS,
+    between_days,
+    folder_day,
+    in_year,
+    on_day,
+    since,
+)
 from gaugeline.functions.times import DAY, HOUR, MINUTE, elapsed, floor_time, utc
 
 
@@ -183,14 +190,11 @@ def processing_health(readings: DataFrame, as_of: datetime | None = None) -> Dat
 def daily_volume(readings: DataFrame, days: int = 30) -> DataFrame:
     """Readings, devices and the values' size as text, for the latest ``days`` partitions.
 
-    Those partitions are found first, from the partition columns, so older ones are not read.
+    Those partitions are found first, from the names of the folders, so older ones are not opened.
     """
-    day = F.concat(*DATE_PARTS)
-    present = readings.select(*DATE_PARTS).distinct().select(day.alias("date"))
-    oldest = present.orderBy(F.desc("date")).limit(days).agg(F.min("date")).scalar()
     megabytes = F.sum(F.octet_length(F.col("metric_value").cast("string"))) / 2**20
     return (
-        readings.where(day >= oldest)
+        readings.where(between_days(_oldest_of_latest(readings, days)))
         .groupBy(*DATE_PARTS)
         .agg(*volume_measures(), rounded(megabytes, 2).alias("est_mb"))
         .orderBy(*map(F.desc, DATE_PARTS))
@@ -198,6 +202,18 @@ def daily_volume(readings: DataFrame, days: int = 30) -> DataFrame:
     )
 
 
+def _oldest_of_latest(readings: DataFrame, days: int) -> date | None:
+    """The oldest of the latest ``days`` dates that have rows; None if there are not so many."""
+    filed = sorted(set(map(folder_day, readings.inputFiles())) - {None}, reverse=True)
+    # A folder may be empty or filtered away, so each guess is checked, and widened if need be.
+    for first in [*filed[days - 1 :: max(days, 1)], None]:
+        present = readings.where(between_days(first)).select(*DATE_PARTS).distinct()
+        latest = present.orderBy(*map(F.desc, DATE_PARTS)).take(days)
+        if latest and len(latest) == days:
+            return date(*map(int, latest[-1]))
+    return None
+
+
 def partition_summary(readings: DataFrame) -> DataFrame:
     """Readings, devices and the latest event of every partition."""
     latest = F.max("event_timestamp").alias("last_event")

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugeline.functions.numbers import is_finite
-from gaugeline.functions.times import MINUTE, floor_time, time_steps
+from gaugeline.functions.times import DAY, HOUR, MINUTE, SECOND, floor_time, micros, time_steps
 from gaugeline.plans.runs import equal_runs
-from gaugeline.plans.timeline import trailing_sums
+from gaugeline.plans.timeline import consecutive_points, trailing_sums
 
 SERIES = ["device_id", "metric_name"]
 
@@ -70,3 +70,30 @@ def resample(
         estimate.otherwise(right_value).alias("value"),
         between.alias("interpolated"),
     )
+
+
+def time_weighted_totals(readings: DataFrame, max_gap: timedelta = 30 * MINUTE) -> DataFrame:
+    """Per series and date: the time covered, the value's integral in hours, and its mean over time.
+
+    The value changes linearly between points at most ``max_gap`` apart, and longer gaps are not
+    covered. So watts give watt-hours. Of several values at one time the greatest counts.
+    """
+    pairs = consecutive_points(readings.where(is_finite("metric_value")), SERIES, "metric_value")
+    first, last = F.unix_micros("earlier.time"), F.unix_micros("later.time")
+    start = F.greatest(first, F.unix_micros("midnight"))
+    end = F.least(last, F.unix_micros("midnight") + micros(DAY))
+    halfway = ((start - first) + (end - first)) / (2 * (last - first))
+    mean = F.col("earlier.value") * (1 - halfway) + F.col("later.value") * halfway
+    covered, integral = F.sum(end - start), F.sum(mean * (end - start))
+    midnights = time_steps(floor_time("earlier.time", DAY), F.col("later.time"), DAY)
+    return (
+        pairs.where(last - first <= micros(max_gap))
+        .withColumn("midnight", F.explode(midnights))
+        .where(end > start)
+        .groupBy(*SERIES, F.to_date("midnight").alias("event_date"))
+        .agg(
+            (covered / micros(SECOND)).alias("covered_secs"),
+            (integral / micros(HOUR)).alias("value_hours"),
+            (integral / covered).alias("weighted_avg"),
+        )
+    )

@@ -3,6 +3,8 @@
 Each is an aggregate with a partial step, so a flood of copies collapses before the shuffle.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -44,6 +46,21 @@ def latest_versions(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     )
 
 
+def event_table(readings: DataFrame, metrics: Sequence[str]) -> DataFrame:
+    """One row per device and event time, with a column for each of ``metrics``.
+
+    Of several values the one processed last counts, then the greatest. ``other_metrics`` counts the
+    event's metrics that have no column.
+    """
+    event, name = ["event_timestamp", "device_id"], F.col("metric_name")
+    value = F.max(F.struct("processed_at", "metric_value"))["metric_value"].alias("value")
+    columns = [F.max(F.when(name == metric, F.col("value"))).alias(metric) for metric in metrics]
+    # The first aggregate sorts, which is quickest with the time in front.
+    latest = readings.groupBy(*event, name).agg(value)
+    others = F.count_if(~name.isin(*metrics)).alias("other_metrics")
+    return latest.groupBy(*reversed(event)).agg(*columns, others)
+
+
 def reconcile(raw: DataFrame, readings: DataFrame) -> DataFrame:
     """Per event date, the valid raw readings that the table lacks, matches or contradicts.
 

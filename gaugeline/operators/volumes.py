@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from gaugeline.functions.numbers import SKETCH_ACCURACY
 from gaugeline.operators.reports import event_date, latency_seconds
-from gaugeline.plans.materialize import materialize
+from gaugeline.plans.materialize import lookup_table, materialize
 
 # 2**14 registers: at most 16 KiB a day, and a standard error below 1%.
 _HLL_BITS = 14
@@ -69,6 +69,6 @@ def heavy_hitter_devices(readings: DataFrame, min_percent: float = 1.0) -> DataF
         readings.groupBy(event_date(), "device_id").agg(F.count("*").alias("approx_count"))
     )
     per_day = per_device.groupBy("event_date").agg(F.sum("approx_count").alias("day_count"))
-    return per_device.join(per_day, "event_date").where(
+    return per_device.join(lookup_table(per_day), "event_date").where(
         F.col("approx_count") * 100 >= F.col("day_count") * min_percent
     )

@@ -64,6 +64,23 @@ def _lead_ins(labelled: DataFrame, keys: Sequence[str], value: str, count: int)
     )
 
 
+def consecutive_points(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Each series' points in pairs, ``earlier`` and ``later``, each with a ``time`` and ``value``.
+
+    Of several values at one time the greatest counts.
+    """
+    slicing = Slicing.of(rows, keys)
+    point = F.struct(F.col(TIME).alias("time"), F.max(value).alias("value")).alias("later")
+    points = slicing.label(rows).groupBy(*keys, "_slice", TIME).agg(point)
+    earlier = F.lag("later").over(Window.partitionBy(*keys, "_slice").orderBy(TIME))
+    pairs = points.select(*keys, earlier.alias("earlier"), "later")
+    if slicing.cuts_any:
+        last_before = F.lag(F.max("later")).over(Window.partitionBy(*keys).orderBy("_slice"))
+        across = in_cut_series(points).groupBy(*keys, "_slice").agg(last_before, F.min("later"))
+        pairs = pairs.union(across.drop("_slice"))
+    return pairs.where(F.col("earlier").isNotNull())
+
+
 def trailing_sums(
     rows: DataFrame, keys: Sequence[str], amounts: Sequence[str], span: timedelta
 ) -> DataFrame:

@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gaugeline.operators import devices, series, trends
+from gaugeline.operators import devices, series, trends, versions
 from gaugeline.queries import fragments as sql
-from gaugeline.queries.settings import AS_OF
+from gaugeline.queries.settings import AS_OF, FLEET_METRICS
 from gaugeline.sources.snapshot import load
 
 _POINTS = """(
@@ -168,3 +168,42 @@ SELECT district, a.metric_name AS metric_a, b.metric_name AS metric_b, count(*)
 FROM hourly a JOIN hourly b USING (district, hour)
 WHERE a.metric_name < b.metric_name GROUP BY ALL HAVING shared_hours >= 24
 """
+
+
+def time_weighted_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each series integrated over the covered time of each day."""
+    return series.time_weighted_totals(load(spark, data_dir, "readings"))
+
+
+TIME_WEIGHTED_TOTALS_SQL = f"""
+WITH pairs AS (
+    SELECT device_id, metric_name, epoch_us(event_timestamp) AS t1, metric_value AS v1,
+           epoch_us(lag(event_timestamp) OVER series) AS t0, lag(metric_value) OVER series AS v0
+    FROM {_POINTS} WINDOW series AS (PARTITION BY device_id, metric_name ORDER BY event_timestamp)),
+cut AS (
+    SELECT *, greatest(t0, t1 - t1 % 86400000000) AS t, v0 + (v1 - v0) * (t - t0) / (t1 - t0) AS v
+    FROM pairs WHERE t1 - t0 <= 1800000000),
+stretches AS (
+    SELECT device_id, metric_name, t0, (t - t0) / 1e6 AS secs, (v0 + v) / 2 AS mean FROM cut
+    UNION ALL SELECT device_id, metric_name, t, (t1 - t) / 1e6, (v + v1) / 2 FROM cut)
+SELECT device_id, metric_name, make_timestamp(t0)::DATE AS event_date, sum(secs) AS covered_secs,
+       sum(mean * secs) / 3600 AS value_hours, sum(mean * secs) / sum(secs) AS weighted_avg
+FROM stretches WHERE secs > 0 GROUP BY ALL
+"""
+
+
+def event_wide_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per event, with a column for each of the fleet's usual metrics."""
+    return versions.event_table(load(spark, data_dir, "readings"), FLEET_METRICS)
+
+
+_METRIC_COLUMNS = ", ".join(
+    f"max(metric_value) FILTER (metric_name = '{name}') AS {name}" for name in FLEET_METRICS
+)
+EVENT_TABLE_SQL = f"""
+SELECT device_id, event_timestamp, {_METRIC_COLUMNS},
+       count(*) FILTER (metric_name NOT IN {tuple(FLEET_METRICS)}) AS other_metrics
+FROM (SELECT DISTINCT ON (device_id, event_timestamp, metric_name) * FROM readings
+      ORDER BY processed_at DESC NULLS LAST, metric_value DESC)
+GROUP BY ALL
+"""

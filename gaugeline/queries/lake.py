@@ -1,6 +1,9 @@
 """The lake's zones, its catalog and exports. The tables are first laid out as the lake's files."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,19 +13,24 @@ from gaugeline.functions.partitions import DATE_PARTS, between_days, date_parts
 from gaugeline.jobs.audit import audit_lake
 from gaugeline.jobs.maintenance import compact_raw_zone
 from gaugeline.operators import raw_profile, reports
+from gaugeline.plans.materialize import materialize
 from gaugeline.queries import fragments as sql
 from gaugeline.queries.settings import AS_OF
 from gaugeline.sources import catalog, export, raw_zone
-from gaugeline.sources.snapshot import load
-from gaugeline.sources.storage import new_folder
+from gaugeline.sources.snapshot import load, table_path
+from gaugeline.sources.storage import new_folder, temporary_folder
 from gaugeline.sources.tables import write_processed
 
 
-def new_lake(spark: SparkSession) -> tuple[str, str]:
-    """The root folder and the database of a lake that nothing else uses."""
-    root, database = new_folder(spark, "lake"), f"telemetry_{uuid.uuid4().hex}"
-    catalog.create_database(spark, database, root)
-    return root, database
+@contextmanager
+def trial_database(spark: SparkSession) -> Iterator[str]:
+    """A database that nothing else uses, dropped on leaving the block. Its tables' files stay."""
+    database = f"telemetry_{uuid.uuid4().hex}"
+    catalog.create_database(spark, database, new_folder(spark, "database"))
+    try:
+        yield database
+    finally:
+        spark.sql(f"DROP DATABASE {catalog.identifier(database)} CASCADE")
 
 
 def restore_lines(lines: DataFrame, path: str) -> None:
@@ -121,22 +129,22 @@ def raw_zone_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lake_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and register both zones, then check their files, tables and row counts."""
-    root, database = new_lake(spark)
-    _restore_zones(load(spark, data_dir, "raw_events"), load(spark, data_dir, "readings"), root)
-    catalog.register_tables(spark, database, root)
-    return audit_lake(spark, root, database)
+    with temporary_folder(spark, "lake") as root, trial_database(spark) as database:
+        _restore_zones(load(spark, data_dir, "raw_events"), load(spark, data_dir, "readings"), root)
+        catalog.register_tables(spark, database, root)
+        return materialize(audit_lake(spark, root, database))
 
 
 def catalog_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Declare both tables, land this year's dates afterwards, register them and list them all."""
     raw, readings = load(spark, data_dir, "raw_events"), load(spark, data_dir, "readings")
-    root, database = new_lake(spark)
     from_new_year = between_days(date(AS_OF.year, 1, 1))
-    for dates in (~from_new_year, from_new_year):
-        _restore_zones(raw.where(dates), readings.where(dates), root)
-        catalog.register_tables(spark, database, root)
-    counts = (catalog.partition_counts(spark, database, zone.table) for zone in catalog.ZONES)
-    return DataFrame.unionByName(*counts)
+    with temporary_folder(spark, "lake") as root, trial_database(spark) as database:
+        for dates in (~from_new_year, from_new_year):
+            _restore_zones(raw.where(dates), readings.where(dates), root)
+            catalog.register_tables(spark, database, root)
+        counts = (catalog.partition_counts(spark, database, zone.table) for zone in catalog.ZONES)
+        return materialize(DataFrame.unionByName(*counts))
 
 
 CATALOG_PARTITIONS_SQL = """
@@ -149,11 +157,12 @@ GROUP BY ALL
 
 
 def catalog_describe(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store and declare the table of readings, and list its columns as the catalog has them."""
-    root, database = new_lake(spark)
-    write_processed(load(spark, data_dir, "readings"), catalog.PROCESSED.path(root))
-    catalog.register_tables(spark, database, root)
-    return catalog.describe_table(spark, database, catalog.PROCESSED.table)
+    """Declare a table with the schema of the readings' files, and list it from the catalog."""
+    schema = spark.read.parquet(table_path(data_dir, "readings")).schema
+    zone = replace(catalog.PROCESSED, schema=schema)
+    with temporary_folder(spark, "lake") as root, trial_database(spark) as database:
+        catalog.register_table(spark, zone, database, zone.table, zone.path(root))
+        return catalog.describe_table(spark, database, zone.table)
 
 
 CATALOG_DESCRIBE_SQL = """

@@ -1,24 +1,34 @@
 """Loading, repairing and summarising the table of readings."""
 
-from datetime import date
+from datetime import UTC, date, datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugeline.functions.partitions import DATE_PARTS
+from gaugeline.functions.partitions import DATE_PARTS, between_days, date_parts, partition_folder
 from gaugeline.jobs import summaries
-from gaugeline.jobs.load import backfill, quarantine, run_etl, upsert_readings
+from gaugeline.jobs.incremental import read_run_log, run_incremental_etl
+from gaugeline.jobs.load import backfill, quarantine, run_etl, store_readings, upsert_readings
 from gaugeline.jobs.maintenance import write_deduplicated
 from gaugeline.operators import refine, reports, versions
+from gaugeline.plans.materialize import lookup_table, materialize
 from gaugeline.queries import fragments as sql
-from gaugeline.queries.lake import new_lake, restore_lines
-from gaugeline.sources.catalog import PROCESSED, RAW, identifier
+from gaugeline.queries.lake import restore_lines, trial_database
+from gaugeline.queries.settings import AS_OF
+from gaugeline.sources.catalog import PROCESSED, identifier, registered_partitions
 from gaugeline.sources.snapshot import load
-from gaugeline.sources.storage import new_folder
-from gaugeline.sources.tables import scan_processed, write_processed
-from gaugeline.streaming.intake import run_incremental_etl
+from gaugeline.sources.storage import new_folder, temporary_folder
+from gaugeline.sources.tables import scan_processed, write_partitions, write_processed
 from gaugeline.streaming.replay import split_loads
 
+# The dates around New Year that are rebuilt, and the times at which the scheduled load runs.
+REBUILT_DATES = (date(2025, 12, 30), date(2026, 1, 1))
+RUN_TIMES = [
+    datetime(2025, 12, 30, tzinfo=UTC),
+    *(datetime(2026, 1, 2, hour, tzinfo=UTC) for hour in (3, 4, 6)),
+]
+
 
 def refined_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid readings of the raw table: flattened, parsed, checked and dated, but not stored."""
@@ -30,25 +40,62 @@ REFINED_READINGS_SQL = f"SELECT * FROM {sql.RAW_READINGS}"
 
 def etl_full_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all raw files into the registered table of readings, and return that table."""
-    root, database = new_lake(spark)
-    restore_lines(load(spark, data_dir, "raw_lines"), RAW.path(root))
-    run_etl(spark, RAW.path(root), PROCESSED.path(root), database)
-    return spark.table(identifier(database, PROCESSED.table))
+    target = new_folder(spark, "readings")
+    with temporary_folder(spark, "raw") as source, trial_database(spark) as database:
+        restore_lines(load(spark, data_dir, "raw_lines"), source)
+        run_etl(spark, source, target, database)
+    return scan_processed(spark, target)
 
 
 def etl_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Let the raw files arrive over three bookmarked runs, and return the table after the last."""
-    root, database = new_lake(spark)
-    source, target = RAW.path(root), PROCESSED.path(root)
-    for lines in split_loads(load(spark, data_dir, "raw_lines"), "landed_at", 3):
-        restore_lines(lines, source)
-        run_incremental_etl(spark, source, target, f"{root}/bookmark", database)
-    return spark.table(identifier(database, PROCESSED.table))
+    target = new_folder(spark, "readings")
+    with temporary_folder(spark, "lake") as root, trial_database(spark) as database:
+        for lines in split_loads(load(spark, data_dir, "raw_lines"), "landed_at", 3):
+            restore_lines(lines, f"{root}/raw")
+            run_incremental_etl(spark, f"{root}/raw", target, f"{root}/bookmark", database)
+    return scan_processed(spark, target)
 
 
 LOADED_READINGS_SQL = f"SELECT * FROM {sql.readings_of(sql.LINE_EVENTS)}"
 
 
+def etl_run_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Let each raw file arrive as the file it was, run the load five times, and return its log."""
+    lines = load(spark, data_dir, "raw_lines")
+    files = lines.groupBy("file_id").agg(F.max("landed_at").alias("complete_at"))
+    runs_missed = sum((F.col("complete_at") >= time).cast("int") for time in RUN_TIMES)
+    lines = lines.join(lookup_table(files), "file_id").withColumns(date_parts("complete_at"))
+    layout = [*DATE_PARTS, "file_id"]
+    with temporary_folder(spark, "lake") as root, trial_database(spark) as database:
+        source, target, checkpoint = (f"{root}/{name}" for name in ("raw", "readings", "bookmark"))
+        for run in range(len(RUN_TIMES) + 1):
+            arrived = lines.where(runs_missed == run).select("line", *layout)
+            spread = arrived.repartition(spark.sparkContext.defaultParallelism, "file_id")
+            write_partitions(spread, source, layout, "append", "text")
+            run_incremental_etl(spark, source, target, checkpoint, database)
+        return materialize(read_run_log(spark, checkpoint))
+
+
+_RUN_NO = "1 + " + " + ".join(f"(max(landed_at) >= '{time}')::INT" for time in RUN_TIMES)
+ETL_RUN_LOG_SQL = f"""
+WITH files AS (SELECT file_id, {_RUN_NO} AS run_no FROM raw_lines GROUP BY file_id),
+events AS (
+    SELECT run_no, file_id, trim(line) <> '' AS is_record,
+           coalesce(cardinality(metrics), 0) AS entries, ({sql.instant("timestamp")})::DATE AS date,
+           CASE WHEN device_id IS NOT NULL AND date IS NOT NULL AND abs(location.lat) <= 90
+                     AND abs(location.lon) <= 180 AND entries > 0
+                THEN list_count(map_values(metrics)) ELSE 0 END AS kept
+    FROM {sql.LINE_EVENTS} JOIN files USING (file_id))
+SELECT run_no::INT AS run_no, count(DISTINCT file_id) AS files_read,
+       count(*) FILTER (is_record) AS records_read,
+       coalesce(sum(entries) - sum(kept), 0)::BIGINT AS rows_dropped,
+       coalesce(sum(kept), 0)::BIGINT AS rows_valid,
+       count(DISTINCT date) FILTER (kept > 0) AS partitions_written
+FROM range(1, {len(RUN_TIMES) + 2}) runs(run_no) LEFT JOIN events USING (run_no) GROUP BY ALL
+"""
+
+
 def etl_quality_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events that a load reads, and the readings that it drops and keeps."""
     return refine.quality_counts(load(spark, data_dir, "raw_events"))
@@ -88,7 +135,7 @@ def etl_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     target = new_folder(spark, "readings")
     write_processed(load(spark, data_dir, "readings"), target)
     raw = load(spark, data_dir, "raw_events")
-    rebuilt = backfill(raw, target, date(2025, 12, 30), date(2026, 1, 1))
+    rebuilt = backfill(raw, target, *REBUILT_DATES)
     return (
         reports.partition_summary(scan_processed(spark, target))
         .join(rebuilt.withColumn("rebuilt", F.lit(True)), DATE_PARTS, "left")
@@ -136,6 +183,57 @@ SELECT * REPLACE (min(processed_at) AS processed_at), count(*) AS copies FROM re
 """
 
 
+def table_maintenance_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take one registered table through five writes, and ask SQL for its partitions after each."""
+    raw, readings = load(spark, data_dir, "raw_events"), load(spark, data_dir, "readings")
+    this_year = between_days(date(AS_OF.year, 1, 1))
+    older, newer = readings.where(~this_year), readings.where(this_year)
+    path = partition_folder(DATE_PARTS).alias("partition_path")
+    measures = [*reports.volume_measures(), F.max("processed_at").alias("last_processed")]
+    figures = []
+    with temporary_folder(spark, "readings") as target, trial_database(spark) as database:
+
+        def stored() -> DataFrame:
+            return spark.table(identifier(database, PROCESSED.table))
+
+        stages = {
+            "loaded": lambda: store_readings(older, target, "append", database),
+            "backfilled": lambda: backfill(raw, target, *REBUILT_DATES, database),
+            "appended": lambda: store_readings(newer, target, "append", database),
+            "deduplicated": lambda: write_deduplicated(stored(), target, database),
+            "upserted": lambda: upsert_readings(raw, target, stored(), database),
+        }
+        for stage, write in stages.items():
+            write()
+            counted = stored().groupBy(path).agg(*measures)
+            listed = registered_partitions(spark, database, PROCESSED.table)
+            rows = listed.join(counted, "partition_path", "left").fillna(0)
+            figures.append(materialize(rows.select(F.lit(stage).alias("stage"), "*")))
+    return reduce(DataFrame.union, figures).withColumnRenamed("record_count", "row_count")
+
+
+TABLE_STAGES_SQL = f"""
+WITH raw AS (SELECT * FROM {sql.RAW_READINGS}),
+fresh AS (SELECT * FROM raw WHERE event_timestamp::DATE BETWEEN '2025-12-30' AND '2026-01-01'),
+loaded AS (SELECT * FROM readings WHERE year < '2026'),
+backfilled AS (FROM fresh UNION ALL FROM loaded ANTI JOIN fresh USING (year, month, day)),
+appended AS (FROM backfilled UNION ALL FROM readings WHERE year >= '2026'),
+deduplicated AS (SELECT * REPLACE (min(processed_at) AS processed_at) FROM appended GROUP BY ALL),
+upserted AS (
+    SELECT DISTINCT ON (device_id, metric_name, event_timestamp) *
+    FROM (FROM deduplicated UNION ALL FROM raw) ORDER BY processed_at DESC NULLS LAST)
+SELECT stage, printf('year=%s/month=%s/day=%s', year, month, day) AS partition_path,
+       count(*) AS row_count, count(DISTINCT device_id) AS unique_devices,
+       max(processed_at) AS last_processed
+FROM (SELECT 'loaded' AS stage, * FROM loaded
+      UNION ALL SELECT 'backfilled', * FROM backfilled
+      UNION ALL SELECT 'appended', * FROM appended
+      UNION ALL SELECT 'deduplicated', * FROM deduplicated
+      UNION ALL SELECT 'upserted', * FROM upserted)
+GROUP BY ALL
+"""
+
+
 def raw_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per event date, the raw readings that the processed table lacks, matches or contradicts."""
     raw, readings = load(spark, data_dir, "raw_events"), load(spark, data_dir, "readings")

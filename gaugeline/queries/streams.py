@@ -4,20 +4,24 @@ Each query replays a whole table in two loads, stopping and restarting the job b
 returns the table that the job has written.
 """
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeline.functions.partitions import DATE_PARTS, in_year, partition_date
 from gaugeline.functions.payloads import string_member
+from gaugeline.jobs.incremental import run_incremental_etl
 from gaugeline.operators.anomalies import SERIES_VALUE
 from gaugeline.operators.baselines import measurable, zscore_baselines
 from gaugeline.operators.ingest import with_document
 from gaugeline.queries import fragments as sql
+from gaugeline.queries.lake import trial_database
 from gaugeline.queries.monitoring import JOB_FAILURE_ALERTS_SQL
 from gaugeline.queries.settings import ALARMS_FROM, AS_OF, LOAD_JOB
-from gaugeline.sources.raw_zone import scan_raw_lines, stream_raw_json
+from gaugeline.sources.raw_zone import scan_raw_lines
 from gaugeline.sources.snapshot import load
-from gaugeline.sources.storage import new_folder
+from gaugeline.sources.storage import new_folder, temporary_folder
 from gaugeline.sources.tables import read_table, scan_processed
 from gaugeline.streaming import aggregates, alarms, alerts, intake
 from gaugeline.streaming.replay import replay
@@ -53,13 +57,33 @@ FROM {sql.RECORD_DOCUMENTS} WHERE doc IS NOT NULL
 """
 
 
+def stream_backlog_drain(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land all deliveries as one backlog, a fifth at a time, and say when each batch was taken."""
+    raw_path, checkpoint = _job_folders(spark, "backlog-drain")
+    waiting, log_path = load(spark, data_dir, "stream_batches"), new_folder(spark, "landed-batches")
+    limit = max(math.ceil(waiting.count() / 5), 1)
+    for batches in replay(waiting, "delivered_at", loads=1):
+        intake.drain_records(batches, raw_path, log_path, checkpoint, limit).awaitTermination()
+    return read_table(spark, log_path, intake.LANDED_BATCH)
+
+
+LANDED_BATCHES_SQL = f"""
+SELECT batch_id, shard_id,
+       ceil(row_number() OVER (ORDER BY delivered_at, batch_id) / ceil(count(*) OVER () / 5))::INT
+           AS round_no,
+       coalesce(good, 0) AS records_written
+FROM stream_batches LEFT JOIN (
+    SELECT batch_id, count(doc) AS good FROM {sql.RECORD_DOCUMENTS} GROUP BY ALL) USING (batch_id)
+"""
+
+
 def requests_to_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Carry the requests through the raw zone into the table of readings, and return that."""
-    raw_path, landing = _job_folders(spark, "landing")
-    target, loading = _job_folders(spark, "readings")
-    for requests in replay(load(spark, data_dir, "api_requests"), "received_at"):
-        intake.land_requests(requests, raw_path, landing).awaitTermination()
-        intake.load_readings(stream_raw_json(spark, raw_path), target, loading).awaitTermination()
+    target = new_folder(spark, "readings")
+    with temporary_folder(spark, "lake") as root, trial_database(spark) as database:
+        for requests in replay(load(spark, data_dir, "api_requests"), "received_at"):
+            intake.land_requests(requests, f"{root}/raw", f"{root}/landing").awaitTermination()
+            run_incremental_etl(spark, f"{root}/raw", target, f"{root}/bookmark", database)
     return scan_processed(spark, target)
 
 

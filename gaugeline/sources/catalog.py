@@ -1,22 +1,32 @@
-"""External tables over the lake's zones, so that SQL users can query them by name."""
+"""External tables over the lake's zones, so that SQL users can query them by name.
 
+The raw zone is declared as a table of lines, ``telemetry_raw_lines``, and ``telemetry_raw`` is a
+view that parses them exactly as the loads do. Spark's JSON source would show events that the loads
+reject.
+"""
+
+from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from gaugeline.functions.partitions import DATE_PARTS
-from gaugeline.schemas import BOOLEAN, INT, PROCESSED_TABLE, RAW_TABLE, STRING, struct
+from gaugeline.functions.partitions import DATE_PARTS, partition_folder
+from gaugeline.functions.payloads import unpack_sql
+from gaugeline.schemas import BOOLEAN, INT, PROCESSED_TABLE, RAW_EVENT, STRING, struct
+from gaugeline.sources.raw_zone import DATED_LINE
 from gaugeline.sources.storage import make_folder, qualified
-from gaugeline.sources.tables import has_commit_log, literal_table
+from gaugeline.sources.tables import literal_table
 
 _DESCRIPTION = struct(col_name=STRING, position=INT, data_type=STRING, is_partition=BOOLEAN)
+_LINES = "_lines"
 
 
 @dataclass(frozen=True)
 class Zone:
-    """One zone of the lake and the table that is declared over it."""
+    """One zone of the lake, and the table that is declared over its files."""
 
     name: str
     table: str
@@ -28,7 +38,7 @@ class Zone:
         return f"{root}/{self.name}/telemetry"
 
 
-RAW = Zone("raw", "telemetry_raw", "json", RAW_TABLE)
+RAW = Zone("raw", "telemetry_raw", r"text OPTIONS (lineSep '\n')", DATED_LINE)
 PROCESSED = Zone("processed", "telemetry_processed", "parquet", PROCESSED_TABLE)
 ZONES = (RAW, PROCESSED)
 
@@ -44,20 +54,42 @@ def create_database(spark: SparkSession, database: str, location: str | None = N
     spark.sql(statement if location is None else f"{statement} {_location(spark, location)}")
 
 
-def register_table(spark: SparkSession, zone: Zone, database: str, table: str, path: str) -> None:
-    """Declare a date-partitioned table unless it exists, and register its new partitions."""
-    name = identifier(database, table)
+def register_table(
+    spark: SparkSession,
+    zone: Zone,
+    database: str,
+    table: str,
+    path: str,
+    written: Sequence[str] | None = None,
+) -> None:
+    """Make a date-partitioned table return exactly what the files at ``path`` hold.
+
+    It is declared if it is missing, and declared anew if it points elsewhere. A writer names the
+    partition folders that it has ``written``, which saves walking all the others.
+    """
+    name = identifier(database, table + _LINES if zone is RAW else table)
+    if spark.catalog.tableExists(name) and not _points_to(spark, name, path):
+        if spark.catalog.getTable(name).tableType != "EXTERNAL":
+            raise ValueError(f"{name} is no external table, so it cannot be pointed at {path}")
+        spark.sql(f"DROP TABLE {name}")
     if not spark.catalog.tableExists(name):
-        # Spark drops the partitioning of a table that is created over a streaming job's output.
-        # Creating it over an empty folder and then pointing it at the files keeps it.
-        start = make_folder(spark, f"{path}/_declared" if has_commit_log(spark, path) else path)
         spark.sql(
             f"CREATE TABLE {name} ({zone.schema.toDDL()}) USING {zone.file_format} "
-            f"PARTITIONED BY ({', '.join(DATE_PARTS)}) {_location(spark, start)}"
+            f"PARTITIONED BY ({', '.join(DATE_PARTS)}) {_location(spark, make_folder(spark, path))}"
         )
-        if start != path:
-            spark.sql(f"ALTER TABLE {name} SET {_location(spark, path)}")
-    spark.catalog.recoverPartitions(name)
+        written = None
+
+    if written is None:
+        spark.sql(f"MSCK REPAIR TABLE {name} SYNC PARTITIONS")
+    for folders in batched(written or [], 100):
+        specs = (folder.replace("=", "='").replace("/", "', ") + "'" for folder in folders)
+        added = " ".join(f"PARTITION ({spec})" for spec in specs)
+        spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {added}")
+    spark.catalog.refreshTable(name)
+    if zone is RAW:
+        lines = rf"SELECT * FROM {name} WHERE line RLIKE r'\S'"
+        events = unpack_sql(lines, "line", RAW_EVENT, DATE_PARTS)
+        spark.sql(f"CREATE OR REPLACE VIEW {identifier(database, table)} AS {events}")
 
 
 def register_tables(spark: SparkSession, database: str, root: str) -> None:
@@ -67,12 +99,18 @@ def register_tables(spark: SparkSession, database: str, root: str) -> None:
         register_table(spark, zone, database, zone.table, zone.path(root))
 
 
+def registered_partitions(spark: SparkSession, database: str, table: str) -> DataFrame:
+    """The ``partition_path`` of each partition that the catalog has for a table."""
+    name = _holder_of_files(spark, database, table)
+    return spark.sql(f"SHOW PARTITIONS {name}").toDF("partition_path")
+
+
 def partition_counts(spark: SparkSession, database: str, table: str) -> DataFrame:
     """Each partition that the catalog has for a table, with the rows that the table returns."""
-    name = identifier(database, table)
-    registered = spark.sql(f"SHOW PARTITIONS {name}").toDF("partition_path")
-    path = F.format_string("year=%s/month=%s/day=%s", *DATE_PARTS).alias("partition_path")
-    counted = spark.table(name).groupBy(*DATE_PARTS).count().select(path, "count")
+    path = partition_folder(DATE_PARTS).alias("partition_path")
+    rows = spark.table(identifier(database, table))
+    counted = rows.groupBy(*DATE_PARTS).count().select(path, "count")
+    registered = registered_partitions(spark, database, table)
     return registered.join(counted, "partition_path", "left").select(
         F.lit(table).alias("table_name"),
         "partition_path",
@@ -83,8 +121,10 @@ def partition_counts(spark: SparkSession, database: str, table: str) -> DataFram
 def describe_table(spark: SparkSession, database: str, table: str) -> DataFrame:
     """A table's columns in order, with their types and whether they partition it."""
     columns = spark.catalog.listColumns(identifier(database, table))
+    stored = spark.catalog.listColumns(_holder_of_files(spark, database, table))
+    partitioning = {column.name for column in stored if column.isPartition}
     rows = [
-        (column.name, position, column.dataType, column.isPartition)
+        (column.name, position, column.dataType, column.name in partitioning)
         for position, column in enumerate(columns, 1)
     ]
     return literal_table(spark, rows, _DESCRIPTION)
@@ -106,6 +146,18 @@ def run_sql(
         spark.catalog.setCurrentDatabase(previous)
 
 
+def _holder_of_files(spark: SparkSession, database: str, table: str) -> str:
+    """The table itself, or the table of lines if it is the view over a raw zone."""
+    lines = identifier(database, table + _LINES)
+    return lines if spark.catalog.tableExists(lines) else identifier(database, table)
+
+
+def _points_to(spark: SparkSession, name: str, path: str) -> bool:
+    details = {row[0]: row[1] for row in spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()}
+    known = details.get("Location")
+    return known is not None and qualified(spark, known) == qualified(spark, path)
+
+
 def _location(spark: SparkSession, path: str) -> str:
     escaped = qualified(spark, path).replace("\\", "\\\\").replace("'", "\\'")
     return f"LOCATION '{escaped}'"

@@ -4,24 +4,25 @@ Writes do not shuffle. What lands together arrived on the same few dates, so eac
 fills large files.
 """
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugeline.functions.partitions import DATE_PARTS, between_days, date_parts, day_folder
+from gaugeline.functions.partitions import DATE_PARTS, date_parts, day_folder
 from gaugeline.functions.payloads import unpack
 from gaugeline.schemas import DATE_PARTITION, RAW_EVENT, STRING, TIMESTAMP, struct
 from gaugeline.sources.storage import matching_paths
-from gaugeline.sources.tables import empty_table, file_stream, has_commit_log, write_partitions
+from gaugeline.sources.tables import empty_table, file_stream, write_partitions
 
 _LINE = struct(line=STRING)
-_DATED_LINE = struct(_LINE, DATE_PARTITION)
+DATED_LINE = struct(_LINE, DATE_PARTITION)
 
 
 def dated_lines(df: DataFrame, text: Column | str, arrived_at: Column | str) -> DataFrame:
     """The zone's layout: one ``line`` of text and its arrival date."""
-    return df.withColumns(date_parts(arrived_at)).select(text, *DATE_PARTS).toDF(*_DATED_LINE.names)
+    return df.withColumns(date_parts(arrived_at)).select(text, *DATE_PARTS).toDF(*DATED_LINE.names)
 
 
 def write_raw(lines: DataFrame, path: str) -> None:
@@ -43,21 +44,24 @@ def scan_raw_lines(
     ``line_no``. Date folders are discovered, so none needs registering, and the files of other
     dates are not even listed.
     """
-    # Only a stream's commit log can tell its files from those that failed tasks left behind.
-    folders = [path] if has_commit_log(spark, path) else _date_folders(spark, path, first, last)
+    return scan_folders(spark, path, date_folders(spark, path, first, last))
+
+
+def scan_folders(spark: SparkSession, path: str, folders: Sequence[str]) -> DataFrame:
+    """``scan_raw_lines`` for some of the zone's ``date_folders``."""
     if folders:
-        reader = spark.read.schema(_DATED_LINE).option("basePath", path)
+        reader = spark.read.schema(DATED_LINE).option("basePath", path)
         file = F.col("_metadata")
-        lines = reader.text(folders, lineSep="\n").withColumns(
+        lines = reader.text(list(folders), lineSep="\n").withColumns(
             {"file_id": file["file_path"], "landed_at": file["file_modification_time"]}
         )
     else:
-        lines = empty_table(spark, struct(_DATED_LINE, file_id=STRING, landed_at=TIMESTAMP))
-    wanted = lines.where(between_days(first, last))
-    return wanted.withColumn("line_no", F.monotonically_increasing_id())
+        lines = empty_table(spark, struct(DATED_LINE, file_id=STRING, landed_at=TIMESTAMP))
+    return lines.withColumn("line_no", F.monotonically_increasing_id())
 
 
-def _date_folders(spark: SparkSession, path: str, first: date, last: date) -> list[str]:
+def date_folders(spark: SparkSession, path: str, first: date, last: date) -> list[str]:
+    """The paths of the zone's folders for the dates from ``first`` to ``last``."""
     return [
         folder
         for folder in matching_paths(spark, f"{path}/year=*/month=*/day=*")
@@ -78,17 +82,20 @@ def scan_raw_table(
     spark: SparkSession, path: str, first: date = date.min, last: date = date.max
 ) -> DataFrame:
     """The events that arrived from ``first`` to ``last``, with their arrival date."""
-    return parse_lines(scan_raw_lines(spark, path, first, last).select(*_DATED_LINE.names))
+    return parse_lines(scan_raw_lines(spark, path, first, last).select(*DATED_LINE.names))
+
+
+def scan_text(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
+    """Every ``line`` of every file under some folders, however they are nested."""
+    return spark.read.schema(_LINE).text(list(folders), lineSep="\n", recursiveFileLookup=True)
 
 
 def scan_raw_json(spark: SparkSession, path: str) -> DataFrame:
     """The events in every file under ``path``, however its folders are nested."""
-    return parse_lines(spark.read.schema(_LINE).text(path, lineSep="\n", recursiveFileLookup=True))
+    return parse_lines(scan_text(spark, [path]))
 
 
 def stream_raw_json(spark: SparkSession, path: str, max_bytes: int | None = None) -> DataFrame:
     """``scan_raw_json`` as a stream of new files, at most ``max_bytes`` to a micro-batch."""
-    reader = file_stream(spark, _LINE)
-    if max_bytes is not None:
-        reader = reader.option("maxBytesPerTrigger", max_bytes)
+    reader = file_stream(spark, _LINE, max_bytes)
     return parse_lines(reader.text(path, lineSep="\n", recursiveFileLookup=True))

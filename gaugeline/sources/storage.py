@@ -1,11 +1,13 @@
 """Shared scratch space, and the little file-system access that DataFrames do not offer."""
 
 import atexit
+import json
 import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from typing import Any
 
 from pyspark.sql import SparkSession
 
@@ -64,6 +66,42 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return [match.getPath().toString() for match in file_system.globStatus(location) or []]
 
 
+def count_matches(spark: SparkSession, pattern: str) -> int:
+    """How many ``matching_paths`` there are."""
+    file_system, location = _locate(spark, pattern)
+    return len(file_system.globStatus(location) or [])
+
+
+def folder_state(spark: SparkSession, path: str) -> list[int]:
+    """A folder's time of change, files and bytes, which show a change without a listing."""
+    file_system, location = _locate(spark, path)
+    changed_at = file_system.getFileStatus(location).getModificationTime()
+    content = file_system.getContentSummary(location)
+    return [changed_at, content.getFileCount(), content.getLength()]
+
+
+def write_note(spark: SparkSession, path: str, content: Any) -> None:
+    """Write a small new JSON file that is either there whole or not at all."""
+    folder, _, name = path.rpartition("/")
+    draft = f"{folder}/.{name}.{uuid.uuid4().hex}"
+    write_bytes(spark, draft, json.dumps(content).encode())
+    file_system, location = _locate(spark, path)
+    if not file_system.rename(_locate(spark, draft)[1], location):
+        raise OSError(f"could not write {path}")
+
+
+def read_note(spark: SparkSession, path: str) -> Any:
+    """What ``write_note`` wrote, or None."""
+    file_system, location = _locate(spark, path)
+    if not file_system.exists(location):
+        return None
+    stream = file_system.open(location)
+    try:
+        return json.loads(stream.readAllBytes())
+    finally:
+        stream.close()
+
+
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Write a small new file in any store that Spark can reach."""
     file_system, location = _locate(spark, path)

@@ -5,18 +5,19 @@ every task has succeeded, so a lost executor leaves the table as it was, and a j
 partitions that it replaces. A table takes one writer at a time.
 """
 
+import uuid
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from gaugeline.functions.literals import literal
-from gaugeline.functions.partitions import DATE_PARTS
+from gaugeline.functions.partitions import DATE_PARTS, partition_folder
 from gaugeline.plans.materialize import materialize_measured
 from gaugeline.schemas import PROCESSED_TABLE
-from gaugeline.sources.storage import exists
+from gaugeline.sources.storage import exists, matching_paths
 
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -28,7 +29,7 @@ def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
 def literal_table(spark: SparkSession, rows: Sequence[Sequence], schema: StructType) -> DataFrame:
     """A few rows of settings or metadata, in a form that the optimizer knows to be small."""
     structs = [F.struct(*map(literal, row)).cast(schema) for row in rows]
-    return spark.tvf.inline(F.array(*structs))
+    return spark.tvf.inline(F.array(*structs)) if rows else empty_table(spark, schema)
 
 
 def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -38,10 +39,16 @@ def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return spark.read.schema(schema).parquet(path).select(*schema.names)
 
 
-def file_stream(spark: SparkSession, schema: StructType) -> DataStreamReader:
-    """A reader for the files that appear in a folder, whatever their age."""
+def file_stream(
+    spark: SparkSession, schema: StructType, max_bytes: int | None = None
+) -> DataStreamReader:
+    """A reader for the files that appear in a folder, whatever their age.
+
+    A micro-batch takes files up to ``max_bytes``, and always at least one. The rest wait.
+    """
     # By default a file is passed over if it is a week older than the newest, as restored ones are.
-    return spark.readStream.schema(schema).option("maxFileAge", "36500d")
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
+    return reader if max_bytes is None else reader.option("maxBytesPerTrigger", max_bytes)
 
 
 def has_commit_log(spark: SparkSession, path: str) -> bool:
@@ -50,14 +57,44 @@ def has_commit_log(spark: SparkSession, path: str) -> bool:
 
 
 def write_partitions(
-    df: DataFrame, path: str, partition_by: Sequence[str], mode: str, file_format: str = "parquet"
+    df: DataFrame,
+    path: str,
+    partition_by: Sequence[str],
+    mode: str,
+    file_format: str = "parquet",
+    prefix: str = "part",
 ) -> None:
-    """Write Snappy Parquet or plain lines. ``overwrite`` replaces only the partitions in ``df``."""
+    """Write Snappy Parquet or plain lines, in files whose names begin with ``prefix``.
+
+    ``overwrite`` replaces only the partitions in ``df``.
+    """
     if has_commit_log(df.sparkSession, path):
         raise ValueError(f"{path} belongs to a streaming job; readers would not see this write")
-    compression = "snappy" if file_format == "parquet" else "none"
-    writer = df.write.options(partitionOverwriteMode="dynamic", compression=compression)
-    writer.save(path, file_format, mode, list(partition_by))
+    options = {
+        "partitionOverwriteMode": "dynamic",
+        "compression": "snappy" if file_format == "parquet" else "none",
+        "mapreduce.output.basename": prefix,
+        # A working folder of its own, or the commit would take along what a crashed job left.
+        "mapreduce.job.application.attempt.id": uuid.uuid4().int % (1 << 31),
+    }
+    df.write.options(**options).save(path, file_format, mode, list(partition_by))
+
+
+def not_yet_written(
+    df: DataFrame, path: str, partition_by: Sequence[str], file_format: str, prefix: str
+) -> DataFrame:
+    """The rows that an interrupted append of ``df`` under this file prefix did not get in.
+
+    Only that append's own files, in the partitions of ``df``, are looked for and read.
+    """
+    spark = df.sparkSession
+    df, folders = touched_partitions(df, partition_by)
+    patterns = (f"{path}/{folder}/{prefix}-*" for folder in folders)
+    files = [file for pattern in patterns for file in matching_paths(spark, pattern)]
+    if not files:
+        return df
+    reader = spark.read.schema(df.schema).options(basePath=path, lineSep="\n")
+    return df.exceptAll(reader.load(files, file_format).select(*df.columns))
 
 
 def rebalanced(df: DataFrame, partition_by: Sequence[str] = tuple(DATE_PARTS)) -> DataFrame:
@@ -70,14 +107,17 @@ def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) ->
     write_partitions(rebalanced(df, partition_by), path, partition_by, "overwrite")
 
 
+def bucket_of(keys: Sequence[str], buckets: int) -> Column:
+    """A partition number by a hash of the keys. ``buckets`` must stay the same for a table."""
+    return F.pmod(F.xxhash64(*keys), F.lit(buckets))
+
+
 def touched_partitions(
     changes: DataFrame, partition_by: Sequence[str]
 ) -> tuple[DataFrame, list[str]]:
     """``changes`` materialized, and the folder names of their partitions (dates or numbers)."""
-    folder = F.concat_ws(
-        "/", *(F.concat(F.lit(f"{name}="), F.col(name).cast("string")) for name in partition_by)
-    )
-    changes, measured = materialize_measured(changes, folders=F.collect_set(folder))
+    folders = F.collect_set(partition_folder(partition_by))
+    changes, measured = materialize_measured(changes, folders=folders)
     return changes, sorted(measured["folders"])
 
 
@@ -97,11 +137,12 @@ def merge_partitions(
     path: str,
     partition_by: Sequence[str],
     merge: Callable[[DataFrame, DataFrame], DataFrame],
-) -> None:
-    """Rewrite the partitions that ``changes`` touch as ``merge(stored rows, changes)``."""
+) -> list[str]:
+    """Rewrite and name the partitions that ``changes`` touch, as ``merge(stored, changes)``."""
     changes, folders = touched_partitions(changes, partition_by)
     stored = read_partitions(changes.sparkSession, path, changes.schema, folders)
     replace_partitions(merge(stored, changes), path, partition_by)
+    return folders
 
 
 def upsert_rows(

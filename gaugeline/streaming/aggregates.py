@@ -2,13 +2,13 @@
 
 A watermark would let one clock that runs ahead make every other row late, and without one the
 state store would hold every period for ever. So the table is the state: each micro-batch is
-aggregated on its own and merged into the dates that it touches.
+aggregated on its own and merged into the partitions that it touches.
 """
 
 from collections.abc import Callable
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -17,10 +17,9 @@ from gaugeline.functions.times import MINUTE, floor_time
 from gaugeline.operators.devices import SILENCE, activity_spans, join_sessions
 from gaugeline.operators.logs import log_metrics
 from gaugeline.operators.metrics import SERIES_PERIOD, period_statistics, value_counts
-from gaugeline.plans.materialize import measured_lookup
 from gaugeline.schemas import DOUBLE, LONG, STRING, TIMESTAMP, struct
 from gaugeline.sources import tables
-from gaugeline.streaming.sinks import MICRO_BATCH, append_once, to_handler
+from gaugeline.streaming.sinks import MICRO_BATCH, to_handler
 
 LOG_METRICS = struct(
     log_group=STRING, period_start=TIMESTAMP, entry_count=LONG, error_count=LONG, write_count=LONG
@@ -57,7 +56,7 @@ def track_log_metrics(
         periods = rows.groupBy("date", "period_start", "log_group")
         return periods.agg(*(F.sum(count).alias(count) for count in counts))
 
-    handle = _merging(log_metrics, combine, "period_start", target)
+    handle = _merging(log_metrics, combine, target, date=F.to_date("period_start"))
     return to_handler(logs, handle, checkpoint, every)
 
 
@@ -83,8 +82,8 @@ def track_district_averages(
     handle = _merging(
         lambda batch: batch.groupBy(*keys).agg(*measures),
         lambda rows: rows.groupBy("date", *keys).agg(*measures),
-        "bucket_15m",
         target,
+        date=F.to_date("bucket_15m"),
     )
     return to_handler(singles, handle, checkpoint, every)
 
@@ -95,31 +94,31 @@ def track_period_metrics(
     checkpoint: str,
     every: timedelta | None = None,
     period: timedelta = MINUTE,
+    buckets: int = 1,
 ) -> StreamingQuery:
     """Keep a ``PERIOD_METRICS`` table of each series' sum and exact p99 per period.
 
     An exact p99 needs all of a period's values, too many for one entry of the state store. They
-    are kept as a table of value counts, from which the periods touched are worked out again.
+    are kept as a table of value counts. Both tables are split by hour and into ``buckets`` of
+    series, whose number must stay the same, and only the partitions touched are worked out again.
     """
     history = f"{checkpoint}/values"
-    date = F.to_date("period_start")
+    layout = {
+        "hour": F.date_format("period_start", "yyyy-MM-dd'T'HH"),
+        "bucket": tables.bucket_of(SERIES_PERIOD[:-1], buckets),
+    }
+
+    def combine(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*layout, *SERIES_PERIOD, "value").agg(F.sum("count").alias("count"))
+
+    remember = _merging(lambda batch: value_counts(batch, period), combine, history, **layout)
     names = {"total": "sum_value", "quantile": "p99_value"}
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        counts = value_counts(batch, period).withColumn("date", date)
-        counts, dates = tables.touched_partitions(counts, ["date"])
-        append_once(counts, history, batch_id, ["date"])
-
-        oldest = F.min(F.unix_micros("period_start"))
-        touched, reach = measured_lookup(counts.select(*SERIES_PERIOD).distinct(), oldest=oldest)
-        values = (
-            tables.read_partitions(batch.sparkSession, history, counts.schema, dates)
-            # Lets the scan skip the files of the micro-batches that are long past.
-            .where(F.col("period_start") >= F.timestamp_micros(F.lit(reach["oldest"] or 0)))
-            .join(touched, SERIES_PERIOD, "left_semi")
-        )
+        schema, touched = value_counts(batch, period).schema, remember(batch, batch_id)
+        values = tables.read_partitions(batch.sparkSession, history, schema, touched)
         changed = period_statistics(values, 0.99).withColumnsRenamed(names)
-        tables.upsert_rows(changed.withColumn("date", date), target, SERIES_PERIOD, ["date"])
+        tables.replace_partitions(changed.withColumns(layout), target, list(layout))
 
     return to_handler(samples, handle, checkpoint, every)
 
@@ -130,16 +129,19 @@ def track_sessions(
     checkpoint: str,
     every: timedelta | None = None,
     silence: timedelta = SILENCE,
+    buckets: int = 4,
 ) -> StreamingQuery:
     """Keep each device's spells of activity, which late readings extend and join.
 
     Sessions are stored cut at midnight, so a device that never pauses keeps no old date open.
+    Each date is split into ``buckets`` of devices, whose number must stay the same.
     """
     handle = _merging(
         lambda batch: activity_spans(batch, silence),
-        lambda spans: join_sessions(spans, silence, ["device_id", "date"]),
-        "session_start",
+        lambda spans: join_sessions(spans, silence, ["device_id", "date", "bucket"]),
         target,
+        date=F.to_date("session_start"),
+        bucket=tables.bucket_of(["device_id"], buckets),
     )
     return to_handler(readings.select("device_id", "event_timestamp"), handle, checkpoint, every)
 
@@ -152,24 +154,24 @@ def read_sessions(spark: SparkSession, target: str, silence: timedelta = SILENCE
 def _merging(
     summarise: Callable[[DataFrame], DataFrame],
     combine: Callable[[DataFrame], DataFrame],
-    time: str,
     target: str,
-) -> Callable[[DataFrame, int], None]:
-    """A handler that combines a micro-batch's summary with the stored rows of the same dates.
+    **layout: Column,
+) -> Callable[[DataFrame, int], list[str]]:
+    """A handler that combines a micro-batch's summary with the stored rows of its partitions.
 
-    The table is partitioned by the ``date`` of ``time``. Each date notes the last micro-batch
-    that it took in, so one that is repeated after a failure is not counted twice.
+    ``layout`` gives the partition columns. Each partition notes the last micro-batch that it took
+    in, so one that is repeated after a failure is not counted twice.
     """
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
+    def handle(batch: DataFrame, batch_id: int) -> list[str]:
         number = F.lit(batch_id).cast("long")
 
         def merge(stored: DataFrame, new: DataFrame) -> DataFrame:
-            done = stored.where(F.col(MICRO_BATCH) == batch_id).select("date").distinct()
-            rows = stored.unionByName(new.join(done, "date", "left_anti"))
+            done = stored.where(F.col(MICRO_BATCH) == batch_id).select(*layout).distinct()
+            rows = stored.unionByName(new.join(done, list(layout), "left_anti"))
             return combine(rows).withColumn(MICRO_BATCH, number)
 
-        summary = summarise(batch).withColumns({MICRO_BATCH: number, "date": F.to_date(time)})
-        tables.merge_partitions(summary, target, ["date"], merge)
+        summary = summarise(batch).withColumns({MICRO_BATCH: number, **layout})
+        return tables.merge_partitions(summary, target, list(layout), merge)
 
     return handle

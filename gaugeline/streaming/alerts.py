@@ -11,9 +11,10 @@ from gaugeline.operators.anomalies import SERIES_VALUE, outliers, spikes
 from gaugeline.operators.job_events import job_failure_alerts
 from gaugeline.operators.refine import refine
 from gaugeline.operators.series import SERIES
+from gaugeline.plans.materialize import lookup_table
 from gaugeline.schemas import DOUBLE, LONG, STRING, TIMESTAMP, struct
-from gaugeline.streaming.sinks import append_once, to_files, to_handler
-from gaugeline.streaming.state import StateTable
+from gaugeline.sources import tables
+from gaugeline.streaming.sinks import MICRO_BATCH, append_once, to_files, to_handler
 
 JOB_ALERT = struct(event_id=LONG, job_name=STRING, state=STRING, started_on=STRING, message=STRING)
 _POINT = struct(
@@ -39,25 +40,43 @@ def alert_on_spikes(
     every: timedelta | None = None,
     history: int = 10,
     factor: float = 3.0,
+    buckets: int = 16,
 ) -> StreamingQuery:
     """Append a ``SPIKE_ALERT`` for each finite reading far above its series' recent mean.
 
-    The last ``history`` values of every series are remembered, however old. Each series should
-    arrive in time order; a straggler is judged by the remembered values that precede it.
+    The last ``history`` values of every series are remembered, however old, in ``buckets`` whose
+    number must stay the same. A micro-batch opens only the buckets of its own series. Each series
+    should arrive in time order; a straggler is judged by the remembered values that precede it.
     """
-    memory = StateTable(f"{checkpoint}/recent", _POINT)
+    memory = f"{checkpoint}/recent"
     newest_first = Window.partitionBy(*SERIES).orderBy(
         F.desc("event_timestamp"), F.desc("metric_value")
     )
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        remembered = memory.before(batch.sparkSession, batch_id).withColumn("is_new", F.lit(False))
-        rows = remembered.unionByName(batch.withColumn("is_new", F.lit(True)))
-        alerts = spikes(rows, history, factor).where("is_new")
-        append_once(alerts.select(*SPIKE_ALERT.names), target, batch_id)
+    def latest(rows: DataFrame) -> DataFrame:
         # Spark applies this limit in every input partition first, so no series is shuffled whole.
         aged = rows.withColumn("age", F.row_number().over(newest_first))
-        memory.save(aged.where(F.col("age") <= history), batch_id)
+        return aged.where(F.col("age") <= history).drop("age")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        labels = {
+            MICRO_BATCH: F.lit(batch_id).cast("long"),
+            "series": F.xxhash64(*SERIES),
+            "bucket": tables.bucket_of(SERIES, buckets),
+        }
+        new, touched = tables.touched_partitions(batch.withColumns(labels), ["bucket"])
+        stored = tables.read_partitions(batch.sparkSession, memory, new.schema, touched)
+        earlier = stored.where(F.col(MICRO_BATCH) < batch_id)
+        arrived = lookup_table(new.select("series").distinct())
+        remembered = latest(earlier.join(arrived, "series", "left_semi"))
+
+        alerts = spikes(remembered.unionByName(new), history, factor)
+        fresh = alerts.where(F.col(MICRO_BATCH) == batch_id)
+        append_once(fresh.select(*SPIKE_ALERT.names), target, batch_id)
+        # The earlier values stay beside the new ones, so a repeated micro-batch finds them intact.
+        idle = earlier.join(arrived, "series", "left_anti")
+        kept = idle.unionByName(remembered).unionByName(latest(new))
+        tables.replace_partitions(kept, memory, ["bucket"])
 
     points = readings.where(is_finite("metric_value")).select(*SERIES_VALUE)
     return to_handler(points, handle, checkpoint, every)

@@ -3,24 +3,27 @@
 There is no watermark. A late event lands under its arrival date and is filed under its own.
 """
 
+import math
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from gaugeline.functions.numbers import quotient
 from gaugeline.functions.partitions import DATE_PARTS
 from gaugeline.jobs.intake import landing_lines
 from gaugeline.operators import ingest
-from gaugeline.operators.deliveries import RECORD_KEY, first_deliveries
+from gaugeline.operators.deliveries import first_deliveries
 from gaugeline.operators.refine import refine
-from gaugeline.plans.materialize import materialize_measured
-from gaugeline.schemas import LONG, STRING, TIMESTAMP, struct
-from gaugeline.sources import catalog
-from gaugeline.sources.raw_zone import stream_raw_json
+from gaugeline.plans.ordering import with_position
+from gaugeline.schemas import INT, LONG, STRING, TIMESTAMP, struct
+from gaugeline.sources.storage import read_note, temporary_folder, write_note
 from gaugeline.sources.tables import read_table
-from gaugeline.streaming.sinks import MICRO_BATCH, append_once, to_files, to_handler, to_table
+from gaugeline.streaming.key_index import KeyIndex
+from gaugeline.streaming.sinks import append_once, appender, to_handler, to_table
 
+LANDED_BATCH = struct(batch_id=LONG, shard_id=STRING, round_no=INT, records_written=LONG)
 FIRST_DELIVERY = struct(
     shard_id=STRING,
     sequence_number=STRING,
@@ -37,7 +40,49 @@ def land_records(
     """Decode and stamp a stream of delivered batches and land the good records."""
     stamped = ingest.stamp_processed_at(ingest.decode_records(batches))
     lines = landing_lines(stamped, "delivered_at")
-    return to_files(lines, raw_path, "text", DATE_PARTS, checkpoint, every)
+    return to_table(lines, raw_path, "text", DATE_PARTS, checkpoint, every)
+
+
+def drain_records(
+    batches: DataFrame,
+    raw_path: str,
+    log_path: str,
+    checkpoint: str,
+    max_batches: int,
+    every: timedelta | None = None,
+) -> StreamingQuery:
+    """Land a backlog of deliveries, oldest first, at most ``max_batches`` at a time.
+
+    The limit only paces the work. Each portion's lines, and its ``LANDED_BATCH`` rows in the table
+    at ``log_path``, are saved before the next begins, and a restart goes on from there.
+    """
+    spark = batches.sparkSession
+    append = appender(spark, raw_path, "text", DATE_PARTS, checkpoint)
+
+    def land(portion: DataFrame, batch_id: int, number: int) -> None:
+        records = ingest.decode_records(portion)
+        append(landing_lines(ingest.stamp_processed_at(records), "delivered_at"), batch_id, number)
+        landed = records.groupBy("batch_id", "shard_id").agg(
+            F.count("body").alias("records_written"), F.lit(number).alias("round_no")
+        )
+        append_once(landed, log_path, batch_id, ["round_no"])
+
+    def handle(backlog: DataFrame, batch_id: int) -> None:
+        first = read_note(spark, f"{checkpoint}/portions/next-after-{batch_id - 1}") or 1
+        queue, waiting = with_position(backlog, ["delivered_at", "batch_id"])
+        numbers = range(first, first + math.ceil(waiting / max_batches))
+        with temporary_folder(spark, "backlog") as folder:
+            portions = queue.withColumn("portion", first + quotient(F.col("position"), max_batches))
+            portions.write.mode("append").partitionBy("portion").parquet(folder)
+            for number in numbers:
+                if read_note(spark, done := f"{checkpoint}/portions/done-{number}") is None:
+                    portion = read_table(spark, f"{folder}/portion={number}", backlog.schema)
+                    land(portion, batch_id, number)
+                    write_note(spark, done, batch_id)
+        if read_note(spark, after := f"{checkpoint}/portions/next-after-{batch_id}") is None:
+            write_note(spark, after, numbers.stop)
+
+    return to_handler(batches, handle, checkpoint, every)
 
 
 def land_requests(
@@ -46,33 +91,17 @@ def land_requests(
     """Validate a stream of requests and land the accepted bodies, with no broker in between."""
     timed = ingest.default_event_time(ingest.accepted(ingest.validate_requests(requests)))
     lines = landing_lines(ingest.stamp_processed_at(timed, "received_at"), "received_at")
-    return to_files(lines, raw_path, "text", DATE_PARTS, checkpoint, every)
+    return to_table(lines, raw_path, "text", DATE_PARTS, checkpoint, every)
 
 
 def load_readings(
     raw: DataFrame, target: str, checkpoint: str, every: timedelta | None = None
 ) -> StreamingQuery:
-    """Refine a stream of raw events and append the readings to their event dates."""
-    return to_table(refine(raw), target, DATE_PARTS, checkpoint, every)
-
+    """Refine a stream of raw events and append the readings to their event dates.
 
-def run_incremental_etl(
-    spark: SparkSession,
-    source: str,
-    target: str,
-    checkpoint: str,
-    database: str,
-    table: str = catalog.PROCESSED.table,
-    max_batch_bytes: int = 256 << 30,
-) -> None:
-    """One scheduled load: refine the files that no earlier run has seen, then update the catalog.
-
-    A backlog is worked off in steps of ``max_batch_bytes``, each of which moves the bookmark.
+    For a raw zone that lives long or is compacted, schedule ``run_incremental_etl`` instead.
     """
-    raw = stream_raw_json(spark, source, max_batch_bytes)
-    load_readings(raw, target, checkpoint).awaitTermination()
-    catalog.create_database(spark, database)
-    catalog.register_table(spark, catalog.PROCESSED, database, table, target)
+    return to_table(refine(raw), target, "parquet", DATE_PARTS, checkpoint, every)
 
 
 def drop_redeliveries(
@@ -80,16 +109,12 @@ def drop_redeliveries(
 ) -> StreamingQuery:
     """Append each record's first delivery to a table, however late it is delivered again.
 
-    The table is its own memory. Sequence numbers grow, so Parquet statistics confine the lookup
-    to the files that reach as far as the micro-batch's lowest number.
+    The keys seen are kept in an index, of which a micro-batch reads and rewrites only the ranges
+    that its own keys fall into.
     """
+    index = KeyIndex(f"{checkpoint}/index")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        firsts, seen = materialize_measured(first_deliveries(batch), low=F.min("sequence_number"))
-        stored = read_table(batch.sparkSession, target, struct(FIRST_DELIVERY, micro_batch=LONG))
-        earlier = stored.where(
-            (F.col(MICRO_BATCH) < batch_id) & (F.col("sequence_number") >= F.lit(seen["low"]))
-        )
-        append_once(firsts.join(earlier, RECORD_KEY, "left_anti"), target, batch_id)
+        append_once(index.admit(first_deliveries(batch), batch_id), target, batch_id)
 
     return to_handler(batches, handle, checkpoint, every)

@@ -9,14 +9,13 @@ import uuid
 from collections.abc import Callable, Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from gaugeline.functions.times import MILLISECOND
-from gaugeline.schemas import STRING, struct
-from gaugeline.sources.storage import matching_paths, qualified
-from gaugeline.sources.tables import read_table, rebalanced, write_partitions
+from gaugeline.sources.storage import matching_paths, read_note, write_note
+from gaugeline.sources.tables import not_yet_written, rebalanced, write_partitions
 
 MICRO_BATCH = "micro_batch"
 
@@ -40,31 +39,45 @@ def to_files(
 def to_table(
     stream: DataFrame,
     path: str,
+    file_format: str,
     partition_by: Sequence[str],
     checkpoint: str,
     every: timedelta | None,
 ) -> StreamingQuery:
-    """Append a stream to a plain Parquet table, exactly once.
+    """Append a stream to plain files, exactly once.
+
+    There is no commit log, so other engines can read the files and batch jobs can maintain them
+    between runs.
+    """
+    append = appender(stream.sparkSession, path, file_format, partition_by, checkpoint)
+    return to_handler(stream, append, checkpoint, every)
+
+
+def appender(
+    spark: SparkSession, path: str, file_format: str, partition_by: Sequence[str], checkpoint: str
+) -> Callable[..., None]:
+    """A function that appends the rows of a micro-batch, or of one numbered part of it, just once.
 
-    There is no commit log, so other engines can read the table and batch jobs can maintain it
-    between runs. Instead the files note each row's ``load_id``, and a micro-batch that is
-    repeated after a failure adds only the rows that its first attempt did not get in.
+    The files are named after the micro-batch, and one that is repeated after a failure adds only
+    the rows that its first attempt did not get in.
     """
-    spark = stream.sparkSession
-    job = uuid.uuid5(uuid.NAMESPACE_URL, qualified(spark, checkpoint)).hex[:12]
+    note = f"{checkpoint}/job.json"
+    if (job := read_note(spark, note)) is None:
+        write_note(spark, note, job := uuid.uuid4().hex[:12])
     # Spark writes a micro-batch's offsets before it runs, so only these can be repeats.
     offsets = matching_paths(spark, f"{checkpoint}/progress/offsets/[0-9]*")
     begun_earlier = {int(file.rsplit("/", 1)[1]) for file in offsets}
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        load_id = f"{job}-{batch_id}"
+    def append(rows: DataFrame, batch_id: int, part: int = 0) -> None:
+        prefix = f"stream-{job}-{batch_id}-{part}"
         if batch_id in begun_earlier:
-            stored = read_table(batch.sparkSession, path, struct(batch.schema, load_id=STRING))
-            batch = batch.exceptAll(stored.where(F.col("load_id") == load_id).drop("load_id"))
-        rows = rebalanced(batch, partition_by).withColumn("load_id", F.lit(load_id))
-        write_partitions(rows, path, partition_by, "append")
+            rows = not_yet_written(rows, path, partition_by, file_format, prefix)
+        # Lines that arrive together share a few dates, and need no shuffle to fill large files.
+        if file_format != "text":
+            rows = rebalanced(rows, partition_by)
+        write_partitions(rows, path, partition_by, "append", file_format, prefix)
 
-    return to_handler(stream, handle, checkpoint, every)
+    return append
 
 
 def to_handler(

@@ -50,6 +50,14 @@ def test_requests_become_an_exported_report(run, tmp_path, database):
     assert (row["metric_name"], row["avg_value"], row["sample_count"]) == ("noise", "2.0", "2")
 
 
+def test_a_batch_size_paces_a_stream_and_drops_nothing(run, tmp_path):
+    for number in range(3):
+        deliver(tmp_path / "inbox", [request(number, event_line())], schemas.REQUEST)
+    run("land-requests --requests ~/inbox --raw-path ~/raw --checkpoint ~/job --max-batch-bytes 1")
+    assert len(data_files(tmp_path / "job/progress/commits")) == 3
+    assert [len(file.read_text().splitlines()) for file in data_files(tmp_path / "raw")] == [1] * 3
+
+
 def test_the_standard_alarms_notice_a_silent_processor(spark, run, tmp_path):
     deliver(tmp_path / "samples", [], schemas.METRIC_SAMPLE)
     run("standard-alarms --deployment dev --parquet ~/rules")

@@ -9,6 +9,7 @@ from gaugeline import schemas
 from gaugeline.jobs.audit import audit_lake
 from gaugeline.queries import lake
 from gaugeline.sources import catalog, export, storage
+from gaugeline.sources.raw_zone import scan_raw_table
 from gaugeline.sources.tables import write_processed
 from gaugeline.streaming.intake import land_records
 from tests.streams import StreamRig
@@ -65,6 +66,36 @@ def test_sql_reaches_both_tables_by_name(spark, tmp_path, database):
     assert spark.catalog.currentDatabase() == "default"
 
 
+def test_sql_over_dirty_lines_sees_what_the_load_sees(spark, tmp_path, database):
+    # The malformed lines are made up for this test.
+    good, root = event_line(), str(tmp_path)
+    lines = [good, f"[{good},{good}]", f"{good} junk", good.replace('"', "'"), "", "{}\r{}"]
+    zone = land(Path(catalog.RAW.path(root)), [*lines, event_line(metrics={"a": "NaN"})])
+    through_sql = catalog.run_sql(spark, root, "FROM telemetry_raw", database)
+    assert_same_rows(tuples(through_sql), tuples(scan_raw_table(spark, zone)))
+    assert tuples(audit_lake(spark, root, database), "row_count")[0] == (6,)
+    described = catalog.describe_table(spark, database, "telemetry_raw").where("is_partition")
+    assert tuples(described, "col_name", "position") == [("year", 8), ("month", 9), ("day", 10)]
+
+
+def test_a_managed_table_is_never_given_up_for_another_location(spark, tmp_path, database):
+    catalog.create_database(spark, database)
+    spark.range(1).write.saveAsTable(f"{database}.theirs")
+    with pytest.raises(ValueError, match="no external table"):
+        catalog.register_table(spark, catalog.PROCESSED, database, "theirs", str(tmp_path))
+    assert spark.table(f"{database}.theirs").count() == 1
+
+
+def test_describing_a_snapshot_leaves_no_file_and_no_database(spark):
+    def state() -> tuple:
+        files = Path(storage.shared_folder(spark)).rglob("*.parquet")
+        return set(files), tuples(spark.sql("SHOW DATABASES"))
+
+    before = state()
+    assert lake.catalog_describe(spark, data_dir("sf0.001")).count() == 13
+    assert state() == before
+
+
 def test_audit_reports_what_is_missing_and_counts_every_file(spark, tmp_path, database):
     root = str(tmp_path)
     for _ in range(12):

@@ -1,5 +1,6 @@
 """Jobs that write the table of readings and its summaries: reruns, late data and failed tasks."""
 
+import os
 from datetime import date, timedelta
 
 import pyarrow.parquet as pq
@@ -7,11 +8,12 @@ import pytest
 from pyspark import TaskContext
 
 from gaugeline import schemas
-from gaugeline.jobs import load, summaries
+from gaugeline.jobs import incremental, load, summaries
+from gaugeline.jobs.incremental import read_run_log, run_incremental_etl
 from gaugeline.jobs.maintenance import write_deduplicated
 from gaugeline.operators import versions, volumes
+from gaugeline.sources.bookmark import Bookmark
 from gaugeline.sources.tables import scan_processed, write_processed
-from gaugeline.streaming.intake import run_incremental_etl
 from tests.support import (
     NAN,
     NOW,
@@ -73,6 +75,75 @@ def test_incremental_load_takes_each_file_once(spark, tmp_path, target, database
     assert partitions(spark, database) == ["year=2026/month=01/day=01", "year=2026/month=01/day=03"]
 
 
+def test_a_run_lists_only_changed_dates_and_takes_files_of_any_age(
+    spark, tmp_path, target, database, monkeypatch
+):
+    def run() -> load.LoadCounts:
+        return run_incremental_etl(spark, str(zone), target, bookmark, database, max_batch_files=2)
+
+    def unseen(self, folders):
+        listed.append([folder[-2:] for folder in folders])
+        return original(self, folders)
+
+    zone, bookmark, listed = tmp_path / "the town's 100% zone", str(tmp_path / "bookmark"), []
+    original = Bookmark.unseen
+    monkeypatch.setattr(Bookmark, "unseen", unseen)
+    for age in (0, 1, 2):
+        land(zone, [event_line(metrics={"a": 1, "b": None}), "not JSON"], NOW - age * DAY)
+    assert run() == load.LoadCounts(6, 3, 3)
+    assert run() == load.LoadCounts()
+
+    known = set(data_files(zone))
+    land(zone, [event_line()], NOW - DAY)
+    os.utime((set(data_files(zone)) - known).pop(), (1, 1))
+    assert run() == load.LoadCounts(1, 0, 1)
+    assert listed == [["01", "02", "03"], ["02"]]
+    log = tuples(read_run_log(spark, bookmark))
+    assert log == [(1, 3, 6, 3, 3, 1), (2, 0, 0, 0, 0, 0), (3, 1, 1, 0, 1, 1)]
+
+
+def test_a_retried_run_is_loaded_and_logged_once_without_opening_other_dates(
+    spark, tmp_path, target, database, monkeypatch
+):
+    def load_and_crash(*arguments):
+        load.load_events(*arguments)
+        data_files(f"{target}/year=2026/month=01/day=02")[0].unlink()
+        raise RuntimeError("a crash halfway through the commit, made up for this test")
+
+    write_processed(table(spark, [reading(at=NOW - 400 * DAY)]), target)
+    data_files(target)[0].write_text("damaged on purpose for this test")
+    source = land(tmp_path / "raw", [event_line(), event_line(at=NOW - DAY)] * 2)
+    (tmp_path / "raw/loose.json").write_text(event_line())
+    arguments = (spark, source, target, str(tmp_path / "bookmark"), database)
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="made up"):
+        patch.setattr(incremental, "load_events", load_and_crash)
+        run_incremental_etl(*arguments)
+
+    assert run_incremental_etl(*arguments) == load.LoadCounts(5, 0, 5)
+    stored = spark.table(f"{database}.telemetry_processed").where("year = '2026'")
+    assert sorted(column(stored, "day")) == ["02"] * 2 + ["03"] * 3
+    assert tuples(read_run_log(spark, arguments[3])) == [(1, 2, 5, 0, 5, 2)]
+
+
+def test_sql_sees_the_files_after_every_kind_of_write(spark, tmp_path, target, database):
+    def devices() -> list[str]:
+        return sorted(column(spark.sql(f"FROM {database}.telemetry_processed"), "device_id"))
+
+    def raw(device: str, age: int):
+        return table(spark, [raw_event(device, NOW - age * DAY)] * 2, schemas.RAW_TABLE)
+
+    load.run_etl(spark, land(tmp_path / "a", [event_line(device="other")]), f"{target}0", database)
+    assert devices() == ["other"]
+    load.run_etl(spark, land(tmp_path / "b", [event_line(device="first")]), target, database)
+    assert devices() == ["first"] and data_files(f"{target}0")
+    load.backfill(raw("filled", 0).union(raw("older", 1)), target, date.min, date.max, database)
+    assert devices() == ["filled", "filled", "older", "older"]
+    write_deduplicated(scan_processed(spark, target), target, database)
+    assert devices() == ["filled", "older"]
+    load.upsert_readings(raw("merged", 1).union(raw("oldest", 2)), target, database=database)
+    assert devices() == ["filled", "merged", "older", "oldest"]
+
+
 def test_backfill_replaces_only_dates_in_range_that_have_readings(spark, target):
     write_processed(table(spark, [reading("old", NOW - age * DAY) for age in range(3)]), target)
     untouched = [file for file in data_files(target) if "day=02" not in str(file)]
@@ -192,6 +263,7 @@ def test_rollup_counts_a_load_once_however_often_it_is_applied(spark, target):
         ("Alderwick", 1, 7.0, 7.0, 7.0),
         (None, 3, 3.0, 1.0, 4.0),
     ]
+    data_files(f"{target}/month=2025-11")[0].write_text("damaged on purpose for this test")
     weekly = summaries.district_stats_from_rollup(spark, target, NOW)
     assert tuples(weekly) == [(None, "air_station", "temperature", 3.0, 1.0, 4.0, 3)]
 

@@ -7,10 +7,31 @@ import pytest
 
 from gaugeline import schemas
 from gaugeline.jobs.intake import landing_lines
-from gaugeline.operators import anomalies, deliveries, ingest, refine, reports, series
+from gaugeline.operators import (
+    anomalies,
+    deliveries,
+    ingest,
+    metrics,
+    refine,
+    reports,
+    series,
+    volumes,
+)
 from gaugeline.session import MAX_BROADCAST_BYTES
 from gaugeline.sources.tables import empty_table, scan_processed, write_processed
-from tests.support import NOW, batch, deliver, physical_plan, raw_event, reading, record, table
+from tests.support import (
+    NOW,
+    batch,
+    column,
+    deliver,
+    physical_plan,
+    raw_event,
+    reading,
+    record,
+    rule,
+    sample,
+    table,
+)
 
 
 @pytest.fixture(scope="module")
@@ -52,6 +73,19 @@ def test_reports_on_recent_days_never_open_older_files(history, report):
     report(history, NOW).collect()
 
 
+def test_daily_volume_opens_only_the_dates_that_it_reports(history):
+    assert column(reports.daily_volume(history, days=2), "day") == ["03", "02"]
+    assert column(reports.daily_volume(history.where("day <> '03'"), days=1), "day") == ["02"]
+
+
+def test_rows_are_not_shuffled_by_a_dominant_date_or_series(spark, history, settings):
+    settings("spark.sql.autoBroadcastJoinThreshold", -1)
+    samples = table(spark, [sample(NOW, 1)], schemas.METRIC_SAMPLE)
+    watched = metrics.watched_samples(samples, table(spark, [rule()], schemas.ALARM_RULE), "alarm")
+    for joined in (watched, volumes.heavy_hitter_devices(history.where("year = '2026'"))):
+        assert "BroadcastHashJoin" in physical_plan(joined) and shuffles(joined) == 0
+
+
 def test_a_days_average_reads_one_partition_and_three_columns(history):
     averages = reports.device_day_average(history, NOW.date())
     columns = "ReadSchema: struct<device_id:string,metric_name:string,metric_value:double>"

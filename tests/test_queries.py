@@ -1,4 +1,4 @@
-"""The ready-made queries against independent SQL, on a sample snapshot and on an empty one."""
+"""The ready-made queries against their SQL: on a sample, on nulls and repeats, and on no rows."""
 
 import pyarrow.parquet as pq
 import pytest
@@ -34,11 +34,13 @@ STATEMENTS = {
     loads.refined_readings: loads.REFINED_READINGS_SQL,
     loads.etl_full_load: loads.LOADED_READINGS_SQL,
     loads.etl_incremental: loads.LOADED_READINGS_SQL,
+    loads.etl_run_log: loads.ETL_RUN_LOG_SQL,
     loads.etl_quality_counts: loads.ETL_QUALITY_COUNTS_SQL,
     loads.etl_quarantine: loads.ETL_QUARANTINE_SQL,
     loads.etl_backfill: loads.ETL_BACKFILL_SQL,
     loads.readings_upsert: loads.READINGS_UPSERT_SQL,
     loads.readings_deduplication: loads.READINGS_DEDUPLICATION_SQL,
+    loads.table_maintenance_cycle: loads.TABLE_STAGES_SQL,
     loads.raw_reconciliation: loads.RAW_RECONCILIATION_SQL,
     loads.device_registry_upsert: loads.DEVICE_REGISTRY_SQL,
     loads.hourly_rollup_refresh: loads.HOURLY_ROLLUP_SQL,
@@ -66,6 +68,8 @@ STATEMENTS = {
     devices.stuck_sensors: devices.STUCK_SENSORS_SQL,
     devices.rolling_average: devices.ROLLING_AVERAGE_SQL,
     devices.series_resample: devices.SERIES_RESAMPLE_SQL,
+    devices.time_weighted_totals: devices.TIME_WEIGHTED_TOTALS_SQL,
+    devices.event_wide_table: devices.EVENT_TABLE_SQL,
     devices.sensor_drift: devices.SENSOR_DRIFT_SQL,
     devices.metric_correlation: devices.METRIC_CORRELATION_SQL,
     anomalies.zscore_anomalies: anomalies.ZSCORE_ANOMALIES_SQL,
@@ -92,6 +96,7 @@ STATEMENTS = {
     monitoring.job_failure_alerts: monitoring.JOB_FAILURE_ALERTS_SQL,
     monitoring.job_run_history: monitoring.JOB_RUN_HISTORY_SQL,
     streams.stream_landing: streams.STREAM_LANDING_SQL,
+    streams.stream_backlog_drain: streams.LANDED_BATCHES_SQL,
     streams.requests_to_readings: streams.REQUESTS_TO_READINGS_SQL,
     streams.stream_deduplication: streams.FIRST_DELIVERIES_SQL,
     streams.stream_period_metrics: streams.MINUTE_METRICS_SQL,
@@ -145,6 +150,12 @@ def test_matches_sql(spark, query):
     assert assert_matches_sql(query(spark, snapshot), snapshot, STATEMENTS[query]) > 0
 
 
+@pytest.mark.parametrize("query", STATEMENTS)
+def test_matches_sql_on_nulls_and_repeats(spark, query):
+    snapshot = data_dir("odd")
+    assert_matches_sql(query(spark, snapshot), snapshot, STATEMENTS[query])
+
+
 @pytest.mark.parametrize("query", ON_EMPTY_TABLES)
 def test_matches_sql_on_empty_tables(spark, empty_snapshot, query):
     assert_matches_sql(query(spark, empty_snapshot), empty_snapshot, STATEMENTS[query])

@@ -3,6 +3,7 @@
 from datetime import date, timedelta
 
 from gaugeline import schemas
+from gaugeline.functions.partitions import date_parts
 from gaugeline.jobs.maintenance import compact_raw_zone
 from gaugeline.operators import raw_profile
 from gaugeline.sources.raw_zone import scan_raw_lines, scan_raw_table
@@ -114,3 +115,12 @@ def test_compaction_keeps_every_line_meets_its_size_and_can_be_rerun(spark, tmp_
     assert (today["files_before"], today["files_after"], today["line_count"]) == (20, 3, 80)
     assert (older["files_before"], older["files_after"], older["byte_count"]) == (1, 1, 12_000)
     assert lines_in(target) == lines_in(source)
+
+
+def test_a_byte_order_mark_survives_compaction(spark, tmp_path):
+    texts = {NOW: ["\ufeffa", "\ufeffb"], NOW - 5 * DAY: ["\ufeffc", "d"]}
+    rows = [{"file_id": 1, "landed_at": at, "line": line} for at in texts for line in texts[at]]
+    lines = table(spark, rows, schemas.RAW_LINE).withColumns(date_parts("landed_at"))
+    assert sorted(column(compact_raw_zone(lines, str(tmp_path)), "byte_count")) == [5, 8]
+    read_back = column(scan_raw_lines(spark, str(tmp_path)), "line")
+    assert sorted(read_back) == sorted(row["line"] for row in rows)

@@ -3,16 +3,20 @@
 import json
 from datetime import timedelta
 
+import pyarrow.parquet as pq
 import pytest
 
 from gaugeline import schemas
-from gaugeline.jobs.maintenance import write_deduplicated
+from gaugeline.jobs.incremental import run_incremental_etl
+from gaugeline.jobs.maintenance import compact_loaded_dates, write_deduplicated
 from gaugeline.operators.baselines import zscore_baselines
+from gaugeline.session import MAX_GROUP_ROWS
 from gaugeline.sources.raw_zone import scan_raw_lines, write_raw_events
+from gaugeline.sources.storage import write_note
 from gaugeline.sources.tables import file_stream, read_table, scan_processed
 from gaugeline.streaming import aggregates, alerts, intake
 from gaugeline.streaming.replay import replay, split_loads
-from gaugeline.streaming.sinks import to_handler
+from gaugeline.streaming.sinks import to_files, to_handler
 from tests.streams import StreamRig
 from tests.support import (
     NAN,
@@ -22,6 +26,7 @@ from tests.support import (
     column,
     data_files,
     deliver,
+    event_line,
     job_event,
     land,
     log_entry,
@@ -53,19 +58,66 @@ def test_landing_survives_bad_records_and_doubles_nothing(spark, tmp_path):
 
 def test_a_file_that_a_lost_executor_left_behind_is_not_read(spark, tmp_path):
     rig = StreamRig(spark, tmp_path, schemas.STREAM_BATCH, intake.land_records)
-    rig.run([batch(1, [record()]), batch(2, [record()], NOW - DAY)])
-    land(tmp_path / "target", ['{"never": "committed"}'])
+    rig.run([batch(1, [record()])])
+    for task in ("task_1_0001_m_000000", "_temporary/attempt_1_0001_m_000001_0"):
+        land(tmp_path / "target/_temporary/0" / task, ['{"never": "committed"}'])
+    assert scan_raw_lines(spark, rig.target).count() == 1
+    rig.run([batch(2, [record()], NOW - DAY)])
     assert scan_raw_lines(spark, rig.target).count() == 2
     assert scan_raw_lines(spark, rig.target, NOW.date()).count() == 1
 
 
 def test_a_batch_job_may_not_write_where_a_stream_keeps_its_commit_log(spark, tmp_path):
-    rig = StreamRig(spark, tmp_path, schemas.STREAM_BATCH, intake.land_records)
+    def start(batches, target, checkpoint):
+        return to_files(batches, target, "parquet", [], checkpoint, None)
+
+    rig = StreamRig(spark, tmp_path, schemas.STREAM_BATCH, start)
     rig.run([batch(1, [record()])])
     with pytest.raises(ValueError, match="belongs to a streaming job"):
         write_raw_events(table(spark, [raw_event()], schemas.RAW_TABLE), rig.target)
 
 
+def test_a_live_zone_is_compacted_between_loads_without_doubling(spark, tmp_path, database):
+    def arrive(*devices: str, at=NOW - DAY) -> None:
+        for device in devices:
+            rig.run([batch(1, [record(event_line(device=device))], at)])
+
+    def load() -> list[str]:
+        run_incremental_etl(spark, rig.target, target, bookmark, database)
+        return sorted(column(scan_processed(spark, target), "device_id"))
+
+    rig = StreamRig(spark, tmp_path, schemas.STREAM_BATCH, intake.land_records)
+    target, bookmark = str(tmp_path / "readings"), str(tmp_path / "bookmark")
+    arrive("a", "b", "c")
+    assert load() == list("abc")
+    arrive("d", "e", at=NOW)
+    report = compact_loaded_dates(spark, rig.target, bookmark, NOW.date())
+    assert tuples(report, "day", "files_before", "files_after") == [("02", 3, 1)]
+    arrive("f")
+    assert load() == list("abcdef") and len(data_files(rig.target)) == 4
+
+
+def test_a_backlog_is_drained_in_order_across_a_crash(spark, tmp_path, monkeypatch):
+    def start(batches, target, checkpoint):
+        return intake.drain_records(batches, target, str(tmp_path / "log"), checkpoint, 2)
+
+    def crash_in_the_second_portion(spark, path, content):
+        if path.endswith("done-2"):
+            raise RuntimeError("a crash made up for this test")
+        write_note(spark, path, content)
+
+    rig = StreamRig(spark, tmp_path, schemas.STREAM_BATCH, start)
+    backlog = [batch(n, [record(), record("{")] * (n % 3), minute(-n)) for n in range(1, 6)]
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="made up"):
+        patch.setattr(intake, "write_note", crash_in_the_second_portion)
+        rig.run(backlog)
+    rig.run([batch(6, None)])
+    landed = read_table(spark, str(tmp_path / "log"), intake.LANDED_BATCH).drop("shard_id")
+    expected = [(1, 3, 1), (2, 2, 2), (3, 2, 0), (4, 1, 1), (5, 1, 2), (6, 4, 0)]
+    assert sorted(tuples(landed)) == expected
+    assert scan_raw_lines(spark, rig.target).count() == 6
+
+
 def test_a_load_that_was_cut_short_adds_only_what_is_missing(spark, tmp_path):
     rig = StreamRig(spark, tmp_path, schemas.RAW_TABLE, intake.load_readings)
     odd = raw_event(metrics={"tilt": NAN}, status=None)
@@ -115,6 +167,53 @@ def test_redeliveries_are_dropped_however_late(spark, tmp_path):
     ]
 
 
+def test_a_redelivery_opens_only_its_own_range_of_keys(spark, tmp_path, settings):
+    settings(MAX_GROUP_ROWS, 4)
+    rig = StreamRig(spark, tmp_path, schemas.STREAM_BATCH, intake.drop_redeliveries)
+    for step in range(6):
+        rig.run([batch(step, [record(number=f"{step}{part}") for part in "ab"])])
+    index = data_files(f"{rig.checkpoint}/index/keys")
+    assert [pq.read_metadata(file).num_rows for file in index] == [4, 4, 4]
+    for file in index:
+        if "0a" not in pq.ParquetFile(file).read()["sequence_number"].to_pylist():
+            file.write_text("damaged on purpose for this test")
+
+    rig.run([batch(6, [record(number="0a"), record(number="6a")])])
+    assert set(index) < set(data_files(f"{rig.checkpoint}/index/keys"))
+    firsts = read_table(spark, rig.target, intake.FIRST_DELIVERY)
+    assert firsts.count() == 13
+    assert column(firsts.where("batch_id = 6"), "sequence_number") == ["6a"]
+
+
+def hourly_sample(number: int) -> dict:
+    return sample(minute(60 * (number % 4)), number)
+
+
+@pytest.mark.parametrize(
+    ("job", "schema", "row"),
+    [
+        (aggregates.track_period_metrics, schemas.METRIC_SAMPLE, hourly_sample),
+        (aggregates.track_sessions, schemas.PROCESSED_TABLE, lambda n: reading(f"d{n}")),
+        (alerts.alert_on_spikes, schemas.PROCESSED_TABLE, lambda n: reading(f"d{n}")),
+    ],
+    ids=["metrics", "sessions", "spikes"],
+)
+def test_one_more_row_reads_and_rewrites_only_its_own_partition(spark, tmp_path, job, schema, row):
+    def stored() -> set:
+        return {file for file in data_files(tmp_path) if file.parent.name.startswith("bucket=")}
+
+    rig = StreamRig(spark, tmp_path, schema, job)
+    rig.run([row(number) for number in range(20)])
+    before = stored()
+    rig.run([row(0)])
+    others = before & stored()
+    assert len(before) == len(stored()) <= 2 * len(others)
+    for file in others:
+        file.write_text("damaged on purpose for this test")
+    rig.run([row(0)])
+    assert others < stored() and len(stored()) == len(before)
+
+
 def test_late_samples_revise_their_minute(spark, tmp_path):
     rig = StreamRig(spark, tmp_path, schemas.METRIC_SAMPLE, aggregates.track_period_metrics)
     rig.run([sample(minute(at), value) for at, value in ((0, 7), (1, 0), (1, None), (2, 5))])
