@@ -34,10 +34,7 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Bring the sources to their target shares, and shuffle. A copy keeps its document's id."""
-    extra = [name for name in docs.columns if name.lower() in ("copy", "shuffle_key")]
-    hidden = {name: f"own {name}" for name in extra}
-    mixed = mix_sources(docs.withColumnsRenamed(hidden))
-    return mixed.drop("copy", "shuffle_key").toDF(*docs.columns)
+    return mix_sources(docs, numbered=False)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

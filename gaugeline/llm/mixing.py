@@ -6,6 +6,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gaugeline.functions.evaluation import evaluated_once
 from gaugeline.plans.materialize import materialize_measured, measured_lookup
 
 # A larger mean is drawn as the sum of several Poisson variables, which is a Poisson variable too.
@@ -63,13 +64,15 @@ def mix_sources(
     size: Column | None = None,
     seed: int = 0,
     partition_bytes: int = 32 << 20,
+    numbered: bool = True,
 ) -> DataFrame:
     """Repeat each document a Poisson number of times, at its ``source_rates``, and shuffle them.
 
     The count is the inverse distribution function at a hash of the seed, id and text, so it is
     the same on every run, and 0 for some documents at any rate. Rows get their number ``copy``,
     from 0, and a ``shuffle_key`` by which the whole result is ordered, in partitions of about
-    ``partition_bytes``. Columns of those names are replaced and all others are kept.
+    ``partition_bytes``. Columns of those names are replaced and all others are kept. Unless
+    ``numbered``, the two are left out and the rows are unchanged.
 
     A null source is a source like any other, and a null text is empty. A source that has only
     empty texts gets no share. Repeated rows draw the same count. No rows give no rows.
@@ -78,9 +81,8 @@ def mix_sources(
     rates, measured = measured_lookup(
         rates, mixed_bytes=F.sum(F.col("rate") * F.col("text_bytes")), top_rate=F.max("rate")
     )
-    kept = [name for name in docs.columns if name.lower() not in ("copy", "shuffle_key")]
     rows = docs.select(
-        F.struct(*(docs[f"`{name.replace('`', '``')}`"] for name in kept)).alias("row"),
+        F.struct("*").alias("row"),
         F.col("source").cast("string").alias("own_source"),
         F.xxhash64(F.lit(seed), "doc_id", "text").alias("identity"),
     ).join(rates, F.col("own_source").eqNullSafe(F.col("source")))
@@ -91,7 +93,7 @@ def mix_sources(
         lambda part: poisson_count(F.col("rate") / parts, _uniform("identity", part)),
     )
     total = F.when(parts > 0, F.aggregate(counts, F.lit(0), lambda a, b: a + b)).otherwise(0)
-    drawn = rows.select("row", "identity", F.explode(F.array(total)).alias("count"))
+    drawn = rows.select("row", "identity", evaluated_once(total).alias("count"))
     drawn = drawn.where(F.col("count") > 0)
 
     spark = docs.sparkSession
@@ -101,9 +103,11 @@ def mix_sources(
     keyed = copies.select("row", "copy", _uniform("identity", -1 - F.col("copy")).alias("key"))
     # The keys are uniform, so equal ranges of them make a total order without a sampling pass.
     ranged = keyed.repartitionById(partitions, (F.col("key") * partitions).cast("int"))
-    return ranged.sortWithinPartitions("key").select(
-        "row.*", "copy", F.col("key").alias("shuffle_key")
-    )
+    row = F.col("row")
+    if numbered:
+        row = row.dropFields("copy", "shuffle_key")
+        row = row.withField("copy", F.col("copy")).withField("shuffle_key", F.col("key"))
+    return ranged.sortWithinPartitions("key").select(row.alias("row")).select("row.*")
 
 
 def poisson_count(mean: Column, uniform: Column) -> Column:

@@ -96,7 +96,8 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = load(spark, data_dir, "documents").select("doc_id", "text")
     good = load(spark, data_dir, "labels").where(F.col("quality") == 1).select("doc_id")
     model = quality.fit_quality(docs, docs.join(lookup_table(good), "doc_id", "left_semi"))
-    return quality.apply_quality_rules(docs, model).drop("text")
+    verdicts = quality.apply_quality_rules(docs, model)
+    return verdicts.select(*verdicts.drop("text", "log_ratio").columns, "log_ratio")
 
 
 def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
