@@ -17,9 +17,10 @@ from gaugeline.queries import fragments as sql
 from gaugeline.queries.lake import restore_lines, trial_database
 from gaugeline.queries.settings import AS_OF
 from gaugeline.sources.catalog import PROCESSED, identifier, registered_partitions
+from gaugeline.sources.raw_zone import restore_files
 from gaugeline.sources.snapshot import load
 from gaugeline.sources.storage import new_folder, temporary_folder
-from gaugeline.sources.tables import scan_processed, write_partitions, write_processed
+from gaugeline.sources.tables import scan_processed, write_processed
 from gaugeline.streaming.replay import split_loads
 
 # The dates around New Year that are rebuilt, and the times at which the scheduled load runs.
@@ -66,13 +67,10 @@ def etl_run_log(spark: SparkSession, data_dir: str) -> DataFrame:
     files = lines.groupBy("file_id").agg(F.max("landed_at").alias("complete_at"))
     runs_missed = sum((F.col("complete_at") >= time).cast("int") for time in RUN_TIMES)
     lines = lines.join(lookup_table(files), "file_id").withColumns(date_parts("complete_at"))
-    layout = [*DATE_PARTS, "file_id"]
     with temporary_folder(spark, "lake") as root, trial_database(spark) as database:
         source, target, checkpoint = (f"{root}/{name}" for name in ("raw", "readings", "bookmark"))
         for run in range(len(RUN_TIMES) + 1):
-            arrived = lines.where(runs_missed == run).select("line", *layout)
-            spread = arrived.repartition(spark.sparkContext.defaultParallelism, "file_id")
-            write_partitions(spread, source, layout, "append", "text")
+            restore_files(lines.where(runs_missed == run), source)
             run_incremental_etl(spark, source, target, checkpoint, database)
         return materialize(read_run_log(spark, checkpoint))
 

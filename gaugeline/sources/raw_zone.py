@@ -4,16 +4,19 @@ Writes do not shuffle. What lands together arrived on the same few dates, so eac
 fills large files.
 """
 
-from collections.abc import Sequence
+import uuid
+from collections.abc import Iterator, Sequence
 from datetime import date
+from itertools import groupby
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugeline.functions.partitions import DATE_PARTS, date_parts, day_folder
+from gaugeline.functions.partitions import DATE_PARTS, date_parts, day_folder, partition_folder
 from gaugeline.functions.payloads import unpack
 from gaugeline.schemas import DATE_PARTITION, RAW_EVENT, STRING, TIMESTAMP, struct
-from gaugeline.sources.storage import matching_paths
+from gaugeline.sources.storage import arrow_store, matching_paths
 from gaugeline.sources.tables import empty_table, file_stream, write_partitions
 
 _LINE = struct(line=STRING)
@@ -35,6 +38,30 @@ def write_raw_events(raw: DataFrame, path: str) -> None:
     write_partitions(raw, path, DATE_PARTS, "append", "json")
 
 
+def restore_files(lines: DataFrame, path: str) -> None:
+    """Put archived lines back as the files that they were, one per ``file_id`` and arrival date.
+
+    A file appears whole or not at all, and restoring it again replaces it.
+    """
+    store, root = arrow_store(lines.sparkSession, path)
+
+    # Nested, so that it travels to the executors by value and they need not have this package.
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in batch.to_pylist())
+        for (folder, file_id), own in groupby(rows, lambda row: (row["folder"], row["file_id"])):
+            store.create_dir(f"{root}/{folder}")
+            draft = f"{root}/{folder}/.{file_id}.{uuid.uuid4().hex}"
+            with store.open_output_stream(draft, buffer_size=1 << 16) as stream:
+                stream.writelines(f"{row['line']}\n".encode() for row in own)
+            store.move(draft, f"{root}/{folder}/{file_id}.json")
+        return iter(())
+
+    folder = partition_folder(DATE_PARTS).alias("folder")
+    placed = lines.select(folder, "file_id", "line_no", "line")
+    ordered = placed.repartition("file_id").sortWithinPartitions("file_id", "folder", "line_no")
+    ordered.mapInArrow(write, "nothing int").write.save(format="noop", mode="overwrite")
+
+
 def scan_raw_lines(
     spark: SparkSession, path: str, first: date = date.min, last: date = date.max
 ) -> DataFrame:
