@@ -3,51 +3,31 @@
 Windows of the benchmark's templates, and of its plain words, are hashed into a table that every
 document's windows are joined with where the document lies. The hits of one item are then checked:
 they must cover enough of it, and its names and units must have been replaced one for one.
+
+A benchmark that measures too large to broadcast is joined by a shuffle of the hashes instead, and
+each document is then checked against the items that it met there. The results are the same.
 """
 
-import math
-from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugeline.llm import templates, words
 from gaugeline.llm.rows import join_findings, keyed_texts
+from gaugeline.llm.template_matches import LEAK, MatchSettings, item_windows, leaks_among, tables_of
 from gaugeline.llm.templates import Tokens
 from gaugeline.llm.workers import map_partitions, sliced, text_of
-from gaugeline.plans.materialize import lookup_table, materialize, materialize_measured
+from gaugeline.plans.materialize import lookup_table, materialize_measured
 from gaugeline.session import max_broadcast_bytes
 
-LEAK = "item_id long, start long, end long, n_words long, consistency double, reworded boolean"
-
-_LEAKS = pa.list_(
-    pa.struct(
-        [(name, pa.int64()) for name in ("item_id", "start", "end", "n_words")]
-        + [("consistency", pa.float64()), ("reworded", pa.bool_())]
-    )
-)
-# The tables of a benchmark take at most so many bytes per byte of its text.
-_TABLE_GROWTH = 100
-
-
-@dataclass(frozen=True)
-class MatchSettings:
-    """How much of an item a document must repeat."""
-
-    window: int = 8
-    # A template's window with fewer plain words than this says too little to be looked for.
-    plain_words: int = 4
-    # So many matched words make a leak, as does this share of an item that is shorter.
-    enough_words: int = 13
-    enough_share: float = 0.7
-    # Items of fewer words are everyday phrases, and are not looked for.
-    shortest_item: int = 5
-    consistency: float = 0.8
+_FOUND = f"doc_id long, text_key binary, leaks array<struct<{LEAK}>>"
+# What the tables of a benchmark take at most, per word and per item.
+_TABLE_BYTES = 100
+_FILTER_BITS = 1 << 27
 
 
 def flag_contamination(
@@ -76,122 +56,76 @@ def drop_contaminated(
 
 
 def _leaks(docs: DataFrame, benchmark: DataFrame, settings: MatchSettings) -> DataFrame:
-    """A benchmark too large to broadcast at once is searched for in parts, one after the other."""
+    """The ``leaks`` of the documents that have any."""
     items, measured = materialize_measured(
-        benchmark.select(F.col("item_id").cast("long"), text_of().alias("text")).distinct(),
-        size=F.sum(F.octet_length("text") + 1),
+        benchmark.select(F.col("item_id").cast("long"), text_of().alias("item")).distinct(),
+        entries=F.sum(F.regexp_count("item", F.lit(r"[\p{L}\p{M}\p{N}]+")) + 1),
     )
-    room = max(max_broadcast_bytes(docs.sparkSession), 1 << 14)
-    parts = max(math.ceil((measured["size"] or 0) * _TABLE_GROWTH / room), 1)
-    part = F.pmod(F.xxhash64("item_id", "text"), F.lit(parts))
-    found = (_search(docs, items.where(part == k).toArrow(), settings) for k in range(parts))
+    fits = (measured["entries"] or 0) * _TABLE_BYTES <= max_broadcast_bytes(docs.sparkSession)
+    found = (_search_in_place if fits else _search_by_shuffle)(docs, items, settings)
     merged = F.sort_array(F.array_distinct(F.flatten(F.collect_set("leaks"))))
-    documents = reduce(DataFrame.union, found).groupBy("doc_id", "text_key")
-    return lookup_table(documents.agg(merged.alias("leaks")))
+    return lookup_table(found.groupBy("doc_id", "text_key").agg(merged.alias("leaks")))
 
 
-def _search(docs: DataFrame, items: pa.Table, settings: MatchSettings) -> DataFrame:
-    forms = templates.tokenize(words.Utf8(items["text"].combine_chunks()))
-    ids = items["item_id"].to_pylist()
-    tables = docs.sparkSession.sparkContext.broadcast([_Windows(x, ids, settings) for x in forms])
+def _search_in_place(docs: DataFrame, items: DataFrame, settings: MatchSettings) -> DataFrame:
+    tables = docs.sparkSession.sparkContext.broadcast(tables_of(items.toArrow(), settings))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (leaks_among(batch, tables.value) for batch in sliced(batches))
+
+    return map_partitions(keyed_texts(docs), search, _FOUND)
+
+
+def _search_by_shuffle(docs: DataFrame, items: DataFrame, settings: MatchSettings) -> DataFrame:
+    """A bit filter of fixed size keeps most of the documents' windows out of the shuffle."""
+    item_key = F.xxhash64("item").alias("item_key")
+    theirs, measured = materialize_measured(
+        _hashed_windows(items.select(item_key, F.col("item").alias("text")), settings),
+        widths=F.collect_set("width"),
+    )
+    bit = F.pmod("hash", F.lit(_FILTER_BITS)).cast("int")
+    cells = theirs.select(bit.alias("bit")).groupBy(F.shiftright("bit", 6))
+    cells = cells.agg(F.expr("bit_or(shiftleft(1L, bit))")).toArrow()
+    bits = np.zeros(_FILTER_BITS // 64, np.int64)
+    bits[cells[0].to_numpy()] = cells[1].to_numpy()
+    wanted = docs.sparkSession.sparkContext.broadcast((bits, measured["widths"]))
+
+    texts = keyed_texts(docs).withColumn("key", F.xxhash64("text_key"))
+    ours = _hashed_windows(texts.select("key", "text"), settings, wanted)
+    met = ours.join(theirs, ["hash", "width"]).select("key", "item_key").distinct()
+    pairs = texts.join(met.join(items.select("*", item_key), "item_key"), "key")
+
+    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches):
-            text, by_row = words.Utf8(batch["text"]), {}
-            for table, tokens in zip(tables.value, templates.tokenize(text)):
-                for row, item, leak in table.leaks_in(text, tokens):
-                    best = by_row.setdefault(row, {}).setdefault(item, leak)
-                    is_longer = leak["end"] - leak["start"] > best["end"] - best["start"]
-                    if is_longer or leak["reworded"]:
-                        by_row[row][item] = leak
-            if by_row:
-                leaks = pa.array([list(leaks.values()) for leaks in by_row.values()], _LEAKS)
-                yield batch.drop_columns(["text"]).take(list(by_row)).append_column("leaks", leaks)
-
-    schema = f"doc_id long, text_key binary, leaks array<struct<{LEAK}>>"
-    found = materialize(map_partitions(keyed_texts(docs), search, schema))
-    tables.unpersist()
-    return found
-
-
-class _Windows:
-    """The build side of the join: the windows of some items, in one of their two forms."""
-
-    def __init__(self, items: Tokens, ids: list[int | None], settings: MatchSettings):
-        self._ids, self._settings = ids, settings
-        self._bounds, self._types, self._values = items.spans.bounds, items.types, items.literal
-        lengths = np.diff(self._bounds)
-        widths = np.minimum(lengths, settings.window)
-        plain = np.concatenate([[0], np.cumsum(items.types == templates.WORD)])
-        self._tables = []
-        for width in np.unique(widths[lengths >= settings.shortest_item]).tolist():
-            chosen = (widths == width) & (lengths >= settings.shortest_item)
-            firsts = words.ranges(self._bounds[:-1][chosen], lengths[chosen] - width + 1)
-            firsts = firsts[plain[firsts + width] - plain[firsts] >= settings.plain_words]
-            hashes = words.hash_windows(items.canonical, width)[firsts]
-            self._tables.append((width, firsts, words.HashIndex(hashes)))
-
-    def leaks_in(self, text: words.Utf8, tokens: Tokens) -> Iterator[tuple[int, int, dict]]:
-        """The row, the item's index and the leak, for every item that a text repeats."""
-        bounds = tokens.spans.bounds
-        for width, firsts, table in self._tables:
-            here, entries = table.join(words.hash_windows(tokens.canonical, width))
-            rows = np.searchsorted(bounds, here, "right") - 1
-            items = np.searchsorted(self._bounds, firsts[entries], "right") - 1
-            hits = np.array([rows, items, here, firsts[entries]])
-            hits = hits[:, here + width <= bounds[rows + 1]]
-            hits = hits[:, np.lexsort(hits[::-1])]
-            changes = np.flatnonzero(np.diff(hits[:2], prepend=-1).any(axis=0))
-            for own in np.split(hits, changes, axis=1)[1:]:
-                row, item = own[:2, 0].tolist()
-                if leak := self._verify(tokens, item, own[2], own[3], width):
-                    start, end = text.code_points(row, *leak.pop("bytes"))
-                    yield row, item, leak | {"item_id": self._ids[item], "start": start, "end": end}
-
-    def _verify(
-        self, tokens: Tokens, item: int, here: np.ndarray, there: np.ndarray, width: int
-    ) -> dict | None:
-        """The first occurrence of an item, among its hits in one text, that counts as a leak."""
-        length = self._bounds[item + 1] - self._bounds[item]
-        needed = min(self._settings.enough_words, math.ceil(self._settings.enough_share * length))
-        if len(here) * width < needed:
-            return None
-        for aligned in _occurrences(here, there, width, length):
-            if len(aligned) < needed:
-                continue
-            theirs, ours = list(aligned), list(aligned.values())
-            old, new = self._values[theirs], tokens.literal[ours]
-            # Numbers are free: two of them may well be equal by chance in one version only.
-            named = self._types[theirs] >= templates.NAME
-            consistency = _one_to_one_share(old[named].tolist(), new[named].tolist())
-            if consistency >= self._settings.consistency:
-                return {
-                    "bytes": (tokens.spans.starts[min(ours)], tokens.spans.ends[max(ours)]),
-                    "n_words": len(aligned),
-                    "consistency": consistency,
-                    "reworded": bool((old != new).any()),
-                }
-        return None
-
-
-def _occurrences(here: np.ndarray, there: np.ndarray, width: int, length: int) -> Iterator[dict]:
-    """Map an item's positions to a text's, once for each place where the item lies in the text.
-
-    The hits of one place have nearly the same shift; words put in or left out change it a little.
-    """
-    order = np.argsort(here - there, kind="stable")
-    shifts = (here - there)[order]
-    for hits in np.split(order, 1 + np.flatnonzero(np.diff(shifts) > min(width, length // 2))):
-        pairs = zip(there[hits].tolist(), here[hits].tolist())
-        yield {theirs + step: ours + step for theirs, ours in pairs for step in range(width)}
-
-
-def _one_to_one_share(old: list[int], new: list[int]) -> float:
-    """The share of slots that one renaming explains, taking the most frequent pairs first."""
-    renamed, used, explained = set(), set(), 0
-    for (before, after), slots in Counter(zip(old, new)).most_common():
-        if before not in renamed and after not in used:
-            renamed.add(before)
-            used.add(after)
-            explained += slots
-    return explained / len(old) if old else 1.0
+            own_items = pa.table(batch).group_by(["item_id", "item"]).aggregate([])
+            yield leaks_among(batch, tables_of(own_items, settings))
+
+    return map_partitions(pairs, check, _FOUND)
+
+
+def _hashed_windows(
+    texts: DataFrame, settings: MatchSettings, wanted: Broadcast | None = None
+) -> DataFrame:
+    """The windows of keyed items or, given the ``wanted`` bits and widths, of documents."""
+    key = texts.columns[0]
+
+    def windows(tokens: Tokens) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        if wanted is None:
+            yield from item_windows(tokens, settings)
+            return
+        bits, widths = wanted.value
+        for width in widths:
+            hashes = words.hash_windows(tokens.canonical, width)
+            bit = (hashes % _FILTER_BITS).view(np.int64)
+            firsts = np.flatnonzero(bits[bit >> 6] >> (bit & 63) & 1)
+            yield width, firsts, hashes[firsts]
+
+    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in sliced(batches):
+            for tokens in templates.tokenize(words.Utf8(batch["text"])):
+                for width, firsts, hashes in windows(tokens):
+                    keys = batch[key].take(tokens.spans.rows[firsts])
+                    columns = [keys, hashes.view(np.int64), np.full(len(hashes), width)]
+                    yield pa.record_batch(columns, [key, "hash", "width"])
+
+    return map_partitions(texts, hashed, f"{key} long, hash long, width long").distinct()

@@ -75,7 +75,14 @@ def test_odd_rows_stay_and_no_match_runs_from_one_text_into_the_next(flagged, ro
 
 
 @pytest.mark.usefixtures("no_broadcasts")
-def test_a_benchmark_in_parts_drops_rows_by_their_own_text(spark):
+def test_a_benchmark_too_large_to_broadcast_gives_the_same_leaks(spark, rows, flagged):
+    joined = flag_contamination(frame(spark, rows), frame(spark, ITEMS, ITEM))
+    expected = [(row["doc_id"], row["leaks"]) for row in flagged]
+    assert_same_rows(tuples(joined, "doc_id", "leaks"), expected)
+
+
+@pytest.mark.usefixtures("no_broadcasts")
+def test_rows_are_dropped_by_their_own_text(spark):
     clean = odd_documents()[:-1]
     leaking = [(None, question()), (9005, prose(2, 50)), (1, f"{prose(1, 100_000)} {question()}")]
     kept = drop_contaminated(frame(spark, clean + leaking * 2), frame(spark, ITEMS, ITEM))
