@@ -13,6 +13,8 @@ from gaugeline.plans.materialize import materialize_measured, measured_lookup
 _LARGEST_MEAN = 8
 # At that mean, more copies than this are less likely than the smallest step of the uniform draw.
 _MOST_COPIES = 48
+# Beyond this many, the partitions grow instead, unless the session asks for more.
+_MAX_PARTITIONS = 1 << 16
 
 
 def source_rates(
@@ -97,7 +99,7 @@ def mix_sources(
     drawn = drawn.where(F.col("count") > 0)
 
     spark = docs.sparkSession
-    partitions = math.ceil((measured["mixed_bytes"] or 0) / partition_bytes)
+    partitions = min(math.ceil((measured["mixed_bytes"] or 0) / partition_bytes), _MAX_PARTITIONS)
     partitions = max(partitions, int(spark.conf.get("spark.sql.shuffle.partitions")))
     copies = _numbered_copies(drawn, partitions, spread=(measured["top_rate"] or 0) > _LARGEST_MEAN)
     keyed = copies.select("row", "copy", _uniform("identity", -1 - F.col("copy")).alias("key"))

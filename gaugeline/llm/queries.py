@@ -35,6 +35,27 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicate_classes(load(spark, data_dir, "documents"))
 
 
+NEAR_DUPLICATES_SQL = r"""
+WITH RECURSIVE texts AS (
+    SELECT doc_id, min(doc_id) OVER (PARTITION BY coalesce(text, '')) AS copy_of,
+           regexp_extract_all(lower(coalesce(text, '')), '\S+') AS words
+    FROM documents),
+sets AS (
+    SELECT doc_id, list_distinct([coalesce(array_to_string(words[i:i + 4], ' '), '')
+                                  FOR i IN range(1, greatest(len(words) - 3, 2))]) AS shingles
+    FROM texts),
+members AS (SELECT doc_id, len(shingles) AS size, unnest(shingles) AS shingle FROM sets),
+links AS (
+    SELECT a.doc_id, b.doc_id AS other FROM members a JOIN members b USING (shingle)
+    GROUP BY a.doc_id, other, a.size, b.size HAVING 9 * count(*) >= 4 * (a.size + b.size)),
+reach AS (
+    FROM links UNION SELECT r.doc_id, l.other FROM reach r JOIN links l ON l.doc_id = r.other)
+SELECT doc_id, class_id, n_links, copy_of
+FROM texts JOIN (SELECT doc_id, min(other) AS class_id FROM reach GROUP BY ALL) USING (doc_id)
+           JOIN (SELECT doc_id, count(*) - 1 AS n_links FROM links GROUP BY ALL) USING (doc_id)
+"""
+
+
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every page."""
     pages = extract_main_text(load(spark, data_dir, "pages"))
@@ -118,10 +139,20 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = new_folder(spark, "warc")
     warc.write_warc(load(spark, data_dir, "pages"), folder, CAPTURED_AT)
     return warc.read_warc(spark, folder).select(
-        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "file"
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
     )
 
 
+ARCHIVED_PAGES_SQL = """
+SELECT page_id, payload_bytes, payload_digest,
+       if(original = page_id, 'response', 'revisit') AS record_type,
+       nullif(original, page_id) AS refers_to
+FROM (SELECT page_id, strlen(payload) AS payload_bytes, sha1(payload) AS payload_digest,
+             if(payload_bytes >= 1000, max(page_id) OVER (PARTITION BY payload), page_id) original
+      FROM (SELECT page_id, coalesce(html, '') AS payload FROM pages))
+"""
+
+
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's bytes and tokens, and whether it is too long for the context."""
     return count_tokens(load(spark, data_dir, "documents")).select(

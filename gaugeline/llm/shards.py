@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeline.llm.workers import map_partitions
-from gaugeline.sources.storage import exists, make_folder, qualified
+from gaugeline.sources.storage import arrow_store, exists, make_folder
 
 MANIFEST = "file string, n_bytes long, n_items long, sha256 string"
 
@@ -76,24 +76,24 @@ def write_shards(
     sort in the order of the rows. A folder that already has a manifest is refused.
     """
     spark = rows.sparkSession
-    folder = qualified(spark, folder)
     if exists(spark, f"{folder}/manifest/*.parquet"):
         raise FileExistsError(f"{folder} holds a finished write")
-    make_folder(spark, folder)
+    store, path = arrow_store(spark, make_folder(spark, folder))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         chunks = encode(batches)
         for number, first in zip(count(), chunks):
             name = f"shard-{TaskContext.get().partitionId():07d}-{number:06d}{suffix}"
             content = chain([(header(name) + first[0], first[1])], chunks)
-            yield pa.RecordBatch.from_pylist([_commit_file(folder, name, content, file_bytes)])
+            yield pa.RecordBatch.from_pylist([_commit_file(store, path, name, content, file_bytes)])
 
     map_partitions(rows, write, MANIFEST).write.mode("append").parquet(f"{folder}/manifest")
     return read_manifest(spark, folder)
 
 
-def _commit_file(folder: str, name: str, chunks: Iterable[tuple[bytes, int]], limit: int) -> dict:
-    store, path = _store_of(folder)
+def _commit_file(
+    store: fs.FileSystem, path: str, name: str, chunks: Iterable[tuple[bytes, int]], limit: int
+) -> dict:
     temporary = f"{path}/.{name}.{uuid.uuid4().hex}.tmp"
     digest, size, items = hashlib.sha256(), 0, 0
     stream = store.open_output_stream(temporary, compression=None)
@@ -124,10 +124,9 @@ def read_shards(
     schema: str,
 ) -> DataFrame:
     """Stream the files through ``decode``, which also gets each one's row of the manifest."""
-    folder = qualified(manifest.sparkSession, folder)
+    store, path = arrow_store(manifest.sparkSession, folder)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, path = _store_of(folder)
         for entry in chain.from_iterable(batch.to_pylist() for batch in batches):
             with store.open_input_file(f"{path}/{entry['file']}") as stream:
                 if stream.size() != entry["n_bytes"]:
@@ -136,11 +135,3 @@ def read_shards(
 
     tasks = min(max(manifest.count(), 1), _MAX_RANGES)
     return map_partitions(manifest.repartitionByRange(tasks, "file"), read, schema)
-
-
-def _store_of(folder: str) -> tuple[fs.FileSystem, str]:
-    """Arrow's file system and path for a folder as Hadoop spells it."""
-    scheme, _, rest = folder.partition(":")
-    if scheme == "file":
-        return fs.LocalFileSystem(), rest
-    return fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{rest}")
