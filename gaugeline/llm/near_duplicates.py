@@ -30,6 +30,7 @@ from gaugeline.plans.components import connected_components
 from gaugeline.plans.materialize import lookup_table, materialize_packed, measured_lookup
 
 _CELL_BYTES = 8 << 20
+_SMALLEST_CELL = 100
 _NODES_PER_TASK = 20_000
 _WITNESSES = 6
 
@@ -283,7 +284,10 @@ def _cells(groups: DataFrame, nodes: DataFrame, settings: JoinSettings) -> DataF
     candidates = nodes.drop("tokens").join(pointers, "node")
     families = materialize_packed(candidates.join(pointers.toDF("lowest", "family"), "lowest"))
     load = F.greatest(F.col("size") / _CELL_BYTES, F.lit(1 / settings.cell_nodes))
-    parts = families.groupBy("family").agg(F.ceil(F.sum(load)).alias("parts"))
+    # A large family is cut finer than memory demands, until it has a tile for every partition.
+    partitions = int(nodes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = F.least(F.count("*") / _SMALLEST_CELL, F.lit((2 * partitions) ** 0.5))
+    parts = families.groupBy("family").agg(F.ceil(F.greatest(F.sum(load), spread)).alias("parts"))
     divided = families.join(lookup_table(parts.where(F.col("parts") > 1)), "family", "left")
     cell = F.xxhash64("family", F.pmod(F.xxhash64("node"), F.col("parts")))
     return lookup_table(divided.select("doc_id", "text_key", "node", "copies", cell.alias("cell")))
