@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugeline.llm import words
+from gaugeline.llm.chosen_paths import shingles_of
 from gaugeline.llm.rows import join_findings, keyed_texts
 from gaugeline.llm.workers import map_partitions, sliced, text_of, with_text_columns
 from gaugeline.plans.materialize import lookup_table, materialize_measured
@@ -67,24 +68,17 @@ def fit_toxicity(
     evidence: float = 6.0,
     max_tokens: int = 200_000,
 ) -> ToxicityModel:
-    """Learn from all documents that have a ``toxic`` label (0 or 1) under their ``doc_id``.
+    """Learn from the documents that have a ``toxic`` label (0 or 1) under their ``doc_id``.
 
-    A token counts once per text and a text once per label, so repetition carries no weight. The
-    prior is worth ``prior`` texts per token. A token needs a log-likelihood ratio of ``evidence``
-    against chance, and the model holds the ``max_tokens`` with the most, which bounds its size. For
-    the calibration, each text is scored with its own counts left out.
+    A token counts once per text, and near copies count once per label, so repetition is no
+    evidence. The prior is worth ``prior`` texts per token. A token needs a log-likelihood ratio of
+    ``evidence`` against chance, and the model holds the ``max_tokens`` with the most, which bounds
+    its size. For the calibration, each text is scored with its own counts left out.
 
     Null labels and ids are ignored, and of conflicting labels the toxic one counts. Without
     examples of both kinds the model finds nothing.
     """
-    marks = labels.groupBy(F.col("doc_id").cast("long").alias("doc_id")).agg(
-        F.max((F.col("toxic").cast("int") > 0).cast("int")).alias("toxic")
-    )
-    labelled = keyed_texts(docs).drop("text").join(lookup_table(marks.dropna()), "doc_id")
-    distinct = labelled.groupBy("text_key", "toxic").agg(F.min("doc_id").alias("doc_id"))
-    examples = join_findings(docs.select("doc_id", "text"), lookup_table(distinct), "inner")
-    examples = examples.select(text_of().alias("text"), "toxic")
-
+    examples = _examples(docs, labels)
     counts, totals = materialize_measured(
         _token_counts(examples),
         clean=F.sum(F.when(F.col("whole"), F.col("clean"))),
@@ -183,6 +177,30 @@ def _tokens(text: words.Utf8) -> tuple[words.Spans, list[tuple[np.ndarray, np.nd
     return spans, tokens
 
 
+def _examples(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """One labelled ``text`` of each family of near copies, which share their least shingle hash.
+
+    Otherwise every rare word of a much-copied toxic text would pass for toxic.
+    """
+
+    def with_family(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in sliced(batches):
+            shingles, firsts = shingles_of(batch["text"], 5)
+            family = np.minimum.reduceat(words.mix(shingles), firsts).view(np.int64)
+            yield batch.drop_columns(["text"]).append_column("family", pa.array(family))
+
+    marks = labels.groupBy(F.col("doc_id").cast("long").alias("doc_id")).agg(
+        F.max((F.col("toxic").cast("int") > 0).cast("int")).alias("toxic")
+    )
+    labelled = keyed_texts(docs).join(lookup_table(marks.dropna()), "doc_id")
+    schema = "doc_id long, text_key binary, toxic int, family long"
+    families = map_partitions(labelled, with_family, schema).groupBy("family", "toxic")
+    chosen = families.agg(F.min(F.struct("doc_id", "text_key")).alias("first"))
+    chosen = lookup_table(chosen.select("first.*", "toxic"))
+    examples = join_findings(docs.select("doc_id", "text"), chosen, "inner")
+    return examples.select(text_of().alias("text"), "toxic")
+
+
 def _token_counts(examples: DataFrame) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches, 4 << 20):

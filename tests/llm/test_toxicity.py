@@ -13,6 +13,7 @@ from tests.llm.support import LABEL, frame, odd_documents, prose, with_clashes
 from tests.support import assert_same_rows, data_dir, dicts, tuples
 
 INSULT = "Grumpfel you quazzock and dreckling"
+HARMLESS = "uncommon yet harmless phrase"
 
 
 @pytest.fixture(scope="module")
@@ -20,6 +21,8 @@ def model(spark):
     toxic = [(n, f"{prose(n, 40)} {INSULT} {prose(-n, 40)}") for n in range(30)]
     clean = [(n, f"you and {prose(n, 80)}") for n in range(30, 230)]
     labels = [(n, int(n < 30)) for n in range(230)] + [(0, 0), (None, 1), (31, None), (9001, 0)]
+    toxic += [(n, f"{prose(0, 300)} {HARMLESS} {INSULT} {n}") for n in range(300, 340)]
+    labels += [(n, 1) for n in range(300, 340)]
     docs = with_clashes(frame(spark, toxic + clean + odd_documents()), "toxic", "text_key")
     return fit_toxicity(docs, frame(spark, labels, LABEL))
 
@@ -49,6 +52,10 @@ def test_every_passage_of_a_long_text_is_found_in_its_place(spark, model):
     assert row["score"] > 0.99
 
 
+def test_the_rare_words_of_a_much_copied_toxic_text_are_not_toxic(spark, model):
+    assert tuples(score_toxicity(frame(spark, [(1, HARMLESS)]), model), "score") == [(0.0,)]
+
+
 def test_odd_rows_score_nothing_and_only_toxic_rows_are_dropped(spark, model):
     toxic = [(None, INSULT), (9005, INSULT), (9005, INSULT)]
     docs = with_clashes(frame(spark, odd_documents() + toxic), "score", "passages", "row")
