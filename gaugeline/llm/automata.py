@@ -33,11 +33,12 @@ class Automaton:
     log_step: np.ndarray
     log_end: np.ndarray
     shortest: int
+    longest: int
 
     def log_likelihood(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """Of each ASCII string ``data[start:end]``; minus infinity if it is not of this format."""
         result = np.full(len(starts), -np.inf)
-        alive = np.flatnonzero(ends - starts >= self.shortest)
+        alive = np.flatnonzero((ends - starts >= self.shortest) & (ends - starts <= self.longest))
         at, states, sums = starts[alive], np.zeros(len(alive), np.int64), np.zeros(len(alive))
         while len(alive):
             steps = states * 128 + data[at]
@@ -51,7 +52,10 @@ class Automaton:
 
 
 def learn_automaton(examples: Sequence[str], significance: float = 0.01) -> Automaton:
-    """The automaton of some non-empty ASCII strings. A lower significance merges more states."""
+    """The automaton of some non-empty ASCII strings. A lower significance merges more states.
+
+    It accepts strings from the length of the shortest example to twice that of the longest.
+    """
     states = [_prefix_tree(examples)]
     margin = math.sqrt(math.log(2 / significance) / 2)
     while waiting := [
@@ -68,7 +72,7 @@ def learn_automaton(examples: Sequence[str], significance: float = 0.01) -> Auto
             _fold(match, child)
         else:
             states.append(child)
-    return _tabulate(states, min(map(len, examples)))
+    return Automaton(*_tabulate(states), min(map(len, examples)), 2 * max(map(len, examples)))
 
 
 def _prefix_tree(examples: Sequence[str]) -> _State:
@@ -115,7 +119,7 @@ def _fold(kept: _State, subtree: _State) -> None:
                 pairs.append((a.successors[symbol], child))
 
 
-def _tabulate(states: list[_State], shortest: int) -> Automaton:
+def _tabulate(states: list[_State]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     successors = np.zeros((len(states), 128), np.int64)
     log_step, log_end = np.full((len(states), 128), -np.inf), np.full(len(states), -np.inf)
     for number, state in enumerate(states):
@@ -128,4 +132,4 @@ def _tabulate(states: list[_State], shortest: int) -> Automaton:
                 codes = list(symbol.encode())
                 successors[number, codes] = states.index(state.successors[symbol])
                 log_step[number, codes] = log_chance - math.log(len(codes))
-    return Automaton(successors, log_step, log_end, shortest)
+    return successors, log_step, log_end
