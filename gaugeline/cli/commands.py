@@ -12,6 +12,7 @@ from gaugeline.operators import (
     coverage,
     deliveries,
     devices,
+    fusion,
     job_events,
     logs,
     metrics,
@@ -47,6 +48,7 @@ SECTIONS: dict[str, list[Callable]] = {
         refine.quality_counts,
         versions.reconcile,
         maintenance.write_deduplicated,
+        maintenance.write_repaired_districts,
         maintenance.compact_raw_zone,
         maintenance.compact_loaded_dates,
     ],
@@ -106,6 +108,7 @@ SECTIONS: dict[str, list[Callable]] = {
         trends.sensor_drift,
         spatial.neighbour_deviation,
         spatial.sensor_sites,
+        fusion.pair_nearby,
     ],
     "anomalies and models": [
         baselines.zscore_baselines,

@@ -32,3 +32,8 @@ def cartesian(latitude: Column | str, longitude: Column | str) -> dict[str, Colu
 def chord_length(arc_m: float) -> float:
     """The straight distance between two places that are ``arc_m`` apart along the surface."""
     return 2 * EARTH_RADIUS_M * math.sin(min(arc_m / EARTH_RADIUS_M, math.pi) / 2)
+
+
+def arc_length(chord_m: Column) -> Column:
+    """The distance along the surface between two places that are ``chord_m`` apart in a line."""
+    return 2 * EARTH_RADIUS_M * F.asin(F.least(chord_m / (2 * EARTH_RADIUS_M), F.lit(1.0)))

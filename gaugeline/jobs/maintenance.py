@@ -1,4 +1,4 @@
-"""Housekeeping: removing copies from the processed table and compacting the raw zone."""
+"""Housekeeping: cleaning the processed table and compacting the raw zone."""
 
 import math
 import uuid
@@ -16,8 +16,9 @@ from gaugeline.functions.partitions import (
 )
 from gaugeline.functions.times import DAY, utc
 from gaugeline.jobs.load import store_readings
+from gaugeline.operators.districts import district_repairs, with_repaired_districts
 from gaugeline.operators.versions import deduplicate
-from gaugeline.plans.materialize import measured_lookup
+from gaugeline.plans.materialize import materialize, measured_lookup
 from gaugeline.schemas import STRING, struct
 from gaugeline.sources import catalog, raw_zone, storage
 from gaugeline.sources.bookmark import COMPACTED, Bookmark
@@ -42,6 +43,23 @@ def write_deduplicated(
     return read_table(readings.sparkSession, target, cleaned.schema)
 
 
+def write_repaired_districts(
+    readings: DataFrame,
+    target: str,
+    radius_m: int = 500,
+    database: str | None = None,
+    table: str = catalog.PROCESSED.table,
+) -> DataFrame:
+    """Write whole dates of readings with districts respelled or filled in, and list the repairs.
+
+    ``target`` may be the table that the readings come from. With a ``database``, the catalog is
+    updated.
+    """
+    repairs = materialize(district_repairs(readings, radius_m))
+    store_readings(with_repaired_districts(readings, repairs), target, "overwrite", database, table)
+    return repairs
+
+
 def compact_loaded_dates(
     spark: SparkSession,
     zone: str,

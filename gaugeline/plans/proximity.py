@@ -1,13 +1,14 @@
-"""Linking the points within a radius of each other, without pairing up those of a crowded place."""
+"""Links and nearest neighbours within a radius, without pairing up the points of a crowd."""
 
 import math
 from collections.abc import Callable, Sequence
 from functools import reduce
 from itertools import product
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gaugeline.functions.geo import arc_length
 from gaugeline.plans.materialize import (
     lookup_table,
     materialize,
@@ -21,6 +22,8 @@ _INNER = [f"_inner_{axis}" for axis in AXES]
 # Up to this many points in a cell, checking each is cheaper than another pass over boxes.
 CROWD = 128
 _SPLITS_PER_AXIS = 3
+# The shares of the radius within which a nearest neighbour is looked for, one after the other.
+_REACHES = (1 / 64, 1 / 16, 1 / 4, 1)
 
 
 def clique_cell(radius: float) -> Column:
@@ -76,6 +79,42 @@ def links_within(points: DataFrame, radius: float) -> DataFrame:
     return reduce(DataFrame.unionByName, found).where(F.col("a") != F.col("b")).distinct()
 
 
+def nearest_within(
+    seekers: DataFrame,
+    targets: DataFrame,
+    keys: Sequence[str],
+    radius_m: int,
+    suits: Column | None = None,
+) -> DataFrame:
+    """Each seeker with its nearest ``target``, and their ``distance_m`` in whole metres.
+
+    Both have ``keys``, which must be equal, and ``x, y, z``; the seekers are distinct rows. A
+    target must also fulfil ``suits``. Ties give a row each, and a seeker without a target none.
+
+    The search starts close by, and widens only for the seekers that have found nothing. So in a
+    crowd a seeker meets its immediate surroundings, and not everything within the radius.
+    """
+    names, others = seekers.columns, targets.drop(*keys).columns
+    offsets = [F.col(axis) - F.col("target")[axis] for axis in AXES]
+    distance = F.round(arc_length(F.sqrt(sum(x * x for x in offsets)))).cast("long")
+    rank = F.rank().over(Window.partitionBy(*names).orderBy("distance_m"))
+    found = []
+    for share in _REACHES:
+        side = 2 * (share * radius_m + 1)
+        residents = targets.select(*keys, *_cells(side, _CELL), F.struct(*others).alias("target"))
+        met = seekers.select("*", F.inline(_cells_in_reach(side))).join(residents, [*keys, *_CELL])
+        in_reach = (
+            met.where(F.lit(True) if suits is None else suits)
+            .select(*names, "target", distance.alias("distance_m"))
+            .where(F.col("distance_m") <= share * radius_m)
+        )
+        # Spark applies this limit in every input partition first, before the shuffle.
+        ranked = in_reach.withColumn("_rank", rank).where(F.col("_rank") == 1)
+        found.append(materialize(ranked.drop("_rank")))
+        seekers = seekers.join(found[-1], names, "left_anti")
+    return reduce(DataFrame.unionByName, found)
+
+
 def _cells(side: float, names: Sequence[str]) -> list[Column]:
     return [F.floor(F.col(axis) / side).alias(name) for axis, name in zip(AXES, names)]
 

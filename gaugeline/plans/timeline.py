@@ -81,6 +81,26 @@ def consecutive_points(rows: DataFrame, keys: Sequence[str], value: str) -> Data
     return pairs.where(F.col("earlier").isNotNull())
 
 
+def with_latest(probes: DataFrame, points: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Give each probe the ``latest`` of its series' points up to and including its own time.
+
+    ``points`` has the keys, the time, and a struct ``latest`` that begins with that time. Of points
+    at one time, the greatest counts.
+    """
+    rows = points.unionByName(probes, allowMissingColumns=True)
+    slicing = Slicing.of(rows, keys)
+    labelled = slicing.label(rows.withColumn("_is_probe", F.col("latest").isNull()))
+    latest = F.max("latest").over(Window.partitionBy(*keys, "_slice").orderBy(TIME))
+    answered = labelled.withColumn("latest", latest).where("_is_probe")
+    if slicing.cuts_any:
+        earlier = Window.partitionBy(*keys).orderBy("_slice")
+        carried = F.max(F.max("latest")).over(earlier.rowsBetween(Window.unboundedPreceding, -1))
+        carries = in_cut_series(labelled).groupBy(*keys, "_slice").agg(carried.alias("_carried"))
+        answered = answered.join(lookup_table(carries), [*keys, "_slice"], "left")
+        answered = answered.withColumn("latest", F.coalesce("latest", "_carried"))
+    return answered.select(*probes.columns, "latest")
+
+
 def trailing_sums(
     rows: DataFrame, keys: Sequence[str], amounts: Sequence[str], span: timedelta
 ) -> DataFrame:

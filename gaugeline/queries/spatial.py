@@ -2,10 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gaugeline.operators import spatial
+from gaugeline.jobs.maintenance import write_repaired_districts
+from gaugeline.operators import fusion, spatial
 from gaugeline.queries import fragments as sql
 from gaugeline.queries.settings import AS_OF
 from gaugeline.sources.snapshot import load
+from gaugeline.sources.storage import new_folder
 
 _CELL = "floor(latitude * 200)::BIGINT AS cell_lat, floor(longitude * 200)::BIGINT AS cell_lon"
 _LAST_POSITION = "max(struct_pack(event_timestamp, latitude, longitude)) AS place"
@@ -91,3 +93,58 @@ SELECT metric_name, min(event_timestamp) AS started_at, max(event_timestamp) AS
 FROM anomalies JOIN (SELECT cell, min(origin) AS incident FROM reached GROUP BY ALL) USING (cell)
 GROUP BY metric_name, incident
 """
+
+
+def air_traffic_fusion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each carbon dioxide reading with the nearest traffic count of the half hour before it."""
+    paired = fusion.pair_nearby(load(spark, data_dir, "readings"), "co2_ppm", "vehicles")
+    partner = ["traffic_device_id", "traffic_timestamp", "vehicles"]
+    return paired.toDF("device_id", "event_timestamp", "co2_ppm", *partner, "distance_m")
+
+
+AIR_TRAFFIC_SQL = f"""
+WITH points AS MATERIALIZED (
+    SELECT metric_name, device_id, event_timestamp,
+           max(struct_pack(metric_value, latitude, longitude)) AS place
+    FROM readings WHERE isfinite(metric_value) GROUP BY ALL)
+SELECT DISTINCT ON (a.device_id, a.event_timestamp)
+       a.device_id, a.event_timestamp, a.place.metric_value AS co2_ppm,
+       b.device_id AS traffic_device_id, b.event_timestamp AS traffic_timestamp,
+       b.place.metric_value AS vehicles,
+       CASE WHEN b.device_id IS NOT NULL THEN round({_DISTANCE})::BIGINT END AS distance_m
+FROM (FROM points WHERE metric_name = 'co2_ppm') a
+     LEFT JOIN (FROM points WHERE metric_name = 'vehicles') b
+     ON epoch_us(b.event_timestamp) BETWEEN epoch_us(a.event_timestamp) - 1800000000
+                                        AND epoch_us(a.event_timestamp)
+        AND round({_DISTANCE}) <= 500
+ORDER BY distance_m, traffic_timestamp DESC, traffic_device_id
+"""
+
+
+def district_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the readings with repaired districts, and say for each place what was done."""
+    readings = load(spark, data_dir, "readings")
+    return write_repaired_districts(readings, new_folder(spark, "readings"))
+
+
+DISTRICT_REPAIRS_SQL = f"""
+WITH given AS (
+    SELECT latitude, longitude, district, struct_pack(latitude, longitude) AS place,
+           nullif(trim(lower(nfc_normalize(district)), ' '), '') AS folded, count(*) AS n
+    FROM readings GROUP BY ALL),
+spellings AS (
+    SELECT DISTINCT ON (folded) folded, district AS name
+    FROM (SELECT folded, district, sum(n) AS n FROM given GROUP BY ALL) ORDER BY n DESC, district),
+labels AS (
+    SELECT DISTINCT ON (place) place, name
+    FROM (SELECT place, name, sum(n) AS n FROM given JOIN spellings USING (folded) GROUP BY ALL)
+    ORDER BY n DESC, name),
+located AS (
+    SELECT DISTINCT ON (a.place) a.place, b.name
+    FROM given a JOIN labels b ON round({_DISTANCE}) <= 500
+    WHERE a.folded IS NULL ORDER BY round({_DISTANCE}), b.name)
+SELECT latitude, longitude, district, coalesce(s.name, l.name) AS repaired_district,
+       CASE WHEN s.name = district THEN 'kept' WHEN s.name IS NOT NULL THEN 'respelled'
+            WHEN l.name IS NOT NULL THEN 'located' ELSE 'unknown' END AS action, n AS reading_count
+FROM given LEFT JOIN spellings s USING (folded) LEFT JOIN located l USING (place)
+"""

@@ -6,7 +6,8 @@ from datetime import timedelta
 import pytest
 
 from gaugeline import schemas
-from gaugeline.jobs.intake import landing_lines
+from gaugeline.jobs.intake import ingest_requests, landing_lines
+from gaugeline.jobs.load import backfill, upsert_readings
 from gaugeline.operators import (
     anomalies,
     deliveries,
@@ -28,6 +29,7 @@ from tests.support import (
     raw_event,
     reading,
     record,
+    request,
     rule,
     sample,
     table,
@@ -86,6 +88,15 @@ def test_rows_are_not_shuffled_by_a_dominant_date_or_series(spark, history, sett
         assert "BroadcastHashJoin" in physical_plan(joined) and shuffles(joined) == 0
 
 
+def test_publishing_and_backfilling_store_no_copy_of_their_rows(spark, tmp_path, monkeypatch):
+    raw = table(spark, [raw_event()], schemas.RAW_TABLE)
+    monkeypatch.setattr(type(raw), "checkpoint", lambda _: pytest.fail("stored an extra copy"))
+    requests = table(spark, [request(1, '{"device_id": "a"}')], schemas.REQUEST)
+    assert ingest_requests(requests, str(tmp_path / "records")).count() == 1
+    assert backfill(raw, str(tmp_path / "readings"), NOW.date(), NOW.date()).count() == 1
+    assert upsert_readings(raw, str(tmp_path / "merged"), table(spark, [reading()])).count() == 1
+
+
 def test_a_days_average_reads_one_partition_and_three_columns(history):
     averages = reports.device_day_average(history, NOW.date())
     columns = "ReadSchema: struct<device_id:string,metric_name:string,metric_value:double>"

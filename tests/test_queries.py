@@ -80,6 +80,8 @@ STATEMENTS = {
     spatial.geo_grid_heatmap: spatial.GEO_GRID_HEATMAP_SQL,
     spatial.neighbour_deviation: spatial.NEIGHBOUR_DEVIATION_SQL,
     spatial.sensor_site_clusters: spatial.SENSOR_SITES_SQL,
+    spatial.air_traffic_fusion: spatial.AIR_TRAFFIC_SQL,
+    spatial.district_repair: spatial.DISTRICT_REPAIRS_SQL,
     spatial.anomaly_incidents: spatial.ANOMALY_INCIDENTS_SQL,
     monitoring.period_sum: monitoring.PERIOD_SUM_SQL,
     monitoring.period_percentile: monitoring.PERIOD_PERCENTILE_SQL,

@@ -180,3 +180,14 @@ def test_slices_stay_small_in_a_burst_and_few_elsewhere(spark, settings):
     assert sizes.pop(("quiet", None)) == 100
     assert max(sizes.values()) <= 100 and len(sizes) < 100
     assert not slicing.has_flood
+
+
+@pytest.mark.usefixtures("either_size")
+def test_totals_are_split_at_midnight_and_leave_out_long_gaps(spark):
+    points = [(-10, 10), (10, 30), (10, 5), (20, NAN), *((at, 6) for at in range(41, 200, 30))]
+    rows = [reading(at=minute(at), value=value) for at, value in points]
+    totals = series.time_weighted_totals(table(spark, rows * 2))
+    assert_same_rows(
+        tuples(totals, "event_date", "covered_secs", "value_hours"),
+        [(minute(-10).date(), 600.0, 2.5), (minute(0).date(), 9600.0, 25 / 6 + 15)],
+    )

@@ -6,11 +6,13 @@ from statistics import fmean
 
 import pytest
 
-from gaugeline.operators import spatial
+from gaugeline.jobs.maintenance import write_repaired_districts
+from gaugeline.operators import fusion, spatial
 from gaugeline.plans import proximity
 from gaugeline.plans.components import connected_components
 from gaugeline.schemas import LONG, struct
 from gaugeline.session import MAX_GROUP_ROWS
+from gaugeline.sources.tables import scan_processed
 from tests.support import (
     NAN,
     NOW,
@@ -155,3 +157,48 @@ def test_grid_cells_round_toward_minus_infinity(spark):
     rows = [reading(latitude=-0.001, longitude=0.001), reading(value=NAN)]
     cells = spatial.geo_grid_heatmap(table(spark, rows), NOW)
     assert tuples(cells, "cell_lat", "cell_lon") == [(-1, 0)]
+
+
+def north(metres: float) -> float:
+    return 46.3 + math.degrees(metres / 6_371_000)
+
+
+@pytest.mark.usefixtures("either_size")
+def test_the_nearest_recent_partner_wins_then_the_latest_then_the_first_by_name(spark):
+    def traffic(device: str, at: float, metres: float, value=1) -> dict:
+        return reading(device, minute(at), value, "vehicles", latitude=north(metres))
+
+    rows = [traffic("near", 50, 3), traffic("near", 50, 3, 7), traffic("near", 50, 900, NAN)]
+    rows += [traffic("far", at, 500.4) for at in range(0, 120, 10)] + [traffic("out", 150, 500.6)]
+    rows += [traffic("b", 200, 40), traffic("a", 200, -40.2), traffic("c", 205, 39.9)]
+    times = (-1, 49, 50, 80, 81, 151, 201, 205)
+    rows += [reading("air", minute(at), at, "co2_ppm") for at in times]
+    paired = fusion.pair_nearby(table(spark, rows * 2), "co2_ppm", "vehicles").orderBy("value")
+    assert tuples(paired.drop("device_id", "event_timestamp")) == [
+        (-1, None, None, None, None),
+        (49, "far", minute(40), 1, 500),
+        (50, "near", minute(50), 7, 3),
+        (80, "near", minute(50), 7, 3),
+        (81, "far", minute(80), 1, 500),
+        (151, None, None, None, None),
+        (201, "a", minute(200), 1, 40),
+        (205, "c", minute(205), 1, 40),
+    ]
+
+
+def test_districts_are_respelled_and_filled_in_from_the_nearest_place(spark, tmp_path):
+    cases = [
+        (0, "Gr\u00e5", "Gr\u00e5", "kept", 3),
+        (0, " GRA\u030a ", "Gr\u00e5", "respelled", 1),
+        (0, "Bay", "Bay", "kept", 3),
+        (0, " ", "Gr\u00e5", "located", 1),
+        (600, "Bay", "Bay", "kept", 1),
+        (290, None, "Gr\u00e5", "located", 1),
+        (300, None, "Bay", "located", 1),
+        (1101, "", None, "unknown", 1),
+    ]
+    rows = [reading(latitude=north(x[0]), district=x[1]) for x in cases for _ in range(x[4])]
+    repairs = write_repaired_districts(table(spark, rows), str(tmp_path))
+    assert_same_rows(tuples(repairs.drop("longitude")), [(north(x[0]), *x[1:]) for x in cases])
+    stored = tuples(scan_processed(spark, str(tmp_path)), "latitude", "district")
+    assert_same_rows(stored, [(north(x[0]), x[2]) for x in cases for _ in range(x[4])])
