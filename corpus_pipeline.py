@@ -1,8 +1,9 @@
 """From raw documents to training files: filter, deduplicate, decontaminate, mix and encode.
 
 Each stage takes the documents that the one before it kept, and the folder with the tables
-``labels`` and ``benchmark``. What a stage does with nulls, repeats and empty tables is stated by
-the operator that it calls. All stages but the last return the columns that they were given.
+``labels`` and ``benchmark``. In every stage a null text is empty, a text of any length counts
+whole, and an empty table gives an empty one. All stages but the last return exactly the columns
+that they were given, whatever their names.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,27 +19,44 @@ from gaugeline.sources.storage import new_folder
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn toxicity from the labelled documents, and drop all that have a toxic passage."""
+    """Learn toxicity from the labelled documents, and drop all that have a toxic passage.
+
+    Each row is judged by its own text, whether its id is null or repeated. Empty texts stay, and a
+    score of exactly one half is toxic.
+    """
     return drop_toxic(docs, fit_toxicity(docs, load(spark, sf_dir, "labels").where(~held_out())))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the lowest id of each class of copies and near copies."""
+    """Keep the document with the lowest id of each class of copies and near copies.
+
+    Of repeated rows one stays, as does one of all texts without words. A null id loses against any
+    other, and a tie between different texts goes by their fingerprints.
+    """
     return drop_near_duplicates(docs)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that repeat a benchmark item, as it is or with other values."""
+    """Drop the documents that repeat a benchmark item, as it is or with other values.
+
+    Each row is judged by its own text, whether its id is null or repeated. Empty texts stay.
+    """
     return drop_contaminated(docs, load(spark, sf_dir, "benchmark"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Bring the sources to their target shares, and shuffle. A copy keeps its document's id."""
+    """Bring the sources to their target shares, and shuffle. A copy keeps its document's id.
+
+    A null source is a source of its own. Repeated rows are copied equally often, side by side.
+    """
     return mix_sources(docs, numbered=False)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Write token files in the shuffled order, and return their index with their ``folder``."""
+    """Write token files in the shuffled order, and return their index with their ``folder``.
+
+    Every row is written, also repeats and null ids. An empty text is just the end id.
+    """
     folder = new_folder(spark, "tokens")
     write_token_files(docs, folder, keep_order=True)
     return token_index(spark, folder).withColumn("folder", F.lit(folder))

@@ -40,8 +40,9 @@ def flag_contamination(
     whether any slot has another value than in the item.
 
     Null and empty texts neither leak nor are leaked, and long ones are searched whole. Rows with
-    null or repeated ids are judged by their own text, and all are kept. An empty benchmark flags
-    nothing. Columns of the two names are replaced.
+    null or repeated ids are judged by their own text, and all are returned. An item that occurs
+    several times is reported at its first place. An empty benchmark flags nothing, and no documents
+    give no rows. Columns of the two names are replaced.
     """
     flagged = join_findings(docs, _leaks(docs, benchmark, settings), "left")
     leaks = F.coalesce("leaks", F.array().cast(f"array<struct<{LEAK}>>"))

@@ -60,8 +60,9 @@ def extract_main_text(
     references are decoded, and white space in a block becomes one space.
 
     Null or empty html, and a page with nothing but furniture, give an empty text. Unclosed and
-    cut-off markup is tolerated, and time is linear in a page's length. Every row is kept, repeated
-    or not, and a column named ``text`` is replaced.
+    cut-off markup is tolerated, a page of any length is read whole, and stretches that tie for the
+    peak are all kept. Every row is returned, also repeated ones and those with nulls, so no pages
+    give no rows. A column named ``text`` is replaced.
     """
 
     def extract(sources: pa.Array) -> pa.StructArray:

@@ -77,7 +77,8 @@ def mix_sources(
     ``numbered``, the two are left out and the rows are unchanged.
 
     A null source is a source like any other, and a null text is empty. A source that has only
-    empty texts gets no share. Repeated rows draw the same count. No rows give no rows.
+    empty texts gets no share, and a long text is copied whole. Rows with the same id and text draw
+    the same count, and their copies tie in the order. No rows give no rows.
     """
     rates = source_rates(docs, weights, temperature=temperature, epochs=epochs, size=size)
     rates, measured = measured_lookup(

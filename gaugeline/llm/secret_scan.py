@@ -95,8 +95,9 @@ def scan_secrets(docs: DataFrame, model: FormatModel, *, min_log_ratio: float =
     digits and ``+/_-`` is a candidate. One that no match covers is listed as ``like_<kind>`` if
     that kind's automaton makes it ``min_log_ratio`` nats likelier than the corpus's characters do.
 
-    Null and empty texts have no secrets, and long ones are scanned whole. Every row is kept,
-    repeated or not, and a column named ``secrets`` is replaced.
+    Null and empty texts have no secrets, and long ones are scanned whole. Of kinds that tie for a
+    candidate, the first by name counts. Every row is returned, also repeated ones and those with
+    nulls, so an empty table stays empty. A column named ``secrets`` is replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 

@@ -1,4 +1,4 @@
-"""Exact token counts from a two-tier lookup, without moving texts or their pre-tokens."""
+"""Exact token counts from a two-tier lookup, added up where each text lies."""
 
 import math
 from collections.abc import Iterable, Iterator
@@ -25,11 +25,13 @@ def count_tokens(
 
     A first pass finds the ``table_size`` most frequent pre-tokens, and a hash table of their token
     counts (34 bytes an entry) is broadcast. The second pass adds up table hits and takes the rest
-    from each worker's own cache, which calls the tokenizer. The table affects only the speed.
+    from each worker's own cache, which calls the tokenizer. The table, and how ties for its last
+    places are broken, affect only the speed.
 
     ``tokenizer`` is the path of a ``tokenizers`` JSON file; a special token's string in a text
     counts as that token. Null and empty texts have 0 tokens, and a text of any length is counted
-    whole. Every row is kept, repeated or not, and a column named ``n_tokens`` is replaced.
+    whole. Every row is returned, also repeated ones and those with nulls, so an empty table stays
+    empty. A column named ``n_tokens`` is replaced.
     """
     definition = share_tokenizer(docs.sparkSession, tokenizer)
     frequent = _frequent_pieces(docs, definition, table_size)

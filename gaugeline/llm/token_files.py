@@ -48,8 +48,9 @@ def write_token_files(
     is shuffled already. The coder's model is reset after at most ``block_ids`` ids. ``tokenizer``
     is the path of a ``tokenizers`` JSON file, and no special tokens are added.
 
-    A null or empty text is just the end id. Null ids come first, and rows that share an id are all
-    written, in a fixed order. An empty table gives an empty manifest. Other columns are ignored.
+    A null or empty text is just the end id, and a long one is written whole. Null ids come first,
+    and rows that share an id are all written, in a fixed order. An empty table gives an empty
+    manifest. Other columns are ignored.
     """
     definition = share_tokenizer(docs.sparkSession, tokenizer)
     rows = docs.select(F.col("doc_id").cast("long"), text_of().alias("text"))

@@ -115,8 +115,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     passages adds up, and a text scores one half or more exactly if it has one.
 
     Null and empty texts, like all without a telling word, score 0. Long texts are scanned whole,
-    and of equally good segments the shortest counts. Every row is kept, repeated or not, and
-    columns of the two names are replaced.
+    and of equally good segments the shortest counts. Every row is returned, also repeated ones and
+    those with nulls, so an empty table stays empty. Columns of the two names are replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 

@@ -56,8 +56,8 @@ def write_warc(
 
     Null html is an empty payload, a null url is ``about:blank``, and blanks and control characters
     in a url are percent-encoded. A null id sorts first. Repeated rows are all written, and those
-    that tie for the largest id are all responses. No pages give no files. Other columns are
-    ignored.
+    that tie for the largest id are all responses. A long page is never split over files. No pages
+    give no files. Other columns are ignored.
     """
     payload = text_of("html").cast("binary")
     records = pages.select(
