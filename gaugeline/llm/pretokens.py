@@ -29,6 +29,8 @@ _CACHED_PIECES = 1 << 21
 _CACHED_IDS = 1 << 24
 _PIECES_PER_LOOKUP = 1 << 18
 _PIECES_PER_CALL = 512
+# How a byte-level vocabulary spells the space.
+_SPACE = "\u0120"
 
 
 def share_tokenizer(spark: SparkSession, path: str | None = None) -> Broadcast:
@@ -112,6 +114,11 @@ class CachingEncoder:
         self._classes = CharacterTable(self._class_of) if _is_byte_level(settings) else None
         added = sorted((token["content"] for token in settings["added_tokens"]), key=len)
         self._added = re.compile("|".join(map(re.escape, reversed(added))).encode() or b"(?!)")
+        self._opens_word = None
+        if self._classes and not any(" " in token for token in added):
+            vocabulary = self._tokenizer.get_vocab()
+            self._opens_word = np.zeros(max(vocabulary.values()) + 1, bool)
+            self._opens_word[[n for token, n in vocabulary.items() if token[0] == _SPACE]] = True
         self._empty_cache()
 
     def split(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -149,8 +156,7 @@ class CachingEncoder:
 
     def _cached(self, pieces: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Where the cache has the ids of the pieces. Each answer holds until the next."""
-        for first in range(0, len(pieces), _PIECES_PER_LOOKUP):
-            some = pieces[first : first + _PIECES_PER_LOOKUP]
+        for some in _portions(pieces, _PIECES_PER_LOOKUP):
             if self._entries + len(some) > _CACHED_PIECES or len(self._ids) > 4 * _CACHED_IDS:
                 self._empty_cache()
             keys = keys_of(some)
@@ -162,17 +168,39 @@ class CachingEncoder:
             yield places >> 32, places & 0xFFFFFFFF
 
     def _learn(self, pieces: pa.Array) -> None:
-        texts, counts = pieces.cast(pa.large_string()).to_numpy(zero_copy_only=False), []
-        known = len(self._ids) // 4
-        for first in range(0, len(texts), _PIECES_PER_CALL):
-            some = texts[first : first + _PIECES_PER_CALL].tolist()
-            encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            self._ids += np.array(encoding.ids, np.int32).tobytes()
-            counts.append(np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(some)))
-        lengths = np.concatenate(counts)
-        self._places.add(keys_of(pieces), known + np.cumsum(lengths) - lengths << 32 | lengths)
+        is_word = self._is_spaced_word(pieces)
+        for chosen, encode in ((is_word, self._encode_joined), (~is_word, self._encode_apart)):
+            if chosen.any():
+                some = pieces.filter(chosen)
+                calls = _portions(some, _PIECES_PER_CALL)
+                ids, lengths = map(np.concatenate, zip(*map(encode, calls)))
+                starts = len(self._ids) // 4 + np.cumsum(lengths) - lengths
+                self._places.add(keys_of(some), starts << 32 | lengths)
+                self._ids += ids.data
         self._entries += len(pieces)
 
+    def _is_spaced_word(self, pieces: pa.Array) -> np.ndarray:
+        """Which pieces are one space and then no white space. In a row, these stay apart."""
+        if self._opens_word is None:
+            return np.zeros(len(pieces), bool)
+        text = Utf8(pieces)
+        starts, lengths = text.offsets[:-1], np.diff(text.offsets)
+        spaces = np.add.reduceat(text.classes(self._classes) == SPACE, starts, dtype=np.int64)
+        return (text.data[starts] == ord(" ")) & (spaces == 1) & (lengths > 1)
+
+    def _encode_joined(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids and token counts of spaced words, from one text, which is faster."""
+        text = Utf8(pieces).data.tobytes().decode()
+        (encoding,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        ids = np.array(encoding.ids, np.int32)
+        return ids, np.diff(np.flatnonzero(self._opens_word[ids]), append=len(ids))
+
+    def _encode_apart(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        texts = pieces.cast(pa.large_string()).to_pylist()
+        encoding = self._tokenizer.encode(texts, is_pretokenized=True, add_special_tokens=False)
+        owners = np.array(encoding.word_ids, np.int64)
+        return np.array(encoding.ids, np.int32), np.bincount(owners, minlength=len(texts))
+
     def _empty_cache(self) -> None:
         self._places, self._entries = PieceTable(_CACHED_PIECES, np.int64), 0
         # The first id is unused, so that no place is 0.
@@ -194,6 +222,10 @@ class CachingEncoder:
         return SPACE
 
 
+def _portions(pieces: pa.Array, size: int) -> Iterator[pa.Array]:
+    return (pieces[first : first + size] for first in range(0, len(pieces), size))
+
+
 def _is_byte_level(settings: dict) -> bool:
     splitter = settings["pre_tokenizer"] or {}
     return (

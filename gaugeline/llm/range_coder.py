@@ -13,17 +13,19 @@ import numpy as np
 
 MAX_IDS = 1 << 19
 
-_LANE_IDS = 1024
+# Not a power of two, at which the lanes would evict each other from the processor's caches.
+_LANE_IDS = 1000
 _FREQUENCY_BITS = 20
 _WEIGHT_BITS = 8
 _TOTAL_BITS = _FREQUENCY_BITS + _WEIGHT_BITS
-_CONTEXT_BITS = 18
+_CONTEXT_BITS = 17
+_HASH_FACTOR = 0x61C88647
 # A prediction's confidence rises on a hit and falls by one on a miss; at zero it is replaced.
 _CONFIDENCE_BITS = 5
 _CONFIDENCE_GAIN = 6
 _MAX_CONFIDENCE = (1 << _CONFIDENCE_BITS) - 1
 _SITUATIONS = 2 << 2 * _CONFIDENCE_BITS
-_REFRESH_STEPS = 128
+_REFRESH_STEPS = 256
 # A coder's range stays between 2^30 and 2^62, and is refilled 32 bits at a time.
 _FLOOR_BITS = 30
 _WORD_BITS = 32
@@ -31,68 +33,76 @@ _FULL_RANGE = 1 << _FLOOR_BITS + _WORD_BITS
 
 
 class _Model:
-    """The adaptive mixture. Call ``predict``, then ``interval``, then ``learn`` at every step."""
+    """The adaptive mixture. Call ``predict``, then ``interval``, then ``learn`` at every step.
+
+    Row 0 of a pair of rows is for order 1, and row 1 for order 2. Choices are made with masks of
+    all ones or all zeros, from ``x >> 31``, which keeps every step in quick 32-bit arithmetic.
+    """
 
     def __init__(self, alphabet: int, lanes: int):
         self._alphabet = alphabet
         # One slot per order-1 context and per hashed order-2 context: an id and its confidence.
         self._slots = np.zeros(alphabet + (1 << _CONTEXT_BITS), np.int32)
         self._contexts = np.repeat([[0], [alphabet]], lanes, axis=1)
+        self._last = np.zeros(lanes, np.int32)
         self._id_counts = np.zeros(alphabet, np.int64)
-        self._outcome_counts = np.tile([4, 1, 1, 0], (_SITUATIONS, 1))
-        self._uncounted: list[tuple[np.ndarray, np.ndarray]] = []
+        # Per situation, how often both predictions, the second, the first and neither came true.
+        self._outcome_counts = np.tile([0, 1, 1, 4], _SITUATIONS)
         self._steps = 0
         self._refresh()
 
     def predict(self) -> None:
         """Look up both predicted ids of every lane, and the weights that they deserve."""
-        self._held = self._slots.take(self._contexts)
-        self._predicted = self._held >> _CONFIDENCE_BITS
-        self._confidence = self._held & _MAX_CONFIDENCE
+        held = self._slots.take(self._contexts)
+        self._predicted, self._confidence = held >> _CONFIDENCE_BITS, held & _MAX_CONFIDENCE
         levels = self._confidence[0] << _CONFIDENCE_BITS | self._confidence[1]
-        self._situation = levels << 1 | (self._predicted[0] == self._predicted[1])
-        weights = self._weights.take(self._situation, axis=1)
-        self._base_weight, self._masses = weights[0], weights[1:]
+        self._situation = 2 * levels - (-(self._predicted[0] ^ self._predicted[1]) >> 31)
+        shares = self._shares.take(self._situation)
+        first, second = shares >> _WEIGHT_BITS, shares & (1 << _WEIGHT_BITS) - 1
+        self._base_weight = (1 << _WEIGHT_BITS) - first - second
+        self._masses = np.array([first, second]) << _FREQUENCY_BITS
 
     def interval(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Where each id's share of the mixture starts, and how wide it is."""
-        self._hits = self._predicted == ids
-        below, own = self._masses * (self._predicted < ids), self._masses * self._hits
-        start = self._base_weight * self._starts.take(ids) + below[0] + below[1]
-        return start, self._base_weight * self._frequencies.take(ids) + own[0] + own[1]
+        self._indexes = ids.astype(np.int64)
+        self._errors = self._predicted - ids
+        self._missed = -np.abs(self._errors) >> 31
+        below, own = self._masses & self._errors >> 31, self._masses & ~self._missed
+        start = self._base_weight * self._starts.take(self._indexes) + below[0] + below[1]
+        return start, self._base_weight * self._frequencies.take(self._indexes) + own[0] + own[1]
 
     def id_at(self, points: np.ndarray) -> np.ndarray:
         """The ids whose intervals hold these points: take out the two predictions' masses."""
         if self._owners is None:
-            self._owners = np.repeat(np.arange(self._alphabet, dtype=np.int32), self._frequencies)
+            ids = np.arange(self._alphabet, dtype=np.min_scalar_type(self._alphabet))
+            self._owners = np.repeat(ids, self._frequencies)
         into = points - self._base_weight * self._starts.take(self._predicted)
-        swapped = self._predicted[0] > self._predicted[1]
-        into[0] -= self._masses[1] * swapped
-        into[1] -= self._masses[0] * ~swapped
-        passed = np.minimum(np.maximum(into, 0), self._masses)
+        swapped = self._predicted[1] - self._predicted[0] >> 31
+        into[0] -= self._masses[1] & swapped
+        into[1] -= self._masses[0] & ~swapped
+        passed = np.minimum(into & ~(into >> 31), self._masses)
         return self._owners.take((points - passed[0] - passed[1]) // self._base_weight)
 
     def learn(self, ids: np.ndarray) -> None:
-        """Update the predictions, and move every lane's contexts on by one id."""
-        hits, confidence = self._hits, self._confidence
-        change = hits * (np.minimum(_MAX_CONFIDENCE - confidence, _CONFIDENCE_GAIN) + 1) - 1
-        held = self._held + change
-        held += (confidence + change < 0) * ((ids << _CONFIDENCE_BITS) - held)
+        """Update the predictions and the counts, and move every lane's contexts on by one id."""
+        gain = _CONFIDENCE_GAIN | self._missed
+        confidence = self._confidence + gain
+        excess = _MAX_CONFIDENCE - confidence
+        confidence += excess & excess >> 31
+        spent = confidence >> 31
+        held = self._predicted - (self._errors & spent) << _CONFIDENCE_BITS | confidence - spent
         # Of the lanes that share a context, the last one has its way, in the decoder as well.
-        self._slots.put(self._contexts, held)
-        last = self._contexts[0]
-        pair = (last * MAX_IDS + ids) * 0x2545F4914F6CDD1D >> 64 - _CONTEXT_BITS
+        self._slots[self._contexts.ravel()] = held.ravel()
+        pair = (self._last * _HASH_FACTOR + ids) * _HASH_FACTOR >> 32 - _CONTEXT_BITS
+        self._contexts[0] = self._indexes
         self._contexts[1] = pair + (self._alphabet + (1 << _CONTEXT_BITS - 1))
-        self._contexts[0] = ids
+        self._last = ids
 
-        flags = hits.view(np.uint8)
-        self._uncounted.append((ids, self._situation << 2 | flags[1] << 1 | flags[0]))
+        outcomes = 4 * self._situation - self._missed[0] - 2 * self._missed[1]
+        np.add.at(self._outcome_counts, outcomes.astype(np.int64), 1)
+        np.add.at(self._id_counts, self._indexes, 1)
         self._steps += 1
-        if self._steps % _REFRESH_STEPS == 0 or self._steps in (1, 4, 16, 48):
-            ids, outcomes = (np.concatenate(part) for part in zip(*self._uncounted))
-            self._id_counts += np.bincount(ids, minlength=self._alphabet)
-            self._outcome_counts += np.bincount(outcomes, minlength=4 * _SITUATIONS).reshape(-1, 4)
-            self._uncounted.clear()
+        if self._steps % _REFRESH_STEPS == 0 or self._steps in (1, 4, 16, 64):
             self._refresh()
 
     def _refresh(self) -> None:
@@ -102,11 +112,10 @@ class _Model:
         self._frequencies = (1 + counts * spare // counts.sum()).astype(np.int32)
         self._starts = np.cumsum(self._frequencies, dtype=np.int32) - self._frequencies
         self._owners = None
-        _, first, second, both = self._outcome_counts.T
+        both, second, first, neither = self._outcome_counts.reshape(-1, 4).T
         shares = np.array([2 * first + both, 2 * second + both]) << _WEIGHT_BITS - 1
-        shares //= self._outcome_counts.sum(axis=1)
-        rest = (1 << _WEIGHT_BITS) - shares.sum(axis=0)
-        self._weights = np.array([rest, *(shares << _FREQUENCY_BITS)], np.int32)
+        shares //= both + second + first + neither
+        self._shares = (shares[0] << _WEIGHT_BITS | shares[1]).astype(np.int32)
 
 
 def compress(ids: np.ndarray) -> bytes:
@@ -125,7 +134,7 @@ def compress(ids: np.ndarray) -> bytes:
         emitted.append((chosen, lengths[chosen], words))
         lengths[chosen] += 1
 
-    for step in np.ascontiguousarray(grid.T):
+    for step in _transposed(grid):
         model.predict()
         start, width = model.interval(step)
         model.learn(step)
@@ -177,7 +186,15 @@ def decompress(payload: bytes, count: int) -> np.ndarray:
         cursor[narrow] = at = cursor[narrow] + 1
         code[narrow] = code[narrow] << _WORD_BITS | ahead[at]
         span[narrow] <<= _WORD_BITS
-    return grid.T.ravel()[:count]
+    return _transposed(grid).ravel()[:count]
+
+
+def _transposed(grid: np.ndarray) -> np.ndarray:
+    """A copy of ``grid.T``, made in strips that fit the processor's cache."""
+    result = np.empty(grid.shape[::-1], grid.dtype)
+    for first in range(0, len(grid), 64):
+        result[:, first : first + 64] = grid[first : first + 64].T
+    return result
 
 
 def _shape(count: int) -> tuple[int, int]:
