@@ -5,7 +5,6 @@ text and one for the raw corpus (as in Xie et al., 2023). A document scores the
 ratio of its n-grams. Sums are taken in integers, so no verdict depends on the order of the rows.
 """
 
-from collections.abc import Callable
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
@@ -15,7 +14,7 @@ from gaugeline.functions.evaluation import evaluated_once
 from gaugeline.llm.workers import text_of
 from gaugeline.plans.materialize import materialize_measured
 
-_WORD = r"[^\x20\x09-\x0D]+"
+_WORD = r"[^\x20\x09-\x0D]"
 _SYMBOLS = r"[#*$%&|<>]+"
 # Log-ratios are kept in thousandths of a nat.
 _SCALE = 1000
@@ -50,17 +49,11 @@ def fit_quality(
     corpus, the model is ``buckets`` small integers.
     """
     held_out = F.pmod(F.xxhash64(text_of()), F.lit(_HELD_OUT_ONE_IN)) == 0
-    sides = [
-        side.select(F.inline(_let(_words(text_of()), _pairs)), F.lit(is_trusted).alias("trusted"))
-        for side, is_trusted in ((docs, False), (trusted.where(~held_out), True))
-    ]
-    ngrams = F.array(*_buckets_of(F.col("word"), F.col("next"), buckets))
+    raw = _bucket_counts(docs, buckets).select("bucket", F.lit(0), "count")
+    target = _bucket_counts(trusted.where(~held_out), buckets).select("bucket", "count", F.lit(0))
+    both = raw.union(target).toDF("bucket", "target", "raw").groupBy("bucket")
     counts, totals = materialize_measured(
-        sides[0]
-        .union(sides[1])
-        .select(F.explode(ngrams).alias("bucket"), "trusted")
-        .groupBy("bucket")
-        .agg(F.count_if("trusted").alias("target"), F.count_if(~F.col("trusted")).alias("raw")),
+        both.agg(F.sum("target").alias("target"), F.sum("raw").alias("raw")),
         target=F.sum("target"),
         raw=F.sum("raw"),
     )
@@ -69,9 +62,9 @@ def fit_quality(
     known = dict(counts.select("bucket", log_ratio).collect())
     model = QualityModel(buckets, ",".join(str(known.get(bucket, 0)) for bucket in range(buckets)))
 
-    checked = trusted.where(held_out).select(evaluated_once(_words(text_of())).alias("words"))
-    score = _score(F.col("words"), model).cast("decimal(12,6)")
-    scores = checked.where(F.size("words") >= min_words).select(evaluated_once(score).alias("x"))
+    checked = _with_ngrams(trusted.where(held_out).select("text"))
+    score = evaluated_once(_score(model).cast("decimal(12,6)")).alias("x")
+    scores = checked.where(F.size("words") >= min_words).select(score)
     mean, square = scores.select(F.avg("x"), F.avg(F.col("x") * F.col("x"))).first()
     if mean is None:
         return model
@@ -93,23 +86,20 @@ def apply_quality_rules(
     A null text is empty: all its numbers are 0, and it fails. Long texts count whole. Every row is
     returned, repeated or not, and columns of these names are replaced.
     """
-
-    def measures(text: Column, words: Column) -> Column:
-        lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(_WORD))
-        without_symbols = F.regexp_replace(text, _SYMBOLS, "")
-        counts = {
-            "n_words": F.size(words),
-            "word_chars": F.length(F.array_join(words, "")),
-            "n_symbols": F.octet_length(text) - F.octet_length(without_symbols),
-            "n_dup_lines": _let(lines, lambda own: F.size(own) - F.size(F.array_distinct(own))),
-            "n_repeat_words": _repeated_words(words),
-        }
-        named = (count.cast("long").alias(name) for name, count in counts.items())
-        return F.struct(*named, _score(words, model).alias("log_ratio"))
-
-    measured = _let(text_of(), lambda text: _let(_words(text), lambda words: measures(text, words)))
-    names = docs.select(F.inline(F.array(measured))).columns
-    rows = docs.drop(*names).select("*", F.inline(F.array(measured)))
+    rows = _with_suspects(_with_ngrams(docs.select("text", F.struct("*").alias("row"))))
+    rows = rows.withColumn("lines", F.filter(F.split("text", "\n"), lambda line: line.rlike(_WORD)))
+    without_symbols = F.regexp_replace("text", _SYMBOLS, "")
+    counts = {
+        "n_words": F.size("words"),
+        "word_chars": F.length(F.array_join("words", "")),
+        "n_symbols": F.octet_length("text") - F.octet_length(without_symbols),
+        "n_dup_lines": F.size("lines") - F.size(F.array_distinct("lines")),
+        "n_repeat_words": _repeated_words(),
+    }
+    named = [count.cast("long").alias(name) for name, count in counts.items()]
+    measures = evaluated_once(F.struct(*named, _score(model).alias("log_ratio")))
+    others = F.col("row").dropFields(*counts, "log_ratio").alias("row")
+    rows = rows.select(others, measures.alias("measures")).select("row.*", "measures.*")
     repetitive = 100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words")
     failed = (F.col("n_words") < min_words) | repetitive
     return rows.withColumns(
@@ -117,66 +107,70 @@ def apply_quality_rules(
     )
 
 
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with the value computed once, however often and wherever the body uses it."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
-
+def _with_ngrams(rows: DataFrame) -> DataFrame:
+    """Add the ``words`` of ``text``, hashed as ``singles`` and as ``pairs`` with the next.
 
-def _words(text: Column) -> Column:
-    return F.regexp_extract_all(text, F.lit(_WORD), 0)
+    Spark interprets a lambda for every element, so the lambdas here and below do as little as they
+    can, and each array is a column of its own.
+    """
+    spaced = F.regexp_replace("text", r"[\x09-\x0D]", " ")
+    return (
+        rows.withColumn("text", text_of())
+        .withColumn("words", evaluated_once(F.array_remove(F.split(spaced, " "), "")))
+        .withColumn("singles", F.transform("words", lambda word: F.hash(word)))
+        .withColumn("pairs", F.zip_with("singles", _after("singles", 1), lambda a, b: F.hash(a, b)))
+    )
 
 
-def _pairs(words: Column) -> Column:
-    """Each ``word`` with the ``next``, which is empty at the end."""
-    following = F.array_append(F.slice(words, 2, F.size(words)), "")
-    pairs = F.slice(F.arrays_zip(words, following), 1, F.size(words))
-    return pairs.cast("array<struct<word: string, next: string>>")
+def _after(values: str, skipped: int) -> Column:
+    return F.slice(values, skipped + 1, F.size(values))
 
 
-def _buckets_of(word: Column, following: Column, buckets: int) -> list[Column]:
-    return [F.pmod(F.xxhash64(*ngram), F.lit(buckets)) for ngram in ([word], [word, following])]
+def _bucket_counts(docs: DataFrame, buckets: int) -> DataFrame:
+    ngram = F.explode(F.concat("singles", "pairs")).alias("ngram")
+    ngrams = _with_ngrams(docs.select("text")).select(ngram)
+    return ngrams.groupBy(F.pmod("ngram", F.lit(buckets)).alias("bucket")).count()
 
 
-def _score(words: Column, model: QualityModel) -> Column:
+def _score(model: QualityModel) -> Column:
     # The optimizer folds this into one constant array.
-    table = F.split(F.lit(model.log_ratios), ",").cast("array<int>")
-
-    def at_word(word: Column, position: Column) -> Column:
-        following = F.coalesce(F.get(words, position + 1), F.lit(""))
-        single, pair = _buckets_of(word, following, model.buckets)
-        return table[single] + table[pair]
-
-    total = F.aggregate(F.transform(words, at_word), F.lit(0).cast("long"), lambda a, b: a + b)
-    return total / (2.0 * _SCALE * F.greatest(F.size(words), F.lit(1)))
+    table = F.split(F.lit(model.log_ratios), ",").cast("array<long>")
+    total = F.aggregate(
+        F.concat("singles", "pairs"),
+        F.lit(0).cast("long"),
+        lambda so_far, ngram: so_far + table[F.pmod(ngram, F.lit(model.buckets))],
+    )
+    return total / (2.0 * _SCALE * F.greatest(F.size("pairs"), F.lit(1)))
 
 
-def _repeated_words(words: Column) -> Column:
-    """Sort the windows by a short hash to find the suspects, then sort those by their words."""
+def _with_suspects(rows: DataFrame) -> DataFrame:
+    """Add ``suspects``: the three-word windows whose hash is not unique, sorted by their words."""
 
-    def tagged(word: Column, position: Column) -> Column:
-        window = F.xxhash64(word, words[position + 1], words[position + 2])
-        return F.shiftleft(window, 32).bitwiseOR(position)
+    def if_alike(tag: Column, following: Column) -> Column:
+        return F.when(F.shiftright(tag.bitwiseXOR(following), 32) == 0, F.array(tag, following))
 
     def spelled(tag: Column) -> Column:
         position = tag.bitwiseAND(0xFFFFFFFF).cast("int")
-        window = F.concat_ws(" ", *(words[position + step] for step in range(3)))
+        window = F.concat_ws(" ", *(F.col("words")[position + step] for step in range(3)))
         return F.struct(window.alias("window"), position.alias("position"))
 
-    tags = F.transform(F.slice(words, 1, F.greatest(F.size(words) - 2, F.lit(0))), tagged)
-    suspects = _with_equal_neighbour(tags, lambda tag: F.shiftright(tag, 32))
-    repeats = _with_equal_neighbour(F.transform(suspects, spelled), lambda x: x["window"])
-    covered = F.transform(repeats, lambda x: F.array(*(x["position"] + step for step in range(3))))
-    return F.size(F.array_distinct(F.flatten(covered)))
+    third = _after("singles", 2)
+    triples = F.slice(F.zip_with("pairs", third, lambda a, b: F.hash(a, b)), 1, F.size(third))
+    tags = F.transform("triples", lambda x, at: F.shiftleft(x.cast("long"), 32).bitwiseOR(at))
+    any_alike = F.size(F.array_distinct("triples")) < F.size("triples")
+    alike = F.flatten(F.array_compact(F.zip_with("tags", _after("tags", 1), if_alike)))
+    return (
+        rows.withColumn("triples", triples)
+        .withColumn("tags", F.when(any_alike, F.sort_array(tags)).otherwise(F.array()))
+        .withColumn("suspects", F.sort_array(F.transform(F.array_distinct(alike), spelled)))
+    )
 
 
-def _with_equal_neighbour(values: Column, key: Callable[[Column], Column]) -> Column:
-    """The values whose key, which must lead their order, occurs more than once."""
+def _repeated_words() -> Column:
+    def has_twin(suspect: Column, at: Column) -> Column:
+        return suspect["window"].isin(*(F.get("suspects", at + step)["window"] for step in (-1, 1)))
 
-    def repeated(ordered: Column) -> Column:
-        return F.filter(
-            ordered,
-            lambda x, i: (key(x) == key(F.get(ordered, i - 1)))
-            | (key(x) == key(F.get(ordered, i + 1))),
-        )
+    def covered(suspect: Column) -> Column:
+        return F.array(*(suspect["position"] + step for step in range(3)))
 
-    return _let(F.sort_array(values), repeated)
+    return F.size(F.array_distinct(F.flatten(F.transform(F.filter("suspects", has_twin), covered))))
