@@ -8,12 +8,13 @@ from itertools import groupby
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugeline.llm import words
 from gaugeline.llm.automata import Automaton, learn_automaton
 from gaugeline.llm.workers import map_partitions, sliced, text_of, with_text_columns
+from gaugeline.plans.materialize import lookup_table, materialize_packed
 
 # Per kind: its pattern, whose last group is the secret itself, and the least length of that group.
 RULES = {
@@ -70,16 +71,12 @@ def fit_formats(
     credentials = rule_credentials(docs) if credentials is None else credentials
     value = F.regexp_replace("value", "[.=]+$", "").alias("value")
     usable = F.col("value").rlike(rf"\A[A-Za-z0-9+/_-]{{{_SHORTEST},{_LONGEST_EXAMPLE}}}\z")
-    turn = F.row_number().over(Window.partitionBy("kind").orderBy(F.xxhash64("value"), "value"))
-    sample = (
-        credentials.select(F.col("kind").cast("string"), value)
-        .where(F.col("kind").isNotNull() & usable)
-        .distinct()
-        .withColumn("turn", turn)
-        .where(F.col("turn") <= max_examples)
-        .orderBy("turn", "kind")
-        .take(max_examples)
-    )
+    labelled = credentials.select(F.col("kind").cast("string"), value)
+    examples = materialize_packed(labelled.where(usable).distinct())
+    # About the place that a value would have in a random order of its kind, without sorting one.
+    turn = F.pmod(F.xxhash64("value"), F.lit(1 << 52)) / (1 << 52) * F.col("count")
+    counted = examples.join(lookup_table(examples.groupBy("kind").count()), "kind")
+    sample = counted.orderBy(turn, "kind", "value").take(max_examples)
     automata = {
         kind: learn_automaton([row.value for row in rows])
         for kind, rows in groupby(sorted(sample), lambda row: row.kind)
