@@ -67,6 +67,7 @@ def fit_toxicity(
     prior: float = 2.0,
     evidence: float = 6.0,
     max_tokens: int = 200_000,
+    max_labels: int = 500_000,
 ) -> ToxicityModel:
     """Learn from the documents that have a ``toxic`` label (0 or 1) under their ``doc_id``.
 
@@ -75,10 +76,11 @@ def fit_toxicity(
     ``evidence`` against chance, and the model holds the ``max_tokens`` with the most, which bounds
     its size. For the calibration, each text is scored with its own counts left out.
 
-    Null labels and ids are ignored, and of conflicting labels the toxic one counts. Without
-    examples of both kinds the model finds nothing.
+    Of more than ``max_labels`` labels, about so many are drawn by a hash of the id, so that they
+    can be broadcast and no text is shuffled. Null labels and ids are ignored, and of conflicting
+    labels the toxic one counts. Without examples of both kinds the model finds nothing.
     """
-    examples = _examples(docs, labels)
+    examples = _examples(docs, labels, max_labels)
     counts, totals = materialize_measured(
         _token_counts(examples),
         clean=F.sum(F.when(F.col("whole"), F.col("clean"))),
@@ -177,7 +179,7 @@ def _tokens(text: words.Utf8) -> tuple[words.Spans, list[tuple[np.ndarray, np.nd
     return spans, tokens
 
 
-def _examples(docs: DataFrame, labels: DataFrame) -> DataFrame:
+def _examples(docs: DataFrame, labels: DataFrame, max_labels: int) -> DataFrame:
     """One labelled ``text`` of each family of near copies, which share their least shingle hash.
 
     Otherwise every rare word of a much-copied toxic text would pass for toxic.
@@ -192,7 +194,9 @@ def _examples(docs: DataFrame, labels: DataFrame) -> DataFrame:
     marks = labels.groupBy(F.col("doc_id").cast("long").alias("doc_id")).agg(
         F.max((F.col("toxic").cast("int") > 0).cast("int")).alias("toxic")
     )
-    labelled = keyed_texts(docs).join(lookup_table(marks.dropna()), "doc_id")
+    marks, measured = materialize_measured(marks.dropna(), labels=F.count("*"))
+    drawn = marks.where(F.pmod(F.xxhash64("doc_id"), F.lit(measured["labels"] or 1)) < max_labels)
+    labelled = keyed_texts(docs).join(lookup_table(drawn), "doc_id")
     schema = "doc_id long, text_key binary, toxic int, family long"
     families = map_partitions(labelled, with_family, schema).groupBy("family", "toxic")
     chosen = families.agg(F.min(F.struct("doc_id", "text_key")).alias("first"))
