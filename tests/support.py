@@ -11,6 +11,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -29,6 +30,13 @@ def data_dir(scale: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
+def odd_dir() -> str:
+    """The folder of the snapshot with nulls and repeats, which not every set of samples has."""
+    if not Path(data_dir("odd")).is_dir():
+        pytest.skip("TEST_DATA_DIR has no snapshot named odd")
+    return data_dir("odd")
+
+
 def minutes(count: float) -> timedelta:
     return timedelta(minutes=count)
 

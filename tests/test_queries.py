@@ -16,7 +16,7 @@ from gaugeline.queries import (
     streams,
 )
 from gaugeline.sources.snapshot import TABLES, table_path
-from tests.support import assert_matches_sql, data_dir
+from tests.support import assert_matches_sql, data_dir, odd_dir
 
 STATEMENTS = {
     intake.request_ingestion: intake.REQUEST_INGESTION_SQL,
@@ -154,7 +154,7 @@ def test_matches_sql(spark, query):
 
 @pytest.mark.parametrize("query", STATEMENTS)
 def test_matches_sql_on_nulls_and_repeats(spark, query):
-    snapshot = data_dir("odd")
+    snapshot = odd_dir()
     assert_matches_sql(query(spark, snapshot), snapshot, STATEMENTS[query])
 
 

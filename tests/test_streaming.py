@@ -170,19 +170,19 @@ def test_redeliveries_are_dropped_however_late(spark, tmp_path):
 def test_a_redelivery_opens_only_its_own_range_of_keys(spark, tmp_path, settings):
     settings(MAX_GROUP_ROWS, 4)
     rig = StreamRig(spark, tmp_path, schemas.STREAM_BATCH, intake.drop_redeliveries)
-    for step in range(6):
-        rig.run([batch(step, [record(number=f"{step}{part}") for part in "ab"])])
+    for step in range(20):
+        rig.run([batch(step, [record(number=f"{step:02}{part}") for part in "ab"])])
     index = data_files(f"{rig.checkpoint}/index/keys")
-    assert [pq.read_metadata(file).num_rows for file in index] == [4, 4, 4]
+    assert [pq.read_metadata(file).num_rows for file in index] == [4] * 10
     for file in index:
-        if "0a" not in pq.ParquetFile(file).read()["sequence_number"].to_pylist():
+        if "00a" not in pq.ParquetFile(file).read()["sequence_number"].to_pylist():
             file.write_text("damaged on purpose for this test")
 
-    rig.run([batch(6, [record(number="0a"), record(number="6a")])])
+    rig.run([batch(20, [record(number="00a"), record(number="20a")])])
     assert set(index) < set(data_files(f"{rig.checkpoint}/index/keys"))
     firsts = read_table(spark, rig.target, intake.FIRST_DELIVERY)
-    assert firsts.count() == 13
-    assert column(firsts.where("batch_id = 6"), "sequence_number") == ["6a"]
+    assert firsts.count() == 41
+    assert column(firsts.where("batch_id = 20"), "sequence_number") == ["20a"]
 
 
 def hourly_sample(number: int) -> dict:
