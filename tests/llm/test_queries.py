@@ -5,7 +5,7 @@ import pytest
 
 from gaugeline.llm import queries
 from gaugeline.sources.snapshot import table_path
-from tests.support import assert_same_rows, data_dir, tuples
+from tests.support import assert_same_rows, odd_dir, tuples
 
 STATEMENTS = {
     queries.near_duplicates: queries.NEAR_DUPLICATES_SQL,
@@ -15,7 +15,7 @@ STATEMENTS = {
 
 @pytest.mark.parametrize("query", STATEMENTS)
 def test_matches_sql(spark, query):
-    snapshot = data_dir("odd")
+    snapshot = odd_dir()
     with duckdb.connect() as connection:
         for name in ("documents", "pages"):
             connection.read_parquet(table_path(snapshot, name)).create_view(name)
