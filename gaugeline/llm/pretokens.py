@@ -24,10 +24,10 @@ from gaugeline.llm.words import DIGIT, LETTER, SPACE, SYMBOL, CharacterTable, Ut
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
-# A worker's cache takes 100 MB for its table and up to 64 MB for the ids.
-_CACHED_PIECES = 1 << 21
-_CACHED_IDS = 1 << 24
-_PIECES_PER_LOOKUP = 1 << 18
+# A worker's cache takes 50 MB for its table and up to 32 MB for the ids.
+_CACHED_PIECES = 3 << 19
+_CACHED_IDS = 1 << 23
+_PIECES_PER_LOOKUP = 1 << 17
 _PIECES_PER_CALL = 512
 # How a byte-level vocabulary spells the space.
 _SPACE = "\u0120"
@@ -67,10 +67,10 @@ def keys_of(pieces: pa.Array) -> np.ndarray:
 
 
 class PieceTable:
-    """A flat hash table from ``keys_of`` pieces to positive integers, at most half full."""
+    """A flat hash table from ``keys_of`` pieces to positive integers, at most 3/4 full."""
 
     def __init__(self, capacity: int, value_type: type):
-        self._bits = max(2 * capacity - 1, 1).bit_length()
+        self._bits = max((4 * capacity - 1) // 3, 1).bit_length()
         self._keys = np.zeros((1 << self._bits, 2), np.uint64)
         self._values = np.zeros(1 << self._bits, value_type)
 

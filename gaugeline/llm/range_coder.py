@@ -124,17 +124,18 @@ def compress(ids: np.ndarray) -> bytes:
     if ids.min() < 0 or alphabet > MAX_IDS:
         raise ValueError(f"token ids must be at least 0 and below {MAX_IDS}")
     lanes, steps = _shape(len(ids))
-    grid = np.pad(ids.astype(np.int32), (0, lanes * steps - len(ids))).reshape(lanes, steps)
+    grid = np.pad(ids.astype(np.int32, copy=False), (0, lanes * steps - len(ids)))
+    grid = _transposed(grid.reshape(lanes, steps))
     model = _Model(alphabet, lanes)
     low, span = np.zeros(lanes, np.int64), np.full(lanes, _FULL_RANGE)
-    lengths = np.zeros(lanes, np.int64)
+    lengths = np.zeros(lanes, np.int16)
     emitted = []
 
     def emit(chosen: np.ndarray, words: np.ndarray) -> None:
-        emitted.append((chosen, lengths[chosen], words))
+        emitted.append((chosen.astype(np.int32), lengths[chosen], words))
         lengths[chosen] += 1
 
-    for step in _transposed(grid):
+    for step in grid:
         model.predict()
         start, width = model.interval(step)
         model.learn(step)

@@ -18,6 +18,7 @@ from gaugeline.sources.storage import new_folder, qualified, write_bytes
 
 # The working arrays of a slice are some tens of times its text.
 SLICE_BYTES = 1 << 20
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
 
 
 def text_of(column: str = "text") -> Column:
@@ -38,8 +39,15 @@ def map_partitions(
     schema: str,
 ) -> DataFrame:
     """``mapInArrow`` for a function that needs this library."""
-    _ship_library(df.sparkSession)
-    return df.mapInArrow(function, schema)
+    _prepare(df.sparkSession)
+
+    def tidily(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from function(batches)
+        # The worker lives on, and its allocators would keep the peak of every task that it ran.
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
+
+    return df.mapInArrow(tidily, schema)
 
 
 def sliced(batches: Iterator[pa.RecordBatch], size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
@@ -56,7 +64,7 @@ def with_text_columns(
 
     Only the text travels to Python, so the other columns may be of any type.
     """
-    _ship_library(df.sparkSession)
+    _prepare(df.sparkSession)
 
     @F.arrow_udf(schema)
     def per_text(texts: pa.Array) -> pa.Array:
@@ -69,6 +77,13 @@ def with_text_columns(
     return df.withColumn(name, result).withColumns(fields).drop(name)
 
 
+def _prepare(spark: SparkSession) -> None:
+    """Unless the session says otherwise, keep batches small: each exists in several copies."""
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+    _ship_library(spark)
+
+
 @cache
 def _ship_library(spark: SparkSession) -> None:
     """Make the library importable on the executors, unless it came in an archive that they have."""
