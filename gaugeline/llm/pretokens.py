@@ -2,7 +2,7 @@
 
 Such a tokenizer cuts a text into pre-tokens (a word with the space before it, a number, a run of
 symbols) and encodes each by itself. Here the texts are cut at the same places with array
-operations, and the ids of a pre-token are remembered for as long as the worker process lives.
+operations, and the ids of a pre-token are remembered for as long as the worker goes on encoding.
 """
 
 import hashlib
@@ -10,7 +10,6 @@ import json
 import os
 import re
 from collections.abc import Iterator
-from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -21,6 +20,7 @@ from tokenizers import Tokenizer
 
 from gaugeline.llm import words
 from gaugeline.llm.words import DIGIT, LETTER, SPACE, SYMBOL, CharacterTable, Utf8
+from gaugeline.llm.workers import kept_between_tasks
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
@@ -42,10 +42,9 @@ def share_tokenizer(spark: SparkSession, path: str | None = None) -> Broadcast:
     return spark.sparkContext.broadcast(file.read_text(encoding="utf-8"))
 
 
-@lru_cache(maxsize=1)
 def worker_encoder(definition: str) -> "CachingEncoder":
     """The encoder of this process, whose cache outlasts a task."""
-    return CachingEncoder(definition)
+    return kept_between_tasks(definition, CachingEncoder)
 
 
 def keys_of(pieces: pa.Array) -> np.ndarray:

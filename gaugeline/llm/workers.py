@@ -1,5 +1,6 @@
 """Running array code over text columns on the executors, a bounded slice at a time."""
 
+import gc
 import io
 import uuid
 import zipfile
@@ -18,7 +19,11 @@ from gaugeline.sources.storage import new_folder, qualified, write_bytes
 
 # The working arrays of a slice are some tens of times its text.
 SLICE_BYTES = 1 << 20
-_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", SLICE_BYTES
+
+# What this process keeps between tasks, and which of it the present task has asked for.
+_kept: dict[str, object] = {}
+_asked_for: set[str] = set()
 
 
 def text_of(column: str = "text") -> Column:
@@ -33,6 +38,15 @@ def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
     return map(slice, starts, [*starts[1:], len(texts)])
 
 
+def kept_between_tasks[T](key: str, build: Callable[[str], T]) -> T:
+    """``build(key)``, which a worker keeps until it maps a partition without asking for it."""
+    if key not in _kept:
+        _kept.clear()
+        _kept[key] = build(key)
+    _asked_for.add(key)
+    return _kept[key]
+
+
 def map_partitions(
     df: DataFrame,
     function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
@@ -40,14 +54,18 @@ def map_partitions(
 ) -> DataFrame:
     """``mapInArrow`` for a function that needs this library."""
     _prepare(df.sparkSession)
-
-    def tidily(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield from function(batches)
-        # The worker lives on, and its allocators would keep the peak of every task that it ran.
-        pa.default_memory_pool().release_unused()
-        pa.system_memory_pool().release_unused()
-
-    return df.mapInArrow(tidily, schema)
+    return df.mapInArrow(lambda batches: _tidily(function, batches), schema)
+
+
+def _tidily(function: Callable, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The worker lives on, and would otherwise keep the peak memory of every task that it ran."""
+    _asked_for.clear()
+    yield from function(batches)
+    for unused in _kept.keys() - _asked_for:
+        del _kept[unused]
+        gc.collect()
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def sliced(batches: Iterator[pa.RecordBatch], size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
