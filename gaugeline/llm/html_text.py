@@ -9,6 +9,7 @@ import html
 import re
 from collections import Counter
 from functools import lru_cache
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -37,6 +38,8 @@ _FURNITURE_WORDS = set(
 )
 # Class names that start so describe a layout ("has-sidebar") or a topic, not the element.
 _DESCRIPTIVE = ("has-", "with-", "no-", "tag-", "category-")
+# Beside "header", these words name the head of the article and not that of the site.
+_ARTICLE_WORDS = {"article", "entry", "post", "story"}
 
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -47,6 +50,24 @@ _MARKUP = re.compile(
     re.DOTALL | re.IGNORECASE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
+_SELF_CLOSING = re.compile(r"""(?:^|[\s"'])/\Z""")
+_CAMEL_HUMP = re.compile("(?<=[a-z]{2})(?=[A-Z][a-z]{2})")
+# Eight digits are beyond Unicode already, and Python refuses to read thousands.
+_DECIMAL_REFERENCE = re.compile("&#0*([0-9]{1,8})[0-9]*")
+
+
+class _Place(NamedTuple):
+    """The innermost open container and article, as numbers that count a page's elements from 1."""
+
+    container: int = 0
+    article: int = 0
+
+
+class _Line(NamedTuple):
+    text: str = ""
+    place: _Place = _Place()
+    in_article: bool = False
+    headline: bool = False
 
 
 def extract_main_text(
@@ -55,9 +76,11 @@ def extract_main_text(
     """Add ``text``: the article in each page's ``html``, one line per block, in page order.
 
     Lengths are summed over ``window`` lines. Text is kept between two dives to zero if the sum
-    between them surges to ``surge`` characters, or to the page's peak if that is lower. Outside an
-    article element, a line that is ``link_share`` links or more counts as a menu. Character
-    references are decoded, and white space in a block becomes one space.
+    between them surges to ``surge`` characters, or to the page's peak if that is lower. Short lines
+    that a dive cut off are kept if they share their container with such text. Where an article or
+    main element holds a headline, the lines outside it count as blank. Outside an article element,
+    so does a line that is ``link_share`` links or more. Character references are decoded, and white
+    space in a block becomes one space.
 
     Null or empty html, and a page with nothing but furniture, give an empty text. Unclosed and
     cut-off markup is tolerated, a page of any length is read whole, and stretches that tie for the
@@ -66,17 +89,25 @@ def extract_main_text(
     """
 
     def extract(sources: pa.Array) -> pa.StructArray:
-        texts = [
-            "\n".join(dense_lines(_Stripper(window, link_share).lines_of(page), window, surge))
-            for page in sources.to_pylist()
-        ]
+        texts = [main_text(page, window, surge, link_share) for page in sources.to_pylist()]
         return pa.StructArray.from_arrays([pa.array(texts, pa.string())], ["text"])
 
     return with_text_columns(pages, text_of("html"), extract, "text string")
 
 
-def dense_lines(lines: list[str], window: int, surge: int) -> list[str]:
-    """The lines of every stretch in which the line-block length surges, up to its dive."""
+def main_text(page: str, window: int, surge: int, link_share: float) -> str:
+    """What ``extract_main_text`` gives for one page."""
+    kept = _main_lines(_Stripper(window, link_share).lines_of(page), window, surge)
+    if _length(kept) < surge and not any(line.in_article for line in kept):
+        # A label such as "sidebar-left" may have hidden the whole layout.
+        lines = _Stripper(window, link_share, trust_headline=True).lines_of(page)
+        if _length(unwrapped := _main_lines(lines, window, surge)) >= surge:
+            kept = unwrapped
+    return "\n".join(line.text for line in kept)
+
+
+def dense_positions(lines: list[str], window: int, surge: int) -> list[int]:
+    """Which lines lie in a stretch in which the line-block length surges, up to its dive."""
     lengths = list(map(len, lines))
     blocks = [sum(lengths[first : first + window]) for first in range(len(lines) + 1)]
     threshold = min(surge, max(blocks))
@@ -86,24 +117,41 @@ def dense_lines(lines: list[str], window: int, surge: int) -> list[str]:
             surged = surged or block >= threshold
             continue
         if surged:
-            kept += filter(None, lines[rise:position])
+            kept += (at for at in range(rise, position) if lengths[at])
         rise, surged = position, False
     return kept
 
 
+def _main_lines(lines: list[_Line], window: int, surge: int) -> list[_Line]:
+    headlines = [line for line in lines if line.headline and line.in_article]
+    if articles := {line.place.article for line in headlines} - {0}:
+        lines = [line if line.place.article in articles else _Line() for line in lines]
+    elif headlines:
+        lines = [line if line.in_article else _Line() for line in lines]
+    dense = set(dense_positions([line.text for line in lines], window, surge))
+    containers = {lines[at].place.container for at in dense} - {0}
+    return [x for at, x in enumerate(lines) if at in dense or x.place.container in containers]
+
+
+def _length(lines: list[_Line]) -> int:
+    return sum(len(line.text) for line in lines)
+
+
 class _Stripper:
     """Turns one page into lines, keeping count of the kinds of element that are open."""
 
-    def __init__(self, window: int, link_share: float):
-        self._window, self._link_share = window, link_share
-        self._lines: list[str] = []
+    def __init__(self, window: int, link_share: float, trust_headline: bool = False):
+        self._window, self._link_share, self._trust_headline = window, link_share, trust_headline
+        self._lines: list[_Line] = []
         self._pieces: list[str] = []
-        self._linked = 0
-        self._stack: list[tuple[str, bool]] = []
+        self._linked = self._elements = 0
+        self._stack: list[tuple[str, _Place]] = [("", _Place())]
         self._open = Counter()
-        self._furniture = 0
+        # The depths in the stack at which furniture is open.
+        self._furniture: list[int] = []
+        self._articles_with_prose: set[int] = set()
 
-    def lines_of(self, page: str) -> list[str]:
+    def lines_of(self, page: str) -> list[_Line]:
         position = 0
         for match in _MARKUP.finditer(page):
             self._add_text(page[position : match.start()])
@@ -116,7 +164,7 @@ class _Stripper:
 
     def _add_text(self, text: str) -> None:
         if text and not self._furniture:
-            self._pieces.append(text := html.unescape(text))
+            self._pieces.append(text := html.unescape(_DECIMAL_REFERENCE.sub(r"&#\1", text)))
             self._linked += len(text.strip()) if self._open["a"] else 0
 
     def _add_tag(self, name: str, attributes: str, closing: bool) -> None:
@@ -125,42 +173,62 @@ class _Stripper:
         if closing:
             self._close(name)
         if name in _CONTAINERS and not self._in_article():
-            self._lines += [""] * (self._window if name in _ARTICLES else 1)
-        if closing or name in _VOID or attributes.endswith("/") and name != "a":
+            self._lines += [_Line()] * (self._window if name in _ARTICLES else 1)
+        if closing or name in _VOID or _SELF_CLOSING.search(attributes[-2:]):
             return
         if name in _BLOCKS:
             self._close("p")
-        if name in _CLOSED_BY_SIBLING and self._stack and self._stack[-1][0] == name:
+        if name in _CLOSED_BY_SIBLING and self._stack[-1][0] == name:
             self._close(name)
-        if name == "main" or name in ("article", "h1") and self._furniture == self._open["form"]:
-            self._reveal()
-        furniture = _is_furniture(name, attributes, self._in_article())
-        if furniture and name in _BLOCKS and not self._in_article():
-            self._lines.append("")
-        self._stack.append((name, furniture))
+        if self._furniture and self._starts_main_content(name):
+            self._close("a")
+            self._furniture.clear()
+        self._push(name, attributes)
+
+    def _push(self, name: str, attributes: str) -> None:
+        container, article = self._stack[-1][1]
+        # By the HTML standard, an article within another is a comment on it or a related piece.
+        is_reply = name == "article" and article in self._articles_with_prose
+        if is_reply or _is_furniture(name, attributes, self._in_article()):
+            self._furniture.append(len(self._stack))
+            if name in _BLOCKS and not self._in_article():
+                self._lines.append(_Line())
+        self._elements += 1
+        if name in _CONTAINERS and name != "body":
+            container = self._elements
+        if name == "article":
+            article = article or self._elements
+        self._stack.append((name, _Place(container, article)))
         self._open[name] += 1
-        self._furniture += furniture
 
     def _close(self, name: str) -> None:
         """Close the innermost open element of this name, and all that were left open in it."""
         remaining = self._open[name] - 1
         while self._open[name] > max(remaining, 0):
-            closed, furniture = self._stack.pop()
-            self._open[closed] -= 1
-            self._furniture -= furniture
+            self._open[self._stack.pop()[0]] -= 1
+            if self._furniture and self._furniture[-1] == len(self._stack):
+                self._furniture.pop()
 
-    def _reveal(self) -> None:
-        """What wraps the main content, or was never closed before it, is not furniture."""
-        while self._furniture:
-            self._close(self._stack[-1][0])
+    def _starts_main_content(self, name: str) -> bool:
+        """If so, the open furniture only wraps the content, or was never closed before it."""
+        wrapper = self._stack[self._furniture[-1]][0]
+        if name in ("article", "h1") and wrapper == "form" and len(self._furniture) == 1:
+            return True
+        if name == "h1" and self._trust_headline:
+            return not any(self._open[x] for x in _FURNITURE) and wrapper != "header"
+        return name == "main"
 
     def _in_article(self) -> bool:
         return bool(self._open["article"] or self._open["main"])
 
     def _end_line(self) -> None:
-        if line := " ".join("".join(self._pieces).split()):
-            is_menu = self._linked >= self._link_share * len(line) and not self._open["article"]
-            self._lines.append("" if is_menu else line)
+        if text := " ".join("".join(self._pieces).split()):
+            place = self._stack[-1][1]
+            is_menu = self._linked >= self._link_share * len(text) and not place.article
+            line = _Line(text, place, self._in_article(), bool(self._open["h1"]))
+            self._lines.append(_Line() if is_menu else line)
+            if place.article and self._open["p"] and not self._open["header"]:
+                self._articles_with_prose.add(place.article)
         self._pieces, self._linked = [], 0
 
 
@@ -169,16 +237,22 @@ def _is_furniture(name: str, attributes: str, in_article: bool) -> bool:
         return True
     if not attributes or name in ("html", "body", "main"):
         return False
-    values = {key: value.strip("\"'") for key, value in _ATTRIBUTE.findall(attributes.lower())}
-    if "hidden" in values or "display:none" in values.get("style", "").replace(" ", ""):
+    values = {key.lower(): value.strip("\"'") for key, value in _ATTRIBUTE.findall(attributes)}
+    if "hidden" in values or "display:none" in values.get("style", "").lower().replace(" ", ""):
         return True
     # The id of a heading repeats its words, whatever they are.
     keys = ("class", "role") if name[0] == "h" and name[1:].isdigit() else ("class", "role", "id")
     words = _label_words(" ".join(values.get(key, "") for key in keys))
-    return not _FURNITURE_WORDS.isdisjoint(words) or "header" in words and not in_article
+    heads_site = "header" in words and not in_article and _ARTICLE_WORDS.isdisjoint(words)
+    return heads_site or not _FURNITURE_WORDS.isdisjoint(words)
 
 
 @lru_cache(maxsize=1024)
 def _label_words(labels: str) -> frozenset[str]:
-    own = (label for label in labels.split() if not label.startswith(_DESCRIPTIVE))
+    hyphenated = _CAMEL_HUMP.sub("-", labels).lower().split()
+    own = (
+        f"{whole} {parts}"
+        for whole, parts in zip(labels.lower().split(), hyphenated)
+        if not parts.startswith(_DESCRIPTIVE)
+    )
     return frozenset(re.findall("[a-z0-9]+", " ".join(own)))

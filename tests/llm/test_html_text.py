@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from gaugeline.llm import queries
-from gaugeline.llm.html_text import dense_lines, extract_main_text
+from gaugeline.llm.html_text import dense_positions, extract_main_text
 from tests.llm.support import PAGE, frame, prose, with_clashes
 from tests.support import assert_same_rows, data_dir, tuples
 
@@ -40,6 +40,43 @@ PAGES = {
         f"<article><p>{ONE}</p><p><a href=x>A source</a></p></article>",
         f"{ONE}\nA source",
     ),
+    "labels in camel case": (
+        f"<div class=cookieBanner>{TWO}</div><div class=hasSidebar><p>{ONE}</p></div>"
+        f"<div id=commentList><p>{TWO}</p></div><div class=sideBar>{TWO}</div>",
+        ONE,
+    ),
+    "a short article among long notices and teasers without labels": (
+        f"<div>{TWO}</div><article><h1>Title</h1><p>Brief.</p></article><article>{TWO}</article>",
+        "Title\nBrief.",
+    ),
+    "a headline in the main element, before its article": (
+        f"<div>{TWO}</div><main><h1>Title</h1><article><p>{ONE}</p></article></main>",
+        f"Title\n{ONE}",
+    ),
+    "a layout named after its sidebar": (
+        "<header><h1>My site</h1></header><div class='layout sidebar-left'><div><h1>Title</h1>"
+        f"<p>{ONE}</p></div><div class=sidebar>{TWO}</div></div>",
+        f"Title\n{ONE}",
+    ),
+    "an article named after its comments": (
+        f"<article class='post comments-open'><h1>Title</h1><p>{ONE}</p></article>",
+        f"Title\n{ONE}",
+    ),
+    "the head of a post": (
+        f"<div><div class=entry-header><h1>Title</h1></div><div><p>{ONE}</p></div></div>",
+        f"Title\n{ONE}",
+    ),
+    "short lines beyond adverts": (
+        f"<div><h1>Title</h1><div class=ad>Buy</div><p>{ONE}<div class=ad>Buy</div><p>End.</div>",
+        f"Title\n{ONE}\nEnd.",
+    ),
+    "comments as articles within the article": (
+        f"<article><article><h1>Title</h1><p>{ONE}</p><article><p>{TWO}</article></article>",
+        f"Title\n{ONE}",
+    ),
+    "a menu that is never closed": (f"<nav><a href=/>Home<main><p>{ONE}</main>", ONE),
+    "a slash that ends a value": (f"<div class=ad data-to=/a/>{TWO}</div><svg/><p>{ONE}", ONE),
+    "references of thousands of digits": (f"<p>&#{'1' * 5000};&#{'0' * 5000}65;", "\ufffdA"),
     "cut off": (f'<article><p>{ONE}</p></span></div><p>last <a href="', f"{ONE}\nlast"),
     "only furniture": (f"<nav>{MENU}</nav><footer>{ONE}</footer>", ""),
     "very long and very deep": ("<article>" + f"<div><p>{ONE}" * 20_000, "\n".join([ONE] * 20_000)),
@@ -67,6 +104,9 @@ def test_repeated_rows_stay_and_no_pages_give_no_rows(spark, extracted):
 
 
 def test_text_is_kept_from_each_surge_to_its_dive():
+    def dense_lines(lines: list[str], window: int, surge: int) -> list[str]:
+        return [lines[at] for at in dense_positions(lines, window, surge)]
+
     lines = ["logo", "", "", "", "head", "", "x" * 50, "", "", "tail", "", "", "", "foot"]
     assert dense_lines(lines, 3, 40) == ["head", "x" * 50, "tail"]
     assert dense_lines(lines, 2, 40) == ["head", "x" * 50]
