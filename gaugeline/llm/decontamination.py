@@ -26,7 +26,7 @@ from gaugeline.session import max_broadcast_bytes
 
 _FOUND = f"doc_id long, text_key binary, leaks array<struct<{LEAK}>>"
 # What the tables of a benchmark take at most, per word and per item.
-_TABLE_BYTES = 100
+_TABLE_BYTES = 130
 _FILTER_BITS = 1 << 27
 
 

@@ -1,9 +1,9 @@
 """Joining the windows of some texts with those of benchmark items, and judging the hits."""
 
-import math
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +19,8 @@ _LEAKS = pa.list_(
         + [("consistency", pa.float64()), ("reworded", pa.bool_())]
     )
 )
+# A window that occurs more often than this in a benchmark is a stock phrase.
+_STOCK_PHRASE = 8
 
 
 @dataclass(frozen=True)
@@ -70,40 +72,75 @@ def leaks_among(docs: pa.RecordBatch, tables: list["WindowTable"]) -> pa.RecordB
     return leaking.append_column("leaks", leaks)
 
 
+class _Windows(NamedTuple):
+    """The items' windows of one width, in order, and the telling ones with their items."""
+
+    width: int
+    firsts: np.ndarray
+    hashes: np.ndarray
+    telling: words.HashIndex
+    items: np.ndarray
+
+
 class WindowTable:
-    """The build side of the join: the windows of some items, in one of their two forms."""
+    """The build side of the join: the windows of some items, in one of their two forms.
+
+    Thousands of items may share a stock phrase ("which of the following is true of"). Where such
+    phrases cover too little of an item to make a leak, only its other, *telling* windows bring it
+    together with a text. No leak is lost by that, and all its windows count when it is judged.
+    """
 
     def __init__(self, items: Tokens, ids: list[int | None], settings: MatchSettings):
         self._ids, self._settings = ids, settings
         self._bounds, self._types, self._values = items.spans.bounds, items.types, items.literal
-        self._tables = [
-            (width, firsts, words.HashIndex(hashes))
-            for width, firsts, hashes in item_windows(items, settings)
-        ]
+        share = np.ceil(settings.enough_share * np.diff(self._bounds))
+        self._needed = np.minimum(settings.enough_words, share)
+        self._tables = [self._indexed(*windows) for windows in item_windows(items, settings)]
 
     def leaks_in(self, text: words.Utf8, tokens: Tokens) -> Iterator[tuple[int, int, dict]]:
         """The row, the item's index and the leak, for every item that a text repeats."""
         bounds = tokens.spans.bounds
-        for width, firsts, table in self._tables:
-            here, entries = table.join(words.hash_windows(tokens.canonical, width))
-            rows = np.searchsorted(bounds, here, "right") - 1
-            items = np.searchsorted(self._bounds, firsts[entries], "right") - 1
-            hits = np.array([rows, items, here, firsts[entries]])
-            hits = hits[:, here + width <= bounds[rows + 1]]
-            hits = hits[:, np.lexsort(hits[::-1])]
-            changes = np.flatnonzero(np.diff(hits[:2], prepend=-1).any(axis=0))
-            for own in np.split(hits, changes, axis=1)[1:]:
-                row, item = own[:2, 0].tolist()
-                if leak := self._verify(tokens, item, own[2], own[3], width):
+        for table in self._tables:
+            hashes = words.hash_windows(tokens.canonical, table.width)
+            rows = np.searchsorted(bounds, table.telling.present(hashes), "right") - 1
+            for row in np.unique(rows).tolist():
+                own = hashes[bounds[row] : max(bounds[row + 1] - table.width + 1, 0)]
+                for item, leak in self._leaks_of_text(table, tokens, own, bounds[row]):
                     start, end = text.code_points(row, *leak.pop("bytes"))
                     yield row, item, leak | {"item_id": self._ids[item], "start": start, "end": end}
 
+    def _indexed(self, width: int, firsts: np.ndarray, hashes: np.ndarray) -> _Windows:
+        items = np.searchsorted(self._bounds, firsts, "right") - 1
+        _, inverse, counts = np.unique(hashes, return_inverse=True, return_counts=True)
+        stock = counts[inverse] > _STOCK_PHRASE
+        new_words = np.minimum(np.diff(firsts[stock], prepend=-width), width)
+        covered = np.bincount(items[stock], new_words, len(self._needed))
+        telling = ~stock | (covered >= self._needed)[items]
+        return _Windows(width, firsts, hashes, words.HashIndex(hashes[telling]), items[telling])
+
+    def _leaks_of_text(
+        self, table: _Windows, tokens: Tokens, own: np.ndarray, offset: int
+    ) -> Iterator[tuple[int, dict]]:
+        """Judge the items that one text meets. Its ``own`` windows begin at token ``offset``."""
+        index = words.HashIndex(own)
+        for item in np.unique(table.items[table.telling.join(np.unique(own))[1]]).tolist():
+            windows = slice(*np.searchsorted(table.firsts, self._bounds[item : item + 2]))
+            firsts, theirs = table.firsts[windows], words.HashIndex(table.hashes[windows])
+            matched = np.sort(index.join(np.unique(table.hashes[windows]))[1])
+            # Overlapping stretches keep the hits of a periodic item from growing with the text.
+            step = 2 * (len(firsts) + table.width)
+            for stretch in (matched[at : at + 2 * step] for at in range(0, len(matched), step)):
+                hits, entries = theirs.join(own[stretch])
+                here = offset + stretch[hits]
+                if leak := self._verify(tokens, item, here, firsts[entries], table.width):
+                    yield item, leak
+                    break
+
     def _verify(
         self, tokens: Tokens, item: int, here: np.ndarray, there: np.ndarray, width: int
     ) -> dict | None:
         """The first occurrence of an item, among its hits in one text, that counts as a leak."""
-        length = self._bounds[item + 1] - self._bounds[item]
-        needed = min(self._settings.enough_words, math.ceil(self._settings.enough_share * length))
+        length, needed = self._bounds[item + 1] - self._bounds[item], self._needed[item]
         if len(here) * width < needed:
             return None
         for aligned in _occurrences(here, there, width, length):

@@ -23,8 +23,12 @@ _OTHER_UNITS = """
     inch inches foot feet percent yen mm cm m km ft yd mi mg g kg oz lb lbs ml l sec min hr hrs mph
     kph kw kwh usd eur gbp
 """.split()
+# Signs that stand for a unit, before a number and after it.
+_SIGNS_BEFORE = {"$": "dollars", "€": "euros", "£": "pounds", "¥": "yen", "₹": "rupees"}
+_SIGNS_AFTER = {"%": "percent", "°": "degrees", "€": "euros"}
 
 _UNITS = [*_UNIT_WORDS, *(f"{unit}s" for unit in _UNIT_WORDS), *_OTHER_UNITS]
+_UNIT_HASHES = dict(zip(_UNITS, words.hash_words(_UNITS)))
 _LISTED = words.HashIndex(words.hash_words([*_NUMBER_WORDS, *_UNITS]))
 _LISTED_TYPES = np.repeat([NUMBER, UNIT], [len(_NUMBER_WORDS), len(_UNITS)])
 _PLACEHOLDERS = words.hash_words(["", "<number>", "<name>", "<unit>"])
@@ -44,11 +48,12 @@ def tokenize(text: words.Utf8) -> tuple[Tokens, Tokens]:
 
     A number starts with a digit or is a number word, a unit is one of the listed ones, and a name
     is any other capitalised word. In the template, a run of numbers ("1,250.5", "twenty one") or of
-    names ("Mary Ann") is a single slot.
+    names ("Mary Ann") is a single slot. A unit that is attached to its number ("7km", "$9", "5%")
+    gets a slot after it, as if it were spelled out.
     """
-    classes = text.classes()
+    classes, lowered = text.classes(), text.lowered()
     spans = text.runs(classes >= words.DIGIT)
-    literal = words.hash_spans(text.lowered(), spans)
+    literal = words.hash_spans(lowered, spans)
     first = classes[spans.starts]
     types = np.zeros(len(literal), np.uint8)
     types[first == words.DIGIT] = NUMBER
@@ -58,15 +63,53 @@ def tokenize(text: words.Utf8) -> tuple[Tokens, Tokens]:
     types[listed] = _LISTED_TYPES[entries]
     verbatim = Tokens(spans, np.zeros_like(types), literal, literal)
 
+    before, after = _attached_units(text, classes, lowered, spans)
     continues = np.zeros(len(types) + 1, bool)
     continues[1:-1] = (types[1:] == types[:-1]) & (types[1:] != WORD) & (types[1:] != UNIT)
+    continues[1:-1] &= (after[:-1] == 0) & (before[1:] == 0)
     continues[spans.bounds] = False
     edges = np.flatnonzero(~continues)
-    heads = edges[:-1]
+    heads, tails = edges[:-1], edges[1:] - 1
     values = np.diff(np.concatenate([np.zeros(1, np.uint64), np.cumsum(literal)])[edges])
-    types, canonical = types[heads], values.copy()
-    slots = np.flatnonzero(types)
-    canonical[slots] = _PLACEHOLDERS[types[slots]]
     bounds = np.searchsorted(edges, spans.bounds)
-    spans = words.Spans(spans.starts[heads], spans.ends[edges[1:] - 1], bounds)
+
+    units = np.maximum(before[heads], after[tails])
+    measured = np.flatnonzero(units)
+    types = np.insert(types[heads], measured + 1, UNIT)
+    values = np.insert(values, measured + 1, units[measured])
+    heads, tails = (np.insert(ends, measured + 1, ends[measured]) for ends in (heads, tails))
+    bounds += np.searchsorted(measured, bounds)
+
+    canonical, slots = values.copy(), np.flatnonzero(types)
+    canonical[slots] = _PLACEHOLDERS[types[slots]]
+    spans = words.Spans(spans.starts[heads], spans.ends[tails], bounds)
     return verbatim, Tokens(spans, types, values, canonical)
+
+
+def _attached_units(
+    text: words.Utf8, classes: np.ndarray, lowered: np.ndarray, spans: words.Spans
+) -> tuple[np.ndarray, np.ndarray]:
+    """Per word: the hash of the unit that is written before its digits and after them, or 0."""
+    before, after = np.zeros((2, len(spans.starts)), np.uint64)
+    numbers = np.flatnonzero(classes[spans.starts] == words.DIGIT)
+    starts, ends = spans.starts[numbers], spans.ends[numbers]
+    rows = np.searchsorted(spans.bounds, numbers, "right") - 1
+
+    def having(sign: bytes, at: np.ndarray) -> np.ndarray:
+        found = (at >= text.offsets[rows]) & (at + len(sign) <= text.offsets[rows + 1])
+        for step, byte in enumerate(sign):
+            found &= text.data.take(at + step, mode="clip") == byte
+        return numbers[found]
+
+    for sign, unit in _SIGNS_BEFORE.items():
+        before[having(sign.encode(), starts - len(sign.encode()))] = _UNIT_HASHES[unit]
+    for sign, unit in _SIGNS_AFTER.items():
+        after[having(sign.encode(), ends)] = _UNIT_HASHES[unit]
+
+    lettered = classes[ends - 1] > words.DIGIT
+    borders = 1 + np.flatnonzero((classes[:-1] == words.DIGIT) & (classes[1:] > words.DIGIT))
+    cuts = borders[np.searchsorted(borders, starts[lettered], "right")]
+    suffixes = words.hash_spans(lowered, spans._replace(starts=cuts, ends=ends[lettered]))
+    is_unit = np.isin(suffixes, list(_UNIT_HASHES.values()))
+    after[numbers[lettered][is_unit]] = suffixes[is_unit]
+    return before, after

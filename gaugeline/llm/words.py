@@ -199,7 +199,15 @@ class HashIndex:
 
     def join(self, probes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The index among the probes, ascending, and among the hashes, of every equal pair."""
+        likely, low, count = self._search(probes)
+        return np.repeat(likely, count), self._order[ranges(low, count)]
+
+    def present(self, probes: np.ndarray) -> np.ndarray:
+        """The indexes of the probes that are among the hashes, each once."""
+        likely, _, count = self._search(probes)
+        return likely[count > 0]
+
+    def _search(self, probes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         likely = np.flatnonzero(self._taken[(probes >> self._shift).view(np.int64)])
         low = np.searchsorted(self._sorted, probes[likely], "left")
-        count = np.searchsorted(self._sorted, probes[likely], "right") - low
-        return np.repeat(likely, count), self._order[ranges(low, count)]
+        return likely, low, np.searchsorted(self._sorted, probes[likely], "right") - low

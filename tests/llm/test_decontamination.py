@@ -2,11 +2,13 @@
 
 import re
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from gaugeline.llm import queries
 from gaugeline.llm.decontamination import drop_contaminated, flag_contamination
+from gaugeline.llm.template_matches import MatchSettings, WindowTable, leaks_among, tables_of
 from tests.llm.support import ITEM, frame, odd_documents, prose, with_clashes
 from tests.support import assert_same_rows, column, data_dir, dicts, tuples
 
@@ -89,6 +91,54 @@ def test_rows_are_dropped_by_their_own_text(spark):
     assert_same_rows(tuples(kept, "doc_id", "text"), clean)
 
 
+def leaked_items(items: list[str], texts: list[str]) -> dict[int, list[int]]:
+    """For each text with leaks, by its position, the positions of the items in it."""
+    tables = tables_of(pa.table({"item_id": range(len(items)), "item": items}), MatchSettings())
+    docs = pa.record_batch({"doc_id": range(len(texts)), "text_key": texts, "text": texts})
+    found = leaks_among(docs, tables).to_pylist()
+    return {row["doc_id"]: sorted(x["item_id"] for x in row["leaks"]) for row in found}
+
+
+@pytest.fixture
+def judged(monkeypatch) -> list[int]:
+    """The number of hits in each comparison of a text with an item."""
+    sizes, verify = [], WindowTable._verify
+
+    def counting(table, tokens, item, here, there, width):
+        sizes.append(len(here))
+        return verify(table, tokens, item, here, there, width)
+
+    monkeypatch.setattr(WindowTable, "_verify", counting)
+    return sizes
+
+
+def test_a_unit_counts_alike_spelled_out_attached_or_as_a_sign():
+    amounts = ["5 dollars", "$1,250.50", "€7", "9€", "7km", "2.5KG", "30%"]
+    asked = [f"Tom gives {x} for a pen and {x} for a book so what does Tom give" for x in amounts]
+    no_unit = asked[0].replace("5 dollars", "5th")
+    everything = list(range(len(asked)))
+    found = leaked_items(asked, [*asked, no_unit, "$", "1", "%", "7", "km", ""])
+    assert found == dict.fromkeys(everything, everything)
+
+
+def test_a_stock_phrase_meets_no_item_but_counts_towards_a_leak(judged):
+    phrase = "which of the following statements is true about the"
+    items = [f"{phrase} w{n} {prose(n, 20)}" for n in range(500)]
+    assert leaked_items(items, [f"{phrase} cat. " * 300]) == {} and not judged
+    just_enough, too_few = (" ".join(items[7].split()[:length]) for length in (13, 12))
+    assert leaked_items(items, [just_enough, too_few]) == {0: [7]}
+
+
+def test_a_stock_phrase_that_is_long_enough_leaks_all_its_items():
+    items = [f"{prose(0, 13)} {prose(n, 20)}" for n in range(1, 31)]
+    assert leaked_items(items, [prose(0, 13)]) == {0: list(range(30))}
+
+
+def test_the_hits_of_a_periodic_item_do_not_grow_with_the_text(judged):
+    assert leaked_items(["la " * 100], ["la " * 200_000]) == {0: [0]}
+    assert sum(judged) < 100_000
+
+
 def test_empty_tables(spark):
     assert drop_contaminated(frame(spark, [(1, question())]), frame(spark, [], ITEM)).count() == 1
     assert flag_contamination(frame(spark, []), frame(spark, ITEMS, ITEM)).isEmpty()
