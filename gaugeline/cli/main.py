@@ -14,7 +14,11 @@ from gaugeline.sources.export import export_result
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the command that ``argv``, or else the process's arguments, describe."""
-    parser = build_parser()
+    run_command(build_parser(), argv)
+
+
+def run_command(parser: argparse.ArgumentParser, argv: Sequence[str] | None) -> None:
+    """Run one of the commands of a parser that ``build_parser`` made."""
     options = parser.parse_args(argv)
     spark = build_session(dict(options.conf))
     try:

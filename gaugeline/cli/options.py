@@ -4,7 +4,7 @@ import argparse
 import inspect
 import re
 import typing
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -57,16 +57,20 @@ def returns(function: Callable, result: type) -> bool:
     return typing.get_type_hints(function)["return"] is result
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """The parser of all commands. It leaves the chosen one in ``function``."""
+def build_parser(
+    sections: Mapping[str, Sequence[Callable]] = SECTIONS,
+    program: str = "gaugeline",
+    description: str = "Intake, loads, reports and monitoring for sensor telemetry.",
+) -> argparse.ArgumentParser:
+    """The parser of the commands in ``sections``. It leaves the chosen one in ``function``."""
     parser = argparse.ArgumentParser(
-        prog="gaugeline",
-        description="Intake, loads, reports and monitoring for sensor telemetry.",
-        epilog=_overview(),
+        prog=program,
+        description=description,
+        epilog=_overview(sections),
         formatter_class=argparse.RawDescriptionHelpFormatter,
     )
     commands = parser.add_subparsers(metavar="COMMAND", required=True, help="one of those below")
-    for functions in SECTIONS.values():
+    for functions in sections.values():
         for function in functions:
             command = commands.add_parser(
                 command_name(function),
@@ -126,9 +130,9 @@ def _add_common_options(command: argparse.ArgumentParser, function: Callable) ->
     command.set_defaults(function=function, dates=(), conf=[])
 
 
-def _overview() -> str:
+def _overview(sections: Mapping[str, Sequence[Callable]]) -> str:
     lines = []
-    for title, functions in SECTIONS.items():
+    for title, functions in sections.items():
         lines.append(f"\n{title}:")
         for function in functions:
             summary = _plain(inspect.getdoc(function)).splitlines()[0]
