@@ -7,12 +7,14 @@
 3. Nodes that are still together are dealt into *cells* of bounded size, and the cells that meet are
    compared exactly, two at a time. A pair of nodes lies in one such *tile* however many runs found
    it, so a tile can count its links instead of emitting them.
+4. Dropping duplicates needs the classes but not every link. There, the cells of a huge family first
+   meet only their neighbours, and nodes that this connects are not compared with each other again.
 
 No link is false. A pair at the threshold is found with the chance ``recall``, and the chance of a
 miss falls steeply as pairs get closer.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import reduce
 from itertools import batched, combinations, groupby
@@ -33,6 +35,10 @@ _CELL_BYTES = 8 << 20
 _SMALLEST_CELL = 100
 _NODES_PER_TASK = 20_000
 _WITNESSES = 6
+# A family that fills more cells than this is worth connecting before its tiles are laid out.
+_HUGE_FAMILY = 8
+# The piece of a node that is not known to be connected with many others.
+_NO_PIECE = -1
 
 
 @dataclass(frozen=True)
@@ -65,7 +71,7 @@ def near_duplicate_classes(docs: DataFrame, settings: JoinSettings = JoinSetting
     form one class. Long texts count whole. Repeated rows are copies of each other. A null id names
     a class only if it has no other. No rows give no rows, and other columns are ignored.
     """
-    rows = _classified_rows(docs, settings)
+    rows = _classified_rows(docs, settings, _all_links)
     return rows.select("doc_id", "class_id", "n_links", "copy_of")
 
 
@@ -74,7 +80,7 @@ def drop_near_duplicates(docs: DataFrame, settings: JoinSettings = JoinSettings(
 
     Ties between different texts go by fingerprint, and of repeated rows any one stays.
     """
-    rows = _classified_rows(docs, settings).where(F.col("n_links") > 0)
+    rows = _classified_rows(docs, settings, _connecting_links).where(F.col("n_links") > 0)
     contested, measured = measured_lookup(
         rows.groupBy("doc_id", "text_key", "leads")
         .count()
@@ -102,7 +108,10 @@ def similar_pairs(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> D
             ids = pa.array([member["doc_id"] for member in members], pa.int64())
             yield pa.record_batch({"a": ids.take(left), "b": ids.take(right), "jaccard": jaccard})
 
-    tiles = _tiles(docs, _nodes(_embedded(docs, settings)), settings)
+    nodes = _nodes(_embedded(docs, settings))
+    groups = _candidate_groups(nodes, settings)
+    cells = _cells(_families(groups, nodes, settings))
+    tiles = _tiles(docs, cells, _visits(groups, cells))
     return map_partitions(tiles, pairs, "a long, b long, jaccard double").select(
         F.when(F.col("a") > F.col("b"), F.col("b")).otherwise(F.col("a")).alias("doc_id"),
         F.when(F.col("a") > F.col("b"), F.col("a")).otherwise(F.col("b")).alias("other_id"),
@@ -110,15 +119,18 @@ def similar_pairs(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> D
     )
 
 
-def _classified_rows(docs: DataFrame, settings: JoinSettings) -> DataFrame:
+def _classified_rows(
+    docs: DataFrame, settings: JoinSettings, find_links: Callable[..., DataFrame]
+) -> DataFrame:
     rows = _embedded(docs, settings)
     nodes = _nodes(rows)
-    tallies = materialize_packed(_tally_links(_tiles(docs, nodes, settings), settings))
-    spanning = tallies.where(F.col("node") != F.col("root")).select("node", "root").toDF("a", "b")
+    groups = _candidate_groups(nodes, settings)
+    families = _families(groups, nodes, settings)
+    tallies = materialize_packed(find_links(docs, groups, families, settings))
     linked = materialize_packed(
         tallies.groupBy("node")
         .agg(F.sum("partners").alias("partners"))
-        .join(connected_components(spanning), "node")
+        .join(_components(tallies), "node")
         .join(nodes.drop("tokens"), "node", "right")
         .where(F.col("partners").isNotNull() | (F.col("copies") > 1))
         .withColumn("component", F.coalesce("component", "node"))
@@ -256,18 +268,69 @@ def _search_small_buckets(members: DataFrame, settings: JoinSettings) -> DataFra
     return map_partitions(buckets, search, "group long, node long, lowest long")
 
 
-def _tiles(docs: DataFrame, nodes: DataFrame, settings: JoinSettings) -> DataFrame:
-    """Each candidate's text, once for every cell that holds a node that it shares a group with."""
-    groups = _candidate_groups(nodes, settings)
-    cells = _cells(groups, nodes, settings)
-    placed = materialize_packed(groups.join(cells, "node").select("group", "node", "cell"))
-    met = lookup_table(placed.groupBy("group").agg(F.collect_set("cell").alias("cells")))
-    visits = (
-        placed.join(met, "group")
+def _all_links(
+    docs: DataFrame, groups: DataFrame, families: DataFrame, settings: JoinSettings
+) -> DataFrame:
+    """The tallies of all links within the groups, but for those within one piece."""
+    cells = _cells(families)
+    return _tally_links(_tiles(docs, cells, _visits(groups, cells)), settings)
+
+
+def _connecting_links(
+    docs: DataFrame, groups: DataFrame, families: DataFrame, settings: JoinSettings
+) -> DataFrame:
+    """The tallies of enough links to connect whatever ``_all_links`` connects.
+
+    The cells of a huge family form a ring, so each text is compared in three tiles. What that
+    connects is a ``piece`` if it fills a cell, and then meets only the nodes outside it.
+    """
+
+    def filling(members: DataFrame, key: str, cells: int) -> DataFrame:
+        return members.groupBy(key).agg((F.sum("load") > cells).alias("full")).where("full")
+
+    huge, measured = measured_lookup(filling(families, "family", _HUGE_FAMILY), n=F.count("*"))
+    if not measured["n"]:
+        return _all_links(docs, groups, families, settings)
+    cells = _cells(families.join(huge, "family", "left_semi"))
+    ring = cells.select("node", F.array(*map(_cell, (-1, 0, 1))).alias("cells"))
+    nearby = materialize_packed(_tally_links(_tiles(docs, cells, ring), settings))
+
+    members = materialize_packed(families.join(_components(nearby), "node", "left"))
+    members = members.withColumn("component", F.coalesce("component", "node"))
+    members = members.join(lookup_table(filling(members, "component", 1)), "component", "left")
+    piece = F.when(F.col("full"), F.col("component")).otherwise(_NO_PIECE)
+    return nearby.union(_all_links(docs, groups, members.withColumn("piece", piece), settings))
+
+
+def _components(tallies: DataFrame) -> DataFrame:
+    spanning = tallies.where(F.col("node") != F.col("root")).select("node", "root")
+    return connected_components(spanning.toDF("a", "b"))
+
+
+def _visits(groups: DataFrame, cells: DataFrame) -> DataFrame:
+    """Per ``node``: the ``cells`` outside its piece that hold a node of one of its groups."""
+
+    def is_outside(other: Column) -> Column:
+        return (other["piece"] != F.col("piece")) | (other["piece"] == _NO_PIECE)
+
+    placed = materialize_packed(groups.join(cells, "node").select("group", "node", "piece", "cell"))
+    met = lookup_table(
+        placed.groupBy("group")
+        .agg(F.collect_set(F.struct("piece", "cell")).alias("all"))
+        .withColumn("piece", F.explode(F.array_distinct("all.piece")))
+        .select("group", "piece", F.filter("all", is_outside)["cell"].alias("cells"))
+    )
+    return (
+        placed.join(met, ["group", "piece"])
         .groupBy("node")
         .agg(F.array_distinct(F.flatten(F.collect_set("cells"))).alias("cells"))
     )
-    texts = join_findings(keyed_texts(docs).drop("text_key"), cells, "inner")
+
+
+def _tiles(docs: DataFrame, cells: DataFrame, visits: DataFrame) -> DataFrame:
+    """Each candidate's text, once for every cell that it visits."""
+    members = cells.select("doc_id", "text_key", "node", "copies", "cell")
+    texts = join_findings(keyed_texts(docs).drop("text_key"), members, "inner")
     visitors = texts.dropDuplicates(["node"]).join(visits, "node")
     return (
         visitors.withColumn("other", F.explode("cells"))
@@ -278,19 +341,34 @@ def _tiles(docs: DataFrame, nodes: DataFrame, settings: JoinSettings) -> DataFra
     )
 
 
-def _cells(groups: DataFrame, nodes: DataFrame, settings: JoinSettings) -> DataFrame:
-    """A ``cell`` for each candidate. Any choice is right; keeping families together saves tiles."""
+def _families(groups: DataFrame, nodes: DataFrame, settings: JoinSettings) -> DataFrame:
+    """Each candidate's ``family``, and its ``load``: the share of a cell that it takes.
+
+    Any choice of families is right; keeping near copies together saves tiles.
+    """
     pointers = lookup_table(groups.groupBy("node").agg(F.min("lowest").alias("lowest")))
     candidates = nodes.drop("tokens").join(pointers, "node")
     families = materialize_packed(candidates.join(pointers.toDF("lowest", "family"), "lowest"))
     load = F.greatest(F.col("size") / _CELL_BYTES, F.lit(1 / settings.cell_nodes))
+    return families.withColumns({"load": load, "piece": F.lit(_NO_PIECE).cast("long")})
+
+
+def _cells(families: DataFrame) -> DataFrame:
+    """A ``cell`` for each candidate, which holds nodes of one family and one piece."""
     # A large family is cut finer than memory demands, until it has a tile for every partition.
-    partitions = int(nodes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = int(families.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     spread = F.least(F.count("*") / _SMALLEST_CELL, F.lit((2 * partitions) ** 0.5))
-    parts = families.groupBy("family").agg(F.ceil(F.greatest(F.sum(load), spread)).alias("parts"))
-    divided = families.join(lookup_table(parts.where(F.col("parts") > 1)), "family", "left")
-    cell = F.xxhash64("family", F.pmod(F.xxhash64("node"), F.col("parts")))
-    return lookup_table(divided.select("doc_id", "text_key", "node", "copies", cell.alias("cell")))
+    keys = ["family", "piece"]
+    parts = families.groupBy(keys).agg(F.ceil(F.greatest(F.sum("load"), spread)).alias("parts"))
+    divided = families.join(lookup_table(parts.where(F.col("parts") > 1)), keys, "left")
+    columns = ["doc_id", "text_key", "node", "copies", *keys, "parts"]
+    return lookup_table(divided.select(*columns, _cell().alias("cell")))
+
+
+def _cell(further: int = 0) -> Column:
+    """A node's own cell, or the one so many places further in the ring of its family's cells."""
+    part = F.pmod(F.xxhash64("node"), F.col("parts"))
+    return F.xxhash64("family", "piece", F.pmod(part + further, F.col("parts")))
 
 
 def _links_by_tile(

@@ -6,7 +6,7 @@ from itertools import combinations, islice
 import numpy as np
 import pytest
 
-from gaugeline.llm import chosen_paths
+from gaugeline.llm import chosen_paths, near_duplicates
 from gaugeline.llm.near_duplicates import (
     JoinSettings,
     drop_near_duplicates,
@@ -14,7 +14,7 @@ from gaugeline.llm.near_duplicates import (
     similar_pairs,
 )
 from tests.llm.support import frame, odd_documents, prose, with_clashes
-from tests.support import assert_same_rows, tuples
+from tests.support import assert_same_rows, column, tuples
 
 
 def edited(text: str, seed: int, edits: int) -> str:
@@ -92,6 +92,27 @@ def test_exactly_one_row_of_each_class_stays(spark):
     assert_same_rows(tuples(kept, "doc_id", "text"), expected)
 
 
+def test_connecting_a_huge_family_first_gives_the_same_classes(spark, corpus):
+    """Most of the family is close. The others hang on by few links, or by none."""
+    texts = [edited(prose(5, 150), seed, 1 if seed % 4 else 2 + seed % 3) for seed in range(200)]
+    rows = corpus + list(enumerate(texts, 1000))
+    kept = drop_near_duplicates(frame(spark, rows), JoinSettings(cell_nodes=8))
+    assert sorted(column(kept, "doc_id")) == sorted({row[1] for row in classes_of(rows)})
+
+
+def test_dropping_compares_each_text_of_a_huge_close_family_three_times(spark, monkeypatch):
+    compared, tally = [], near_duplicates._tally_links
+
+    def counting(tiles, settings):
+        compared.append(tiles.count())
+        return tally(tiles, settings)
+
+    monkeypatch.setattr(near_duplicates, "_tally_links", counting)
+    docs = frame(spark, [(n, f"{prose(1, 100)} {n}") for n in range(1000)])
+    assert column(drop_near_duplicates(docs, JoinSettings(cell_nodes=20)), "doc_id") == [0]
+    assert sum(compared) == 3 * 1000
+
+
 def test_an_empty_table_has_no_classes(spark):
     assert near_duplicate_classes(frame(spark, [])).isEmpty()
 
