@@ -5,20 +5,25 @@ text and one for the raw corpus (as in Xie et al., 2023). A document scores the
 ratio of its n-grams. Sums are taken in integers, so no verdict depends on the order of the rows.
 """
 
+from bisect import bisect_left
 from dataclasses import dataclass, replace
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugeline.functions.evaluation import evaluated_once
+from gaugeline.llm.rows import text_key
 from gaugeline.llm.workers import text_of
-from gaugeline.plans.materialize import materialize_measured
+from gaugeline.plans.materialize import lookup_table, materialize_measured
 
 _WORD = r"[^\x20\x09-\x0D]"
 _SYMBOLS = r"[#*$%&|<>]+"
 # Log-ratios are kept in thousandths of a nat.
 _SCALE = 1000
-_HELD_OUT_ONE_IN = 5
+_FOLDS = 5
+# The standard deviation of a normal law, in median absolute deviations.
+_DEVIATION_PER_MAD = 1.4826
 
 
 @dataclass(frozen=True)
@@ -42,34 +47,48 @@ def fit_quality(
 ) -> QualityModel:
     """Count the n-grams of all ``docs`` and of the ``trusted`` texts, and set the threshold.
 
-    Both distributions get ``prior`` pseudo-counts per bucket, at the size of the trusted texts. A
-    fifth of these, chosen by a hash of the text, is held out of the counts and scored instead, if
-    it has ``min_words``. The threshold lies ``deviations`` standard deviations, and at least
-    ``least_margin`` nats, below their mean. Without such texts every score passes. Whatever the
-    corpus, the model is ``buckets`` small integers.
+    Each distinct text counts once, so copies move neither the model nor the threshold. Both
+    distributions get ``prior`` pseudo-counts per bucket, at the size of the trusted texts. These
+    are dealt into five folds by hash, and each that has ``min_words`` is scored without the trusted
+    counts of its fold. The threshold lies ``deviations`` standard deviations, and at least
+    ``least_margin`` nats, below the median score. The deviation is estimated from the median
+    absolute one, which stray texts cannot inflate. Without such texts every score passes. Whatever
+    the corpus, the model is ``buckets`` small integers.
     """
-    held_out = F.pmod(F.xxhash64(text_of()), F.lit(_HELD_OUT_ONE_IN)) == 0
-    raw = _bucket_counts(docs, buckets).select("bucket", F.lit(0), "count")
-    target = _bucket_counts(trusted.where(~held_out), buckets).select("bucket", "count", F.lit(0))
-    both = raw.union(target).toDF("bucket", "target", "raw").groupBy("bucket")
+    fold = F.pmod(F.xxhash64("text"), F.lit(_FOLDS)).cast("int")
+    trusted = _distinct_texts(trusted).withColumn("fold", fold)
+    raw = _distinct_texts(docs).withColumn("fold", F.lit(_FOLDS))
+    folds = [f"fold_{number}" for number in range(_FOLDS)]
+    sums = {
+        name: F.sum(F.when(F.col("fold") == number, F.col("count")).otherwise(0)).alias(name)
+        for number, name in enumerate([*folds, "raw"])
+    }
     counts, totals = materialize_measured(
-        both.agg(F.sum("target").alias("target"), F.sum("raw").alias("raw")),
-        target=F.sum("target"),
-        raw=F.sum("raw"),
+        _bucket_counts(raw.union(trusted), buckets).groupBy("bucket").agg(*sums.values()),
+        **{name: F.sum(name) for name in sums},
     )
-    expected = F.col("raw") * ((totals["target"] or 0) / (totals["raw"] or 1))
-    log_ratio = F.round(_SCALE * F.log((F.col("target") + prior) / (expected + prior))).cast("int")
-    known = dict(counts.select("bucket", log_ratio).collect())
-    model = QualityModel(buckets, ",".join(str(known.get(bucket, 0)) for bucket in range(buckets)))
-
-    checked = _with_ngrams(trusted.where(held_out).select("text"))
-    score = evaluated_once(_score(model).cast("decimal(12,6)")).alias("x")
-    scores = checked.where(F.size("words") >= min_words).select(score)
-    mean, square = scores.select(F.avg("x"), F.avg(F.col("x") * F.col("x"))).first()
-    if mean is None:
+
+    def log_ratio(used: list[str]) -> Column:
+        expected = F.col("raw") * (sum(totals[name] or 0 for name in used) / (totals["raw"] or 1))
+        ratio = (sum(map(F.col, used)) + prior) / (expected + prior)
+        return F.round(_SCALE * F.log(ratio)).cast("int")
+
+    choices = [folds, *([name for name in folds if name != left_out] for left_out in folds)]
+    known = dict(counts.select("bucket", F.array(*map(log_ratio, choices))).collect())
+    tables = zip(*(known.get(bucket, [0] * len(choices)) for bucket in range(buckets)))
+    whole, *crossed = (",".join(map(str, table)) for table in tables)
+    model = QualityModel(buckets, whole)
+
+    score = _score(QualityModel(buckets, ",".join(crossed)), F.col("fold") * buckets)
+    checked = _with_ngrams(trusted).where(F.size("words") >= min_words)
+    # Rounded scores have a histogram whose size does not grow with the texts.
+    scores = checked.select(evaluated_once(F.round(score, 4)).alias("score"))
+    histogram = scores.groupBy("score").count().collect()
+    if not histogram:
         return model
-    deviation = max(float(square - mean * mean), 0.0) ** 0.5
-    return replace(model, threshold=float(mean) - max(deviations * deviation, least_margin))
+    median = _median(histogram)
+    deviation = _DEVIATION_PER_MAD * _median([(abs(x - median), texts) for x, texts in histogram])
+    return replace(model, threshold=median - max(deviations * deviation, least_margin))
 
 
 def apply_quality_rules(
@@ -107,6 +126,20 @@ def apply_quality_rules(
     )
 
 
+def _distinct_texts(docs: DataFrame) -> DataFrame:
+    """Every ``text`` once. Fingerprints show which are repeated, and only those are grouped."""
+    texts = docs.select(text_of().alias("text"), text_key().alias("key"))
+    repeated = lookup_table(texts.groupBy("key").count().where(F.col("count") > 1).select("key"))
+    copied = texts.join(repeated, "key", "left_semi").select("text").distinct()
+    return texts.join(repeated, "key", "left_anti").select("text").union(copied)
+
+
+def _median(histogram: list[tuple[float, int]]) -> float:
+    values, counts = zip(*sorted(histogram))
+    ranks = list(accumulate(counts))
+    return sum(values[bisect_left(ranks, (ranks[-1] + step) // 2)] for step in (1, 2)) / 2
+
+
 def _with_ngrams(rows: DataFrame) -> DataFrame:
     """Add the ``words`` of ``text``, hashed as ``singles`` and as ``pairs`` with the next.
 
@@ -126,19 +159,20 @@ def _after(values: str, skipped: int) -> Column:
     return F.slice(values, skipped + 1, F.size(values))
 
 
-def _bucket_counts(docs: DataFrame, buckets: int) -> DataFrame:
+def _bucket_counts(texts: DataFrame, buckets: int) -> DataFrame:
     ngram = F.explode(F.concat("singles", "pairs")).alias("ngram")
-    ngrams = _with_ngrams(docs.select("text")).select(ngram)
-    return ngrams.groupBy(F.pmod("ngram", F.lit(buckets)).alias("bucket")).count()
+    ngrams = _with_ngrams(texts).select("fold", ngram)
+    return ngrams.groupBy("fold", F.pmod("ngram", F.lit(buckets)).alias("bucket")).count()
 
 
-def _score(model: QualityModel) -> Column:
+def _score(model: QualityModel, offset: Column | int = 0) -> Column:
+    """The mean log-ratio of a row's n-grams, by the buckets that begin at ``offset``."""
     # The optimizer folds this into one constant array.
     table = F.split(F.lit(model.log_ratios), ",").cast("array<long>")
     total = F.aggregate(
         F.concat("singles", "pairs"),
         F.lit(0).cast("long"),
-        lambda so_far, ngram: so_far + table[F.pmod(ngram, F.lit(model.buckets))],
+        lambda so_far, ngram: so_far + table[F.pmod(ngram, F.lit(model.buckets)) + offset],
     )
     return total / (2.0 * _SCALE * F.greatest(F.size("pairs"), F.lit(1)))
 

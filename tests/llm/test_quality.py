@@ -60,6 +60,26 @@ def test_likeness_to_trusted_text_decides_and_a_tie_is_kept(spark, model):
     assert column(apply_quality_rules(docs, lenient), "kept") == [True, True, False]
 
 
+def test_good_copies_that_hold_a_third_of_the_rows_change_nothing(spark, model):
+    good = [(n, prose(n, 400)) for n in range(300)]
+    junk = [(n, prose(n, 400).replace(" ", "### ")) for n in range(300, 340)]
+    copies = [(1000 + n, good[0][1]) for n in range(171)]
+    docs = frame(spark, good + junk + copies + [(None, None)])
+    with_copies = fit_quality(docs, frame(spark, good[:200] + copies[:68]))
+    assert with_copies.threshold == model.threshold and with_copies == model
+    kept = apply_quality_rules(docs, with_copies).where("kept")
+    assert sorted(column(kept, "doc_id")) == [doc_id for doc_id, _ in good + copies]
+
+
+def test_stray_trusted_texts_do_not_loosen_the_threshold(spark):
+    good = [(n, prose(n, 400)) for n in range(300)]
+    junk = [(n, prose(n, 400).replace(" ", "### ")) for n in range(300, 340)]
+    stray = [(n, f"stray{n} " * 400) for n in range(400, 430)]
+    fitted = fit_quality(frame(spark, good + junk + stray), frame(spark, good[:200] + stray))
+    kept = apply_quality_rules(frame(spark, good + junk), fitted).where("kept")
+    assert sorted(column(kept, "doc_id")) == list(range(300))
+
+
 def test_without_trusted_text_only_the_base_rules_apply(spark):
     model = fit_quality(frame(spark, []), frame(spark, []))
     assert column(apply_quality_rules(frame(spark, [(1, prose(1, 99))]), model), "kept") == [True]
