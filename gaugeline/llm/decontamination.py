@@ -112,7 +112,8 @@ def _hashed_windows(
 
     def windows(tokens: Tokens) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         if wanted is None:
-            yield from item_windows(tokens, settings)
+            for width, firsts, hashes, anchors in item_windows(tokens, settings):
+                yield width, firsts[anchors], hashes[anchors]
             return
         bits, widths = wanted.value
         for width in widths:

@@ -28,7 +28,8 @@ class MatchSettings:
     """How much of an item a document must repeat."""
 
     window: int = 8
-    # A template's window with fewer plain words than this says too little to be looked for.
+    # A template's window with fewer plain words than this counts only within a wider match that
+    # has so many. An item with fewer in all says too little, and is looked for only word for word.
     plain_words: int = 4
     # So many matched words make a leak, as does this share of an item that is shorter.
     enough_words: int = 13
@@ -40,17 +41,21 @@ class MatchSettings:
 
 def item_windows(
     items: Tokens, settings: MatchSettings
-) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Per width: where the windows that are worth looking for begin, and their hashes."""
-    bounds = items.spans.bounds
-    lengths = np.diff(bounds)
-    widths = np.minimum(lengths, settings.window) * (lengths >= settings.shortest_item)
-    plain = np.concatenate([[0], np.cumsum(items.types == templates.WORD)])
+) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+    """Per width: where the items' windows begin, their hashes, and which of them are *anchors*.
+
+    Every match with enough plain words holds an anchor: a window that has so many itself or, if
+    they lie further apart, the window that begins at the first of them.
+    """
+    bounds, is_plain = items.spans.bounds, items.types == templates.WORD
+    lengths, plain = np.diff(bounds), _plain_before(items)
+    sought = (lengths >= settings.shortest_item) & (np.diff(plain[bounds]) >= settings.plain_words)
+    widths = np.minimum(lengths, settings.window) * sought
     for width in np.unique(widths[widths > 0]).tolist():
         chosen = widths == width
         firsts = words.ranges(bounds[:-1][chosen], lengths[chosen] - width + 1)
-        firsts = firsts[plain[firsts + width] - plain[firsts] >= settings.plain_words]
-        yield width, firsts, words.hash_windows(items.canonical, width)[firsts]
+        anchors = is_plain[firsts] | (plain[firsts + width] - plain[firsts] >= settings.plain_words)
+        yield width, firsts, words.hash_windows(items.canonical, width)[firsts], anchors
 
 
 def tables_of(items: pa.Table, settings: MatchSettings) -> list["WindowTable"]:
@@ -87,12 +92,14 @@ class WindowTable:
 
     Thousands of items may share a stock phrase ("which of the following is true of"). Where such
     phrases cover too little of an item to make a leak, only its other, *telling* windows bring it
-    together with a text. No leak is lost by that, and all its windows count when it is judged.
+    together with a text. Only anchors are telling. No leak is lost by either, and all of an item's
+    windows count when it is judged.
     """
 
     def __init__(self, items: Tokens, ids: list[int | None], settings: MatchSettings):
         self._ids, self._settings = ids, settings
         self._bounds, self._types, self._values = items.spans.bounds, items.types, items.literal
+        self._plain = _plain_before(items)
         share = np.ceil(settings.enough_share * np.diff(self._bounds))
         self._needed = np.minimum(settings.enough_words, share)
         self._tables = [self._indexed(*windows) for windows in item_windows(items, settings)]
@@ -109,13 +116,15 @@ class WindowTable:
                     start, end = text.code_points(row, *leak.pop("bytes"))
                     yield row, item, leak | {"item_id": self._ids[item], "start": start, "end": end}
 
-    def _indexed(self, width: int, firsts: np.ndarray, hashes: np.ndarray) -> _Windows:
+    def _indexed(
+        self, width: int, firsts: np.ndarray, hashes: np.ndarray, anchors: np.ndarray
+    ) -> _Windows:
         items = np.searchsorted(self._bounds, firsts, "right") - 1
         _, inverse, counts = np.unique(hashes, return_inverse=True, return_counts=True)
-        stock = counts[inverse] > _STOCK_PHRASE
-        new_words = np.minimum(np.diff(firsts[stock], prepend=-width), width)
-        covered = np.bincount(items[stock], new_words, len(self._needed))
-        telling = ~stock | (covered >= self._needed)[items]
+        weak = (counts[inverse] > _STOCK_PHRASE) | ~anchors
+        new_words = np.minimum(np.diff(firsts[weak], prepend=-width), width)
+        covered = np.bincount(items[weak], new_words, len(self._needed))
+        telling = anchors & (~weak | (covered >= self._needed)[items])
         return _Windows(width, firsts, hashes, words.HashIndex(hashes[telling]), items[telling])
 
     def _leaks_of_text(
@@ -143,7 +152,8 @@ class WindowTable:
         length, needed = self._bounds[item + 1] - self._bounds[item], self._needed[item]
         if len(here) * width < needed:
             return None
-        for aligned in _occurrences(here, there, width, length):
+        counted = self._in_plain_match(here, there, width)
+        for aligned in _occurrences(here[counted], there[counted], width, length):
             if len(aligned) < needed:
                 continue
             theirs, ours = list(aligned), list(aligned.values())
@@ -160,15 +170,30 @@ class WindowTable:
                 }
         return None
 
+    def _in_plain_match(self, here: np.ndarray, there: np.ndarray, width: int) -> np.ndarray:
+        """Which hits hold enough plain words, once widened as far as the text follows the item."""
+        order = np.lexsort((there, here - there))
+        here, there = here[order], there[order]
+        edges = np.flatnonzero(np.r_[True, (np.diff(here) != 1) | (np.diff(there) != 1), True])
+        plain = self._plain[there[edges[1:] - 1] + width] - self._plain[there[edges[:-1]]]
+        return order[np.repeat(plain >= self._settings.plain_words, np.diff(edges))]
+
+
+def _plain_before(tokens: Tokens) -> np.ndarray:
+    return np.concatenate([[0], np.cumsum(tokens.types == templates.WORD)]).astype(np.int32)
+
 
 def _occurrences(here: np.ndarray, there: np.ndarray, width: int, length: int) -> Iterator[dict]:
     """Map an item's positions to a text's, once for each place where the item lies in the text.
 
     The hits of one place have nearly the same shift; words put in or left out change it a little.
+    An item that repeats a phrase also meets itself out of step, so the commonest shift prevails.
     """
     order = np.argsort(here - there, kind="stable")
     shifts = (here - there)[order]
     for hits in np.split(order, 1 + np.flatnonzero(np.diff(shifts) > min(width, length // 2))):
+        votes = np.unique(here[hits] - there[hits], return_counts=True)[1]
+        hits = hits[np.argsort(np.repeat(votes, votes), kind="stable")]
         pairs = zip(there[hits].tolist(), here[hits].tolist())
         yield {theirs + step: ours + step for theirs, ours in pairs for step in range(width)}
 

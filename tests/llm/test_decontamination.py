@@ -121,6 +121,33 @@ def test_a_unit_counts_alike_spelled_out_attached_or_as_a_sign():
     assert found == dict.fromkeys(everything, everything)
 
 
+def race(*runners: tuple) -> str:
+    legs = (f"{name} runs {far} km in {long} minutes." for name, far, long in runners)
+    return f"{' '.join(legs)} Who is faster"
+
+
+@pytest.mark.parametrize("runners", [2, 3])
+@pytest.mark.parametrize("shuffled", [False, True], ids=["in place", "by shuffle"])
+def test_an_item_dense_in_slots_is_found_with_other_values(spark, request, shuffled, runners):
+    if shuffled:
+        request.getfixturevalue("no_broadcasts")
+    item = race(*[("Alice", 5, 30), ("Bob", 8, 45), ("Cleo", 2, 11)][:runners])
+    copy = race(*[("Dana", 7, 50), ("Emil", 3, 20), ("Finn", 9, 61)][:runners])
+    docs = frame(spark, [(1, f"{prose(1, 30)} {copy} {prose(2, 30)}")])
+    (row,) = dicts(flag_contamination(docs, frame(spark, [(1, item)], ITEM)))
+    found = [(row["text"][x["start"] : x["end"]], x["consistency"]) for x in row["leaks"]]
+    assert found == [(copy, 1.0)]
+
+
+def test_slots_count_only_in_a_match_with_enough_plain_words():
+    def amounts(first: int) -> str:
+        return ", ".join(f"{first + n} kg" for n in range(20))
+
+    texts = [f"{start} {amounts(50)}" for start in ("now add up these", "add up these", "we sell")]
+    assert leaked_items([f"now add up these {amounts(1)}"], texts) == {0: [0]}
+    assert leaked_items([amounts(1)], [amounts(50), amounts(1)]) == {1: [0]}
+
+
 def test_a_stock_phrase_meets_no_item_but_counts_towards_a_leak(judged):
     phrase = "which of the following statements is true about the"
     items = [f"{phrase} w{n} {prose(n, 20)}" for n in range(500)]
