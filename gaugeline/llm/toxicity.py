@@ -18,10 +18,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugeline.llm import words
-from gaugeline.llm.chosen_paths import shingles_of
+from gaugeline.llm.chosen_paths import embed, shingles_of
 from gaugeline.llm.rows import join_findings, keyed_texts
 from gaugeline.llm.workers import map_partitions, sliced, text_of, with_text_columns
-from gaugeline.plans.materialize import lookup_table, materialize_measured
+from gaugeline.plans.materialize import lookup_table, materialize_measured, materialize_packed
 
 PASSAGE = "start: long, end: long, log_odds: double, e_value: double"
 
@@ -36,6 +36,10 @@ _STEMS = (4, 6, 8)
 _SIGNIFICANT = -math.log(math.log(2))
 _LEAST_DRIFT = 0.01
 _LABEL_NOISE = 0.005
+# Near copies have this Jaccard similarity, over shingles of so many words.
+_NEAR_COPY, _SHINGLE_WORDS = 0.8, 5
+# Two near copies share one of so many bands of four MinHash tokens with a chance above 0.999.
+_BANDS = 16
 
 
 @dataclass(frozen=True)
@@ -180,16 +184,15 @@ def _tokens(text: words.Utf8) -> tuple[words.Spans, list[tuple[np.ndarray, np.nd
 
 
 def _examples(docs: DataFrame, labels: DataFrame, max_labels: int) -> DataFrame:
-    """One labelled ``text`` of each family of near copies, which share their least shingle hash.
+    """Each labelled ``text``, but for copies and verified near copies of one with the same label.
 
     Otherwise every rare word of a much-copied toxic text would pass for toxic.
     """
 
-    def with_family(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def with_bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches):
-            shingles, firsts = shingles_of(batch["text"], 5)
-            family = np.minimum.reduceat(words.mix(shingles), firsts).view(np.int64)
-            yield batch.drop_columns(["text"]).append_column("family", pa.array(family))
+            bands = embed(*shingles_of(batch["text"], _SHINGLE_WORDS)).view("<i8")[:, :_BANDS]
+            yield batch.drop_columns(["text"]).append_column("bands", pa.array(list(bands)))
 
     marks = labels.groupBy(F.col("doc_id").cast("long").alias("doc_id")).agg(
         F.max((F.col("toxic").cast("int") > 0).cast("int")).alias("toxic")
@@ -197,12 +200,48 @@ def _examples(docs: DataFrame, labels: DataFrame, max_labels: int) -> DataFrame:
     marks, measured = materialize_measured(marks.dropna(), labels=F.count("*"))
     drawn = marks.where(F.pmod(F.xxhash64("doc_id"), F.lit(measured["labels"] or 1)) < max_labels)
     labelled = keyed_texts(docs).join(lookup_table(drawn), "doc_id")
-    schema = "doc_id long, text_key binary, toxic int, family long"
-    families = map_partitions(labelled, with_family, schema).groupBy("family", "toxic")
-    chosen = families.agg(F.min(F.struct("doc_id", "text_key")).alias("first"))
-    chosen = lookup_table(chosen.select("first.*", "toxic"))
-    examples = join_findings(docs.select("doc_id", "text"), chosen, "inner")
-    return examples.select(text_of().alias("text"), "toxic")
+    schema = "doc_id long, text_key binary, toxic int, bands array<long>"
+    copies = map_partitions(labelled, with_bands, schema).groupBy("text_key", "toxic", "bands")
+    distinct = materialize_packed(copies.agg(F.min("doc_id").alias("doc_id")))
+    texts = docs.select("doc_id", text_of().alias("text"))
+    chosen = distinct.join(_near_copies(texts, distinct), ["doc_id", "text_key"], "left_anti")
+    return join_findings(texts, lookup_table(chosen.drop("bands")), "inner").select("text", "toxic")
+
+
+def _near_copies(texts: DataFrame, banded: DataFrame) -> DataFrame:
+    """The ``doc_id`` and ``text_key`` of the texts that prove to be near copies of an earlier one.
+
+    A text is compared with the first of its label in each of its ``bands``, so the work stays
+    linear however large a family is.
+    """
+
+    def sets(column: pa.Array) -> Iterator[np.ndarray]:
+        shingles, firsts = shingles_of(column, _SHINGLE_WORDS)
+        return map(np.unique, np.split(shingles, firsts[1:]))
+
+    def is_near(a: np.ndarray, b: np.ndarray) -> bool:
+        shared = len(np.intersect1d(a, b, assume_unique=True))
+        return shared / (len(a) + len(b) - shared) >= _NEAR_COPY
+
+    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in sliced(batches):
+            near = list(map(is_near, sets(batch["text"]), sets(batch["other"])))
+            yield batch.select(["doc_id", "text_key"]).filter(pa.array(near, pa.bool_()))
+
+    own = F.struct("doc_id", "text_key").alias("own")
+    members = banded.select(own, "toxic", F.explode("bands").alias("band"))
+    bands = members.groupBy("band", "toxic").agg(
+        F.min("own").alias("first"), F.count("*").alias("texts")
+    )
+    met = members.join(lookup_table(bands.where(F.col("texts") > 1)), ["band", "toxic"])
+    met = met.where(F.col("own") != F.col("first")).select("own", "first")
+    pairs = materialize_packed(met.distinct())
+
+    firsts = lookup_table(pairs.select("first.*", "first").distinct())
+    others = join_findings(texts, firsts, "inner").select("first", F.col("text").alias("other"))
+    later = join_findings(texts, lookup_table(pairs.select("own.*", "own", "first")), "inner")
+    both = later.join(lookup_table(others.distinct()), "first").select("own.*", "text", "other")
+    return lookup_table(map_partitions(both, verify, "doc_id long, text_key binary").distinct())
 
 
 def _token_counts(examples: DataFrame) -> DataFrame:

@@ -56,6 +56,20 @@ def test_the_rare_words_of_a_much_copied_toxic_text_are_not_toxic(spark, model):
     assert tuples(score_toxicity(frame(spark, [(1, HARMLESS)]), model), "score") == [(0.0,)]
 
 
+def test_texts_that_only_share_a_passage_all_count_and_near_copies_count_once(spark):
+    passage = prose(500, 200)
+    texts = [f"{passage} {prose(n, 60)}" for n in range(40)]
+    texts += [f"{passage} {prose(40, 60)} {n}" for n in range(20)] + texts[:5]
+    rows = [*enumerate(texts), (100, texts[0])]
+    labels = [(doc_id, int(doc_id < 100)) for doc_id, _ in rows]
+    clean, toxic = fit_toxicity(frame(spark, rows), frame(spark, labels, LABEL)).totals
+
+    def total(counted: list[str]) -> int:
+        return 1 + sum(len(set(text.split())) for text in counted)
+
+    assert (clean, toxic) == (total(texts[:1]), total(texts[:41]))
+
+
 def test_odd_rows_score_nothing_and_only_toxic_rows_are_dropped(spark, model):
     toxic = [(None, INSULT), (9005, INSULT), (9005, INSULT)]
     docs = with_clashes(frame(spark, odd_documents() + toxic), "score", "passages", "row")
