@@ -16,6 +16,8 @@ _CLASSES = ["0123456789", "abcdef", "ghijklmnopqrstuvwxyz", "ABCDEF", "GHIJKLMNO
 _SYMBOL = {character: members for members in _CLASSES for character in members}
 _END = ""
 _PREFIX_LENGTHS = range(12, 2, -1)
+# So few strings are read faster one by one than side by side.
+_FEW_STRINGS = 16
 
 
 @dataclass(eq=False)
@@ -33,14 +35,13 @@ class Automaton:
     log_step: np.ndarray
     log_end: np.ndarray
     shortest: int
-    longest: int
 
     def log_likelihood(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """Of each ASCII string ``data[start:end]``; minus infinity if it is not of this format."""
         result = np.full(len(starts), -np.inf)
-        alive = np.flatnonzero((ends - starts >= self.shortest) & (ends - starts <= self.longest))
+        alive = np.flatnonzero(ends - starts >= self.shortest)
         at, states, sums = starts[alive], np.zeros(len(alive), np.int64), np.zeros(len(alive))
-        while len(alive):
+        while len(alive) > _FEW_STRINGS:
             steps = states * 128 + data[at]
             at, states, sums = at + 1, self.successors.take(steps), sums + self.log_step.take(steps)
             done = at == ends[alive]
@@ -48,15 +49,25 @@ class Automaton:
             if not going.all():
                 result[alive[done]] = sums[done] + self.log_end[states[done]]
                 alive, at, states, sums = alive[going], at[going], states[going], sums[going]
+        for index, start, state, so_far in zip(alive, at, states.tolist(), sums.tolist()):
+            result[index] = self._read_on(data[start : ends[index]], state, so_far)
         return result
 
+    def _read_on(self, rest: np.ndarray, state: int, so_far: float) -> float:
+        for code in rest.data:
+            so_far += self.log_step.item(state, code)
+            if so_far == -math.inf:
+                break
+            state = self.successors.item(state, code)
+        return so_far + self.log_end[state]
+
 
 def learn_automaton(examples: Sequence[str], significance: float = 0.01) -> Automaton:
     """The automaton of some non-empty ASCII strings. A lower significance merges more states.
 
-    It accepts strings from the length of the shortest example to twice that of the longest.
+    It accepts strings of any length from that of the shortest example.
     """
-    states = [_prefix_tree(examples)]
+    states = {_prefix_tree(examples): 0}
     margin = math.sqrt(math.log(2 / significance) / 2)
     while waiting := [
         (parent, symbol)
@@ -71,8 +82,8 @@ def learn_automaton(examples: Sequence[str], significance: float = 0.01) -> Auto
             parent.successors[symbol] = match
             _fold(match, child)
         else:
-            states.append(child)
-    return Automaton(*_tabulate(states), min(map(len, examples)), 2 * max(map(len, examples)))
+            states[child] = len(states)
+    return Automaton(*_tabulate(states), min(map(len, examples)))
 
 
 def _prefix_tree(examples: Sequence[str]) -> _State:
@@ -119,10 +130,10 @@ def _fold(kept: _State, subtree: _State) -> None:
                 pairs.append((a.successors[symbol], child))
 
 
-def _tabulate(states: list[_State]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _tabulate(states: dict[_State, int]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     successors = np.zeros((len(states), 128), np.int64)
     log_step, log_end = np.full((len(states), 128), -np.inf), np.full(len(states), -np.inf)
-    for number, state in enumerate(states):
+    for state, number in states.items():
         # A single character comes last, and so takes precedence over its class.
         for symbol in sorted(state.counts, key=len, reverse=True):
             log_chance = math.log(state.counts[symbol] / state.counts.total())
@@ -130,6 +141,6 @@ def _tabulate(states: list[_State]) -> tuple[np.ndarray, np.ndarray, np.ndarray]
                 log_end[number] = log_chance
             else:
                 codes = list(symbol.encode())
-                successors[number, codes] = states.index(state.successors[symbol])
+                successors[number, codes] = states[state.successors[symbol]]
                 log_step[number, codes] = log_chance - math.log(len(codes))
     return successors, log_step, log_end

@@ -1,6 +1,7 @@
 """Finding credentials by fixed rules, and by formats learnt from examples of credentials."""
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import groupby
@@ -8,7 +9,7 @@ from itertools import groupby
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from gaugeline.llm import words
@@ -35,8 +36,9 @@ _SECRETS = pa.list_(
         | {"log_ratio": pa.float64()}
     )
 )
-_IN_CANDIDATE = words.CharacterTable(lambda x: x.isascii() and (x.isalnum() or x in "+/_-"))
-_SHORTEST, _LONGEST_EXAMPLE = 12, 256
+# A value is one or more pieces of these characters, joined by "." or "=".
+_IN_PIECE = words.CharacterTable(lambda x: x.isascii() and (x.isalnum() or x in "+/_-"))
+_SHORTEST = 12
 
 
 @dataclass(frozen=True)
@@ -60,23 +62,34 @@ def rule_credentials(docs: DataFrame) -> DataFrame:
 
 
 def fit_formats(
-    docs: DataFrame, credentials: DataFrame | None = None, *, max_examples: int = 1000
+    docs: DataFrame,
+    credentials: DataFrame | None = None,
+    *,
+    max_examples: int = 1000,
+    max_characters: int = 256_000,
 ) -> FormatModel:
     """Learn an automaton for each ``kind`` of labelled credential from its distinct ``value``s.
 
-    The default examples are the ``rule_credentials`` of the documents. At most ``max_examples`` are
-    used, drawn by hash and evenly over the kinds, from those of 12 to 256 letters, digits and
-    ``+/_-``; nulls are ignored. The background is counted over the candidates of all documents.
+    The default examples are the ``rule_credentials`` of the documents. They have 12 or more
+    letters, digits and ``+/_.=-``, not counting any ``.`` and ``=`` at their ends; nulls are
+    ignored. At most ``max_examples`` are drawn, by hash and evenly over the kinds, and are used
+    whole, up to ``max_characters`` in all. The background is counted over the candidates of all
+    documents.
     """
     credentials = rule_credentials(docs) if credentials is None else credentials
-    value = F.regexp_replace("value", "[.=]+$", "").alias("value")
-    usable = F.col("value").rlike(rf"\A[A-Za-z0-9+/_-]{{{_SHORTEST},{_LONGEST_EXAMPLE}}}\z")
+    value = F.btrim(F.col("value").cast("string"), F.lit(".=")).alias("value")
+    usable = F.col("value").rlike(rf"\A[A-Za-z0-9+/_.=-]{{{_SHORTEST},}}+\z")
     labelled = credentials.select(F.col("kind").cast("string"), value)
     examples = materialize_packed(labelled.where(usable).distinct())
     # About the place that a value would have in a random order of its kind, without sorting one.
     turn = F.pmod(F.xxhash64("value"), F.lit(1 << 52)) / (1 << 52) * F.col("count")
     counted = examples.join(lookup_table(examples.groupBy("kind").count()), "kind")
-    sample = counted.orderBy(turn, "kind", "value").take(max_examples)
+    key = F.xxhash64("kind", "value")
+    sizes = counted.select(
+        turn.alias("turn"), "kind", key.alias("key"), F.length("value").alias("size")
+    )
+    drawn = sizes.orderBy("turn", "kind", "key").take(max_examples)
+    sample = examples.where(key.isin(_keys_within(drawn, max_characters))).collect()
     automata = {
         kind: learn_automaton([row.value for row in rows])
         for kind, rows in groupby(sorted(sample), lambda row: row.kind)
@@ -89,8 +102,9 @@ def scan_secrets(docs: DataFrame, model: FormatModel, *, min_log_ratio: float =
 
     Positions are code points, the end exclusive; an assignment starts at its keyword. Every match
     of the ``RULES`` is listed, without a ``log_ratio``. Besides, each run of 12 or more letters,
-    digits and ``+/_-`` is a candidate. One that no match covers is listed as ``like_<kind>`` if
-    that kind's automaton makes it ``min_log_ratio`` nats likelier than the corpus's characters do.
+    digits and ``+/_.=-`` is a candidate, as are its parts between ``.`` and ``=``. One that no
+    match covers is listed as ``like_<kind>`` if that kind's automaton makes it ``min_log_ratio``
+    nats likelier than the corpus's characters do. Of those that overlap, the likeliest counts.
 
     Null and empty texts have no secrets, and long ones are scanned whole. Of kinds that tie for a
     candidate, the first by name counts. Every row is returned, also repeated ones and those with
@@ -114,6 +128,24 @@ def scan_secrets(docs: DataFrame, model: FormatModel, *, min_log_ratio: float =
     return with_text_columns(docs, text_of(), scan, f"secrets array<struct<{SECRET}>>")
 
 
+def _keys_within(drawn: list[Row], characters: int) -> list[int]:
+    """The keys of examples that have at most so many characters together.
+
+    The characters are shared evenly over the kinds and the magnitudes of size, so that neither long
+    nor short formats crowd out the others.
+    """
+    spent, queue, keys = Counter(), [], []
+    for row in drawn:
+        share = row.kind, row.size.bit_length()
+        spent[share] += row.size
+        queue.append((spent[share], row.size, row.key))
+    for _, size, key in sorted(queue):
+        if size <= characters:
+            characters -= size
+            keys.append(key)
+    return keys
+
+
 def _rule_matches(texts: pa.Array) -> Iterator[tuple[int, str, re.Match]]:
     for kind, (pattern, least) in RULES.items():
         # Arrow's matcher is many times faster, so it picks the texts that are worth a closer look.
@@ -124,9 +156,30 @@ def _rule_matches(texts: pa.Array) -> Iterator[tuple[int, str, re.Match]]:
 
 
 def _candidates(text: words.Utf8) -> tuple[np.ndarray, np.ndarray]:
-    runs = text.runs(text.classes(_IN_CANDIDATE).view(bool))
-    long_enough = runs.ends - runs.starts >= _SHORTEST
-    return runs.starts[long_enough], runs.ends[long_enough]
+    """The pieces, and their chains, since ``.`` and ``=`` may lie within a value or beside it.
+
+    Pieces are chained over dots, over equals signs and over both. A chain also counts without its
+    first or last piece, which may be a name before the value or a word after it.
+    """
+    starts, ends, bounds = text.runs(text.classes(_IN_PIECE).view(bool))
+    long_enough = ends - starts >= _SHORTEST
+    before = text.data[starts - 1]
+    joined = np.setdiff1d(np.flatnonzero((before == ord(".")) | (before == ord("="))), bounds)
+    gaps = np.array([ends[joined - 1], starts[joined]])
+    dots, equals = (
+        np.diff(np.searchsorted(np.flatnonzero(text.data == sign), gaps), axis=0)[0]
+        for sign in b".="
+    )
+    chains = []
+    for signs in (dots, equals, dots + equals):
+        links = np.sort(joined[signs == gaps[1] - gaps[0]])
+        first = links[np.diff(links, prepend=-1) != 1] - 1
+        last = links[np.diff(links, append=-1) != 1]
+        chains += [(first + head, last - tail) for head in (0, 1) for tail in (0, 1)]
+    first, last = chains = np.hstack(chains)
+    wanted = (first < last) & (ends[last] - starts[first] >= _SHORTEST)
+    first, last = np.unique(chains[:, wanted], axis=1)
+    return np.r_[starts[long_enough], starts[first]], np.r_[ends[long_enough], ends[last]]
 
 
 def _character_pairs(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -164,7 +217,11 @@ def _likely_secrets(model: FormatModel, texts: pa.Array, least: float) -> Iterat
     steps = model.background.take(_character_pairs(text.data, starts, ends))
     pairs = ends - starts + 1
     ratios = by_kind.max(axis=0) - np.add.reduceat(steps, np.cumsum(pairs) - pairs)
-    for index in np.flatnonzero(ratios >= least).tolist():
+    likely, taken = np.flatnonzero(ratios >= least), np.zeros(len(text.data), bool)
+    for index in likely[np.argsort(-ratios[likely], kind="stable")].tolist():
+        if taken[starts[index] : ends[index]].any():
+            continue
+        taken[starts[index] : ends[index]] = True
         row = int(np.searchsorted(text.offsets, starts[index], "right")) - 1
         place = text.code_points(row, starts[index], ends[index])
         yield row, kinds[by_kind[:, index].argmax()], *place, float(ratios[index])

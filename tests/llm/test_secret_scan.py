@@ -4,13 +4,14 @@ import hashlib
 import random
 import re
 import string
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from gaugeline.llm import queries
+from gaugeline.llm import queries, secret_scan
 from gaugeline.llm.automata import learn_automaton
 from gaugeline.llm.secret_scan import fit_formats, scan_secrets
 from tests.llm.support import arrow_rows, frame, odd_documents, prose, with_clashes
@@ -81,6 +82,45 @@ def test_a_learnt_format_is_found_where_no_rule_sees_it(spark, labelled):
     assert found == [("like_demo" if labelled else "like_assign", bare)]
 
 
+# Shapes of credentials, made up for the tests.
+FORMATS = {
+    "dotted": lambda seed: f"eyJ{drawn(seed, 20)}.{drawn(seed + 100, 60)}.{drawn(seed + 200, 43)}",
+    "with an equals sign": lambda seed: f"demo_{drawn(seed, 20)}={drawn(seed + 100, 20)}",
+    "long": lambda seed: f"demo_{drawn(seed, 900)}",
+}
+
+
+def spelled_secrets(spark, model, texts: list[str]) -> list[list[str]]:
+    rows = dicts(scan_secrets(frame(spark, list(enumerate(texts))), model).orderBy("doc_id"))
+    return [[row["text"][x["start"] : x["end"]] for x in row["secrets"]] for row in rows]
+
+
+@pytest.mark.parametrize("name", FORMATS)
+def test_long_and_joined_formats_are_learnt_and_found_whole(spark, name):
+    model = fit_formats(frame(spark, [(n, f"token: {FORMATS[name](n)}") for n in range(40)]))
+    bare = FORMATS[name](99)
+    plain = frame(spark, [(n, prose(n, 300).replace(" ", "")) for n in range(40)])
+    model = replace(model, background=fit_formats(plain).background)
+    texts = [bare, f"é use {bare}. Then", f"auth={bare}", f"so...{bare}=="]
+    assert spelled_secrets(spark, model, texts) == [[bare]] * len(texts)
+
+
+def test_a_value_is_found_beside_signs_and_at_any_length(spark):
+    given = frame(spark, [("demo", f"demo_{drawn(n, 30)}") for n in range(40)], CREDENTIAL)
+    model = fit_formats(frame(spark, [(1, prose(1, 3000).replace(" ", ""))]), given)
+    short, long = f"demo_{drawn(99, 30)}", f"demo_{drawn(98, 50_000)}"
+    texts = [f"a.b.c={short}.d.e", f"{short}.", f".{short}", "", long]
+    assert spelled_secrets(spark, model, texts) == [[short]] * 3 + [[], [long]]
+
+
+def test_long_and_short_formats_share_the_characters_of_the_fit(spark, monkeypatch):
+    values = [drawn(n, 20) for n in range(300)] + [drawn(n, 1000) for n in range(30)]
+    monkeypatch.setattr(secret_scan, "learn_automaton", lambda examples: sorted(map(len, examples)))
+    given = frame(spark, [("demo", value) for value in values], CREDENTIAL)
+    model = fit_formats(frame(spark, []), given, max_characters=10_000)
+    assert model.automata == {"demo": [20] * 250 + [1000] * 5}
+
+
 def test_an_empty_table_teaches_and_shows_nothing(spark):
     model = fit_formats(frame(spark, []))
     assert model.automata == {} and scan_secrets(frame(spark, []), model).isEmpty()
