@@ -45,7 +45,7 @@ _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
     rf"|<(?P<raw>{'|'.join(_RAW)})(?=[\s/>]).*?(?:</(?P=raw)\s*>|\Z)"
     r"""|<(?P<end>/?)(?P<name>[a-z][^\s/>]*+)(?P<attributes>(?:[^>=]++|=\s*"[^"<]*"|=\s*'[^'<]*'"""
-    r"""|=\s*"[^"]{0,2000}"(?=[\s/>])|=)*+)(?:>|\Z)"""
+    r"""|=\s*"[^"]*+"(?=[\s/>])|=)*+)(?:>|\Z)"""
     r"|<[!?/][^>]*+(?:>|\Z)",
     re.DOTALL | re.IGNORECASE | re.ASCII,
 )

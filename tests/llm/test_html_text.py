@@ -35,6 +35,10 @@ PAGES = {
         '<p title="a > b">yes</p><p hidden>no</p><p style="display: none">no</p>',
         "yes",
     ),
+    "markup inside a long attribute": (
+        f'<article><p data-preview="{f"<p>{TWO}</p>" * 500}">{ONE}</p></article>',
+        ONE,
+    ),
     "a page wrapped in a form": (f"<form><div class=has-sidebar><main><p>{ONE}</main></form>", ONE),
     "links that belong to the article": (
         f"<article><p>{ONE}</p><p><a href=x>A source</a></p></article>",
