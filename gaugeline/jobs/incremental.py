@@ -1,8 +1,9 @@
 """The scheduled load, whose work follows what is new and not the length of the history.
 
-A run asks the store for each date folder's time, file count and size, lists only the folders that
-have changed, and keeps the files that its bookmark lacks. It saves that plan before it loads
-anything, so a run that is started again after a failure finishes the same plan.
+A run takes each date folder's time, file count and size, compares only the folders that have
+changed with its bookmark, and keeps the files that it lacks. It saves that plan before it loads
+anything, so a run that is started again after a failure finishes the same plan. Files are listed
+and opened in tasks, so the application's own memory does not grow with their number.
 """
 
 import logging
@@ -17,7 +18,8 @@ from gaugeline.plans.materialize import materialize_measured
 from gaugeline.schemas import INT, LONG, STRING, struct
 from gaugeline.sources import catalog, storage, tables
 from gaugeline.sources.bookmark import Bookmark, zone_folders
-from gaugeline.sources.raw_zone import parse_lines, scan_text
+from gaugeline.sources.raw_zone import parse_lines
+from gaugeline.sources.zone_files import folder_states, read_lines
 
 log = logging.getLogger(__name__)
 
@@ -61,8 +63,8 @@ def run_incremental_etl(
         outcome = storage.read_note(spark, f"{work}/step-{step}.json")
         if outcome is None:
             listed = f"{work}/{plan['id']}/step={step}"
-            files = tables.read_table(spark, listed, struct(file=STRING))
-            events = _events_in(files, plan["changed"], bookmark)
+            files = tables.read_table(spark, listed, struct(file=STRING, length=LONG))
+            events = parse_lines(read_lines(files, source))
             outcome = load_events(events, target, "append", f"load-{plan['id']}-{step}", resumed)
             bookmark.note(files)
             storage.write_note(spark, f"{work}/step-{step}.json", outcome)
@@ -88,9 +90,9 @@ def _plan(bookmark: Bookmark, work: str, known: dict, max_bytes: int, max_files:
     spark = bookmark.spark
     folders = zone_folders(spark, bookmark.zone)
     # Taken before the listing, so that a file that lands meanwhile shows as a change next time.
-    states = {path: storage.folder_state(spark, path) for path in folders}
+    states = folder_states(spark, bookmark.zone, folders)
     changed = [path for path, state in states.items() if known.get(path) != state]
-    plan = {"id": uuid.uuid4().hex, "states": states, "changed": changed, "files": 0, "steps": []}
+    plan = {"id": uuid.uuid4().hex, "states": states, "files": 0, "steps": []}
     if not changed:
         return plan
     files, total = materialize_measured(
@@ -99,16 +101,7 @@ def _plan(bookmark: Bookmark, work: str, known: dict, max_bytes: int, max_files:
     if not total["files"]:
         return plan
     steps = math.ceil(max(total["length"] / max_bytes, total["files"] / max_files))
-    dealt = files.select("file", tables.bucket_of(["file"], steps).alias("step"))
+    dealt = files.select("file", "length", tables.bucket_of(["file"], steps).alias("step"))
     tables.replace_partitions(dealt, f"{work}/{plan['id']}", ["step"])
     filled = storage.matching_paths(spark, f"{work}/{plan['id']}/step=*")
     return plan | {"files": total["files"], "steps": [path.rpartition("=")[2] for path in filled]}
-
-
-def _events_in(files: DataFrame, folders: list[str], bookmark: Bookmark) -> DataFrame:
-    """A filter on the path keeps the folders' other files from being opened."""
-    # One step's names are bounded in number. Being parts of URIs, they hold no double quotes.
-    names = ", ".join(f'"{name}"' for name in ["", *files.toArrow()["file"].to_pylist()])
-    lines = scan_text(bookmark.spark, folders)
-    named = lines.withColumn("file", bookmark.name_of(F.col("_metadata.file_path")))
-    return parse_lines(named.where(f"file IN ({names})").select("line"))

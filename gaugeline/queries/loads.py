@@ -21,6 +21,7 @@ from gaugeline.sources.raw_zone import restore_files
 from gaugeline.sources.snapshot import load
 from gaugeline.sources.storage import new_folder, temporary_folder
 from gaugeline.sources.tables import scan_processed, write_processed
+from gaugeline.sources.zone_files import temporary_zone
 from gaugeline.streaming.replay import split_loads
 
 # The dates around New Year that are rebuilt, and the times at which the scheduled load runs.
@@ -67,8 +68,12 @@ def etl_run_log(spark: SparkSession, data_dir: str) -> DataFrame:
     files = lines.groupBy("file_id").agg(F.max("landed_at").alias("complete_at"))
     runs_missed = sum((F.col("complete_at") >= time).cast("int") for time in RUN_TIMES)
     lines = lines.join(lookup_table(files), "file_id").withColumns(date_parts("complete_at"))
-    with temporary_folder(spark, "lake") as root, trial_database(spark) as database:
-        source, target, checkpoint = (f"{root}/{name}" for name in ("raw", "readings", "bookmark"))
+    with (
+        temporary_zone(spark) as source,
+        temporary_folder(spark, "lake") as root,
+        trial_database(spark) as database,
+    ):
+        target, checkpoint = f"{root}/readings", f"{root}/bookmark"
         for run in range(len(RUN_TIMES) + 1):
             restore_files(lines.where(runs_missed == run), source)
             run_incremental_etl(spark, source, target, checkpoint, database)

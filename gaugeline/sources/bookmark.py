@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from gaugeline.functions.partitions import DATE_PARTS, DAY_FOLDER
 from gaugeline.schemas import STRING, struct
 from gaugeline.sources import storage, tables
+from gaugeline.sources.zone_files import list_files
 
 # The files of one compaction start with this word and 32 hex digits, and share one entry.
 COMPACTED = "compacted"
@@ -32,27 +33,27 @@ class Bookmark:
     zone: str
     checkpoint: str
 
-    def name_of(self, path: Column) -> Column:
-        """A file's entry: its path within the zone."""
-        depth = storage.qualified(self.spark, self.zone).count("/") + 1
-        plain = F.replace(path, F.lit(":///"), F.lit(":/"))
-        within = F.regexp_replace(plain, f"^([^/]*/){{{depth}}}", "")
-        return F.regexp_replace(within, f"({COMPACTED}-[0-9a-f]{{32}})-[^/]*$", "$1")
-
     def unseen(self, folders: Sequence[str]) -> DataFrame:
-        """The entry (``file``) and ``length`` of each file under the folders that is not noted."""
-        listed = self.spark.read.load(list(folders), "binaryFile", recursiveFileLookup=True)
-        files = listed.select(self.name_of(F.col("_metadata.file_path")).alias("file"), "length")
+        """Each ``file`` under the folders that is not noted, and its ``length``."""
+        files = list_files(self.spark, self.zone, folders)
         files, dates = tables.touched_partitions(_with_arrival(files), ["arrival"])
         noted = tables.read_partitions(self.spark, f"{self.checkpoint}/files", _ENTRY, dates)
-        return files.join(noted, "file", "left_anti").drop("arrival")
+        # Names compress so well that Spark would take millions of them for a table to broadcast.
+        entries = noted.select(F.col("file").alias("entry")).hint("merge")
+        return files.join(entries, _entry() == F.col("entry"), "left_anti").drop("arrival")
 
     def note(self, files: DataFrame) -> None:
         """Add each ``file``. Adding one twice does no harm."""
-        entries = tables.rebalanced(_with_arrival(files.select("file")), ["arrival"])
+        named = files.select(_entry().alias("file"))
+        entries = tables.rebalanced(_with_arrival(named), ["arrival"])
         tables.write_partitions(entries, f"{self.checkpoint}/files", ["arrival"], "append")
 
 
+def _entry() -> Column:
+    """The name under which a ``file`` is noted."""
+    return F.regexp_replace("file", f"({COMPACTED}-[0-9a-f]{{32}})-[^/]*$", "$1")
+
+
 def _with_arrival(files: DataFrame) -> DataFrame:
     parts = (F.regexp_extract("file", DAY_FOLDER, group) for group in (1, 2, 3))
     return files.withColumn("arrival", F.concat_ws("-", *parts))

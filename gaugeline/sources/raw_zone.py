@@ -47,13 +47,18 @@ def restore_files(lines: DataFrame, path: str) -> None:
 
     # Nested, so that it travels to the executors by value and they need not have this package.
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Creating a file locks its folder, so each task makes its drafts in a folder of its own.
+        drafts, made = f"{root}/.{uuid.uuid4().hex}", set()
+        store.create_dir(drafts)
         rows = (row for batch in batches for row in batch.to_pylist())
         for (folder, file_id), own in groupby(rows, lambda row: (row["folder"], row["file_id"])):
-            store.create_dir(f"{root}/{folder}")
-            draft = f"{root}/{folder}/.{file_id}.{uuid.uuid4().hex}"
-            with store.open_output_stream(draft, buffer_size=1 << 16) as stream:
+            if folder not in made:
+                store.create_dir(f"{root}/{folder}")
+                made.add(folder)
+            with store.open_output_stream(f"{drafts}/.draft", buffer_size=1 << 16) as stream:
                 stream.writelines(f"{row['line']}\n".encode() for row in own)
-            store.move(draft, f"{root}/{folder}/{file_id}.json")
+            store.move(f"{drafts}/.draft", f"{root}/{folder}/{file_id}.json")
+        store.delete_dir(drafts)
         return iter(())
 
     folder = partition_folder(DATE_PARTS).alias("folder")

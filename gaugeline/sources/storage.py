@@ -73,12 +73,17 @@ def count_matches(spark: SparkSession, pattern: str) -> int:
     return len(file_system.globStatus(location) or [])
 
 
+def changed_at(spark: SparkSession, path: str) -> int:
+    """When a file or folder was last changed, in milliseconds."""
+    file_system, location = _locate(spark, path)
+    return file_system.getFileStatus(location).getModificationTime()
+
+
 def folder_state(spark: SparkSession, path: str) -> list[int]:
-    """A folder's time of change, files and bytes, which show a change without a listing."""
+    """A folder's time of change, files and bytes. Outside HDFS, Hadoop lists it to find them."""
     file_system, location = _locate(spark, path)
-    changed_at = file_system.getFileStatus(location).getModificationTime()
     content = file_system.getContentSummary(location)
-    return [changed_at, content.getFileCount(), content.getLength()]
+    return [changed_at(spark, path), content.getFileCount(), content.getLength()]
 
 
 def write_note(spark: SparkSession, path: str, content: Any) -> None:

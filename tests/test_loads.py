@@ -6,12 +6,14 @@ from datetime import date, timedelta
 import pyarrow.parquet as pq
 import pytest
 from pyspark import TaskContext
+from pyspark.sql import DataFrameReader
 
 from gaugeline import schemas
 from gaugeline.jobs import incremental, load, summaries
 from gaugeline.jobs.incremental import read_run_log, run_incremental_etl
 from gaugeline.jobs.maintenance import write_deduplicated
 from gaugeline.operators import versions, volumes
+from gaugeline.sources import storage
 from gaugeline.sources.bookmark import Bookmark
 from gaugeline.sources.tables import scan_processed, write_processed
 from tests.support import (
@@ -23,6 +25,7 @@ from tests.support import (
     event_line,
     land,
     minutes,
+    physical_plan,
     raw_event,
     reading,
     table,
@@ -102,6 +105,24 @@ def test_a_run_lists_only_changed_dates_and_takes_files_of_any_age(
     assert log == [(1, 3, 6, 3, 3, 1), (2, 0, 0, 0, 0, 0), (3, 1, 1, 0, 1, 1)]
 
 
+def test_a_run_leaves_the_names_of_small_files_to_its_tasks(
+    spark, tmp_path, target, database, monkeypatch
+):
+    def refuse(*_, **__):
+        pytest.fail("listed a folder outside a task")
+
+    checkpoint = str(tmp_path / "bookmark")
+    monkeypatch.setattr(storage, "folder_state", refuse)
+    monkeypatch.setattr(DataFrameReader, "load", refuse)
+    monkeypatch.setattr(DataFrameReader, "text", refuse)
+    for files in (3, 2):
+        for _ in range(files):
+            source = land(tmp_path / "raw", [event_line(), "not JSON", " "])
+        run_incremental_etl(spark, source, target, checkpoint, database)
+    assert tuples(read_run_log(spark, checkpoint)) == [(1, 3, 6, 0, 3, 1), (2, 2, 4, 0, 2, 1)]
+    assert "Broadcast" not in physical_plan(Bookmark(spark, source, checkpoint).unseen([source]))
+
+
 def test_a_retried_run_is_loaded_and_logged_once_without_opening_other_dates(
     spark, tmp_path, target, database, monkeypatch
 ):
