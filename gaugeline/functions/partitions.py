@@ -11,12 +11,18 @@ from gaugeline.functions.times import utc
 
 DATE_PARTS = ["year", "month", "day"]
 DAY_FOLDER = r"year=(\d{4})/month=(\d\d)/day=(\d\d)"
-_PART_FORMATS = ["yyyy", "MM", "dd"]
 
 
 def date_parts(instant: Column | str) -> dict[str, Column]:
     """The zero-padded partition columns of an instant, for ``withColumns``."""
-    return {part: F.date_format(instant, form) for part, form in zip(DATE_PARTS, _PART_FORMATS)}
+    year = F.year(instant)
+    # The formatter is slow, so it gets only the years that need padding or a sign.
+    plain_year = F.when(year.between(1000, 9999), year.cast("string"))
+    return {
+        "year": plain_year.otherwise(F.date_format(instant, "yyyy")),
+        "month": F.lpad(F.month(instant).cast("string"), 2, "0"),
+        "day": F.lpad(F.dayofmonth(instant).cast("string"), 2, "0"),
+    }
 
 
 def partition_date() -> Column:

@@ -78,13 +78,19 @@ def store_readings(
     mode: str = "append",
     database: str | None = None,
     table: str = catalog.PROCESSED.table,
+    gathered: bool = False,
 ) -> list[str]:
-    """Append readings, or ``overwrite`` their dates, and return the folders of those dates."""
+    """Append readings, or ``overwrite`` their dates, and return the folders of those dates.
+
+    Readings that are already ``gathered`` by date are written without another shuffle.
+    """
     observation = Observation()
-    folders = F.collect_set(partition_folder(DATE_PARTS)).alias("folders")
-    observed = tables.rebalanced(readings).observe(observation, folders)
-    tables.write_partitions(observed, target, DATE_PARTS, mode)
-    written = sorted(observation.get.get("folders", []))
+    rows = readings if gathered else tables.rebalanced(readings)
+    # An observation is interpreted for every row, so the folders are named afterwards.
+    dates = F.collect_set(F.concat_ws(" ", *DATE_PARTS)).alias("dates")
+    tables.write_partitions(rows.observe(observation, dates), target, DATE_PARTS, mode)
+    found = observation.get.get("dates", [])
+    written = sorted("/".join(map("=".join, zip(DATE_PARTS, day.split()))) for day in found)
     if database is not None:
         publish(readings.sparkSession, target, database, table, written)
     return written
@@ -141,5 +147,5 @@ def upsert_readings(
         incoming, folders = tables.touched_partitions(incoming, DATE_PARTS)
         seed = tables.read_partitions(spark, target, PROCESSED_TABLE, folders)
     merged = latest_versions(seed, incoming)
-    written = store_readings(merged, target, "overwrite", database, table)
+    written = store_readings(merged, target, "overwrite", database, table, gathered=True)
     return tables.read_partitions(spark, target, merged.schema, written)

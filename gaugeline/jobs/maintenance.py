@@ -39,7 +39,7 @@ def write_deduplicated(
     which readers of the declared schema do not see. With a ``database``, the catalog is updated.
     """
     cleaned = deduplicate(readings)
-    store_readings(cleaned, target, "overwrite", database, table)
+    store_readings(cleaned, target, "overwrite", database, table, gathered=True)
     return read_table(readings.sparkSession, target, cleaned.schema)
 
 

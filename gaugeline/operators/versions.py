@@ -1,6 +1,6 @@
 """Copies and corrections of readings: removing, merging and comparing them.
 
-Each is an aggregate with a partial step, so a flood of copies collapses before the shuffle.
+Each is an aggregate in which a flood of copies collapses before the shuffle.
 """
 
 from collections.abc import Sequence
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from gaugeline.functions.partitions import date_parts
 from gaugeline.operators.refine import refine
 from gaugeline.operators.reports import event_date
+from gaugeline.plans.dates import aggregate_by_date
 from gaugeline.plans.materialize import lookup_table, materialize_measured
 from gaugeline.schemas import PROCESSED_TABLE, READING
 
@@ -18,28 +19,28 @@ READING_KEY = ["device_id", "metric_name", "event_timestamp"]
 
 
 def deduplicate(readings: DataFrame) -> DataFrame:
-    """Collapse rows that differ at most in ``processed_at`` into the earliest, with ``copies``."""
+    """Collapse rows that differ at most in ``processed_at`` into the earliest, with ``copies``.
+
+    The result is gathered by date, so it can be stored without another shuffle.
+    """
     content = [column for column in PROCESSED_TABLE.names if column != "processed_at"]
-    return (
-        readings.groupBy(*content)
-        .agg(F.min("processed_at").alias("processed_at"), F.count("*").alias("copies"))
-        .select(*PROCESSED_TABLE.names, "copies")
-    )
+    measures = [F.min("processed_at").alias("processed_at"), F.count("*").alias("copies")]
+    return aggregate_by_date(readings, content, *measures).select(*PROCESSED_TABLE.names, "copies")
 
 
 def latest_versions(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     """One reading per device, metric and time, with the ``action`` that a merge takes on it.
 
-    The latest ``processed_at`` wins, then an incoming row, then the greatest value.
+    The latest ``processed_at`` wins, then an incoming row, then the greatest value. The result is
+    gathered by date, so it can be stored without another shuffle.
     """
     rank = ["processed_at", "is_incoming", "metric_value"]
     rest = [column for column in READING.names if column not in READING_KEY + rank]
     action = F.when(F.col("is_new"), "inserted").when(F.col("is_incoming"), "updated")
+    measures = [F.max(F.struct(*rank, *rest)).alias("winner"), F.min("is_incoming").alias("is_new")]
     return (
-        _both_sides(stored, incoming)
         # This aggregate sorts, which is quickest with the time in front.
-        .groupBy(*reversed(READING_KEY))
-        .agg(F.max(F.struct(*rank, *rest)).alias("winner"), F.min("is_incoming").alias("is_new"))
+        aggregate_by_date(_both_sides(stored, incoming), READING_KEY[::-1], *measures)
         .select(*READING_KEY, "winner.*", "is_new")
         .withColumns(date_parts("event_timestamp"))
         .select(*PROCESSED_TABLE.names, action.otherwise("kept").alias("action"))

@@ -5,10 +5,11 @@ stretches in parallel and then pass the little that crosses their edges from one
 Results are exact, and when no series is too large the plan is the plain window.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeline.functions.times import HOUR, floor_time
@@ -18,6 +19,13 @@ from gaugeline.session import max_group_rows
 TIME = "event_timestamp"
 # A crowded slice is cut into at least this many parts, so that a few passes find any burst.
 _MIN_PARTS = 32
+_MIN_TASK_ROWS, _MAX_TASK_ROWS = 25_000, 500_000
+
+
+def tasks_for(spark: SparkSession, rows: int) -> int:
+    """Enough tasks that one's share fits in memory, and all cores if the rows are worth it."""
+    busy = min(spark.sparkContext.defaultParallelism, rows // _MIN_TASK_ROWS)
+    return max(math.ceil(rows / _MAX_TASK_ROWS), busy, 1)
 
 
 @dataclass(frozen=True)

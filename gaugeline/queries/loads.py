@@ -208,7 +208,8 @@ def table_maintenance_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
         }
         for stage, write in stages.items():
             write()
-            counted = stored().groupBy(path).agg(*measures)
+            counted = stored().groupBy(*DATE_PARTS).agg(*measures)
+            counted = counted.select(path, "*").drop(*DATE_PARTS)
             listed = registered_partitions(spark, database, PROCESSED.table)
             rows = listed.join(counted, "partition_path", "left").fillna(0)
             figures.append(materialize(rows.select(F.lit(stage).alias("stage"), "*")))

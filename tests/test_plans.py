@@ -8,6 +8,7 @@ import pytest
 from gaugeline import schemas
 from gaugeline.jobs.intake import ingest_requests, landing_lines
 from gaugeline.jobs.load import backfill, upsert_readings
+from gaugeline.jobs.maintenance import write_deduplicated
 from gaugeline.operators import (
     anomalies,
     deliveries,
@@ -16,14 +17,18 @@ from gaugeline.operators import (
     refine,
     reports,
     series,
+    versions,
     volumes,
 )
-from gaugeline.session import MAX_BROADCAST_BYTES
+from gaugeline.plans import slicing
+from gaugeline.session import MAX_BROADCAST_BYTES, MAX_GROUP_ROWS
+from gaugeline.sources import tables
 from gaugeline.sources.tables import empty_table, scan_processed, write_processed
 from tests.support import (
     NOW,
     batch,
     column,
+    data_files,
     deliver,
     physical_plan,
     raw_event,
@@ -117,6 +122,30 @@ def test_ordinary_series_are_shuffled_once(history, operator):
     assert shuffles(operator(history.where("year = '2026'"))) == 1
 
 
+def test_deduplicating_and_merging_shuffle_once_and_write_few_files(spark, tmp_path, monkeypatch):
+    def write(rows, *arguments):
+        counted.append(shuffles(rows))
+        original(rows, *arguments)
+
+    original, counted, target = tables.write_partitions, [], str(tmp_path / "readings")
+    monkeypatch.setattr(tables, "write_partitions", write)
+    monkeypatch.setattr(slicing, "_MAX_TASK_ROWS", 50)
+    rows = [reading(f"d{n}", NOW - timedelta(days=age)) for n in range(30) for age in range(3)]
+    cleaned = write_deduplicated(table(spark, rows * 2), target)
+    assert column(cleaned, "copies") == [2] * 90
+    assert 3 < len(data_files(target)) <= 6
+    merged = upsert_readings(table(spark, [raw_event("new")], schemas.RAW_TABLE), target, cleaned)
+    assert sorted(column(merged, "action")) == ["inserted"] + ["kept"] * 90
+    assert counted == [1, 1]
+
+
+def test_a_flood_of_copies_collapses_before_it_is_shuffled(spark, settings):
+    settings(MAX_GROUP_ROWS, 5)
+    cleaned = versions.deduplicate(table(spark, [reading()] * 20 + [reading("other")]))
+    assert "partial_count" in physical_plan(cleaned).rpartition("Exchange")[2]
+    assert sorted(column(cleaned, "copies")) == [1, 20]
+
+
 def test_merging_into_a_new_table_needs_no_join(spark, history):
     stored = empty_table(spark, schemas.PROCESSED_TABLE)
     same_device = stored["device_id"].eqNullSafe(history["device_id"])
