@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugeline.functions.frames import so_far
-from gaugeline.plans.slicing import TIME, Slicing
+from gaugeline.plans.slicing import TIME, Slicing, in_cut_series, tasks_for
 
 
 def equal_runs(
@@ -19,11 +19,7 @@ def equal_runs(
     ``next_time``, the time of the point that follows it.
     """
     slicing = Slicing.of(rows, keys)
-    labelled = slicing.label(rows)
-    if not slicing.has_flood:
-        # Nothing has to collapse before the shuffle, so one shuffle serves the windows as well.
-        labelled = labelled.repartition(*keys, *(["_slice"] if slicing.cuts_any else []))
-    points = labelled.groupBy(*keys, "_slice", TIME).agg(F.max(state).alias("state"))
+    points = _points(rows, slicing, state)
     pieces = _runs_in_slices(points, keys, keep_single_points=min_points <= 1)
     is_long = F.col("point_count") >= min_points
     if slicing.cuts_any:
@@ -33,6 +29,23 @@ def equal_runs(
     )
 
 
+def _points(rows: DataFrame, slicing: Slicing, state: Column) -> DataFrame:
+    """The greatest ``state`` per series and time, sorted in tasks whose size does not grow."""
+    keys = slicing.keys
+    states = slicing.label(rows).select(*keys, "_slice", TIME, state.alias("state"))
+    if slicing.has_flood:
+        collapsed = in_cut_series(states).groupBy(*keys, "_slice", TIME).agg(F.max("state"))
+        states = states.where(F.col("_slice").isNull()).union(collapsed)
+    tasks = tasks_for(rows.sparkSession, slicing.row_count)
+    dealt = states.repartition(tasks, *keys, *(["_slice"] if slicing.cuts_any else []))
+
+    # The runs need this sort anyway, whereas an aggregate would hold every point twice more.
+    in_slice = Window.partitionBy(*keys, "_slice").orderBy(TIME, F.desc("state"))
+    is_first = F.row_number().over(in_slice) == 1
+    is_point = is_first | ~F.lag(TIME).over(in_slice).eqNullSafe(F.col(TIME))
+    return dealt.withColumn("_is_point", is_point).where("_is_point").drop("_is_point")
+
+
 def _runs_in_slices(points: DataFrame, keys: Sequence[str], keep_single_points: bool) -> DataFrame:
     """The runs within each slice, worked out from their first and last points alone."""
     in_slice = Window.partitionBy(*keys, "_slice").orderBy(TIME)

@@ -9,7 +9,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeline.functions.times import HOUR, floor_time
@@ -33,26 +33,28 @@ class Slicing:
     """Where series are cut: ``oversized`` ones into hours, and crowded hours further by ``cuts``.
 
     ``has_flood`` says that some slice is crowded with copies of a few points. Cutting cannot
-    spread those, so they have to be collapsed before the shuffle.
+    spread those, so they have to be collapsed before the shuffle. ``row_count`` covers all series.
     """
 
     keys: Sequence[str]
     oversized: DataFrame | None = None
     cuts: tuple[DataFrame, ...] = ()
     has_flood: bool = False
+    row_count: int = 0
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], point: Sequence[str] = (TIME,)) -> "Slicing":
         """Measure ``rows`` and cut until every slice is small. Copies are equal in ``point``."""
         limit = max_group_rows(rows.sparkSession)
         too_many = F.col("count") > limit
-        oversized, found = measured_lookup(
-            rows.groupBy(*keys).count().where(too_many), series=F.count("*")
-        )
+        total = Observation()
+        sizes = rows.groupBy(*keys).count().observe(total, F.sum("count").alias("rows"))
+        oversized, found = measured_lookup(sizes.where(too_many), series=F.count("*"))
+        slicing = cls(keys, row_count=total.get.get("rows") or 0)
         if not found["series"]:
-            return cls(keys)
+            return slicing
 
-        slicing = cls(keys, oversized.select(*keys, F.lit(True).alias("_is_cut")))
+        slicing = replace(slicing, oversized=oversized.select(*keys, F.lit(True).alias("_is_cut")))
         extent = F.unix_micros(F.max(TIME)) - F.unix_micros(F.min(TIME))
         points = F.approx_count_distinct(F.xxhash64(*point), rsd=0.2)
         parts = F.greatest(2 * points / limit, F.lit(_MIN_PARTS))

@@ -38,6 +38,7 @@ from tests.support import (
     rule,
     sample,
     table,
+    tuples,
 )
 
 
@@ -122,6 +123,18 @@ def test_ordinary_series_are_shuffled_once(history, operator):
     assert shuffles(operator(history.where("year = '2026'"))) == 1
 
 
+def test_runs_are_found_by_one_sort_in_tasks_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(slicing, "_MAX_TASK_ROWS", 24)
+    points = [(NOW + timedelta(minutes=n), value) for n in range(6) for value in (n, 7)]
+    for devices in (4, 20):
+        rows = [reading(f"d{n}", at, value=value) for n in range(devices) for at, value in points]
+        stuck = series.stuck_sensors(table(spark, rows))
+        plan = physical_plan(stuck)
+        assert "Aggregate" not in plan and plan.count("Sort ") == 1
+        assert stuck.rdd.getNumPartitions() == devices // 2
+        assert tuples(stuck, "metric_value", "point_count") == [(7.0, 6)] * devices
+
+
 def test_deduplicating_and_merging_shuffle_once_and_write_few_files(spark, tmp_path, monkeypatch):
     def write(rows, *arguments):
         counted.append(shuffles(rows))
